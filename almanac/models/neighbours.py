@@ -1,0 +1,57 @@
+"""Recommendations from item neighbourhoods (Deshpande and Karypis, 2004).
+
+An item's affinity for a user adds up, over the user's own items, the share of their users who also have it.
+Work grows with the number of links, because no user is ever scored against the whole catalogue.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almanac.operators.baskets import both_directions, co_occurrences
+from almanac.operators.bipartite import degrees
+from almanac.operators.joins import skew_join
+from almanac.operators.ordering import top_k, with_position
+from almanac.sources.scratch import materialize
+
+# The model: each item's strongest companions among those that it shares a few users with.
+_COMPANIONS = 10
+_MIN_SHARED_USERS = 3
+# Added to an item's number of users, so that shares resting on few of them count for less.
+_SHRINKAGE = 10
+
+
+def recommend(links: DataFrame, user: str, item: str, *, k: int, min_support: int) -> DataFrame:
+    """For each user, ``k`` items that they lack, or all that remain, with ``place`` and ``affinity``.
+
+    ``links`` is a stored table with one row per user and item. Only items with at least ``min_support``
+    users take part, and only users of such items.
+    """
+    candidates = degrees(links, item).where(F.col("degree") >= min_support)
+    chart = with_position(candidates, [F.desc("degree"), item], "number")
+    held = materialize(skew_join(links, chart.select(item, "number"), item).select(user, "number"))
+
+    suggested = skew_join(held, _companions(held, chart, user), "number").select(user, "companion", "strength")
+    # An item that the user has joins in without a strength, which rules it out with no further join.
+    offers = held.withColumn("strength", F.lit(None)).union(suggested).union(_popular_offers(held, chart, user, k))
+    affinities = (
+        offers.groupBy(user, "number")
+        .agg(F.sum("strength").alias("affinity"), F.bool_or(F.isnull("strength")).alias("is_held"))
+        .where(~F.col("is_held"))
+    )
+    best = top_k(affinities, [user], [F.desc("affinity"), "number"], k).select(user, "place", "number", "affinity")
+    return skew_join(materialize(best), chart.select(item, "number"), "number").select(user, "place", item, "affinity")
+
+
+def _companions(held: DataFrame, chart: DataFrame, user: str) -> DataFrame:
+    pairs = co_occurrences(held, user, "number", min_support=_MIN_SHARED_USERS)
+    strongest = top_k(both_directions(pairs, "number", "companion"), ["number"], [F.desc("n_common"), "companion"], _COMPANIONS)
+    strength = F.col("n_common") / (F.col("degree") + _SHRINKAGE)
+    return materialize(strongest.join(chart, "number").select("number", "companion", strength.alias("strength")))
+
+
+def _popular_offers(held: DataFrame, chart: DataFrame, user: str, k: int) -> DataFrame:
+    """Each user with the top of the chart, far enough down to be sure of ``k`` items that they lack."""
+    users = materialize(degrees(held, user))
+    shares = chart.select("number", (F.col("degree") / max(1, users.count())).alias("strength"))
+    offered = users.select(user, F.explode(F.sequence(F.lit(1), F.col("degree") + k)).alias("number"))
+    return skew_join(offered, shares, "number").select(user, "number", "strength")

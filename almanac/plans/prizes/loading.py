@@ -1,0 +1,48 @@
+"""Loading prizes from JSON lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almanac.sources.schemas import LAUREATE
+from almanac.sources.scratch import work_folder
+from almanac.sources.streams import stream_table, stream_text_files
+from almanac.streaming.loading import OK, LineLoad
+
+# The members of an exported prize, as the export spells them.
+EXPORTED_PRIZE = f"struct<category: string, overAllMotivation: string, year: int, laureates: array<{LAUREATE}>>"
+
+_STRICT_JSON = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_prize_lines(lines: DataFrame) -> DataFrame:
+    """Add ``outcome`` and the prize's columns to each ``raw_line``.
+
+    A line is "ok" if it is one JSON object whose known members are absent, null or of the declared type.
+    Unknown members are ignored. Any other line is "rejected" and yields no values at all.
+    """
+    # The reader stops after the first value, so the line goes in an envelope that exposes trailing text.
+    envelope = F.concat(F.lit('{"prize":'), "raw_line", F.lit(',"complete":true}'))
+    parsed = F.from_json(envelope, f"prize {EXPORTED_PRIZE}, complete boolean, fault string", _STRICT_JSON)
+    prize = F.when(F.col("parsed.complete") & F.col("parsed.fault").isNull(), F.col("parsed.prize"))
+    return lines.withColumn("parsed", parsed).select(
+        *lines.columns,
+        F.when(prize.isNotNull(), OK).otherwise("rejected").alias("outcome"),
+        prize["category"].alias("category"),
+        prize["overAllMotivation"].alias("overall_motivation"),
+        prize["year"].alias("year"),
+        prize["laureates"].alias("laureates"),
+    )
+
+
+def prizes_json_load(
+    spark: SparkSession, source: str, *, exports: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Load JSON lines into the catalog table ``loaded_prizes``, quarantining the unreadable ones.
+
+    The lines come from the text files in the folder ``exports``, or else from the table ``prize_lines``. A
+    run with the same ``output`` loads only new files. The result is every stored line with its outcome.
+    """
+    output = work_folder(spark, output, "prize-load")
+    lines = stream_text_files(spark, exports) if exports else stream_table(spark, source, "prize_lines", output, batches=1)
+    stored = LineLoad(spark, output, "loaded_prizes", parse_prize_lines).catch_up(lines)
+    return stored.drop("file_name", "raw_line")

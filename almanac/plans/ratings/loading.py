@@ -1,0 +1,56 @@
+"""Loading ratings from delimited text exports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almanac.functions.text import matches_fully, unquote
+from almanac.sources.scratch import work_folder
+from almanac.sources.streams import stream_table, stream_text_files
+from almanac.streaming.loading import HEADER, OK, LineLoad
+
+# The export's separator and the fields of its header line.
+SEPARATOR = ";"
+HEADER_FIELDS = ["User-ID", "ISBN", "Book-Rating"]
+
+
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """Add ``outcome`` to each ``raw_line``, and the rating's columns where it is "ok".
+
+    A line is split at every separator, even between quotes, so an unclosed quote cannot swallow the lines
+    after it. Apart from a final carriage return and each field's enclosing quotes, nothing is trimmed.
+    """
+    parts = F.split(F.regexp_replace("raw_line", r"\r\z", ""), SEPARATOR)
+    user, isbn, rating = (unquote(F.get("parts", index)) for index in range(len(HEADER_FIELDS)))
+    outcome = (
+        F.when(~F.array_size("parts").eqNullSafe(len(HEADER_FIELDS)), "bad_shape")
+        .when(F.array(user, isbn, rating) == F.lit(HEADER_FIELDS), HEADER)
+        .when(~matches_fully(user, "[0-9]{1,18}"), "bad_user")
+        .when(isbn == "", "bad_isbn")
+        .when(~matches_fully(rating, "|0?[0-9]|10"), "bad_rating")
+        .otherwise(OK)
+    )
+    is_ok = F.col("outcome") == OK
+    return (
+        lines.withColumn("parts", parts)
+        .withColumn("outcome", outcome)
+        .select(
+            *lines.columns,
+            "outcome",
+            F.when(is_ok, user.try_cast("long")).alias("user_id"),
+            F.when(is_ok, isbn).alias("isbn"),
+            F.when(is_ok, rating.try_cast("int")).alias("book_rating"),
+        )
+    )
+
+
+def ratings_text_load(
+    spark: SparkSession, source: str, *, exports: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Load rating exports into the catalog table ``loaded_ratings``, quarantining bad lines with a reason.
+
+    The lines come from the text files in the folder ``exports``, or else from the table ``rating_lines``. A
+    run with the same ``output`` loads only new files. The result is every stored line with its outcome.
+    """
+    output = work_folder(spark, output, "rating-load")
+    lines = stream_text_files(spark, exports) if exports else stream_table(spark, source, "rating_lines", output, batches=1)
+    return LineLoad(spark, output, "loaded_ratings", parse_rating_lines).catch_up(lines).drop("raw_line")

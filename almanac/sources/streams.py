@@ -1,0 +1,40 @@
+"""Inputs as streams with a declared schema."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almanac.sinks.folders import write_once
+from almanac.sources import files
+from almanac.sources.catalog import read_table, table_path
+from almanac.sources.schemas import SCHEMAS
+
+# Bounds the work that a failed batch loses when a stream catches up with a long backlog.
+_MAX_FILES_PER_BATCH = 2_000
+
+
+def stream_table(spark: SparkSession, source: str, name: str, output: str, *, batches: int = 3) -> DataFrame:
+    """Read a table as a stream, its present rows in about ``batches`` batches.
+
+    A table that is a folder of files is followed in place, so files added later arrive too. Any other table
+    cannot be taken in parts, and is first copied, unchanged and once, to several files under ``output``.
+    """
+    table, path = read_table(spark, source, name), table_path(source, name)
+    if not files.is_folder(spark, path):
+        path = f"{output}/landed_{name}"
+        write_once(table, path, rows_per_file=math.ceil(table.count() / batches))
+    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    files_per_batch = min(max(1, math.ceil(n_files / batches)), _MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of each text file in ``folder``, as ``file_name`` and ``raw_line``.
+
+    Only a line feed ends a line; what a carriage return means is left to whoever parses the lines.
+    """
+    reader = spark.readStream.schema("raw_line string").option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH)
+    # Spark reports the name as in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return reader.text(folder, lineSep="\n").select(file_name.alias("file_name"), "raw_line")
