@@ -1,4 +1,4 @@
-"""Expressions over arrays of structs."""
+"""Expressions over arrays, mostly of structs."""
 
 from collections.abc import Sequence
 
@@ -14,3 +14,14 @@ def narrow(record: Column, fields: Sequence[str]) -> Column:
 def keep_fields(records: Column, fields: Sequence[str]) -> Column:
     """Narrow every struct of an array to ``fields``. Order, null elements and null arrays are kept."""
     return F.transform(records, lambda record: F.when(record.isNotNull(), narrow(record, fields)))
+
+
+def array_mean(numbers: Column) -> Column:
+    """The mean of an array's non-null elements; null if there are none."""
+    present = F.array_compact(numbers)
+    return F.try_divide(F.aggregate(present, F.lit(0.0), lambda total, number: total + number), F.array_size(present))
+
+
+def sorted_list(*fields: Column | str) -> Column:
+    """Aggregate, for groups of bounded size: ``fields`` as an ascending array of structs, nulls first."""
+    return F.sort_array(F.collect_list(F.struct(*fields)))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from almanac.operators.joins import skew_join
 from almanac.operators.skew import find_hot_keys
 from almanac.settings import partitions_for
-from almanac.sources.scratch import LoopState, materialize
+from almanac.sources.scratch import LoopState
 
 # How many passes run as one Spark job before their result is stored.
-_PASSES_PER_JOB = 4
+PASSES_PER_JOB = 7
 
 
 class Network:
@@ -55,6 +55,9 @@ class Network:
         delivered = self._links[sender].join(values.hint("merge"), self._keys(sender))
         return delivered.groupBy(self._opposite[sender]).agg(F.count("*").alias("degree"), *sums)
 
+    def degrees(self, side: str) -> DataFrame:
+        return degrees(self._links[side], side)
+
     def _keys(self, side: str) -> list[str]:
         return [side, "_salt"] if self._hot[side] else [side]
 
@@ -70,18 +73,19 @@ def page_rank(links: DataFrame, side: str, other_side: str, *, iterations: int,
     All nodes of both sides start equal and their ranks add up to 1. A side's ranks depend only on the other
     side's previous ones, so only one side is computed per update, which halves the work.
     """
-    nodes = {name: materialize(degrees(links, name)) for name in (side, other_side)}
-    equal_share = 1 / max(1, sum(table.count() for table in nodes.values()))
     sender, receiver = (side, other_side) if iterations % 2 == 0 else (other_side, side)
-    ranks, state = nodes[sender].withColumn("rank", F.lit(equal_share)), LoopState()
+    rank, state = F.col("rank"), LoopState()
     with Network(links, side, other_side) as network:
-        for remaining in reversed(range(iterations)):
-            received = network.send(ranks.select(sender, (F.col("rank") / F.col("degree")).alias("rank")), sender)
-            ranks = received.withColumn("rank", (1 - damping) * equal_share + damping * F.col("rank"))
-            sender, receiver = receiver, sender
-            if remaining % _PASSES_PER_JOB == 0:
+        n_nodes = network.degrees(side).drop(side).union(network.degrees(other_side).drop(other_side)).count()
+        equal_share = 1 / max(1, n_nodes)
+        ranks = network.degrees(sender).withColumn("rank", F.lit(equal_share))
+        for done in range(iterations):
+            if done and done % PASSES_PER_JOB == 0:
                 ranks = state.advance(ranks)
-    return ranks
+            received = network.send(ranks.select(sender, (rank / F.col("degree")).alias("rank")), sender)
+            ranks = received.withColumn("rank", (1 - damping) * equal_share + damping * rank)
+            sender, receiver = receiver, sender
+        return state.advance(ranks)
 
 
 def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:

@@ -1,53 +1,71 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node merges into whichever of its neighbours, or itself, hashes lowest. The graph shrinks
-by a constant factor on average, so even a long chain takes a logarithmic number of steps, each cheaper than
-the one before.
+In each step every node merges into the lowest-hashing node that it is seen to be connected with. That covers
+at least its neighbours, so the graph shrinks by a constant factor on average and even a long chain takes a
+logarithmic number of steps. Each task also follows the chains within its own edges, which saves most of them.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.joins import skew_join
 from almanac.sources.scratch import LoopState, materialize
 
+# Bounds the edges that a task holds at once: a million, at Spark's default size of an Arrow batch.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Every ``node`` of the undirected ``edges`` with its ``component``, named by its smallest node, and its
-    ``component_size``. An edge from a node to itself stands for a node that may have no other."""
-    edges = materialize(edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    merges = _contract(edges.where(F.col("a") != F.col("b")))
+    """Every ``node`` with its ``component``, named by its smallest node, and that ``component_size``.
+
+    Nodes are whole numbers and edges have no direction. A node that may be alone needs an edge to itself.
+    """
+    remaining = LoopState()
+    edges = remaining.advance(edges.select(F.col(one_end).cast("long"), F.col(other_end).cast("long")).toDF("a", "b"))
+    merges = []
+    while not merges or not edges.isEmpty():
+        offers = _offers(edges, seed=len(merges))
+        merges.append(materialize(offers.groupBy("node").agg(F.min_by("label", "draw").alias("label"))))
+        edges = remaining.advance(_between_labels(edges, merges[-1]))
 
     # Unwinding from the last step back keeps each join as small as the graph was at that step.
-    state, labels = LoopState(), None
-    for merged in reversed([nodes.withColumn("label", F.col("node")), *merges]):
-        if labels is not None:
-            later = labels.select(F.col("node").alias("label"), F.col("label").alias("later_label"))
-            merged = skew_join(merged, later, "label", "left").select("node", F.coalesce("later_label", "label").alias("label"))
-        labels = state.advance(merged)
+    unwound, labels = LoopState(), merges.pop()
+    for merged in reversed(merges):
+        followed = skew_join(merged, labels.toDF("label", "later_label"), "label", "left")
+        labels = unwound.advance(followed.select("node", F.coalesce("later_label", "label").alias("label")))
 
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return skew_join(labels, components, "label").drop("label")
 
 
-def _contract(edges: DataFrame) -> list[DataFrame]:
-    """For each step until no edge is left, the ``label`` under which each ``node`` goes on."""
-    merges, state = [], LoopState()
-    for step in count():
-        if edges.isEmpty():
-            break
-        lowest = F.least(*[F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("label")) for end in "ab"])
-        offers = edges.select(lowest.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-        merged = materialize(offers.groupBy("node").agg(F.min_by("offer.label", "offer.draw").alias("label")))
-        merges.append(merged)
-
-        relabelled = edges
-        for end in "ab":
-            relabelled = skew_join(relabelled, merged.toDF(end, f"new_{end}"), end, like=edges)
-        between_labels = relabelled.where(F.col("new_a") != F.col("new_b"))
-        ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-        edges = state.advance(between_labels.select(*ends).distinct())
-    return merges
+def _offers(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` in each chunk of edges, the ``label`` with the lowest ``draw`` that it reaches there."""
+
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            draws, first_seen, ends = np.unique(np.append(draw_a, draw_b), return_index=True, return_inverse=True)
+            nodes, ends, root = np.append(a, b)[first_seen], ends.reshape(2, -1), np.arange(len(draws))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "label": nodes[root], "draw": draws[root]})
+
+    # Hashing a single 64-bit number is one-to-one, so no two nodes share a draw.
+    drawn = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in ("a", "b")])
+    return drawn.mapInArrow(label_chunks, "node bigint, label bigint, draw bigint")
+
+
+def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct edges that are left when every node is replaced by its label."""
+    relabelled = edges
+    for end in ("a", "b"):
+        relabelled = skew_join(relabelled, labels.toDF(end, f"label_{end}"), end, like=edges)
+    crossing = relabelled.where(F.col("label_a") != F.col("label_b"))
+    return crossing.select(F.least("label_a", "label_b"), F.greatest("label_a", "label_b")).toDF("a", "b").distinct()

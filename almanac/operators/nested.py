@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.arrays import keep_fields, narrow
+from almanac.functions.arrays import keep_fields, narrow, sorted_list
+from almanac.functions.numeric import band
+from almanac.operators.ordering import with_position
+from almanac.operators.series import with_row_number
+from almanac.operators.skew import find_hot_keys
+from almanac.settings import rows_per_task
 from almanac.sources.scratch import materialize
 
 
@@ -24,12 +29,31 @@ def flatten(rows: DataFrame, array: str, *, position: str, element: str) -> Data
     return rows.select("*", F.posexplode(array).alias(position, element)).drop(array)
 
 
-def sorted_list(*fields: Column | str) -> Column:
-    """Aggregate: the group's ``fields`` as an ascending array of structs, nulls first, repeats kept.
+def gather_pages(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, page_size: int) -> DataFrame:
+    """Each group's ``fields`` in ascending order, as arrays of up to ``page_size`` structs by ``page`` from 1."""
+    numbered = with_row_number(rows.select(*keys, *fields), keys, fields, "_number")
+    page = F.ceil(F.col("_number") / page_size).alias("page")
+    return numbered.groupBy(*keys, page).agg(sorted_list(*fields).alias(name))
 
-    The array is a single value and must fit in one task's memory; ``paged_lists`` has no such limit.
+
+def gather(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, *, like: DataFrame | None = None
+) -> DataFrame:
+    """Each group's ``fields`` as one ascending array of structs.
+
+    A hot group is sorted and packed into pages by many tasks, and only the finished pages are put end to end.
+    The array is still one value, which Spark limits to 2 GB; ``gather_pages`` has no such limit. ``like`` is
+    a cheaper table to sample for hot groups in place of ``rows``.
     """
-    return F.sort_array(F.collect_list(F.struct(*fields)))
+    hot_keys = find_hot_keys(rows if like is None else like, keys)
+    ordinary, hot = hot_keys.split(rows) if hot_keys else (rows, None)
+    result = ordinary.groupBy(*keys).agg(sorted_list(*fields).alias(name))
+    if hot is None:
+        return result
+
+    page = band(F.col("_position"), rows_per_task(rows.sparkSession)).alias("_page")
+    pages = with_position(hot, [*keys, *fields], "_position").groupBy(*keys, page).agg(sorted_list(*fields).alias(name))
+    return result.unionByName(pages.groupBy(*keys).agg(F.flatten(sorted_list("_page", name)[name]).alias(name)))
 
 
 def regroup(rows: DataFrame, keys: Sequence[str], array: str, fields: Sequence[str]) -> DataFrame:
@@ -38,6 +62,6 @@ def regroup(rows: DataFrame, keys: Sequence[str], array: str, fields: Sequence[s
     Elements are ordered by their position in their own array, then by ``fields``. Groups without any element
     disappear; ``prune_fields`` narrows arrays without merging or losing rows.
     """
-    elements = rows.select(*keys, F.posexplode(array).alias("_position", "_element"))
-    merged = sorted_list("_position", narrow(F.col("_element"), fields).alias("kept"))
-    return elements.groupBy(*keys).agg(merged["kept"].alias(array))
+    elements = flatten(rows, array, position="_rank", element="_element")
+    narrowed = elements.select(*keys, "_rank", narrow(F.col("_element"), fields).alias("_kept"))
+    return gather(narrowed, keys, ["_rank", "_kept"], array).withColumn(array, F.col(array)["_kept"])

@@ -49,6 +49,19 @@ def with_nearby_rows(
     return result.unionByName(blocked.drop("_position", "_block"))
 
 
+def with_row_number(rows: DataFrame, entity: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number each entity's rows from 1."""
+    ordinary, hot = split_hot(rows, entity)
+    result = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*entity).orderBy(*order)).cast("long"))
+    if hot is None:
+        return result
+
+    placed = with_position(hot, [*entity, *order], name)
+    starts = placed.groupBy(*entity).agg(F.min(name).alias("_start"))
+    numbered = _hand_back(placed, starts, entity, {"_before": F.col("_start") - 1})
+    return result.unionByName(numbered.withColumn(name, F.col(name) - F.col("_before")).drop("_before"))
+
+
 def with_change(rows: DataFrame, entity: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add ``value`` minus that of the entity's previous row; null for its first row."""
     return with_nearby_rows(

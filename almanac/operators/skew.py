@@ -75,7 +75,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, slice_rows: int | Non
     slices = F.least(needed, F.lit(_SLICES_PER_PARTITION * shuffle_partitions(spark)))
     hottest = (
         rows.select(*keys)
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_sampled"))
         .where(needed > 1)

@@ -1,10 +1,10 @@
 """How life expectancy changes from one observation to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from almanac.operators.ordering import ranked, top_k
-from almanac.operators.series import with_change, with_prior_period
+from almanac.operators.series import with_change, with_nearby_rows, with_prior_period
 from almanac.plans.countries.panel import YEAR_STEP, life_expectancies
 from almanac.sources.tables import read_panel
 
@@ -19,6 +19,24 @@ def life_expectancy_gains(spark: SparkSession, source: str) -> DataFrame:
     return ranked(changes.drop("life_exp"), "life_exp_diff")
 
 
+def life_expectancy_steps(spark: SparkSession, source: str) -> DataFrame:
+    """Add to the whole panel the previous life expectancy, the change since, and the years in between.
+
+    It shows what lies behind ``life_expectancy_gains``: a large rise may only span a long gap.
+    """
+
+    def since_previous(series: WindowSpec) -> dict[str, Column]:
+        previous = F.lag("life_exp").over(series)
+        return {
+            "prev_life_exp": previous,
+            "life_exp_diff": F.col("life_exp") - previous,
+            "years_apart": F.col("year").cast("long") - F.lag("year").over(series),
+        }
+
+    order = ["year", "life_exp", "continent", "pop", "gdp_percap"]
+    return with_nearby_rows(read_panel(spark, source), ["country"], order, since_previous, before=1)
+
+
 def prior_period_change(spark: SparkSession, source: str, *, years: int = YEAR_STEP) -> DataFrame:
     """Compare each life expectancy with the country's from exactly ``years`` earlier; a gap gives null."""
     observations = read_panel(spark, source).select("country", "year", "life_exp")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
 from almanac.operators.components import connected_components
-from almanac.operators.nested import sorted_list
+from almanac.operators.nested import gather
 from almanac.operators.pairs import pairs_in_sets
 from almanac.sources.tables import read_prizes
 
@@ -19,17 +19,13 @@ def _winners(spark: SparkSession, source: str) -> DataFrame:
 def repeat_laureates(spark: SparkSession, source: str) -> DataFrame:
     """List the awards of everyone who won more than once. An award is a distinct year and category."""
     dated = _winners(spark, source).where(all_present("category", "year"))
-    awards = dated.select(F.explode("ids").alias("laureate_id"), "year", "category").distinct()
-    return (
-        awards.groupBy("laureate_id")
-        .agg(F.count("*").alias("n_awards"), sorted_list("year", "category").alias("awards"))
-        .where(F.col("n_awards") >= 2)
-        .select(
-            "laureate_id",
-            "n_awards",
-            F.array_size(F.array_distinct("awards.category")).cast("long").alias("n_categories"),
-            "awards",
-        )
+    entries = dated.select(F.explode("ids").alias("laureate_id"), "year", "category")
+    careers = gather(entries.distinct(), ["laureate_id"], ["year", "category"], "awards", like=entries)
+    return careers.where(F.array_size("awards") >= 2).select(
+        "laureate_id",
+        F.array_size("awards").cast("long").alias("n_awards"),
+        F.array_size(F.array_distinct("awards.category")).cast("long").alias("n_categories"),
+        "awards",
     )
 
 
@@ -49,5 +45,5 @@ def co_laureate_pairs(spark: SparkSession, source: str) -> DataFrame:
 def laureate_circles(spark: SparkSession, source: str) -> DataFrame:
     """Group the laureates who are linked by any chain of shared prizes; the smallest id names a circle."""
     # Linking everyone to one member of the prize connects the same people as linking all pairs.
-    edges = _winners(spark, source).select(F.array_min("ids").alias("anchor"), "ids").select("anchor", F.explode("ids").alias("id"))
+    edges = _winners(spark, source).select(F.get("ids", 0).alias("anchor"), F.explode("ids").alias("id"))
     return connected_components(edges, "anchor", "id").toDF("laureate_id", "circle_id", "circle_size")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
+from almanac.functions.numeric import band
 from almanac.functions.text import location_country
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import top_k
@@ -28,6 +29,18 @@ def reader_age_histogram(spark: SparkSession, source: str, *, width: int = AGE_B
     return histogram(with_ages, "age", name="age_band", count="n_readers", width=width)
 
 
+def account_age_histogram(spark: SparkSession, source: str, *, width: int = AGE_BAND_WIDTH) -> DataFrame:
+    """Count all accounts by age band, also those that never rated, and the share of each band that has."""
+    raters = read_ratings(spark, source).select("user_id", F.lit(True).alias("has_rated")).distinct()
+    return (
+        read_readers(spark, source)
+        .join(raters, "user_id", "left")
+        .groupBy(band(F.col("age"), width).alias("age_band"))
+        .agg(F.count("*").alias("n_accounts"), F.count("has_rated").alias("n_active"))
+        .withColumn("active_share", F.col("n_active") / F.col("n_accounts"))
+    )
+
+
 def ratings_by_reader_country(spark: SparkSession, source: str) -> DataFrame:
     """Compare how much and how generously readers rate, by the country in their stated location."""
     return (

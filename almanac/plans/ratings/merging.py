@@ -61,8 +61,8 @@ def ratings_feed_merge(spark: SparkSession, source: str, *, output: str | None =
         merged_until = ratings.last_batch()
         return feed if merged_until is None else feed.where(received > F.timestamp_micros(F.lit(merged_until)))
 
-    shares = [number / batches for number in range(1, batches + 1)]
-    batch_ends = pending().agg(F.array_append(F.slice(F.percentile_approx(F.unix_micros(received), shares), 1, batches - 1), F.max(F.unix_micros(received)))).first()[0]
-    for end in sorted(set(batch_ends or [])):
+    micros, shares = F.unix_micros(received), [number / batches for number in range(1, batches + 1)]
+    cuts, last = pending().agg(F.percentile_approx(micros, shares), F.max(micros)).first()
+    for end in [] if last is None else sorted({*cuts[:-1], last}):
         ratings.merge(end, pending().where(received <= F.timestamp_micros(F.lit(end))))
     return ratings.read()

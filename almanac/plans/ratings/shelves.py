@@ -1,23 +1,32 @@
-"""Each reader's ratings as a nested record."""
+"""Each reader's ratings as nested records, ordered by isbn and then rating, repeats and nulls kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import array_mean
 from almanac.functions.nulls import all_present
-from almanac.operators.nested import sorted_list
+from almanac.operators.nested import gather, gather_pages
 from almanac.sources.tables import read_ratings, read_readers
 
+_SHELF_FIELDS = ["isbn", "book_rating"]
+
 
 def reader_shelves(spark: SparkSession, source: str) -> DataFrame:
-    """Build one record per reader or account, with a ``shelf`` of all their ratings in isbn order.
+    """Build one record per reader or account, with a ``shelf`` of all their ratings and their mean.
 
-    A shelf is a single value and must fit in one task's memory. ``reader_shelf_pages`` has no such limit.
+    A shelf is a single value, which has room for some 40 million ratings. ``reader_shelf_pages`` takes any number.
     """
-    shelves = (
-        read_ratings(spark, source)
-        .where(all_present("user_id"))
-        .groupBy("user_id")
-        .agg(sorted_list("isbn", "book_rating").alias("shelf"), F.avg("book_rating").alias("mean_rating"))
-    )
+    shelves = gather(read_ratings(spark, source).where(all_present("user_id")), ["user_id"], _SHELF_FIELDS, "shelf")
     everyone = read_readers(spark, source).join(shelves, "user_id", "full")
-    return everyone.select("user_id", "age", F.coalesce("shelf", F.array()).alias("shelf"), "mean_rating")
+    return everyone.select(
+        "user_id",
+        "age",
+        F.coalesce("shelf", F.array()).alias("shelf"),
+        array_mean(F.col("shelf.book_rating")).alias("mean_rating"),
+    )
+
+
+def reader_shelf_pages(spark: SparkSession, source: str, *, page_size: int = 50) -> DataFrame:
+    """Cut each reader's shelf into numbered pages, so that no record is large however much they rate."""
+    ratings = read_ratings(spark, source).where(all_present("user_id"))
+    return gather_pages(ratings, ["user_id"], _SHELF_FIELDS, "shelf", page_size)

@@ -19,7 +19,7 @@ _DAY_FOLDER = "load_day="
 
 
 def book_stats_daily_refresh(
-    spark: SparkSession, source: str, *, output: str | None = None, through: date | str | None = None
+    spark: SparkSession, source: str, *, output: str | None = None, through: str | date | None = None
 ) -> DataFrame:
     """Store each book's rating count and mean as of every day on which the feed mentions it.
 

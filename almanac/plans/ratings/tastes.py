@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import sorted_list
 from almanac.models.clusters import fit_clusters
 from almanac.models.embedding import spectral_embedding
 from almanac.operators.bipartite import degrees
 from almanac.operators.joins import skew_join
-from almanac.operators.nested import sorted_list
 from almanac.operators.ordering import top_k
 from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, first_titles, plausible_age, reading_links
 from almanac.sources.scratch import materialize

@@ -6,6 +6,7 @@ use, as external tables, so nothing is copied.
 """
 
 import hashlib
+import json
 import re
 from collections.abc import Iterable, Sequence
 
@@ -20,11 +21,6 @@ class MissingTableError(LookupError):
     """A source lacks a table that a job needs."""
 
 
-def table_path(source: str, name: str) -> str:
-    """Where a source folder keeps the table ``name``."""
-    return f"{source}/{name}.parquet"
-
-
 def database_for(spark: SparkSession, folder: str) -> str:
     """The catalog database of the tables under ``folder``, created if need be. Each folder has its own."""
     digest = hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()
@@ -58,10 +54,11 @@ def open_database(spark: SparkSession, source: str, names: Iterable[str]) -> str
     if re.fullmatch(r"\w+", source, re.ASCII) and spark.catalog.databaseExists(source):
         _require(source, [name for name in names if not spark.catalog.tableExists(f"{source}.{name}")])
         return source
-    _require(source, [name for name in names if not files.exists(spark, table_path(source, name))])
+    paths = {name: f"{source}/{name}.parquet" for name in names}
+    _require(source, [name for name, path in paths.items() if not files.exists(spark, path)])
     database = database_for(spark, source)
-    for name in names:
-        register_table(spark, f"{database}.{name}", table_path(source, name))
+    for name, path in paths.items():
+        register_table(spark, f"{database}.{name}", path)
     return database
 
 
@@ -78,3 +75,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     table = spark.table(f"{open_database(spark, source, [name])}.{name}")
     renamed = {old: new for old, new in UPSTREAM_COLUMN_NAMES.items() if old in table.columns}
     return table.withColumnsRenamed(renamed) if renamed else table
+
+
+def parquet_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder of Parquet files behind a catalog table; ``None`` for a view, a single file or another format."""
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    if details.get("provider", "").lower() != "parquet":
+        return None
+    return details["location"] if files.is_folder(spark, details["location"]) else None

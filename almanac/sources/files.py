@@ -58,3 +58,8 @@ class OwnFolder:
     def remove(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)

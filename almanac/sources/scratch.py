@@ -35,7 +35,7 @@ def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Remove, at the end of the block, the intermediate tables that were written inside it."""
+    """Remove the intermediate tables written inside the block at its end, not when the application ends."""
     made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
@@ -52,6 +52,8 @@ def _store(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(folder.path)
+    if made is None:
+        folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 

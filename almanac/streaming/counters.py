@@ -8,8 +8,8 @@ from almanac.functions.nulls import all_present
 from almanac.operators.ordering import top_k
 from almanac.plans.ratings.views import RATE, WELL_KNOWN_ABOVE, first_titles, rating_stats
 from almanac.sources.scratch import work_folder
-from almanac.sources.streams import stream_table
 from almanac.sources.tables import read_books
+from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import UpsertJob
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almanac.operators.ordering import top_k
 from almanac.plans.countries.panel import life_expectancies
 from almanac.sources.scratch import work_folder
-from almanac.sources.streams import stream_table
+from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import UpsertJob
 
 

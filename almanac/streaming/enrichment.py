@@ -8,8 +8,8 @@ from almanac.plans.ratings.views import first_titles
 from almanac.sinks.folders import read_folder, write_once
 from almanac.sources import files
 from almanac.sources.scratch import materialize, work_folder
-from almanac.sources.streams import stream_table
 from almanac.sources.tables import read_books, read_readers
+from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import StreamJob
 
 _ENRICHED_EVENT = (

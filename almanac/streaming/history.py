@@ -7,7 +7,7 @@ from almanac.operators.joins import skew_join
 from almanac.operators.series import with_nearby_rows
 from almanac.plans.ratings.views import PAIR, RATE, is_usable_event
 from almanac.sources.scratch import materialize, work_folder
-from almanac.sources.streams import stream_table
+from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import UpsertJob
 
 

@@ -4,11 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from almanac.sinks.folders import write_once
-from almanac.sources import files
-from almanac.sources.catalog import read_table, table_path
-from almanac.sources.schemas import SCHEMAS
+from almanac.sources.catalog import open_database, parquet_folder
+from almanac.sources.schemas import SCHEMAS, UPSTREAM_COLUMN_NAMES
 
 # Bounds the work that a failed batch loses when a stream catches up with a long backlog.
 _MAX_FILES_PER_BATCH = 2_000
@@ -17,16 +17,22 @@ _MAX_FILES_PER_BATCH = 2_000
 def stream_table(spark: SparkSession, source: str, name: str, output: str, *, batches: int = 3) -> DataFrame:
     """Read a table as a stream, its present rows in about ``batches`` batches.
 
-    A table that is a folder of files is followed in place, so files added later arrive too. Any other table
-    cannot be taken in parts, and is first copied, unchanged and once, to several files under ``output``.
+    A table that is a folder of Parquet files is followed in place, so files added later arrive too. A single
+    file or a view cannot be taken in parts; it is first copied, unchanged and once, to files under ``output``.
     """
-    table, path = read_table(spark, source, name), table_path(source, name)
-    if not files.is_folder(spark, path):
+    declared = StructType.fromDDL(SCHEMAS[name])
+    table = f"{open_database(spark, source, [name])}.{name}"
+    rows, path = spark.table(table), parquet_folder(spark, table)
+    if path is None:
         path = f"{output}/landed_{name}"
-        write_once(table, path, rows_per_file=math.ceil(table.count() / batches))
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+        write_once(rows, path, rows_per_file=math.ceil(rows.count() / batches) if batches > 1 else None)
+
+    spelling = {UPSTREAM_COLUMN_NAMES.get(column, column): column for column in rows.columns}
+    stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
+    n_files = len(spark.read.schema(stored).parquet(path).inputFiles())
     files_per_batch = min(max(1, math.ceil(n_files / batches)), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return stream.select(*stored.names).toDF(*declared.names)
 
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.sources.schemas import LAUREATE
 from almanac.sources.scratch import work_folder
-from almanac.sources.streams import stream_table, stream_text_files
+from almanac.streaming.inputs import stream_table, stream_text_files
 from almanac.streaming.loading import OK, LineLoad
 
 # The members of an exported prize, as the export spells them.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.text import matches_fully, unquote
 from almanac.sources.scratch import work_folder
-from almanac.sources.streams import stream_table, stream_text_files
+from almanac.streaming.inputs import stream_table, stream_text_files
 from almanac.streaming.loading import HEADER, OK, LineLoad
 
 # The export's separator and the fields of its header line.

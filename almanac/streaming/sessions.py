@@ -11,7 +11,7 @@ from almanac.operators.series import with_session_start
 from almanac.sinks.folders import read_folder, write_once
 from almanac.sinks.upserts import DELETED
 from almanac.sources.scratch import materialize, work_folder
-from almanac.sources.streams import stream_table
+from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import UpsertJob
 
 

@@ -5,12 +5,16 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,20 +36,12 @@ def sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session on the same Spark, with settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
@@ -80,7 +76,7 @@ def run_sql(source: str, statement: str) -> pa.Table:
             path = Path(source, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_rows(source: str, statement: str) -> list[tuple]:
@@ -130,3 +126,34 @@ def assert_matches_sql(result: DataFrame, job: Job, source: str) -> None:
     expected = run_sql(source, result_sql(job))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(result, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that come out of the busiest task."""
+    sizes = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].value_counts().field("counts")
+    return max(sizes.to_pylist()) / sum(sizes.to_pylist())
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@contextmanager
+def stopping(owner: object, method: str, *, at_call: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just ``after``, one call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        is_due = next(calls) == at_call
+        result = original(*arguments, **options) if after or not is_due else None
+        if is_due:
+            raise Stopped("stopped on purpose")
+        return result
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
