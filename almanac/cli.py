@@ -43,7 +43,8 @@ def _options(job: Job) -> dict[str, dict[str, Any]]:
         container = get_origin(parameter.annotation)
         kind = get_args(parameter.annotation)[0] if container in (Sequence, UnionType) else parameter.annotation
         if parameter.kind is parameter.KEYWORD_ONLY and kind in (str, int, float):
-            options[name] = {"type": kind, "nargs": "+" if container is Sequence else None, "default": parameter.default}
+            count = "+" if container is Sequence else None
+            options[name] = {"type": kind, "nargs": count, "default": parameter.default}
     return options
 
 
@@ -51,8 +52,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and print or save its result."""
     if arguments.save and files.exists(spark, arguments.save):
         raise FileExistsError(f"{arguments.save} exists already; name a new folder.")
+    options = {name: getattr(arguments, name) for name in arguments.options}
     with temporary_tables():
-        result = arguments.job(spark, arguments.source, **{name: getattr(arguments, name) for name in arguments.options})
+        result = arguments.job(spark, arguments.source, **options)
         if arguments.save:
             write_once(result, arguments.save)
         else:

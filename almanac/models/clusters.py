@@ -1,81 +1,92 @@
 """k-means clustering that gives the same groups however the rows are partitioned.
 
-The method is sensitive to its starting centres, and restarting it on all rows multiplies its cost. So the
-restarts are tried on a small sample of fixed size, and only the best start is refined, on all rows.
+The method is sensitive to its starting centres, and restarting it on all rows multiplies its cost. So many
+starts are compared on a sample of fixed size, and only the best one is refined, by passes over all rows.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+Centres = list[list[float]]
+
 _SAMPLE_SIZE = 2_000
-_RESTARTS = 200
+_STARTS = 100
 _MAX_ITERATIONS = 300
 # Refining stops once no more than this share of the rows is nearer to another group's mean than to its own.
-_UNSETTLED_SHARE = 0.002
+_UNSETTLED_SHARE = 0.005
 
 
 def fit_clusters(points: DataFrame, features: Sequence[str], k: int) -> Column:
     """Fit ``k`` groups, or as many as there are distinct points, and return a row's group as an expression.
 
     ``points`` is a stored table with finite ``features``. Groups are numbered from 0 by ascending mean of
-    the first feature.
+    the first feature, and none is empty.
     """
     centres = _starting_centres(points, features, k)
-    if len(centres) < 2:
-        return F.lit(0)
+    return refine_clusters(points, features, centres) if len(centres) > 1 else F.lit(0)
+
 
-    earlier = None
+def refine_clusters(points: DataFrame, features: Sequence[str], centres: Centres) -> Column:
+    """``fit_clusters`` from given centres: two or more, but no more than there are distinct points."""
+    earlier_group = None
     for _ in range(_MAX_ITERATIONS):
         nearest = _nearest(features, centres)
-        moved = F.lit(True) if earlier is None else nearest["group"] != _nearest(features, earlier)["group"]
-        groups = (
-            points.groupBy(nearest["group"].alias("group"))
-            .agg(F.count("*").alias("n_rows"), F.count_if(moved).alias("n_moved"), F.array(*map(F.avg, features)).alias("mean"))
-            .collect()
-        )
-        means = [group.mean for group in sorted(groups)]
-        if len(groups) < len(centres):
+        groups = _describe_groups(points, features, nearest["group"], earlier_group)
+        if unused := set(range(len(centres))) - {group.number for group in groups}:
             farthest = points.orderBy(nearest["distance"].desc(), *features).select(*features).first()
-            earlier, centres = None, _replace_unused(centres, {group.group for group in groups}, list(farthest))
-        elif sum(group.n_moved for group in groups) <= _UNSETTLED_SHARE * sum(group.n_rows for group in groups):
-            numbers = np.argsort(sorted(range(len(centres)), key=centres.__getitem__))
-            return F.lit(numbers.tolist())[_nearest(features, earlier)["group"]]
+            centres = [list(farthest) if number == min(unused) else centre for number, centre in enumerate(centres)]
+            earlier_group = None
+        elif sum(group.n_moved for group in groups) > _UNSETTLED_SHARE * sum(group.n_rows for group in groups):
+            centres, earlier_group = [group.mean for group in groups], nearest["group"]
         else:
-            earlier, centres = centres, means
+            # The centres are the means of the earlier groups, so those are the groups shown to be settled.
+            ascending = sorted(centres)
+            return F.lit([ascending.index(centre) for centre in centres])[earlier_group]
     raise RuntimeError(f"The groups have not settled after {_MAX_ITERATIONS} iterations.")
 
 
-def _nearest(features: Sequence[str], centres: list[list[float]]) -> Column:
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``group``."""
-    options = []
-    for group, centre in enumerate(centres):
-        distance = sum(F.pow(F.col(name) - coordinate, 2) for name, coordinate in zip(features, centre))
-        options.append(F.struct(distance.alias("distance"), F.lit(group).alias("group")))
-    return F.least(*options)
 
+    def option(number: int, centre: list[float]) -> Column:
+        distance = F.expr(" + ".join(f"pow(`{name}` - {value}D, 2)" for name, value in zip(features, centre)))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("group"))
 
-def _replace_unused(centres: list[list[float]], used: set[int], point: list[float]) -> list[list[float]]:
-    unused = min(set(range(len(centres))) - used)
-    return [point if group == unused else centre for group, centre in enumerate(centres)]
+    return F.least(*[option(number, centre) for number, centre in enumerate(centres)])
+
+
+def _describe_groups(points: DataFrame, features: Sequence[str], group: Column, earlier: Column | None) -> list[Row]:
+    """One row per group: its size, how many of its rows were in another group before, and its mean."""
+    moved = F.lit(True) if earlier is None else F.col("number") != earlier
+    groups = (
+        points.select(*features, group.alias("number"))
+        .withColumn("moved", moved)
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("moved").alias("n_moved"),
+            F.array(*map(F.avg, features)).alias("mean"),
+        )
+    )
+    return sorted(groups.collect())
 
 
-def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> list[list[float]]:
+def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Centres:
     """The best of many k-means++ draws (Arthur and Vassilvitskii, 2007) from a sample of distinct points."""
-    distinct = points.groupBy(*features).count()
-    sample = np.array(distinct.orderBy(F.xxhash64(*features)).take(_SAMPLE_SIZE), dtype=float).reshape(-1, len(features) + 1)
-    sample, copies = sample[:, :-1], sample[:, -1]
+    drawn = points.groupBy(*features).count().orderBy(F.xxhash64(*features)).take(_SAMPLE_SIZE)
+    sample, copies = np.array([row[:-1] for row in drawn]), np.array([row[-1] for row in drawn])
     if len(sample) <= k:
         return sample.tolist()
 
-    random, draws = np.random.default_rng(0), []
-    for _ in range(_RESTARTS):
+    random, starts = np.random.default_rng(0), []
+    for _ in range(_STARTS):
         chosen, distances, chances = [], np.inf, copies
         for _ in range(k):
             chosen.append(sample[random.choice(len(sample), p=chances / chances.sum())].tolist())
             distances = np.minimum(distances, np.square(sample - chosen[-1]).sum(axis=1))
             chances = copies * distances
-        draws.append((chances.sum(), chosen))
-    return min(draws)[1]
+        starts.append((chances.sum(), chosen))
+    return min(starts)[1]

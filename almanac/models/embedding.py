@@ -1,48 +1,59 @@
-"""Placing the nodes of a two-sided network so that those with similar links lie close together."""
+"""Placing the nodes of a two-sided network so that those with similar links lie close together.
+
+This is regularised spectral embedding (Qin and Rohe, 2013) by subspace iteration: pseudo-random vectors are
+passed to and fro across the links, which fades all but the network's strongest directions. Only sums travel,
+so no node's links are ever gathered in one place.
+"""
+
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.bipartite import Network, degrees
-from almanac.sources.scratch import LoopState
+from almanac.operators.bipartite import Network
+from almanac.sources.scratch import LoopState, materialize
 
 # Added to every degree, so that the many nodes with one or two links do not drown the broad structure.
 _DEGREE_PADDING = 10
+# Left alone, all axes turn towards the strongest direction; they are set apart again this often.
+_SWEEPS_PER_CYCLE = 2
 # Directions weaker than this share of the strongest are numerical noise.
 _NOISE_FLOOR = 1e-12
 
 
-def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensions: int, sweeps: int = 6) -> DataFrame:
-    """The nodes of ``side`` as unit vectors ``axis_0``, ``axis_1`` and so on.
-
-    This is regularised spectral embedding (Qin and Rohe, 2013) by subspace iteration: pseudo-random vectors
-    are passed to and fro across the links, which fades all but the network's strongest directions. Each of
-    the ``sweeps`` costs two passes over the stored ``links``; no node's links are ever gathered in one row.
-    """
+def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensions: int, cycles: int = 3) -> DataFrame:
+    """The nodes of ``side`` in the stored ``links`` as unit vectors ``axis_0``, ``axis_1`` and so on, stored."""
     axes = [f"axis_{index}" for index in range(dimensions)]
-    padded_degree = F.col("degree") + _DEGREE_PADDING
-    draws = [(F.xxhash64(other_side, F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
-    others, state = degrees(links, other_side).select(other_side, *draws), LoopState()
+    weight = F.col("degree") + _DEGREE_PADDING
+
+    def divided(nodes: DataFrame, divisor: Column) -> DataFrame:
+        return nodes.withColumns({axis: F.col(axis) / divisor for axis in axes})
 
     with Network(links, side, other_side) as network:
-        for _ in range(sweeps):
-            received = network.send(others, other_side)
-            nodes = state.advance(received.withColumns({axis: F.col(axis) / F.sqrt(padded_degree) for axis in axes}))
-            nodes = _orthonormal(nodes, axes)
-            outgoing = nodes.select(side, *[(F.col(axis) / F.sqrt(padded_degree)).alias(axis) for axis in axes])
-            others = network.send(outgoing, side).select(other_side, *[(F.col(axis) / padded_degree).alias(axis) for axis in axes])
 
-    measured = nodes.withColumn("length", F.sqrt(sum(F.pow(axis, 2) for axis in axes)))
-    return measured.select(side, *[F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)).alias(axis) for axis in axes])
+        def across(nodes: DataFrame, sender: str) -> DataFrame:
+            return divided(network.send(divided(nodes, F.sqrt(weight)).drop("degree"), sender), F.sqrt(weight))
+
+        draws = {axis: F.xxhash64(other_side, F.lit(axis)) / 2.0**63 for axis in axes}
+        others, state = network.degrees(other_side).withColumns(draws), LoopState()
+        for _ in range(cycles):
+            for _ in range(_SWEEPS_PER_CYCLE):
+                others = across(across(others, other_side), side)
+            others = _orthonormal(state.advance(others), axes)
+
+        length = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
+        nodes = across(others, other_side).withColumn("length", F.coalesce(F.nullifzero(length), F.lit(1.0)))
+        return materialize(divided(nodes, F.col("length")).select(side, *axes))
 
 
 def _orthonormal(nodes: DataFrame, axes: list[str]) -> DataFrame:
-    """Recombine the axes to be at right angles and equally long, or all would turn into the strongest."""
-    products = F.array(*[F.array(*[F.sum(F.col(one) * F.col(other)) for other in axes]) for one in axes])
-    strengths, directions = np.linalg.eigh(np.nan_to_num(np.array(nodes.agg(products).first()[0], dtype=float)))
-    lengths = np.sqrt(np.where(strengths > _NOISE_FLOOR * strengths.max(), strengths, np.inf))
-    mixtures = (directions / lengths).T.tolist()
-    return nodes.withColumns(
-        {axis: sum(F.col(old) * share for old, share in zip(axes, mixture)) for axis, mixture in zip(axes, mixtures)}
-    )
+    """Recombine the axes to be at right angles to each other and equally long."""
+    sums = [f"coalesce(sum({one} * {other}), 0)" for one, other in combinations_with_replacement(axes, 2)]
+    products = np.zeros((len(axes), len(axes)))
+    products[np.triu_indices(len(axes))] = nodes.selectExpr(*sums).first()
+
+    strengths, directions = np.linalg.eigh(products, UPLO="U")
+    mixtures = directions / np.sqrt(np.where(strengths > _NOISE_FLOOR * strengths.max(), strengths, np.inf))
+    recombined = [" + ".join(f"{axis} * {share}D" for axis, share in zip(axes, mixture)) for mixture in mixtures.T]
+    return nodes.withColumns(dict(zip(axes, map(F.expr, recombined))))

@@ -11,6 +11,8 @@ from almanac.operators.baskets import both_directions, co_occurrences
 from almanac.operators.bipartite import degrees
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import top_k, with_position
+from almanac.operators.skew import slice_rows
+from almanac.settings import partitions_for
 from almanac.sources.scratch import materialize
 
 # The model: each item's strongest companions among those that it shares a few users with.
@@ -28,7 +30,8 @@ def recommend(links: DataFrame, user: str, item: str, *, k: int, min_support: in
     """
     candidates = degrees(links, item).where(F.col("degree") >= min_support)
     chart = with_position(candidates, [F.desc("degree"), item], "number")
-    held = materialize(skew_join(links, chart.select(item, "number"), item).select(user, "number"))
+    numbers = chart.select(item, "number")
+    held = materialize(skew_join(links, numbers, item).select(user, "number"))
 
     suggested = skew_join(held, _companions(held, chart, user), "number").select(user, "companion", "strength")
     # An item that the user has joins in without a strength, which rules it out with no further join.
@@ -38,20 +41,26 @@ def recommend(links: DataFrame, user: str, item: str, *, k: int, min_support: in
         .agg(F.sum("strength").alias("affinity"), F.bool_or(F.isnull("strength")).alias("is_held"))
         .where(~F.col("is_held"))
     )
-    best = top_k(affinities, [user], [F.desc("affinity"), "number"], k).select(user, "place", "number", "affinity")
-    return skew_join(materialize(best), chart.select(item, "number"), "number").select(user, "place", item, "affinity")
+    best = materialize(top_k(affinities.drop("is_held"), [user], [F.desc("affinity"), "number"], k))
+    return skew_join(best, numbers, "number").select(user, "place", item, "affinity")
 
 
 def _companions(held: DataFrame, chart: DataFrame, user: str) -> DataFrame:
-    pairs = co_occurrences(held, user, "number", min_support=_MIN_SHARED_USERS)
-    strongest = top_k(both_directions(pairs, "number", "companion"), ["number"], [F.desc("n_common"), "companion"], _COMPANIONS)
+    pairs = both_directions(co_occurrences(held, user, "number", min_support=_MIN_SHARED_USERS), "number", "companion")
+    strongest = top_k(pairs, ["number"], [F.desc("n_common"), "companion"], _COMPANIONS)
     strength = F.col("n_common") / (F.col("degree") + _SHRINKAGE)
     return materialize(strongest.join(chart, "number").select("number", "companion", strength.alias("strength")))
 
 
 def _popular_offers(held: DataFrame, chart: DataFrame, user: str, k: int) -> DataFrame:
     """Each user with the top of the chart, far enough down to be sure of ``k`` items that they lack."""
-    users = materialize(degrees(held, user))
-    shares = chart.select("number", (F.col("degree") / max(1, users.count())).alias("strength"))
-    offered = users.select(user, F.explode(F.sequence(F.lit(1), F.col("degree") + k)).alias("number"))
+    spark, users = held.sparkSession, materialize(degrees(held, user))
+    n_users, depth, stride = users.count(), F.col("degree") + k, slice_rows(spark)
+    # A user with very many items needs a long stretch of the chart, which is dealt out in strides.
+    offered = (
+        users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(stride))))
+        .repartition(partitions_for(spark, n_users * k), user, "start")
+        .select(user, F.explode(F.sequence("start", F.least(F.col("start") + stride - 1, depth))).alias("number"))
+    )
+    shares = chart.select("number", (F.col("degree") / max(1, n_users)).alias("strength"))
     return skew_join(offered, shares, "number").select(user, "number", "strength")

@@ -1,19 +1,26 @@
-"""Explaining scores as an overall mean plus one offset per rater and one per item."""
+"""Explaining scores as an overall mean plus one offset per rater and one per item.
 
+The offsets minimise the squared errors plus a penalty times the squared offsets. For given item offsets the
+best rater offsets have a closed form, which leaves a linear system over the items alone. Conjugate gradients
+solve it with two passes over the scores per iteration.
+"""
+
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.bipartite import Network
-from almanac.sources.scratch import LoopState, materialize
+from almanac.operators.joins import skew_join
+from almanac.sources.scratch import LoopState
 
 _MAX_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
 class Offsets:
-    """A fitted model. Both tables have their key, ``n_scores`` and ``offset``."""
+    """A fitted model. Both tables have their key, ``n_scores`` and ``offset``; without scores there is no mean."""
 
     mean: float | None
     raters: DataFrame
@@ -21,66 +28,71 @@ class Offsets:
 
 
 def fit_offsets(scores: DataFrame, rater: str, item: str, score: str, *, penalty: float, tolerance: float) -> Offsets:
-    """Minimise the squared errors plus ``penalty`` times the squared offsets, to within ``tolerance`` each.
-
-    ``scores`` is a stored table with one row per rater and item. For given item offsets the best rater
-    offsets have a closed form, which leaves a linear system over the items alone. Conjugate gradients solve
-    it with two passes over the scores per iteration. The system is diagonally dominant, so no offset is
-    further from its optimum than the largest ratio of a residual to its row's margin of dominance. The
-    iteration stops on that bound rather than after a fixed count.
-    """
+    """Fit a stored table with one row per rater and item. No offset is over ``tolerance`` from its optimum."""
     if penalty <= 0:
         raise ValueError("The penalty must be positive for the best offsets to be unique.")
     mean = scores.agg(F.avg(score)).first()[0]
-    stiffness = F.col("degree") + penalty
-    residual, direction = F.col("residual"), F.col("direction")
-
-    def totals(side: str) -> DataFrame:
-        return scores.groupBy(side).agg(F.count("*").alias("degree"), F.sum(F.col(score) - F.lit(mean)).alias("surplus"))
-
-    def damped(value: Column, name: str) -> Column:
-        return (value / stiffness).alias(name)
-
-    with Network(scores, rater, item) as network:
-        rater_totals = materialize(totals(rater))
-        from_raters = rater_totals.select(rater, damped(F.col("surplus"), "explained"), damped(F.lit(penalty), "slack"))
-        state = LoopState()
-        items = state.advance(
-            totals(item)
-            .join(network.send(from_raters, rater).drop("degree"), item)
-            .select(
-                item,
-                "degree",
-                (penalty + F.col("slack")).alias("margin"),
-                (F.col("surplus") - F.col("explained")).alias("residual"),
-                F.lit(0.0).alias("offset"),
-                F.lit(0.0).alias("direction"),
-            )
-        )
+    centred = scores.select(rater, item, F.col(score) - F.lit(mean)).toDF("rater", "item", "surplus")
+    with Network(centred, "rater", "item") as network:
+        items = _solve(network, _item_system(network, centred, penalty), penalty, tolerance)
+
+    unexplained = skew_join(centred, items, "item").withColumn("surplus", F.col("surplus") - F.col("offset"))
+    raters = _totals(unexplained, "rater").select("rater", "degree", F.col("surplus") / _stiffness(penalty))
+    return Offsets(mean, raters.toDF(rater, "n_scores", "offset"), items.toDF(item, "n_scores", "offset"))
+
+
+def _stiffness(penalty: float) -> Column:
+    """How much surplus it takes to move a node's offset by 1."""
+    return F.col("degree") + penalty
+
 
-        previous_norm = float("inf")
-        for _ in range(_MAX_ITERATIONS):
-            norm, error_bound = items.agg(F.sum(residual * residual / stiffness), F.max(F.abs(residual) / F.col("margin"))).first()
-            if error_bound is None or error_bound <= tolerance:
-                break
-            items = items.withColumn("direction", residual / stiffness + norm / previous_norm * direction)
-            at_raters = network.send(items.select(item, direction), item)
-            echo = network.send(at_raters.select(rater, damped(direction, "echo")), rater).drop("degree")
-            items = state.advance(items.join(echo, item))
-
-            response = stiffness * direction - F.col("echo")
-            step = norm / items.agg(F.sum(direction * response)).first()[0]
-            moved = {"offset": F.col("offset") + step * direction, "residual": residual - step * response}
-            items, previous_norm = items.withColumns(moved).drop("echo"), norm
-        else:
-            raise RuntimeError(f"The offsets are still up to {error_bound} off after {_MAX_ITERATIONS} iterations.")
-
-        by_items = network.send(items.select(item, "offset"), item).drop("degree")
-        raters = materialize(
-            rater_totals.join(by_items, rater).select(rater, "degree", damped(F.col("surplus") - F.col("offset"), "offset"))
+def _totals(centred: DataFrame, side: str) -> DataFrame:
+    return centred.groupBy(side).agg(F.count("*").alias("degree"), F.sum("surplus").alias("surplus"))
+
+
+def _item_system(network: Network, centred: DataFrame, penalty: float) -> DataFrame:
+    """Each item's ``residual`` while all item offsets are 0, and the ``margin`` by which its own coefficient
+    outweighs all others in its equation."""
+    from_raters = _totals(centred, "rater").select(
+        "rater",
+        (F.col("surplus") / _stiffness(penalty)).alias("explained"),
+        (penalty / _stiffness(penalty)).alias("slack"),
+    )
+    return (
+        _totals(centred, "item")
+        .join(network.send(from_raters, "rater").drop("degree"), "item")
+        .select(
+            "item",
+            "degree",
+            (penalty + F.col("slack")).alias("margin"),
+            (F.col("surplus") - F.col("explained")).alias("residual"),
         )
-    return Offsets(
-        mean,
-        raters.withColumnRenamed("degree", "n_scores"),
-        items.select(item, F.col("degree").alias("n_scores"), "offset"),
     )
+
+
+def _solve(network: Network, system: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Each item's ``degree`` and ``offset``.
+
+    The system is diagonally dominant, so no offset is further from its optimum than the largest ratio of a
+    residual to its margin. The iteration stops on that bound, not after a fixed count.
+    """
+    stiffness, residual, direction = _stiffness(penalty), F.col("residual"), F.col("direction")
+    progress = F.sum(residual * residual / stiffness), F.max(F.abs(residual) / F.col("margin"))
+    response = stiffness * direction - F.col("echo")
+
+    state, previous_norm = LoopState(), math.inf
+    items = state.advance(system.withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)}))
+    for _ in range(_MAX_ITERATIONS):
+        norm, error_bound = items.agg(*progress).first()
+        if error_bound is None or error_bound <= tolerance:
+            return items.select("item", "degree", "offset")
+
+        items = items.withColumn("direction", residual / stiffness + norm / previous_norm * direction)
+        at_raters = network.send(items.select("item", direction), "item")
+        echoes = network.send(at_raters.select("rater", (direction / stiffness).alias("echo")), "rater")
+        items = state.advance(items.join(echoes.drop("degree").hint("merge"), "item"))
+
+        step = norm / items.agg(F.sum(direction * response)).first()[0]
+        moved = {"offset": F.col("offset") + step * direction, "residual": residual - step * response}
+        items, previous_norm = items.withColumns(moved).drop("echo"), norm
+    raise RuntimeError(f"The offsets may still be {error_bound} off after {_MAX_ITERATIONS} iterations.")

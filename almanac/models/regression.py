@@ -1,6 +1,7 @@
 """Linear and logistic regression on a handful of features."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -8,64 +9,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A feature with less than this share of its variance left unexplained by the others depends on them.
-_DEPENDENCE_TOLERANCE = 1e-12
+_DEPENDENCE_TOLERANCE = 1e-10
 
 
 def least_squares(rows: DataFrame, target: Column, features: Mapping[str, Column]) -> DataFrame:
     """One row with ``n_rows``, ``intercept``, a coefficient under each feature's name, and ``r_squared``.
 
     Needs finite, non-null values. One pass gathers the covariances, and Gauss-Jordan elimination on that
-    single row solves the normal equations. Where library solvers would return one of many equally good
-    fits, everything but ``n_rows`` is null. ``r_squared`` is also null for a constant target.
+    single row solves the normal equations. Where MLlib would return one of many equally good fits,
+    everything but ``n_rows`` is null. ``r_squared`` is also null for a constant target.
     """
-    variables = [variable.cast("double") for variable in [*features.values(), target]]
-    everything, predictors, last = range(len(variables)), range(len(features)), len(features)
-
-    def cell(row: int, column: int) -> str:
-        return f"cell_{row}_{column}"
-
-    system = rows.agg(
-        F.count("*").alias("n_rows"),
-        F.array(*[F.avg(variable) for variable in variables]).alias("means"),
-        F.array(*[F.when(F.min(variable) < F.max(variable), F.var_pop(variable)) for variable in variables]).alias("variances"),
-        *[
-            F.covar_pop(variables[min(row, column)], variables[max(row, column)]).alias(cell(row, column))
-            for row in everything
-            for column in everything
-        ],
-    )
-    means, variances = F.col("means"), F.col("variances")
-    for pivot in predictors:
-        remaining = F.col(cell(pivot, pivot))
-        divisor = F.when(remaining > variances[pivot] * _DEPENDENCE_TOLERANCE, remaining)
-        updates = {}
-        for column in everything[pivot + 1 :]:
-            scaled = F.col(cell(pivot, column)) / divisor
-            updates |= {cell(row, column): F.col(cell(row, column)) - F.col(cell(row, pivot)) * scaled for row in everything}
-            updates[cell(pivot, column)] = scaled
-        system = system.withColumns(updates)
-
-    coefficients = [F.col(cell(row, last)) for row in predictors]
+    system = _moments(rows, [variable.cast("double") for variable in [*features.values(), target]])
+    last = len(features)
+    for pivot in range(last):
+        system = system.withColumns(_eliminated(pivot, last))
+
+    means, coefficients = F.col("means"), [F.col(_cell(row, last)) for row in range(last)]
     return system.select(
         "n_rows",
-        (means[last] - sum(coefficients[row] * means[row] for row in predictors)).alias("intercept"),
+        (means[last] - sum(means[row] * coefficients[row] for row in range(last))).alias("intercept"),
         *[coefficient.alias(name) for coefficient, name in zip(coefficients, features)],
-        (1 - F.try_divide(F.col(cell(last, last)), variances[last])).alias("r_squared"),
+        (1 - F.try_divide(F.col(_cell(last, last)), F.col("variances")[last])).alias("r_squared"),
     )
 
 
+def _cell(row: int, column: int) -> str:
+    return f"cell_{row}_{column}"
+
+
+def _moments(rows: DataFrame, variables: list[Column]) -> DataFrame:
+    """One row with the ``means``, the ``variances`` (null for a constant) and the covariances as cells."""
+    variances = [F.when(F.min(variable) < F.max(variable), F.var_pop(variable)) for variable in variables]
+    cells = [
+        F.covar_pop(variables[min(place)], variables[max(place)]).alias(_cell(*place))
+        for place in product(range(len(variables)), repeat=2)
+    ]
+    means = F.array(*map(F.avg, variables))
+    return rows.agg(F.count("*").alias("n_rows"), means.alias("means"), F.array(*variances).alias("variances"), *cells)
+
+
+def _eliminated(pivot: int, last: int) -> dict[str, Column]:
+    """The cells to the right of ``pivot`` once that variable is eliminated; null if it adds nothing new."""
+    remaining = F.col(_cell(pivot, pivot))
+    divisor = F.when(remaining > F.col("variances")[pivot] * _DEPENDENCE_TOLERANCE, remaining)
+    cells = {}
+    for row, column in product(range(last + 1), range(pivot + 1, last + 1)):
+        scaled = F.col(_cell(pivot, column)) / divisor
+        reduced = F.col(_cell(row, column)) - F.col(_cell(row, pivot)) * scaled
+        cells[_cell(row, column)] = scaled if row == pivot else reduced
+    return cells
+
+
 def fit_probability(rows: DataFrame, label: Column, features: Sequence[Column], *, penalty: float = 1e-3) -> Column:
     """Fit a logistic regression of the 0/1 ``label`` and return its probability of 1 as a plain expression.
 
     The expression can be used on any table that has the columns behind ``features``. With one class or none
-    to learn from it is a constant: the share of ones, smoothed by one made-up row of each class.
+    to learn from it is a constant: the share of ones, as if one more row of each class had been seen.
     """
-    vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    training = rows.select(label.cast("double").alias("label"), vector.alias("features"))
+    features = [feature.cast("double") for feature in features]
+    training = rows.select(label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features"))
     n_rows, n_ones = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_ones in (0, n_rows):
         return F.lit((n_ones + 1) / (n_rows + 2))
 
     model = LogisticRegression(regParam=penalty, tol=1e-4).fit(training)
-    terms = [feature.cast("double") * float(weight) for feature, weight in zip(features, model.coefficients)]
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

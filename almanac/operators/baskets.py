@@ -1,6 +1,11 @@
 """Which items occur in the same baskets, such as books on the same readers' shelves. All counts are exact.
 
 The input is a stored table of links: one row per basket and item, without nulls or repeats.
+
+Combinations grow with the square of a basket, so large baskets get care, and none is capped or sampled. A
+set that ``min_support`` baskets hold must also occur outside any ``min_support - 1`` of them. That many giant
+baskets therefore produce no combinations at all, and are only looked up for those that the others produce.
+Any further large basket is split into tiles.
 """
 
 from functools import reduce
@@ -11,7 +16,10 @@ from pyspark.sql import functions as F
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import with_position
 from almanac.operators.pairs import tile_side, tiled_pairs
-from almanac.sources.scratch import materialize
+from almanac.sources.scratch import LoopState, materialize
+
+_WEIGHT = "weight"
+_GIANT_WEIGHT = "weight_in_giant_"
 
 
 def co_occurrences(
@@ -20,46 +28,11 @@ def co_occurrences(
     """The pairs ``a_item < b_item`` that share at least ``min_support`` baskets, counted in ``n_common``.
 
     ``dot`` adds up the product of the two items' weights over those baskets.
-
-    Pairs grow with the square of a basket, so large baskets get care. A qualifying pair must also occur
-    outside any ``min_support - 1`` baskets; that many giant ones therefore produce no pairs, and are only
-    looked up for the pairs that the others produce. The remaining large baskets are split into tiles.
     """
-    weights = F.lit(1.0) if weight is None else F.col(weight)
-    links = links.select(F.col(basket).alias("basket"), F.col(item).alias("item"), weights.alias("weight"))
-    n_links, side, size = links.count(), tile_side(links.sparkSession), F.col("size")
-    large = materialize(links.groupBy("basket").agg(F.count("*").alias("size")).where(size > side))
-    outweighs_table = F.pow(size, 2) > n_links
-    giants = [row.basket for row in large.where(outweighs_table).orderBy(size.desc()).take(min_support - 1)]
-
-    members = skew_join(_set_aside(links, giants), large, "basket", "left", like=links)
-    carried = [name for name in members.columns if name not in ("basket", "size")]
-    pairs = tiled_pairs(
-        members, ["basket"], carried, member="item", size=F.coalesce(size, F.lit(1)), n_pairs=n_links * side
-    )
-
-    n_common, dot = F.count("*"), F.sum(F.col("a_weight") * F.col("b_weight"))
-    for index in range(len(giants)):
-        in_giant = F.max(F.col(f"a_giant_{index}") * F.col(f"b_giant_{index}"))
-        n_common, dot = n_common + in_giant.isNotNull().cast("int"), dot + F.coalesce(in_giant, F.lit(0.0))
-    return (
-        pairs.where(F.col("a_item") < F.col("b_item"))
-        .groupBy("a_item", "b_item")
-        .agg(n_common.alias("n_common"), dot.alias("dot"))
-        .where(F.col("n_common") >= min_support)
-    )
-
-
-def _set_aside(links: DataFrame, giants: list) -> DataFrame:
-    """The links of the other baskets, each with its item's weight in every giant basket, or null."""
-    if not giants:
-        return links
-    in_giant = F.col("basket").isin(giants)
-    weights = [
-        F.max(F.when(F.col("basket") == giant, F.col("weight"))).alias(f"giant_{index}")
-        for index, giant in enumerate(giants)
-    ]
-    return skew_join(links.where(~in_giant), links.where(in_giant).groupBy("item").agg(*weights), "item", "left")
+    n_links = links.count()
+    singles = links.select(basket, item, weight or F.lit(1.0)).toDF("basket", *_slots(1), _WEIGHT)
+    pairs = _extend(_set_giants_aside(singles, min_support - 1, n_links), 2, n_links)
+    return _frequent(pairs, 2, min_support).toDF("a_item", "b_item", "n_common", "dot")
 
 
 def both_directions(pairs: DataFrame, item: str, other: str) -> DataFrame:
@@ -75,49 +48,72 @@ def both_directions(pairs: DataFrame, item: str, other: str) -> DataFrame:
 def frequent_sets(links: DataFrame, basket: str, item: str, *, min_support: int, max_size: int) -> DataFrame:
     """The sorted sets ``items`` of 2 to ``max_size`` items that ``n_baskets >= min_support`` hold in full.
 
-    Sets grow one item at a time (Agrawal and Srikant, 1994). Beyond pairs, no basket's subsets are listed:
-    only candidates whose subsets are all frequent are looked up, among the baskets that hold their prefix.
-    Items are numbered from the rarest up, so a prefix is a set's rare part and a very common item is only
-    ever a last step.
+    Sets grow one item at a time, and only from sets that are frequent themselves (Agrawal and Srikant, 1994).
+    Items are added from the rarest up, so an item that is in nearly every basket is only ever a last step.
     """
-    counts = links.groupBy(item).agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_support)
-    numbers = with_position(counts, ["n_baskets", item], "number").select(item, "number")
-    held = materialize(skew_join(links, numbers, item).select(F.col(basket).alias("basket"), "number"))
-
-    pairs = co_occurrences(held, "basket", "number", min_support=min_support)
-    levels = [materialize(pairs.drop("dot").toDF(*_slots(2), "n_baskets"))]
-    holders = held.toDF("basket", *_slots(1))
-    for size in range(3, max_size + 1):
-        candidates = materialize(_candidates(levels[-1], levels[0], size))
-        if size == 3:
-            holders = _holders(candidates.select(*_slots(2)).distinct(), holders, held)
-        holders = _holders(candidates, holders, held)
-        counted = holders.groupBy(*_slots(size)).agg(F.count("*").alias("n_baskets"))
-        levels.append(materialize(counted.where(F.col("n_baskets") >= min_support)))
-
-    as_arrays = [level.select(F.array(*level.columns[:-1]).alias("numbers"), "n_baskets") for level in levels]
-    members = reduce(DataFrame.union, as_arrays).withColumn("number", F.explode("numbers"))
+    if max_size < 2:
+        raise ValueError("A set has at least two items.")
+    counts = links.groupBy(item).count().where(F.col("count") >= min_support)
+    numbers = with_position(counts, ["count", item], "number").select(item, "number")
+    singles = skew_join(links, numbers, item).select(basket, "number", F.lit(1.0)).toDF("basket", *_slots(1), _WEIGHT)
+
+    n_links, state, levels = links.count(), LoopState(), []
+    holdings = _set_giants_aside(state.advance(singles), min_support - 1, n_links)
+    for size in range(2, max_size + 1):
+        grown, slots = _extend(holdings, size, n_links), _slots(size)
+        frequent = materialize(_frequent(grown, size, min_support).drop("dot"))
+        levels.append(frequent.select(F.array(*slots).alias("numbers"), "n_baskets"))
+        if size < max_size:
+            holdings = state.advance(skew_join(grown, frequent.select(*slots), slots, "left_semi"))
+
+    members = reduce(DataFrame.union, levels).withColumn("number", F.explode("numbers"))
     named = skew_join(members, numbers, "number").groupBy("numbers", "n_baskets")
     return named.agg(F.sort_array(F.collect_list(item)).alias("items")).select("items", "n_baskets")
 
 
 def _slots(size: int) -> list[str]:
-    """The columns that hold the ascending item numbers of a set."""
+    """The columns that hold the ascending items of a set."""
     return [f"item_{index}" for index in range(size)]
 
 
-def _candidates(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """The sets of ``size`` items whose subsets are all among the frequent ``smaller`` sets."""
-    slots, smaller = _slots(size), smaller.drop("n_baskets")
-    grown = skew_join(smaller, pairs.drop("n_baskets").toDF(*slots[-2:]), slots[-2], hot="both")
-    for left_out in slots[:-1]:
-        subset = [slot for slot in slots if slot != left_out]
-        grown = grown.join(smaller.toDF(*subset), subset, "left_semi")
-    return grown.select(*slots)
+def _set_giants_aside(singles: DataFrame, at_most: int, n_links: int) -> DataFrame:
+    """Take out the baskets that alone have more pairs than the table has rows.
 
+    In their place each remaining link gets its item's weight in every such basket, or null.
+    """
+    size = F.col("count")
+    is_giant = (size > tile_side(singles.sparkSession)) & (F.pow(size, 2) > n_links)
+    largest = singles.groupBy("basket").count().where(is_giant).orderBy(size.desc()).take(at_most)
+    if not (giants := [row.basket for row in largest]):
+        return singles
 
-def _holders(sets: DataFrame, prefix_holders: DataFrame, held: DataFrame) -> DataFrame:
-    """The baskets that hold each of ``sets``, given those that hold all but its last item."""
-    *prefix, last = sets.columns
-    possible = skew_join(prefix_holders, sets, prefix, hot="both")
-    return materialize(possible.join(held.toDF("basket", last), ["basket", last], "left_semi"))
+    in_giant = F.col("basket").isin(giants)
+    weights = [
+        F.max(F.when(F.col("basket") == giant, F.col(_WEIGHT))).alias(f"{_GIANT_WEIGHT}{index}")
+        for index, giant in enumerate(giants)
+    ]
+    by_item = singles.where(in_giant).groupBy(*_slots(1)).agg(*weights)
+    return materialize(skew_join(singles.where(~in_giant), by_item, _slots(1), "left"))
+
+
+def _extend(holdings: DataFrame, size: int, n_links: int) -> DataFrame:
+    """Each basket's sets of ``size`` items, made from two smaller sets that differ only in their last item."""
+    *prefix, last, added = _slots(size)
+    group, side = ["basket", *prefix], tile_side(holdings.sparkSession)
+    weights = [name for name in holdings.columns if name.startswith(_WEIGHT)]
+
+    large = materialize(holdings.groupBy(*group).count().where(F.col("count") > side))
+    sized = skew_join(holdings, large, group, "left")
+    pairs = tiled_pairs(sized, group, [last, *weights], member=last, size=F.zeroifnull("count"), n_pairs=n_links * side)
+    one, other = F.col(f"a_{last}"), F.col(f"b_{last}")
+    products = [(F.col(f"a_{name}") * F.col(f"b_{name}")).alias(name) for name in weights]
+    return pairs.where(one < other).select(*group, one.alias(last), other.alias(added), *products)
+
+
+def _frequent(holdings: DataFrame, size: int, min_support: int) -> DataFrame:
+    """The sets with enough ``n_baskets``, and their total weight as ``dot``, the giant baskets included."""
+    n_baskets, dot = F.count("*"), F.sum(_WEIGHT)
+    for in_giant in [F.max(name) for name in holdings.columns if name.startswith(_GIANT_WEIGHT)]:
+        n_baskets, dot = n_baskets + in_giant.isNotNull().cast("int"), dot + F.zeroifnull(in_giant)
+    counted = holdings.groupBy(*_slots(size)).agg(n_baskets.alias("n_baskets"), dot.alias("dot"))
+    return counted.where(F.col("n_baskets") >= min_support)

@@ -14,7 +14,7 @@ from almanac.settings import partitions_for
 from almanac.sources.scratch import LoopState
 
 # How many passes run as one Spark job before their result is stored.
-PASSES_PER_JOB = 7
+_PASSES_PER_JOB = 5
 
 
 class Network:
@@ -80,7 +80,7 @@ def page_rank(links: DataFrame, side: str, other_side: str, *, iterations: int,
         equal_share = 1 / max(1, n_nodes)
         ranks = network.degrees(sender).withColumn("rank", F.lit(equal_share))
         for done in range(iterations):
-            if done and done % PASSES_PER_JOB == 0:
+            if done and done % _PASSES_PER_JOB == 0:
                 ranks = state.advance(ranks)
             received = network.send(ranks.select(sender, (rank / F.col("degree")).alias("rank")), sender)
             ranks = received.withColumn("rank", (1 - damping) * equal_share + damping * rank)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
-from almanac.operators.skew import find_hot_keys
-from almanac.settings import rows_per_task
+from almanac.operators.skew import HotKeys, find_hot_keys
+from almanac.settings import rows_per_task, shuffle_partitions
 
 # Repeats on the right multiply the left rows that they meet, so that side is cut this many times finer.
 _FAN_OUT_FINENESS = 100
@@ -36,36 +36,39 @@ def skew_join(
 ) -> DataFrame:
     """The result of ``left.join(right, on, how)``, with hot keys spread over many tasks.
 
-    A right side that Spark will broadcast needs no help. Otherwise the rows of a hot key are dealt over
-    slices and the other side's rows of that key are copied to each slice.
+    The rows of a hot key are dealt over slices, and the other side's rows of that key are copied to each
+    slice. A lookup in a table that Spark will broadcast needs none of this and stays a plain join.
 
     ``hot`` names the sides on which a key may repeat without bound. ``like`` is a cheaper table to sample in
     place of ``left``, one in which the keys are about as frequent.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    spark, keys = left.sparkSession, [on] if isinstance(on, str) else list(on)
     if hot != "left" and how in ("left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot split its right side; make that side distinct instead.")
-    if fits_broadcast(right):
-        return left.join(right, keys, how)
-
     right = right.where(all_present(*keys))
-    hot_left = find_hot_keys(left if like is None else like, keys) if hot != "right" else None
-    fan_out_rows = max(1, rows_per_task(left.sparkSession) // _FAN_OUT_FINENESS)
-    hot_right = find_hot_keys(right, keys, slice_rows=fan_out_rows) if hot != "left" else None
+    is_small = fits_broadcast(right)
 
-    salts = []
-    if hot_left:
-        salts.append("_left_salt")
+    fan_out = max(1, rows_per_task(spark) // _FAN_OUT_FINENESS)
+    may_fan_out = hot == "both" or (hot == "right" and not is_small)
+    hot_right = find_hot_keys(right, keys, above=fan_out) if may_fan_out else None
+    if is_small and not hot_right:
+        return left.join(right, keys, how)
+
+    if hot != "right" and (hot_left := find_hot_keys(left if like is None else like, keys)):
         left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
-    if not hot_right:
-        return left.join(right, keys + salts, how).drop(*salts)
+        keys.append("_left_salt")
+    joined = _fan_out_join(left, right, keys, how, hot_right) if hot_right else left.join(right, keys, how)
+    return joined.drop("_left_salt")
+
 
-    salts.append("_right_salt")
+def _fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot_right: HotKeys) -> DataFrame:
+    """Join with the right side in slices. Few rows may give very many, so the shuffle keeps its full width."""
+    tile, partitions = [*keys, "_right_salt"], shuffle_partitions(left.sparkSession)
     left = hot_right.replicate(left, "_right_salt", flag="_copied")
     right = hot_right.scatter(right, "_right_salt").withColumn("_matched", F.lit(True))
+    joined = left.repartition(partitions, *tile).join(right.hint("merge"), tile, how)
     # A copied row has a partner in some slice, so a copy that met an empty slice is not an unmatched row.
-    joined = left.join(right, keys + salts, how).where(F.col("_matched").isNotNull() | ~F.col("_copied"))
-    return joined.drop(*salts, "_copied", "_matched")
+    return joined.where(F.col("_matched").isNotNull() | ~F.col("_copied")).drop("_right_salt", "_copied", "_matched")
 
 
 @dataclass(frozen=True)

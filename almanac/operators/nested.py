@@ -9,8 +9,7 @@ from almanac.functions.arrays import keep_fields, narrow, sorted_list
 from almanac.functions.numeric import band
 from almanac.operators.ordering import with_position
 from almanac.operators.series import with_row_number
-from almanac.operators.skew import find_hot_keys
-from almanac.settings import rows_per_task
+from almanac.operators.skew import slice_rows, split_hot
 from almanac.sources.scratch import materialize
 
 
@@ -45,14 +44,18 @@ def gather(
     The array is still one value, which Spark limits to 2 GB; ``gather_pages`` has no such limit. ``like`` is
     a cheaper table to sample for hot groups in place of ``rows``.
     """
-    hot_keys = find_hot_keys(rows if like is None else like, keys)
-    ordinary, hot = hot_keys.split(rows) if hot_keys else (rows, None)
+    ordinary, hot, partitions = split_hot(rows, keys, like=like)
     result = ordinary.groupBy(*keys).agg(sorted_list(*fields).alias(name))
     if hot is None:
         return result
 
-    page = band(F.col("_position"), rows_per_task(rows.sparkSession)).alias("_page")
-    pages = with_position(hot, [*keys, *fields], "_position").groupBy(*keys, page).agg(sorted_list(*fields).alias(name))
+    pages = (
+        with_position(hot, [*keys, *fields], "_position", partitions=partitions)
+        .withColumn("_page", band(F.col("_position"), slice_rows(rows.sparkSession)))
+        .repartition(partitions, "_page")
+        .groupBy(*keys, "_page")
+        .agg(sorted_list(*fields).alias(name))
+    )
     return result.unionByName(pages.groupBy(*keys).agg(F.flatten(sorted_list("_page", name)[name]).alias(name)))
 
 

@@ -43,12 +43,13 @@ def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int, name: str =
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k > limit:
         raise ValueError(f"k={k} needs spark.sql.optimizer.windowGroupLimitThreshold raised from {limit}.")
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*per).orderBy(*order))).where(F.col(name) <= k)
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    return numbered.where(F.col(name) <= k)
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def with_position(rows: DataFrame, order: Order, name: str, *, partitions: int | None = None) -> DataFrame:
     """Number the rows from 1 by ``order``, without gaps. Tied rows get their numbers in any order."""
-    sliced = _sorted_slices(rows, order)
+    sliced = _sorted_slices(rows, order, partitions)
     return sliced.withColumn(name, _position(_summaries(sliced))).drop(_SLICE, _INDEX)
 
 
@@ -92,11 +93,13 @@ def ranked(rows: DataFrame, by: str, *, descending: bool = True, name: str = "pl
     return placed.orderBy(_SLICE, direction).drop(_SLICE, _INDEX)
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
     """Rows with their slice and their index in it. Stored, as range bounds differ from one run to the next."""
-    ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN).drop(_ORIGIN)
+    width = [partitions] if partitions else []
+    ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*width, *order, _ORIGIN)
     index = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return materialize(ranged.sortWithinPartitions(*order).withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
+    in_slices = ranged.drop(_ORIGIN).sortWithinPartitions(*order)
+    return materialize(in_slices.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
 
 
 def _summaries(sliced: DataFrame, *measures: Column) -> list[Row]:

@@ -43,7 +43,12 @@ def _numeric_statistics(value: Column) -> dict[str, Column]:
     # The quantile summary cannot order NaN. It goes in as infinity, and counts tell the two apart afterwards.
     estimates = F.percentile_approx(F.nanvl(value, F.lit(math.inf)), list(_QUARTILES.values()), _QUARTILE_ACCURACY)
     n_values, n_nan, n_infinite = F.count(value), F.count_if(F.isnan(value)), F.count_if(value == math.inf)
-    statistics = {"mean": F.avg(value), "stddev": F.stddev_samp(value), "min_value": F.min(value), "max_value": F.max(value)}
+    statistics = {
+        "mean": F.avg(value),
+        "stddev": F.stddev_samp(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+    }
     for index, (name, share) in enumerate(_QUARTILES.items()):
         among_nan = (n_infinite == 0) | (n_values * share > n_values - n_nan)
         statistics[name] = F.when((estimates[index] == math.inf) & among_nan, math.nan).otherwise(estimates[index])
@@ -77,11 +82,10 @@ def column_means(rows: DataFrame) -> DataFrame:
     return rows.agg(*[F.avg(name).alias(f"avg_{name}") for name in numeric])
 
 
-def named_counts(rows: DataFrame, counts: Mapping[str, Column], *, name: str, count: str) -> DataFrame:
-    """One row for each of the aggregates in ``counts``, with 0 in place of null."""
+def named_counts(rows: DataFrame, **counts: Column) -> DataFrame:
+    """One row of ``name`` and ``count`` for each of the aggregates ``counts``, with 0 in place of null."""
     records = [
-        F.struct(F.lit(label).alias(name), F.coalesce(aggregate, F.lit(0)).alias(count))
-        for label, aggregate in counts.items()
+        F.struct(F.lit(name).alias("name"), F.zeroifnull(count).alias("count")) for name, count in counts.items()
     ]
     return rows.agg(F.array(*records).alias("counts")).select(F.inline("counts"))
 

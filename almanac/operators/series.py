@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from almanac.functions.numeric import band
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import Order, with_position
-from almanac.operators.skew import split_hot
-from almanac.settings import rows_per_task
+from almanac.operators.skew import slice_rows, split_hot
 from almanac.sources.scratch import materialize
 
 
@@ -32,31 +31,31 @@ def with_nearby_rows(
     Hot entities are numbered and cut into blocks. Each block borrows the few rows that it needs from its
     neighbours, and drops them again once the columns are computed.
     """
-    ordinary, hot = split_hot(rows, entity)
+    ordinary, hot, partitions = split_hot(rows, entity)
     result = ordinary.withColumns(columns(Window.partitionBy(*entity).orderBy(*order)))
     if hot is None:
         return result
 
-    block_rows = rows_per_task(rows.sparkSession)
-    position = F.col("_position")
-    needed_in = F.sequence(band(position - after, block_rows), band(position + before, block_rows), F.lit(block_rows))
+    block_size, position = max(slice_rows(rows.sparkSession), before + after), F.col("_position")
+    needed_in = F.sequence(band(position - after, block_size), band(position + before, block_size), F.lit(block_size))
     blocked = (
-        with_position(hot, [*entity, *order], "_position")
+        with_position(hot, [*entity, *order], "_position", partitions=partitions)
         .withColumn("_block", F.explode(needed_in))
+        .repartition(partitions, "_block")
         .withColumns(columns(Window.partitionBy(*entity, "_block").orderBy(position)))
-        .where(F.col("_block") == band(position, block_rows))
+        .where(F.col("_block") == band(position, block_size))
     )
     return result.unionByName(blocked.drop("_position", "_block"))
 
 
 def with_row_number(rows: DataFrame, entity: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each entity's rows from 1."""
-    ordinary, hot = split_hot(rows, entity)
+    ordinary, hot, partitions = split_hot(rows, entity)
     result = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*entity).orderBy(*order)).cast("long"))
     if hot is None:
         return result
 
-    placed = with_position(hot, [*entity, *order], name)
+    placed = with_position(hot, [*entity, *order], name, partitions=partitions)
     starts = placed.groupBy(*entity).agg(F.min(name).alias("_start"))
     numbered = _hand_back(placed, starts, entity, {"_before": F.col("_start") - 1})
     return result.unionByName(numbered.withColumn(name, F.col(name) - F.col("_before")).drop("_before"))
@@ -106,7 +105,7 @@ def with_span_means(
     """
     series = Window.partitionBy(*entity).orderBy(F.col(time).cast("long"))
     frames = {name: series.rangeBetween(-span, Window.currentRow) for name, span in spans.items()}
-    ordinary, hot = split_hot(rows, entity)
+    ordinary, hot, _ = split_hot(rows, entity)
     result = ordinary.withColumns({name: F.avg(value).over(frame) for name, frame in frames.items()})
     if hot is None:
         return result
@@ -120,6 +119,20 @@ def with_span_means(
     return result.unionByName(_hand_back(hot, subtotals, [*entity, time], means))
 
 
+def with_interpolation(rows: DataFrame, entity: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+    """Add ``value``, or where it is null the straight line between the nearest values on either side.
+
+    Nothing is extrapolated. ``rows`` has one row per entity and period, so the calendar bounds every entity.
+    """
+    now, own = F.col(time).cast("double"), F.col(value)
+    nearest_known = F.last(F.when(own.isNotNull(), F.struct(now.alias("time"), own.alias("value"))), ignorenulls=True)
+    # Spark recomputes a frame that reaches forward for every row, so the later side is a reversed series.
+    series = Window.partitionBy(*entity)
+    before, after = nearest_known.over(series.orderBy(now)), nearest_known.over(series.orderBy(now.desc()))
+    progress = F.try_divide(now - before["time"], after["time"] - before["time"])
+    return rows.withColumn(name, F.coalesce(own, before["value"] + progress * (after["value"] - before["value"])))
+
+
 def with_session_start(
     rows: DataFrame, entity: Sequence[str], time: str, *, max_pause: timedelta, name: str
 ) -> DataFrame:
@@ -135,7 +148,7 @@ def with_session_start(
         continues = F.unix_micros(first) - F.unix_micros(F.lag(last).over(series)) <= pause
         return F.max(F.when(continues, None).otherwise(F.col(first))).over(series)
 
-    ordinary, hot = split_hot(rows, entity)
+    ordinary, hot, _ = split_hot(rows, entity)
     result = ordinary.withColumn(name, session_start(time, time))
     if hot is None:
         return result

@@ -5,32 +5,47 @@ Which keys count as hot only changes how work is spread, never a result, so a sa
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from almanac.settings import rows_per_task, shuffle_partitions
+from almanac.settings import partitions_for, rows_per_task, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows and
 # takes the ordinary route.
 MAX_HOT_KEYS = 10_000
 
-_SAMPLED_ROWS_PER_TASK = 100
-_SLICES_PER_PARTITION = 4
+# Slices are hashed to tasks, which evens out only if each task gets a good many.
+_SLICES_PER_TASK = 16
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _SLICES = "_slices"
 
 
+class Split(NamedTuple):
+    """The rows of ordinary keys, those of hot keys if there are any, and how many tasks the latter deserve.
+
+    The rows of one key compress so well that adaptive execution, which goes by bytes, would put them back
+    together. Shuffles of ``hot`` should therefore ask for ``partitions`` explicitly.
+    """
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    partitions: int = 0
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys``: at most ``MAX_HOT_KEYS`` rows, each with the slices that it needs."""
+    """A ``table`` of at most ``MAX_HOT_KEYS`` values of ``keys``, which hold about ``n_rows`` rows in all."""
 
     keys: tuple[str, ...]
     table: DataFrame
+    n_rows: float
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys and the rows of hot keys."""
-        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
+    def split(self, rows: DataFrame) -> Split:
+        partitions = partitions_for(rows.sparkSession, self.n_rows)
+        return Split(self._join(rows, "left_anti"), self._join(rows, "left_semi"), partitions)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Deal the rows of each hot key over its slices, numbered in ``salt``. Other rows get slice 0."""
@@ -46,8 +61,9 @@ class HotKeys:
         return self._join(rows, "left").select(*rows.columns, *marks, every_slice.alias(salt))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        table = self.table.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys})
-        return rows.join(F.broadcast(table), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys], how)
+        table = self.table.select(*[F.col(key).alias(f"_hot_{key}") for key in self.keys], _SLICES)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        return rows.join(F.broadcast(table), same_key, how)
 
 
 def _stable_hash(rows: DataFrame) -> Column:
@@ -63,31 +79,38 @@ def _stable_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, slice_rows: int | None = None) -> HotKeys | None:
-    """Sample the key columns for values with more than ``slice_rows`` rows; ``None`` if there are none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, above: int | None = None) -> HotKeys | None:
+    """Sample the key columns for values with more than ``above`` rows, by default a task's worth.
 
     Null counts as a value. This runs one light job over ``rows``, so store them first if they are costly.
     """
     spark = rows.sparkSession
-    slice_rows = slice_rows or rows_per_task(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / slice_rows)
-    needed = F.ceil(F.col("_sampled") / (fraction * slice_rows))
-    slices = F.least(needed, F.lit(_SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    above = above or rows_per_task(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / above)
+    n_rows = F.col("_n_rows")
+    tasks = F.least(n_rows / above, F.lit(shuffle_partitions(spark)))
     hottest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.count("*").alias("_sampled"))
-        .where(needed > 1)
-        .orderBy(F.desc("_sampled"))
+        .agg((F.count("*") / fraction).alias("_n_rows"))
+        .where(n_rows > above)
+        .orderBy(n_rows.desc())
         .limit(MAX_HOT_KEYS)
-        .select(*keys, slices.cast("int").alias(_SLICES))
+        .withColumn(_SLICES, F.ceil(tasks * _SLICES_PER_TASK).cast("int"))
     )
     found = hottest.toArrow()
-    return HotKeys(tuple(keys), spark.createDataFrame(found, hottest.schema)) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    return HotKeys(tuple(keys), spark.createDataFrame(found, hottest.schema), sum(found["_n_rows"].to_pylist()))
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> Split:
+    """Part the rows of hot keys from the others. ``like`` is a cheaper table to sample in place of ``rows``."""
+    hot = find_hot_keys(rows if like is None else like, keys)
+    return hot.split(rows) if hot else Split(rows)
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and the rows of hot keys if there are any."""
-    hot = find_hot_keys(rows, keys)
-    return hot.split(rows) if hot else (rows, None)
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of a hot key make one slice."""
+    return max(1, rows_per_task(spark) // _SLICES_PER_TASK)

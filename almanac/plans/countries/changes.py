@@ -47,10 +47,10 @@ def prior_period_change(spark: SparkSession, source: str, *, years: int = YEAR_S
 def top_gains_per_continent(spark: SparkSession, source: str, *, k: int = 3, years: int = YEAR_STEP) -> DataFrame:
     """Name, per continent and year, the ``k`` countries whose life expectancy rose most in ``years``."""
     # One row per year is left of each country by now, so the calendar bounds the window.
-    earlier = Window.partitionBy("continent", "country").orderBy(F.col("year").cast("long")).rangeBetween(-years, -years)
+    series = Window.partitionBy("continent", "country").orderBy(F.col("year").cast("long"))
     gains = (
         life_expectancies(read_panel(spark, source), "continent")
-        .withColumn("gain", F.col("life_exp") - F.max("life_exp").over(earlier))
+        .withColumn("gain", F.col("life_exp") - F.max("life_exp").over(series.rangeBetween(-years, -years)))
         .where(F.col("gain").isNotNull())
     )
     leaders = top_k(gains, ["continent", "year"], [F.desc("gain"), "country"], k)

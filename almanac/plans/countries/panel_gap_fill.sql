@@ -20,5 +20,9 @@ SELECT country, year,
         WHEN year_before = year THEN pop_before
         ELSE pop_before + (pop_after - pop_before) * (year - year_before) / (year_after - year_before)
     END AS pop_filled,
-    CASE WHEN year_before = year THEN 'observed' WHEN pop_filled IS NULL THEN 'missing' ELSE 'interpolated' END AS origin
+    CASE
+        WHEN year_before = year THEN 'observed'
+        WHEN pop_filled IS NULL THEN 'missing'
+        ELSE 'interpolated'
+    END AS origin
 FROM bracketed

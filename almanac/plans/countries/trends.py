@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
 from almanac.operators.ordering import in_order
-from almanac.operators.series import with_row_means, with_span_means
+from almanac.operators.series import with_interpolation, with_row_means, with_span_means
 from almanac.plans.countries.panel import FIRST_YEAR, LAST_YEAR, YEAR_STEP
 from almanac.sources.tables import read_panel
 
@@ -63,16 +63,7 @@ def panel_gap_fill(
     curves = _curves(spark, source).where(all_present("country"))
     known = curves.where(all_present("year") & (F.col("pop") > 0))
     wanted = curves.select("country").distinct().withColumn("year", F.explode(F.lit(list(years))))
-    points = known.unionByName(wanted, allowMissingColumns=True).groupBy("country", "year").agg(F.avg("pop").alias("pop"))
-
-    year, pop, before, after = F.col("year"), F.col("pop"), F.col("before"), F.col("after")
-    last_known = F.last(F.when(pop.isNotNull(), F.struct(year.cast("double").alias("year"), pop)), ignorenulls=True)
-    series = Window.partitionBy("country")
-    between = before["pop"] + (after["pop"] - before["pop"]) * (year - before["year"]) / (after["year"] - before["year"])
-    origin = F.when(pop.isNotNull(), "observed").when(all_present("before", "after"), "interpolated").otherwise("missing")
-    return (
-        points.withColumn("before", last_known.over(series.orderBy(year)))
-        .withColumn("after", last_known.over(series.orderBy(year.desc())))
-        .where(year.isin(list(years)))
-        .select("country", "year", F.when(pop.isNull(), between).otherwise(pop).alias("pop_filled"), origin.alias("origin"))
-    )
+    slots = known.unionByName(wanted, allowMissingColumns=True).groupBy("country", "year")
+    filled = with_interpolation(slots.agg(F.avg("pop").alias("pop")), ["country"], "year", "pop", "pop_filled")
+    origin = F.when(all_present("pop"), "observed").when(all_present("pop_filled"), "interpolated").otherwise("missing")
+    return filled.where(F.col("year").isin(list(years))).select("country", "year", "pop_filled", origin.alias("origin"))

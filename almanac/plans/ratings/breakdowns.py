@@ -60,7 +60,7 @@ def publisher_author_totals(spark: SparkSession, source: str) -> DataFrame:
     levels = ["publisher", "book_author"]
     listings = read_books(spark, source).select("isbn", *levels)
     owners = top_k(listings, ["isbn"], [F.asc_nulls_last(name) for name in levels], 1).drop("place")
-    grain = F.when(F.grouping("publisher") == 1, "all").when(F.grouping("book_author") == 1, "publisher").otherwise("author")
+    grain = F.lit(["author", "publisher", "all"])[F.grouping("publisher") + F.grouping("book_author")]
     return (
         skew_join(read_ratings(spark, source).where(all_present("book_rating")), owners, "isbn")
         .rollup(*levels)

@@ -8,6 +8,7 @@ from almanac.functions.numeric import clamp
 from almanac.models.neighbours import recommend
 from almanac.models.offsets import fit_offsets
 from almanac.operators.joins import skew_join
+from almanac.operators.profile import scalar
 from almanac.plans.ratings.views import (
     HIGHEST_SCORE,
     LOWEST_SCORE,
@@ -65,13 +66,14 @@ def reader_age_estimates(spark: SparkSession, source: str, *, hold_out_every: in
     """
     accounts = read_readers(spark, source).withColumn("held_out", F.col("user_id") % hold_out_every == 0)
     teachers = accounts.where(~F.col("held_out") & plausible_age().isNotNull())
-    mean_age = teachers.agg(F.avg("age")).first()[0] or (YOUNGEST_AGE + OLDEST_AGE) / 2
+    mean_age = scalar(teachers.agg(F.avg("age"))) or (YOUNGEST_AGE + OLDEST_AGE) / 2
     known = teachers.select("user_id", (F.col("age") - mean_age).alias("excess"))
 
     ratings = read_ratings(spark, source)
-    signals = materialize(_age_signals(materialize(skew_join(reading_links(ratings), known, "user_id", "left", like=ratings))))
+    links = materialize(skew_join(reading_links(ratings), known, "user_id", "left", like=ratings))
+    signals = materialize(_age_signals(links))
     # Averaging twice narrows the spread of ages; a line fitted on the known ones widens it again.
-    stretch = signals.agg(F.regr_slope("excess", "signal")).first()[0] or 0.0
+    stretch = scalar(signals.agg(F.regr_slope("excess", "signal"))) or 0.0
     estimate = clamp(mean_age + max(stretch, 0.0) * F.zeroifnull("signal"), YOUNGEST_AGE, OLDEST_AGE)
     return accounts.join(signals, "user_id", "left").select(
         "user_id", "age", F.zeroifnull("n_books").alias("n_books"), "held_out", estimate.alias("estimated_age")

@@ -1,7 +1,5 @@
 """Faulty keys and values among ratings, books and readers."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,27 +28,27 @@ def ratings_integrity_report(spark: SparkSession, source: str) -> DataFrame:
     pairs = ratings.where(all_present(*PAIR)).groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
     n_rows, n_listings = F.col("n_rows"), F.col("n_listings")
     unmatched_rows, unused_keys = F.sum(F.when(n_listings == 0, n_rows)), F.count_if(n_rows == 0)
-    checks = [
-        (
-            ratings,
-            {
-                "null_user": F.count_if(F.isnull("user_id")),
-                "null_isbn": F.count_if(F.isnull("isbn")),
-                "null_rating": F.count_if(F.isnull("book_rating")),
-                "rating_out_of_range": F.count_if(~F.col("book_rating").between(UNSCORED, HIGHEST_SCORE)),
-            },
-        ),
-        (pairs, {"repeated_pair": F.count_if(n_rows > 1)}),
-        (
-            _key_usage(ratings, read_readers(spark, source), "user_id"),
-            {"unknown_user": unmatched_rows, "idle_user": unused_keys},
-        ),
-        (
-            _key_usage(ratings, read_books(spark, source), "isbn"),
-            {"unknown_isbn": unmatched_rows, "unrated_book": unused_keys, "repeated_isbn": F.count_if(n_listings > 1)},
-        ),
-    ]
-    return reduce(DataFrame.union, [named_counts(rows, counts, name="check_name", count="n_found") for rows, counts in checks])
+
+    of_values = named_counts(
+        ratings,
+        null_user=F.count_if(F.isnull("user_id")),
+        null_isbn=F.count_if(F.isnull("isbn")),
+        null_rating=F.count_if(F.isnull("book_rating")),
+        rating_out_of_range=F.count_if(~F.col("book_rating").between(UNSCORED, HIGHEST_SCORE)),
+    )
+    of_pairs = named_counts(pairs, repeated_pair=F.count_if(n_rows > 1))
+    of_readers = named_counts(
+        _key_usage(ratings, read_readers(spark, source), "user_id"),
+        unknown_user=unmatched_rows,
+        idle_user=unused_keys,
+    )
+    of_books = named_counts(
+        _key_usage(ratings, read_books(spark, source), "isbn"),
+        unknown_isbn=unmatched_rows,
+        unrated_book=unused_keys,
+        repeated_isbn=F.count_if(n_listings > 1),
+    )
+    return of_values.union(of_pairs).union(of_readers).union(of_books).toDF("check_name", "n_found")
 
 
 def isbn_repair(spark: SparkSession, source: str) -> DataFrame:

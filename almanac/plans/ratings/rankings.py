@@ -14,10 +14,10 @@ from almanac.operators.ordering import ranked, top_k, with_running_total
 from almanac.plans.ratings.views import (
     WELL_KNOWN_ABOVE,
     age_band,
-    first_titles,
     pooled_stats,
     rating_stats,
     rating_totals,
+    with_title,
 )
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
@@ -54,10 +54,11 @@ def top_and_bottom_books(
 ) -> DataFrame:
     """Name the ``k`` best and the ``k`` worst rated of the well-known books; ties go to the first isbn."""
     stats = rating_stats(read_ratings(spark, source).where(all_present("isbn")), "isbn")
-    on_both_sides = stats.where(F.col("num_ratings") > ratings_above).withColumn("side", F.explode(F.lit(["best", "worst"])))
+    well_known = stats.where(F.col("num_ratings") > ratings_above)
+    on_both_sides = well_known.withColumn("side", F.explode(F.lit(["best", "worst"])))
     most_extreme_first = F.when(F.col("side") == "best", -F.col(_MEAN)).otherwise(F.col(_MEAN))
     extremes = top_k(on_both_sides, ["side"], [most_extreme_first, "isbn"], k)
-    return extremes.join(first_titles(read_books(spark, source)), "isbn", "left").select("side", "place", *_BOOK_COLUMNS)
+    return with_title(extremes, read_books(spark, source)).select("side", "place", *_BOOK_COLUMNS)
 
 
 def best_books_per_age_band(
@@ -68,16 +69,16 @@ def best_books_per_age_band(
     ratings = skew_join(read_ratings(spark, source).where(all_present("isbn", "book_rating")), bands, "user_id")
     stats = rating_stats(ratings, "age_band", "isbn").where(F.col("num_ratings") > ratings_above)
     best = top_k(stats, ["age_band"], [F.desc(_MEAN), "isbn"], k)
-    return best.join(first_titles(read_books(spark, source)), "isbn", "left").select("age_band", "place", *_BOOK_COLUMNS)
+    return with_title(best, read_books(spark, source)).select("age_band", "place", *_BOOK_COLUMNS)
 
 
 def best_works_across_editions(spark: SparkSession, source: str, *, ratings_above: int = WELL_KNOWN_ABOVE) -> DataFrame:
     """Rank works by mean rating, pooling the editions whose title and author differ only in case or spacing."""
     work = ["work_title", "work_author"]
     books = read_books(spark, source).where(all_present("isbn"))
-    editions = books.select(fold(F.col("book_title")), fold(F.col("book_author")), "isbn").toDF(*work, "isbn").distinct()
+    listings = books.select(fold(F.col("book_title")), fold(F.col("book_author")), "isbn").toDF(*work, "isbn")
     stats = (
-        skew_join(editions, rating_totals(read_ratings(spark, source), "isbn"), "isbn", "left", like=books)
+        skew_join(listings.distinct(), rating_totals(read_ratings(spark, source), "isbn"), "isbn", "left", like=books)
         .groupBy(*work)
         .agg(F.count("*").alias("n_editions"), *pooled_stats())
         .where(all_present(*work) & (F.col("num_ratings") > ratings_above))

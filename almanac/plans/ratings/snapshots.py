@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almanac.functions.dates import utc_date
+from almanac.functions.nulls import all_present
 from almanac.operators.joins import skew_join
+from almanac.operators.profile import scalar
 from almanac.plans.ratings.views import PAIR, RATE, is_usable_event
 from almanac.sinks.folders import read_folder, write_parts_once
 from almanac.sources import files
@@ -15,6 +17,7 @@ from almanac.sources.scratch import work_folder
 from almanac.sources.tables import read_feed
 
 _SNAPSHOT = "load_day date, isbn string, num_ratings bigint, rating_sum bigint, average_book_rating double"
+_TOTALS = ("num_ratings", "rating_sum")
 _DAY_FOLDER = "load_day="
 
 
@@ -28,38 +31,52 @@ def book_stats_daily_refresh(
     run had begun is written anew. While the feed is live, pass its last complete day as ``through``.
     """
     folder = f"{work_folder(spark, output, 'book-stats')}/book_stats"
-    schema, day = StructType.fromDDL(_SNAPSHOT), F.col("load_day")
     events = read_feed(spark, source).where(is_usable_event()).withColumn("load_day", utc_date(F.col("received_at")))
     if through is not None:
-        events = events.where(day <= F.lit(through).cast("date"))
+        events = events.where(F.col("load_day") <= F.lit(through).cast("date"))
+    _store_missing_days(events, folder)
+    return _stored_snapshots(spark, folder).drop("rating_sum")
 
+
+def _stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return read_folder(spark, folder, StructType.fromDDL(_SNAPSHOT))
+
+
+def _store_missing_days(events: DataFrame, folder: str) -> None:
+    spark = events.sparkSession
     stored_days = [date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in files.children(spark, folder)]
-    is_missing = ~day.isin(stored_days)
-    first_missing = events.where(is_missing).agg(F.min(day)).first()[0]
-    if first_missing is not None:
-        changes = _changes_since(events, read_folder(spark, folder, schema), first_missing) if stored_days else _daily_changes(events)
-        # Rebalancing gathers a small day into one file and still lets many tasks write a large one.
-        snapshots = _accumulate(changes).where(is_missing).hint("rebalance", "load_day")
-        write_parts_once(snapshots, folder, "load_day", lambda value: f"{_DAY_FOLDER}{value}")
-    return read_folder(spark, folder, schema).drop("rating_sum")
+    is_missing = ~F.col("load_day").isin(stored_days)
+    if not stored_days:
+        changes = _daily_changes(events)
+    elif first_missing := scalar(events.where(is_missing).agg(F.min("load_day"))):
+        changes = _changes_since(events, _stored_snapshots(spark, folder), first_missing)
+    else:
+        return
+    # Rebalancing gathers a small day into one file and still lets many tasks write a large one.
+    snapshots = _accumulate(changes).where(is_missing).hint("rebalance", "load_day")
+    write_parts_once(snapshots, folder, "load_day", lambda day: f"{_DAY_FOLDER}{day}")
 
 
 def _daily_changes(events: DataFrame) -> DataFrame:
     """By how much each reader moves a book's ``num_ratings`` and ``rating_sum`` on each day."""
     rating = F.when(F.col("change_type") == RATE, F.col("book_rating").cast("long"))
-    days_latest = events.groupBy(*PAIR, "load_day").agg(F.max(F.struct("rated_at", "event_id", rating.alias("rating"))).alias("event"))
+    latest_event = F.max(F.struct("rated_at", "event_id", rating.alias("rating")))
     # One row per day is left of each pair, so the calendar bounds the window.
     days = Window.partitionBy(*PAIR).orderBy("load_day")
-    standing = F.col("standing")
 
     def change(value: Column) -> Column:
         return value - F.lag(value, default=0).over(days)
 
-    return days_latest.withColumn("standing", F.max("event").over(days)["rating"]).select(
-        "load_day",
-        "isbn",
-        change(standing.isNotNull().cast("long")).alias("num_ratings"),
-        change(F.zeroifnull(standing)).alias("rating_sum"),
+    return (
+        events.groupBy(*PAIR, "load_day")
+        .agg(latest_event.alias("event"))
+        .withColumn("standing", F.max("event").over(days)["rating"])
+        .select(
+            "load_day",
+            "isbn",
+            change(all_present("standing").cast("long")).alias("num_ratings"),
+            change(F.zeroifnull("standing")).alias("rating_sum"),
+        )
     )
 
 
@@ -67,14 +84,13 @@ def _changes_since(events: DataFrame, stored: DataFrame, start: date) -> DataFra
     """The changes from ``start`` on, opened by each book's last stored snapshot before it."""
     is_recent = F.col("load_day") >= start
     histories = skew_join(events, events.where(is_recent).select(*PAIR).distinct(), PAIR, "left_semi")
-    opening = stored.where(~is_recent).groupBy("isbn").agg(
-        *[F.max_by(name, "load_day").alias(name) for name in ("load_day", "num_ratings", "rating_sum")]
-    )
+    last_snapshot = [F.max_by(name, "load_day").alias(name) for name in ("load_day", *_TOTALS)]
+    opening = stored.where(~is_recent).groupBy("isbn").agg(*last_snapshot)
     return _daily_changes(histories).where(is_recent).unionByName(opening)
 
 
 def _accumulate(changes: DataFrame) -> DataFrame:
+    daily = changes.groupBy("load_day", "isbn").agg(*[F.sum(name).alias(name) for name in _TOTALS])
     days = Window.partitionBy("isbn").orderBy("load_day")
-    totals = [F.sum(F.sum(name)).over(days).alias(name) for name in ("num_ratings", "rating_sum")]
-    snapshots = changes.groupBy("load_day", "isbn").agg(*totals)
+    snapshots = daily.withColumns({name: F.sum(name).over(days) for name in _TOTALS})
     return snapshots.withColumn("average_book_rating", F.try_divide("rating_sum", "num_ratings"))

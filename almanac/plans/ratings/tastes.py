@@ -9,7 +9,7 @@ from almanac.models.embedding import spectral_embedding
 from almanac.operators.bipartite import degrees
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import top_k
-from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, first_titles, plausible_age, reading_links
+from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, plausible_age, reading_links, with_title
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
@@ -37,8 +37,7 @@ def reader_taste_groups(
         )
     )
     typical = (
-        _typical_books(links, members, n_books)
-        .join(first_titles(read_books(spark, source)), "isbn", "left")
+        with_title(_typical_books(links, members, n_books), read_books(spark, source))
         .groupBy("group_id")
         .agg(sorted_list("place", "isbn", "book_title", "n_readers", "lift").alias("typical_books"))
     )
@@ -47,7 +46,7 @@ def reader_taste_groups(
 
 def assign_taste_groups(links: DataFrame, k: int) -> DataFrame:
     """Each reader of the stored ``links`` with a ``group_id``, by spectral clustering of who read what."""
-    positions = materialize(spectral_embedding(links, *PAIR, dimensions=k))
+    positions = spectral_embedding(links, *PAIR, dimensions=k)
     return positions.select("user_id", fit_clusters(positions, positions.columns[1:], k).alias("group_id"))
 
 
@@ -58,7 +57,8 @@ def _well_known_links(spark: SparkSession, source: str, readers_above: int) -> D
 
 
 def _typical_books(links: DataFrame, members: DataFrame, n_books: int) -> DataFrame:
-    counts = materialize(skew_join(links, members, "user_id").groupBy("group_id", "isbn").agg(F.count("*").alias("n_readers")))
+    in_groups = skew_join(links, members, "user_id").groupBy("group_id", "isbn")
+    counts = materialize(in_groups.agg(F.count("*").alias("n_readers")))
     n_readers = F.col("n_readers")
     books = counts.groupBy("isbn").agg(F.sum(n_readers).alias("all_readers"))
     # One row per group, so at most k.

@@ -54,7 +54,9 @@ def rating_stats(ratings: DataFrame, *keys: str) -> DataFrame:
 
 def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """The count and sum of non-null ratings per key, for ``pooled_stats`` to combine after a join."""
-    return ratings.groupBy(*keys).agg(F.count("book_rating").alias("n_ratings"), F.sum("book_rating").alias("rating_sum"))
+    return ratings.groupBy(*keys).agg(
+        F.count("book_rating").alias("n_ratings"), F.sum("book_rating").alias("rating_sum")
+    )
 
 
 def pooled_stats() -> list[Column]:
@@ -68,6 +70,11 @@ def first_titles(books: DataFrame) -> DataFrame:
     return books.groupBy("isbn").agg(F.min("book_title").alias("book_title"))
 
 
+def with_title(report: DataFrame, books: DataFrame) -> DataFrame:
+    """Add the first title, or null, to a report that has only a few rows per isbn."""
+    return report.join(first_titles(books), "isbn", "left")
+
+
 def reading_links(ratings: DataFrame) -> DataFrame:
     """Who has read what: each reader and book once, whatever the rating."""
     return ratings.where(all_present(*PAIR)).select(*PAIR).distinct()

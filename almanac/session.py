@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -39,7 +39,9 @@ def local_settings(cores: int) -> dict[str, str]:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over those of ``spark-submit``, which win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    chosen = SparkConf().setAll(list((settings or {}).items()))
+    # What spark-submit has set becomes visible only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=chosen)
+    submitted = SparkConf()
+    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
+    return SparkSession.builder.config(map=defaults).config(conf=chosen).getOrCreate()

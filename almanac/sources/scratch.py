@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.sources.files import OwnFolder
 
+# Without dictionaries the files are quicker to write, and their size is a truer guide to what fits a broadcast.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -51,7 +54,7 @@ def _store(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     if made is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import days_around, utc_date
 from almanac.functions.nulls import all_present
 from almanac.operators.ordering import top_k
-from almanac.plans.ratings.views import RATE, WELL_KNOWN_ABOVE, first_titles, rating_stats
+from almanac.plans.ratings.views import RATE, WELL_KNOWN_ABOVE, rating_stats, with_title
 from almanac.sources.scratch import work_folder
 from almanac.sources.tables import read_books
 from almanac.streaming.inputs import stream_table
@@ -22,14 +22,14 @@ class WellKnownBooks(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, books: DataFrame, ratings_above: int = WELL_KNOWN_ABOVE):
         super().__init__(spark, folder)
-        self._titles = first_titles(books)
+        self._books = books
         self._ratings_above = ratings_above
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rating_stats(stream.where(all_present("isbn")), "isbn").where(F.col("num_ratings") > self._ratings_above)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.join(self._titles, "isbn", "left")
+        return with_title(batch, self._books)
 
 
 class DailyHistogram(UpsertJob):
@@ -43,7 +43,8 @@ class DailyHistogram(UpsertJob):
         is_late = F.col("received_at") > F.col("rated_at") + F.expr("INTERVAL 1 HOUR")
         return (
             stream.where(F.col("change_type") == RATE)
-            .select("event_id", utc_date(F.col("rated_at")).alias("rating_day"), "book_rating", is_late.alias("is_late"))
+            .withColumns({"rating_day": utc_date(F.col("rated_at")), "is_late": is_late})
+            .select("event_id", *self.key, "is_late")
             .dropDuplicates(["event_id"])
             .groupBy(*self.key)
             .agg(F.count("*").alias("n_events"), F.count_if("is_late").alias("n_late"))

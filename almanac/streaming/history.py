@@ -14,8 +14,8 @@ from almanac.streaming.job import UpsertJob
 class RatingHistory(UpsertJob):
     """Each event with the next event of the same reader and book, which ends it.
 
-    Withdrawals are stored too, as a late rating may have to be slotted in before one. A batch reopens the
-    histories that it touches and writes only the rows whose successor has changed.
+    Withdrawals are stored too, as a late rating may have to be slotted in before one. A batch reopens each
+    history from its earliest new event on, and writes only the rows whose successor has changed.
     """
 
     schema = (
@@ -29,7 +29,9 @@ class RatingHistory(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         ending = F.struct("valid_to", "ended_by")
-        touched = skew_join(self.table.read(), batch.select(*PAIR).distinct(), PAIR, "left_semi")
+        arrivals = batch.groupBy(*PAIR).agg(F.min("valid_from").alias("since"))
+        may_change = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("since"))
+        touched = skew_join(self.table.read(), arrivals, PAIR).where(may_change)
         events = (
             touched.withColumn("stored_ending", ending)
             .unionByName(batch, allowMissingColumns=True)

@@ -27,14 +27,14 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Work one batch of the prepared stream into the stored result."""
 
-    @abstractmethod
-    def has_stored(self, batch_id: int) -> bool:
-        """Whether ``store`` has completed for this batch."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
+    def has_stored(self, batch_id: int) -> bool:
+        """Whether a repeated batch is known to be stored. If not, ``store`` sees it again."""
+        return False
+
     def start(self, stream: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as "1 minute", or without one until it has no more rows."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from almanac.sinks.folders import write_parts_once
 from almanac.sources.catalog import database_for, register_table
+from almanac.streaming.inputs import stream_table, stream_text_files
 from almanac.streaming.job import StreamJob
 
 # The outcomes of a line that are not faults.
@@ -18,41 +19,44 @@ HEADER = "header"
 _LINE = "file_name string, raw_line string"
 
 
+def stream_lines(spark: SparkSession, source: str, table: str, exports: str | None, output: str) -> DataFrame:
+    """The lines of the text files in the folder ``exports``, or else those that ``table`` of ``source`` holds."""
+    return stream_text_files(spark, exports) if exports else stream_table(spark, source, table, output, batches=1)
+
+
 class LineLoad(StreamJob):
     """Sorts lines into three catalog tables: ``<name>``, ``<name>_quarantine`` and ``<name>_headers``.
 
     ``parse`` adds an ``outcome`` and the typed columns to the lines. Good lines are stored as typed rows, all
-    others with their file, text and outcome. The stream's checkpoint remembers which files are done.
+    others with their file, text and outcome. The stream's checkpoint remembers which files are done, and a
+    batch that is repeated after a stop adds only to the tables that lack it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, parse: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, folder)
-        self.database = database_for(spark, folder)
-        self._name = name
+        self._loaded, self._quarantine, self._headers = name, f"{name}_quarantine", f"{name}_headers"
         self._parse = parse
-        parsed = parse(spark.createDataFrame([], _LINE)).withColumn("batch", F.lit(0).cast("long"))
-        set_aside = parsed.select("file_name", "raw_line", "outcome", "batch").schema
-        self._schemas = {name: parsed.drop("raw_line").schema, f"{name}_quarantine": set_aside, f"{name}_headers": set_aside}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         outcome = F.col("outcome")
-        table = F.when(outcome == OK, self._name).when(outcome == HEADER, f"{self._name}_headers").otherwise(f"{self._name}_quarantine")
+        table = F.when(outcome == OK, self._loaded).when(outcome == HEADER, self._headers).otherwise(self._quarantine)
         parsed = self._parse(stream.to(StructType.fromDDL(_LINE)))
         return parsed.withColumns({"table": table, "raw_line": F.when(outcome != OK, F.col("raw_line"))})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         write_parts_once(batch, self.folder, "table", lambda table: f"{table}/batch={batch_id}")
-        self._register()
-
-    def has_stored(self, batch_id: int) -> bool:
-        # A stop may come between two tables, so a repeated batch is always stored again to fill in the rest.
-        return False
+        self._register_tables()
 
     def result(self) -> DataFrame:
-        self._register()
-        tables = [self.spark.table(f"{self.database}.{table}").drop("batch") for table in self._schemas]
+        tables = [self.spark.table(name).drop("batch") for name in self._register_tables()]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
-    def _register(self) -> None:
-        for table, schema in self._schemas.items():
-            register_table(self.spark, f"{self.database}.{table}", f"{self.folder}/{table}", schema, ["batch"])
+    def _register_tables(self) -> list[str]:
+        """Bring the catalog up to date with the stored batches, and return the tables' full names."""
+        parsed = self._parse(self.spark.createDataFrame([], f"{_LINE}, batch bigint"))
+        set_aside = parsed.select("file_name", "raw_line", "outcome", "batch").schema
+        schemas = {self._loaded: parsed.drop("raw_line").schema, self._quarantine: set_aside, self._headers: set_aside}
+        database = database_for(self.spark, self.folder)
+        for table, schema in schemas.items():
+            register_table(self.spark, f"{database}.{table}", f"{self.folder}/{table}", schema, ["batch"])
+        return [f"{database}.{table}" for table in schemas]

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.sources.schemas import LAUREATE
 from almanac.sources.scratch import work_folder
-from almanac.streaming.inputs import stream_table, stream_text_files
-from almanac.streaming.loading import OK, LineLoad
+from almanac.streaming.loading import OK, LineLoad, stream_lines
 
 # The members of an exported prize, as the export spells them.
 EXPORTED_PRIZE = f"struct<category: string, overAllMotivation: string, year: int, laureates: array<{LAUREATE}>>"
@@ -43,6 +42,6 @@ def prizes_json_load(
     run with the same ``output`` loads only new files. The result is every stored line with its outcome.
     """
     output = work_folder(spark, output, "prize-load")
-    lines = stream_text_files(spark, exports) if exports else stream_table(spark, source, "prize_lines", output, batches=1)
+    lines = stream_lines(spark, source, "prize_lines", exports, output)
     stored = LineLoad(spark, output, "loaded_prizes", parse_prize_lines).catch_up(lines)
     return stored.drop("file_name", "raw_line")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.text import matches_fully, unquote
 from almanac.sources.scratch import work_folder
-from almanac.streaming.inputs import stream_table, stream_text_files
-from almanac.streaming.loading import HEADER, OK, LineLoad
+from almanac.streaming.loading import HEADER, OK, LineLoad, stream_lines
 
 # The export's separator and the fields of its header line.
 SEPARATOR = ";"
@@ -52,5 +51,5 @@ def ratings_text_load(
     run with the same ``output`` loads only new files. The result is every stored line with its outcome.
     """
     output = work_folder(spark, output, "rating-load")
-    lines = stream_text_files(spark, exports) if exports else stream_table(spark, source, "rating_lines", output, batches=1)
+    lines = stream_lines(spark, source, "rating_lines", exports, output)
     return LineLoad(spark, output, "loaded_ratings", parse_rating_lines).catch_up(lines).drop("raw_line")

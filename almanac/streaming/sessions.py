@@ -36,13 +36,15 @@ class ReaderSessions(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         write_once(batch, f"{self._log}/batch={batch_id}")
+        rated_at, since = F.col("rated_at"), F.col("since")
         arrivals = batch.groupBy("user_id").agg(F.min("rated_at").alias("since"))
-        within_reach = F.col("last_at") + self._max_pause >= F.col("since")
+        within_reach = F.col("last_at") + self._max_pause >= since
         reopened = materialize(skew_join(self.table.read(), arrivals, "user_id").where(within_reach).select(*self.key))
 
         redo = arrivals.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        logged = skew_join(read_folder(self.spark, self._log, batch.schema), redo, "user_id")
-        events = materialize(logged.where(F.col("rated_at") >= F.col("since")).drop("since").distinct())
+        # The overall bound reaches the scan, which can then skip the older files of the log.
+        log = read_folder(self.spark, self._log, batch.schema).where(rated_at >= redo.agg(F.min("since")).scalar())
+        events = materialize(skew_join(log, redo, "user_id").where(rated_at >= since).drop("since").distinct())
         sessions = (
             with_session_start(events, ["user_id"], "rated_at", max_pause=self._max_pause, name="first_at")
             .groupBy(*self.key)

@@ -138,7 +138,8 @@ def rating_lines(_: Random) -> list[tuple]:
 
 def prize_lines(_: Random) -> list[tuple]:
     laureate = {"id": 2**40, "firstname": " Éda\n", "surname": None, "share": 2, "age": 3}
-    whole = json.dumps({"year": 1950, "category": "óptics 📚", "overAllMotivation": "x", "laureates": [laureate, None, {}]})
+    laureates = [laureate, None, {}]
+    whole = json.dumps({"year": 1950, "category": "óptics 📚", "overAllMotivation": "x", "laureates": laureates})
     lines = [
         *[whole, whole, f"  {whole}\r", whole[:-1], whole[:-3], whole + " x", whole + whole, whole + "}", f"[{whole}]"],
         *[None, "", " ", "null", "7", '"text"', "[]", "{}", "export interrupted", "{'year': 1}", '{"year": 1,}'],

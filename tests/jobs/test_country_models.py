@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from almanac.models.clusters import fit_clusters
+from almanac.models.clusters import fit_clusters, refine_clusters
 from almanac.plans.countries.fitted import (
     country_trajectory_clusters,
     life_expectancy_flag_classifier,
@@ -42,12 +42,14 @@ def test_regression_matches_a_direct_solution(spark, source):
 )
 def test_a_fit_that_is_not_unique_is_null(spark, tmp_path, observations):
     rows = [("X", None, year, pop, 40.0 + pop % 5, income) for year, pop, income in observations]
-    assert_rows(life_expectancy_regression(spark, write_tables(tmp_path, country_stats=rows)), [(len(rows), *[None] * 5)])
+    source = write_tables(tmp_path, country_stats=rows)
+    assert_rows(life_expectancy_regression(spark, source), [(len(rows), *[None] * 5)])
 
 
 def test_a_constant_target_has_a_fit_but_no_r_squared(spark, tmp_path):
     rows = [("X", None, 1952 + n, n * n + 1, 60.1, 9.0 + n % 3) for n in range(49)]
-    assert_rows(life_expectancy_regression(spark, write_tables(tmp_path, country_stats=rows)), [(49, 60.1, 0, 0, 0, None)])
+    source = write_tables(tmp_path, country_stats=rows)
+    assert_rows(life_expectancy_regression(spark, source), [(49, 60.1, 0, 0, 0, None)])
 
 
 def test_classifier_ranks_later_years_well(spark, larger_sample):
@@ -66,7 +68,8 @@ def test_classifier_scores_every_usable_later_row(spark, awkward):
 
 def test_classifier_copes_with_one_class_and_an_unseen_continent(spark, tmp_path):
     rows = [("X", "Asia", 1952, 5, 70.0, 9.0), ("X", "Asia", 1957, 5, 71.0, 9.0), ("Y", "Mu", 2002, 5, 20.0, 9.0)]
-    assert_rows(life_expectancy_flag_classifier(spark, write_tables(tmp_path, country_stats=rows)), [("Y", 2002, 0, 0.75)])
+    source = write_tables(tmp_path, country_stats=rows)
+    assert_rows(life_expectancy_flag_classifier(spark, source), [("Y", 2002, 0, 0.75)])
 
 
 def test_country_groups_are_tight_settled_and_numbered_in_order(spark, source):
@@ -81,8 +84,8 @@ def test_country_groups_are_tight_settled_and_numbered_in_order(spark, source):
 
 @pytest.mark.parametrize("n_distinct", [1, 3, 4])
 def test_each_of_a_few_distinct_courses_is_a_group(spark, tmp_path, n_distinct):
-    groups = [0] * 30 + list(range(n_distinct))
-    rows = [(f"C{n}", None, year, 1, 40.0 + group, 1.0) for n, group in enumerate(groups) for year in (1971, 1972, 2011)]
+    groups, years = [0] * 30 + list(range(n_distinct)), (1971, 1972, 2011)
+    rows = [(f"C{n}", None, year, 1, 40.0 + group, 1.0) for n, group in enumerate(groups) for year in years]
     rows += [("C0", None, 1971, 1, math.nan, 1.0), ("Latecomer", None, 2002, 1, 60.0, 1.0)]
     assert_rows(
         country_trajectory_clusters(spark, write_tables(tmp_path, country_stats=rows)),
@@ -95,3 +98,9 @@ def test_clusters_settle_on_shapeless_points_however_they_are_partitioned(spark)
     points = frame(spark, [(random.random(), random.random()) for _ in range(150)], "x double, y double")
     one, other = (fit_clusters(materialize(points.repartition(n)), ["x", "y"], 3) for n in (1, 4))
     assert points.where(one != other).isEmpty()
+
+
+def test_a_centre_that_attracts_no_point_is_moved(spark):
+    points = frame(spark, zip([0.0, 1.0, 10.0, 11.0, 30.0]), "x double")
+    group = refine_clusters(points, ["x"], [[900.0], [12.0], [0.0]])
+    assert_rows(points.select("x", group), [(0.0, 0), (1.0, 0), (10.0, 1), (11.0, 1), (30.0, 2)])

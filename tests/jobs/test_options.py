@@ -22,7 +22,11 @@ def panel(spark, tmp_path):
 def test_literal_routine_and_pattern_differ_on_capitals(spark, panel):
     assert country_name_user_function(spark, panel).first().country_replaced == "AvLlLrL"
     assert country_name_pattern_replace(spark, panel).first().country_replaced_regex == "LvLlLrL"
-    assert country_name_user_function(spark, panel, routine=lambda name: name[::-1]).first().country_replaced == "aralavA"
+
+
+def test_any_text_routine_can_be_applied(spark, panel):
+    result = country_name_user_function(spark, panel, routine=lambda name: name[::-1])
+    assert result.first().country_replaced == "aralavA"
 
 
 def test_the_mean_is_also_a_plain_number(spark, panel, empty):

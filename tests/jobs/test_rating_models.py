@@ -48,10 +48,10 @@ def test_adjusted_scores_match_the_normal_equations(setup):
         both = [index[reader], index[book]]
         matrix[np.ix_(both, both)] += 1
         target[both] += score - mean
-    offsets = np.linalg.solve(matrix, target)
+    exact = mean + np.linalg.solve(matrix, target)
 
     result = {isbn: (n_scores, score) for isbn, n_scores, score in rows_of(bias_adjusted_book_scores(spark, source))}
-    assert result == {book: (degree[book], pytest.approx(mean + offsets[index[book]], abs=5e-4)) for _, book, _ in scores}
+    assert result == {book: (degree[book], pytest.approx(exact[index[book]], abs=5e-4)) for _, book, _ in scores}
 
 
 def test_predicted_scores_beat_the_mean_on_the_feed(spark, larger_sample):
@@ -115,12 +115,17 @@ def test_estimated_ages_beat_the_mean_for_held_out_readers(spark, larger_sample)
     assert len(judged) >= 100 and error <= 0.9 * root_mean_square(mean - row.age for row in judged)
 
 
-def test_everyone_gets_an_age_and_held_out_ages_play_no_part(as_if_huge, spark, awkward, sample, tmp_path):
+def test_every_account_gets_a_plausible_age(as_if_huge, awkward):
     estimates = reader_age_estimates(as_if_huge, awkward).toArrow()
-    accounts = "SELECT user_id, age, count(DISTINCT isbn), user_id % 5 = 0 FROM book_users LEFT JOIN book_ratings USING (user_id) GROUP BY ALL"
+    accounts = """
+        SELECT user_id, age, count(DISTINCT isbn), user_id % 5 = 0
+        FROM book_users LEFT JOIN book_ratings USING (user_id) GROUP BY ALL
+    """
     assert_rows(estimates.drop_columns("estimated_age"), sql_rows(awkward, accounts))
     assert all(5 <= age <= 100 for age in estimates["estimated_age"].to_pylist())
 
+
+def test_held_out_ages_play_no_part(spark, sample, tmp_path):
     altered = write_tables(
         tmp_path,
         book_ratings=sql_rows(sample, "FROM book_ratings"),
@@ -140,6 +145,8 @@ def test_planted_tastes_are_found_despite_a_book_that_everyone_reads(spark, tmp_
         books=[(f"{taste} {n}", taste, None, None, None) for taste in ages for n in range(10)],
         book_users=[(reader, None, 231 if reader < 30 else ages[taste]) for reader, taste in tastes.items()],
     )
-    groups = reader_taste_groups(spark, source, k=3).collect()
-    described = [(group.n_readers, group.n_with_age, group.mean_age, [book.book_title for book in group.typical_books]) for group in groups]
+    described = [
+        (group.n_readers, group.n_with_age, group.mean_age, [book.book_title for book in group.typical_books])
+        for group in reader_taste_groups(spark, source, k=3).collect()
+    ]
     assert sorted(described) == [(80, 70, age, [taste] * 5) for taste, age in ages.items()]

@@ -17,7 +17,17 @@ from almanac.sources.files import OwnFolder
 from almanac.sources.schemas import SCHEMAS
 
 from tests.awkward import START, awkward_tables
-from tests.support import append_file, assert_matches_sql, assert_rows, frame, rows_of, run_sql, sql_rows, stopping, write_tables
+from tests.support import (
+    append_file,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows_of,
+    run_sql,
+    sql_rows,
+    stopping,
+    write_tables,
+)
 
 
 def stored_files(folder):
@@ -109,7 +119,8 @@ def test_later_refreshes_add_only_the_missing_days(as_if_huge, awkward, tmp_path
 
 def test_a_snapshot_day_is_not_altered_by_events_received_later(spark, tmp_path):
     output, next_day = str(tmp_path / "output"), START + timedelta(days=1)
-    source = append_file(tmp_path, "rating_feed", [(1, 1, "a", 4, "rate", START, START), (2, 2, "a", 8, "rate", START, START)])
+    first_day = [(1, 1, "a", 4, "rate", START, START), (2, 2, "a", 8, "rate", START, START)]
+    source = append_file(tmp_path, "rating_feed", first_day)
     book_stats_daily_refresh(spark, source, output=output)
     append_file(tmp_path, "rating_feed", [(3, 1, "a", None, "withdraw", START, next_day)])
     assert_rows(

@@ -61,7 +61,8 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path):
     assert stream_reader_sessions(spark, source, output=output).count() == 3
     append_file(tmp_path, "rating_feed", [event(5, 30), event(4, 60, isbn="b")])
     assert_rows(
-        stream_reader_sessions(spark, source, output=output), [(1, at(-200), at(-200), 1, 1), (1, at(-20), at(60), 4, 2)]
+        stream_reader_sessions(spark, source, output=output),
+        [(1, at(-200), at(-200), 1, 1), (1, at(-20), at(60), 4, 2)],
     )
 
 

@@ -11,7 +11,14 @@ RIGHT_KEYS = ["left-hot", "rare", "unused"] + ["both-hot"] * 20 + ["right-hot"]
 
 @pytest.mark.parametrize(
     ("how", "hot"),
-    [("inner", "both"), ("left", "both"), ("left", "left"), ("left", "right"), ("left_semi", "left"), ("left_anti", "left")],
+    [
+        ("inner", "both"),
+        ("left", "both"),
+        ("left", "left"),
+        ("left", "right"),
+        ("left_semi", "left"),
+        ("left_anti", "left"),
+    ],
 )
 def test_salting_does_not_change_a_join(as_if_huge, how, hot):
     left = frame(as_if_huge, [(key, number % 7) for number, key in enumerate(LEFT_KEYS)], "key string, a int")
@@ -41,7 +48,7 @@ def test_the_right_side_of_a_filtering_join_cannot_be_split(spark):
 def test_hot_keys_are_found_from_a_sample(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
     rows = spark.range(1_500_000).select(key)
-    assert {key for key, _ in rows_of(find_hot_keys(rows, ["key"]).table)} == {-1, None}
+    assert {key for key, *_ in rows_of(find_hot_keys(rows, ["key"]).table)} == {-1, None}
     assert find_hot_keys(spark.range(1_500_000), ["id"]) is None
 
 

@@ -19,7 +19,15 @@ from tests.support import assert_rows, frame, largest_task_share
 
 PANEL = "country string, year int, pop bigint"
 ORDER = ["year", "pop"]
-GAPPY = [("X", *point) for point in [(None, 100), (None, 300), (1952, 10), (1957, 20), (1962, None), (1977, 40), (1982, 50)]]
+GAPPY = [
+    ("X", None, 100),
+    ("X", None, 300),
+    ("X", 1952, 10),
+    ("X", 1957, 20),
+    ("X", 1962, None),
+    ("X", 1977, 40),
+    ("X", 1982, 50),
+]
 
 
 def with_columns(rows, *columns):

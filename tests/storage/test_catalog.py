@@ -19,7 +19,8 @@ def test_a_folder_becomes_a_database_once(spark, sample):
 
 
 def test_a_database_is_a_source_too(spark, sample):
-    assert_rows(prizes_per_category(spark, open_database(spark, sample, ["prizes"])), prizes_per_category(spark, sample))
+    database = open_database(spark, sample, ["prizes"])
+    assert_rows(prizes_per_category(spark, database), prizes_per_category(spark, sample))
 
 
 def test_missing_tables_are_named(spark, tmp_path):

@@ -8,7 +8,10 @@ from tests.support import session_with
 
 
 def session_without_folder(master):
-    return Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": master})
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
 
 
 def is_stored(rows):
@@ -16,7 +19,8 @@ def is_stored(rows):
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
-    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert str(tmp_path) in materialize(session.range(3)).inputFiles()[0]
 
 

@@ -13,7 +13,8 @@ CHANGE = f"{ENTRY}, {DELETED} boolean"
 
 
 def failing_halfway(spark):
-    return spark.range(8, numPartitions=4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("broken")).alias("id"))
+    number = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("broken"))
+    return spark.range(8, numPartitions=4).withColumn("id", number)
 
 
 def test_a_failed_write_leaves_nothing_and_a_finished_one_stays(spark, tmp_path):
