@@ -23,7 +23,7 @@ _NOISE_FLOOR = 1e-12
 
 
 def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensions: int, cycles: int = 3) -> DataFrame:
-    """The nodes of ``side`` in the stored ``links`` as unit vectors ``axis_0``, ``axis_1`` and so on, stored."""
+    """A stored table of the nodes of ``side``, each with its ``degree`` and a unit vector in ``axis_<n>``."""
     axes = [f"axis_{index}" for index in range(dimensions)]
     weight = F.col("degree") + _DEGREE_PADDING
 
@@ -44,7 +44,7 @@ def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensio
 
         length = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
         nodes = across(others, other_side).withColumn("length", F.coalesce(F.nullifzero(length), F.lit(1.0)))
-        return materialize(divided(nodes, F.col("length")).select(side, *axes))
+        return materialize(divided(nodes, F.col("length")).select(side, "degree", *axes))
 
 
 def _orthonormal(nodes: DataFrame, axes: list[str]) -> DataFrame:

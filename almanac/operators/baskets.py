@@ -22,15 +22,13 @@ _WEIGHT = "weight"
 _GIANT_WEIGHT = "weight_in_giant_"
 
 
-def co_occurrences(
-    links: DataFrame, basket: str, item: str, *, min_support: int, weight: str | None = None
-) -> DataFrame:
+def co_occurrences(links: DataFrame, basket: str, item: str, *, weight: str, min_support: int) -> DataFrame:
     """The pairs ``a_item < b_item`` that share at least ``min_support`` baskets, counted in ``n_common``.
 
     ``dot`` adds up the product of the two items' weights over those baskets.
     """
     n_links = links.count()
-    singles = links.select(basket, item, weight or F.lit(1.0)).toDF("basket", *_slots(1), _WEIGHT)
+    singles = links.select(basket, item, weight).toDF("basket", *_slots(1), _WEIGHT)
     pairs = _extend(_set_giants_aside(singles, min_support - 1, n_links), 2, n_links)
     return _frequent(pairs, 2, min_support).toDF("a_item", "b_item", "n_common", "dot")
 

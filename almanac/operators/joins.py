@@ -40,7 +40,8 @@ def skew_join(
     slice. A lookup in a table that Spark will broadcast needs none of this and stays a plain join.
 
     ``hot`` names the sides on which a key may repeat without bound. ``like`` is a cheaper table to sample in
-    place of ``left``, one in which the keys are about as frequent.
+    place of ``left``, one in which the keys are about as frequent. A retried task must see the same rows as
+    its first attempt, so store a hot side that holds random numbers or floating-point sums.
     """
     spark, keys = left.sparkSession, [on] if isinstance(on, str) else list(on)
     if hot != "left" and how in ("left_semi", "left_anti"):

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from almanac.functions.numeric import band
 from almanac.functions.sketches import distinct_sketch
+from almanac.settings import shuffle_partitions
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # A quartile's position is off by at most the number of values divided by this.
@@ -20,6 +21,15 @@ _STATISTIC_TYPES = {
 }
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than it takes to keep the cluster busy, without a shuffle.
+
+    Every partition sends its own sketch of a group to one task, which is too much if there is one per file.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def summarize(rows: DataFrame) -> DataFrame:
     """One row per column with its count of values and the statistics that suit its type.
 
@@ -73,7 +83,7 @@ def _row_per_column(rows: DataFrame, profiles: Mapping[str, Mapping[str, Column]
         F.struct(F.lit(column).alias("column_name"), *[figure.alias(name) for name, figure in figures.items()])
         for column, figures in profiles.items()
     ]
-    return rows.agg(F.array(*records).alias("profiles")).select(F.inline("profiles"))
+    return for_sketching(rows).agg(F.array(*records).alias("profiles")).select(F.inline("profiles"))
 
 
 def column_means(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.numeric import finite_or_null, flag_above, pearson
 from almanac.functions.sketches import approx_integer_quantile
-from almanac.operators.profile import column_means, scalar, summarize
+from almanac.operators.profile import column_means, for_sketching, scalar, summarize
 from almanac.plans.countries.panel import LIFE_THRESHOLD
 from almanac.sources.tables import read_panel
 
@@ -75,5 +75,5 @@ def approx_population_quantiles(
     """Estimate population percentiles per continent and year from sketches, without sorting any group."""
     pop = F.col("pop")
     quantiles = [approx_integer_quantile(pop, percent / 100).alias(f"p{percent}") for percent in percents]
-    groups = read_panel(spark, source).where(pop.isNotNull()).groupBy("continent", "year")
+    groups = for_sketching(read_panel(spark, source).where(pop.isNotNull())).groupBy("continent", "year")
     return groups.agg(F.count("*").alias("n_values"), *quantiles)

@@ -1,11 +1,10 @@
-"""What stored ratings say about scores, books and ages that are not known yet."""
+"""What stored ratings say about scores and ages that are not known yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
 from almanac.functions.numeric import clamp
-from almanac.models.neighbours import recommend
 from almanac.models.offsets import fit_offsets
 from almanac.operators.joins import skew_join
 from almanac.operators.profile import scalar
@@ -15,7 +14,6 @@ from almanac.plans.ratings.views import (
     OLDEST_AGE,
     PAIR,
     RATE,
-    WELL_KNOWN_ABOVE,
     YOUNGEST_AGE,
     is_score,
     plausible_age,
@@ -42,7 +40,7 @@ def score_prediction(spark: SparkSession, source: str, *, penalty: float = 2.0,
     scored = read_feed(spark, source).where((F.col("change_type") == RATE) & all_present(*PAIR) & is_score())
     events = scored.select("event_id", *PAIR, "book_rating").distinct()
     fresh = skew_join(events, reading_links(ratings), PAIR, "left_anti", like=scored)
-    for key, offsets in {"user_id": model.raters, "isbn": model.items}.items():
+    for key, offsets in {"isbn": model.items, "user_id": model.raters}.items():
         fresh = skew_join(fresh, offsets.select(key, F.col("offset").alias(f"{key}_offset")), key, "left", like=scored)
 
     baseline = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if model.mean is None else model.mean
@@ -50,14 +48,6 @@ def score_prediction(spark: SparkSession, source: str, *, penalty: float = 2.0,
     return fresh.select(*events.columns, clamp(predicted, LOWEST_SCORE, HIGHEST_SCORE).alias("predicted_score"))
 
 
-def book_recommendations(
-    spark: SparkSession, source: str, *, k: int = 10, readers_above: int = WELL_KNOWN_ABOVE
-) -> DataFrame:
-    """Recommend ``k`` unread well-known books to every reader who has read at least one such book."""
-    links = materialize(reading_links(read_ratings(spark, source)))
-    return recommend(links, *PAIR, k=k, min_support=readers_above + 1)
-
-
 def reader_age_estimates(spark: SparkSession, source: str, *, hold_out_every: int = 5) -> DataFrame:
     """Estimate every account's age from how old the other readers of its books are.
 

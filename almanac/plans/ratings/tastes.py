@@ -1,33 +1,36 @@
-"""Groups of readers who read the same kind of book."""
+"""Groups of readers who read the same kind of book. Every reader of a well-known book is in one group."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.arrays import sorted_list
-from almanac.models.clusters import fit_clusters
-from almanac.models.embedding import spectral_embedding
+from almanac.models.tastes import Tastes, fit_tastes
 from almanac.operators.bipartite import degrees
 from almanac.operators.joins import skew_join
-from almanac.operators.ordering import top_k
-from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, plausible_age, reading_links, with_title
+from almanac.plans.ratings.views import WELL_KNOWN_ABOVE, plausible_age, reading_links, with_title
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
+_GROUPS = 9
+
+
+def _reader_tastes(spark: SparkSession, source: str, n_groups: int, readers_above: int) -> Tastes:
+    links = materialize(reading_links(read_ratings(spark, source)))
+    well_known = degrees(links, "isbn").where(F.col("degree") > readers_above).select("isbn")
+    return fit_tastes(materialize(skew_join(links, well_known, "isbn", "left_semi")), "user_id", "isbn", n_groups)
+
 
 def reader_taste_groups(
-    spark: SparkSession, source: str, *, k: int = 8, n_books: int = 5, readers_above: int = WELL_KNOWN_ABOVE
+    spark: SparkSession, source: str, *, n_groups: int = _GROUPS, k: int = 5, readers_above: int = WELL_KNOWN_ABOVE
 ) -> DataFrame:
-    """Find ``k`` groups of readers with a shared taste, and describe each by its ages and typical books.
+    """Find groups of readers with a shared taste, and describe each by its ages and ``k`` typical books.
 
-    Every reader of a well-known book is in one group. A group's ``typical_books`` are those with the most
-    readers in it beyond what its size would lead one to expect; ``lift`` says how many times the expected
-    number they have. Ages are those of the members who state a plausible one.
+    A book is typical if it has many more readers in the group than the group's share of all reading would
+    give it; ``lift`` says how many times more. Ages are those of the members who state a plausible one.
     """
-    links = _well_known_links(spark, source, readers_above)
-    members = materialize(assign_taste_groups(links, k))
-    age = plausible_age()
+    tastes, age = _reader_tastes(spark, source, n_groups, readers_above), plausible_age()
     ages = (
-        members.join(read_readers(spark, source), "user_id", "left")
+        tastes.members.join(read_readers(spark, source), "user_id", "left")
         .groupBy("group_id")
         .agg(
             F.count("*").alias("n_readers"),
@@ -37,33 +40,15 @@ def reader_taste_groups(
         )
     )
     typical = (
-        with_title(_typical_books(links, members, n_books), read_books(spark, source))
+        with_title(tastes.typical_items(k).withColumnRenamed("n_users", "n_readers"), read_books(spark, source))
         .groupBy("group_id")
         .agg(sorted_list("place", "isbn", "book_title", "n_readers", "lift").alias("typical_books"))
     )
     return ages.join(typical, "group_id")
 
 
-def assign_taste_groups(links: DataFrame, k: int) -> DataFrame:
-    """Each reader of the stored ``links`` with a ``group_id``, by spectral clustering of who read what."""
-    positions = spectral_embedding(links, *PAIR, dimensions=k)
-    return positions.select("user_id", fit_clusters(positions, positions.columns[1:], k).alias("group_id"))
-
-
-def _well_known_links(spark: SparkSession, source: str, readers_above: int) -> DataFrame:
-    links = materialize(reading_links(read_ratings(spark, source)))
-    well_known = degrees(links, "isbn").where(F.col("degree") > readers_above).select("isbn")
-    return materialize(skew_join(links, well_known, "isbn", "left_semi"))
-
-
-def _typical_books(links: DataFrame, members: DataFrame, n_books: int) -> DataFrame:
-    in_groups = skew_join(links, members, "user_id").groupBy("group_id", "isbn")
-    counts = materialize(in_groups.agg(F.count("*").alias("n_readers")))
-    n_readers = F.col("n_readers")
-    books = counts.groupBy("isbn").agg(F.sum(n_readers).alias("all_readers"))
-    # One row per group, so at most k.
-    groups = counts.groupBy("group_id").agg(F.sum(n_readers).alias("n_links"))
-    expected = F.col("all_readers") * (F.col("n_links") / counts.agg(F.sum(n_readers)).scalar())
-    compared = counts.join(books, "isbn").join(F.broadcast(groups), "group_id").withColumn("expected", expected)
-    typical = top_k(compared, ["group_id"], [(n_readers - F.col("expected")).desc(), "isbn"], n_books)
-    return typical.withColumn("lift", n_readers / F.col("expected"))
+def book_recommendations(
+    spark: SparkSession, source: str, *, n_groups: int = _GROUPS, k: int = 10, readers_above: int = WELL_KNOWN_ABOVE
+) -> DataFrame:
+    """Recommend to each reader the ``k`` unread well-known books that their taste group has read most."""
+    return _reader_tastes(spark, source, n_groups, readers_above).recommend(k)

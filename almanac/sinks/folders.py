@@ -64,7 +64,7 @@ class PublishedTable:
     """A table that is replaced as a whole: ``<folder>/<name>/v1``, ``v2`` and so on, of which the last counts.
 
     A catalog view under ``name`` always points at a complete version. Earlier versions stay for readers that
-    are still at work on them; expiring them is left to the storage's retention rules.
+    are still at work on them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
@@ -81,6 +81,11 @@ class PublishedTable:
         version = self.version()
         return self._path_of(version) if version else None
 
+    def superseded(self) -> list[str]:
+        """The folders of the earlier versions. They may be expired once no reader is at work on them."""
+        versions = files.numbered_children(self._spark, self._root, _VERSION_PREFIX)
+        return [self._path_of(version) for version in versions[:-1]]
+
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the next version, switch the view to it, and return it as read back."""
         version = self.version() + 1

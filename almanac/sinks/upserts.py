@@ -22,8 +22,7 @@ class UpsertTable:
     """Each batch writes only the rows that it changes, and reading lays them over the last snapshot.
 
     A batch is one folder that appears whole, so it is never half applied, and repeating it does nothing.
-    After ``snapshot_every`` batches a new snapshot is written, which keeps reading cheap. Older snapshots and
-    batches are then no longer read; expiring them is left to the storage's retention rules.
+    After ``snapshot_every`` batches a new snapshot is written, which keeps reading cheap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], *, snapshot_every: int = 20):
@@ -36,7 +35,8 @@ class UpsertTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows to start from, once. Their keys may repeat; a change replaces all rows of its key."""
-        write_once(rows.to(self._schema), f"{self._folder}/{_INITIAL}")
+        if self.last_batch() is None:
+            write_once(rows.to(self._schema), f"{self._folder}/{_INITIAL}")
 
     def last_batch(self) -> int | None:
         """The highest batch id applied so far."""
@@ -78,6 +78,14 @@ class UpsertTable:
         untouched = skew_join(base.select("*", key), changes.select(key), "_key", "left_anti")
         return changed.unionByName(untouched.drop("_key"))
 
+    def superseded(self) -> list[str]:
+        """The folders that the last snapshot has replaced. They may be expired once no reader is at work on them."""
+        snapshot, batches = self._contents()
+        if snapshot is None:
+            return []
+        in_use = {f"{_SNAPSHOT}{snapshot}", *[f"{_CHANGES}{batch}" for batch in batches]}
+        return [f"{self._folder}/{name}" for name in files.children(self._spark, self._folder) if name not in in_use]
+
     def _contents(self) -> tuple[int | None, list[int]]:
         """The last snapshot, if any, and the batches since."""
         snapshot = max(files.numbered_children(self._spark, self._folder, _SNAPSHOT), default=None)

@@ -37,17 +37,25 @@ def register_table(
     schema: StructType | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Enter the Parquet data at ``path`` as the external ``table``, or catch up with its new files."""
+    """Enter the Parquet data at ``path`` as the external ``table``, or catch up with its new files.
+
+    Without a ``schema``, columns and partitioning are taken from the files.
+    """
     if not spark.catalog.tableExists(table):
         columns = f"({schema.toNullable().toDDL()})" if schema else ""
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         location = re.sub(r"(['\\])", r"\\\1", files.qualified(spark, path))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {columns} USING parquet {partitioning} LOCATION '{location}'")
-    if partition_by and files.exists(spark, path):
+    # A partitioned table reads as empty until the catalog has been told of its partitions.
+    if files.is_folder(spark, path) and _details(spark, table).get("partition_columns"):
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
 
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+
+
 def open_database(spark: SparkSession, source: str, names: Iterable[str]) -> str:
     """The name of a database in which the tables ``names`` of ``source`` can be read. Safe to repeat."""
     source, names = str(source), list(names)
@@ -79,7 +87,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def parquet_folder(spark: SparkSession, table: str) -> str | None:
     """The folder of Parquet files behind a catalog table; ``None`` for a view, a single file or another format."""
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    details = _details(spark, table)
     if details.get("provider", "").lower() != "parquet":
         return None
     return details["location"] if files.is_folder(spark, details["location"]) else None

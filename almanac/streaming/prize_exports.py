@@ -17,7 +17,8 @@ def parse_prize_lines(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` and the prize's columns to each ``raw_line``.
 
     A line is "ok" if it is one JSON object whose known members are absent, null or of the declared type.
-    Unknown members are ignored. Any other line is "rejected" and yields no values at all.
+    Unknown members are ignored, and a text member takes any value as its JSON text. Every other line is
+    "rejected" and yields no values at all.
     """
     # The reader stops after the first value, so the line goes in an envelope that exposes trailing text.
     envelope = F.concat(F.lit('{"prize":'), "raw_line", F.lit(',"complete":true}'))

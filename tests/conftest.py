@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         **local_settings(8),
         "spark.log.level": "ERROR",
+        # Thousands of tiny Spark jobs finish before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from almanac.plans.ratings.network import ratings_dense_core
-from almanac.plans.ratings.predictions import book_recommendations, reader_age_estimates, score_prediction
+from almanac.plans.ratings.predictions import reader_age_estimates, score_prediction
 from almanac.plans.ratings.scores import bias_adjusted_book_scores
-from almanac.plans.ratings.tastes import reader_taste_groups
+from almanac.plans.ratings.tastes import book_recommendations, reader_taste_groups
 from tests.support import assert_rows, rows_of, sql_rows, write_tables
 
 LINKS = "SELECT DISTINCT user_id, isbn FROM book_ratings WHERE user_id NOTNULL AND isbn NOTNULL"
@@ -147,6 +147,6 @@ def test_planted_tastes_are_found_despite_a_book_that_everyone_reads(spark, tmp_
     )
     described = [
         (group.n_readers, group.n_with_age, group.mean_age, [book.book_title for book in group.typical_books])
-        for group in reader_taste_groups(spark, source, k=3).collect()
+        for group in reader_taste_groups(spark, source, n_groups=3).collect()
     ]
     assert sorted(described) == [(80, 70, age, [taste] * 5) for taste, age in ages.items()]

@@ -5,9 +5,10 @@ from almanac.plans.prizes.sharing import prizes_per_category
 from almanac.plans.ratings.rankings import best_rated_books
 from almanac.plans.suite import catalog_row_counts
 from almanac.sources.catalog import MissingTableError, open_database, read_table
-from almanac.sources.schemas import CORE_TABLES
+from almanac.sources.schemas import CORE_TABLES, SCHEMAS
 from almanac.streaming.counters import stream_best_rated_books
-from tests.support import append_file, arrow_table, assert_rows, write_tables
+from almanac.streaming.countries import stream_latest_life_expectancy
+from tests.support import append_file, arrow_table, assert_rows, frame, write_tables
 
 
 def test_a_folder_becomes_a_database_once(spark, sample):
@@ -47,3 +48,15 @@ def test_upstream_column_names_are_understood_in_batch_and_stream(spark, tmp_pat
     pq.write_table(ratings, folder / "book_ratings.parquet" / "part-0.parquet")
     assert_rows(best_rated_books(spark, source), [("a", None, 21, 4.0, 1)])
     assert_rows(stream_best_rated_books(spark, source), [("a", None, 21, 4.0)])
+
+
+def test_a_partitioned_table_is_read_whole_as_it_grows(spark, tmp_path):
+    def add_year(year):
+        rows = frame(spark, [("X", "Asia", year, 1, year / 40, 1.0)], SCHEMAS["country_stats"])
+        rows.write.mode("append").partitionBy("year").parquet(str(tmp_path / "country_stats.parquet"))
+
+    add_year(1960)
+    assert_rows(read_table(spark, str(tmp_path), "country_stats").select("year"), [(1960,)])
+    add_year(2000)
+    assert_rows(read_table(spark, str(tmp_path), "country_stats").select("year"), [(1960,), (2000,)])
+    assert_rows(stream_latest_life_expectancy(spark, str(tmp_path)), [("X", 2000, 50.0, 1960, 1.0)])

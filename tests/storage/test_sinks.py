@@ -46,6 +46,7 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     table.publish(spark.range(5, 6))
     assert_rows(spark.table(table.catalog_name), [(5,)])
     assert_rows(spark.read.parquet(table.path()), [(5,)])
+    assert table.superseded() == [f"{tmp_path}/numbers/v1"]
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 20])
@@ -61,3 +62,13 @@ def test_upserts_deletions_and_replays(as_if_huge, tmp_path, snapshot_every):
     table().apply(5, frame(as_if_huge, [("replayed", 9)], ENTRY))
     assert table().last_batch() == 6
     assert_rows(table().read(), [("a", 1), ("b", 3), ("c", None), (None, 1), *[("kept", 0)] * 40])
+
+
+def test_a_snapshot_supersedes_what_came_before_it(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ENTRY, ["key"], snapshot_every=2)
+    table.seed(frame(spark, [("seed", 0)], ENTRY))
+    assert table.superseded() == []
+    for batch in range(3):
+        table.apply(batch, frame(spark, [(f"key {batch}", batch)], ENTRY))
+    assert [os.path.basename(path) for path in table.superseded()] == ["changes_0", "changes_1", "initial"]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_1", "changes_2"}
