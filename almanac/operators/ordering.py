@@ -16,17 +16,18 @@ from almanac.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_ORIGIN = "_origin"
+_ROW_ID = "_row_id"
 _SLICE = "_slice"
 _INDEX = "_index"
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
+# monotonically_increasing_id() has the row's index in its lower 33 bits, and the partition above them.
 _ROW_BITS = 33
 
 
 def in_order(rows: DataFrame, order: Order) -> DataFrame:
     """``orderBy`` that lets a long run of tied rows span several tasks."""
-    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+    tagged, origin = _with_origin(rows)
+    return tagged.orderBy(*order, origin).drop(_ROW_ID)
 
 
 def first_rows(rows: DataFrame, k: int, order: Order | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ def with_running_total(
     summaries = _summaries(sliced, added.alias("amount"))
     so_far = _total_before(summaries, "amount") + added.over(Window.partitionBy(_SLICE).orderBy(_INDEX))
     return (
-        sliced.withColumns({position: _position(summaries), total: so_far})
+        _by_slice(sliced, summaries)
+        .withColumns({position: _position(summaries), total: so_far})
         .withColumn(share, F.try_divide(total, F.lit(sum(summary.amount for summary in summaries))))
         .drop(_SLICE, _INDEX)
     )
@@ -80,7 +82,7 @@ def ranked(rows: DataFrame, by: str, *, descending: bool = True, name: str = "pl
     first, last = (F.max, F.min) if descending else (F.min, F.max)
     last_tie = last(F.struct(value, (index if descending else -index).alias("start")))
     summaries = _summaries(
-        sliced.where(value.isNotNull()),
+        sliced,
         first(value).alias("first_value"),
         last(value).alias("last_value"),
         F.abs(last_tie["start"]).alias("last_tie_start"),
@@ -88,20 +90,34 @@ def ranked(rows: DataFrame, by: str, *, descending: bool = True, name: str = "pl
     local = F.rank().over(Window.partitionBy(_SLICE).orderBy(direction))
     ahead = F.when(local == 1, _per_slice(summaries, _ahead_of_first_value(summaries)))
     place = F.when(value.isNotNull(), ahead.otherwise(_total_before(summaries, "n_rows")) + local)
-    # Partitioned by slice range, one shuffle and one sort serve both the window and the order of delivery.
-    placed = sliced.repartitionByRange(_SLICE).withColumn(name, place)
+    # One shuffle and one sort serve both the window and the order of delivery.
+    placed = _by_slice(sliced, summaries).withColumn(name, place)
     return placed.orderBy(_SLICE, direction).drop(_SLICE, _INDEX)
 
 
+def _with_origin(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with an id, and their input partition: a tie-breaker that a retried task computes again.
+
+    The whole id travels with each row. Otherwise a run of copies compresses so well that adaptive execution,
+    which goes by bytes, would merge its partitions again.
+    """
+    return rows.withColumn(_ROW_ID, F.monotonically_increasing_id()), F.shiftright(_ROW_ID, _ROW_BITS)
+
+
 def _sorted_slices(rows: DataFrame, order: Order, partitions: int | None = None) -> DataFrame:
     """Rows with their slice and their index in it. Stored, as range bounds differ from one run to the next."""
+    tagged, origin = _with_origin(rows)
     width = [partitions] if partitions else []
-    ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*width, *order, _ORIGIN)
+    in_slices = tagged.repartitionByRange(*width, *order, origin).drop(_ROW_ID).sortWithinPartitions(*order)
     index = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    in_slices = ranged.drop(_ORIGIN).sortWithinPartitions(*order)
     return materialize(in_slices.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
 
 
+def _by_slice(sliced: DataFrame, summaries: list[Row]) -> DataFrame:
+    """The slices in order, a partition each. Asking for spare partitions keeps neighbours from sharing one."""
+    return sliced.repartitionByRange(2 * max(1, len(summaries)), _SLICE)
+
+
 def _summaries(sliced: DataFrame, *measures: Column) -> list[Row]:
     summaries = sliced.groupBy(_SLICE).agg(F.count("*").alias("n_rows"), *measures).collect()
     return sorted(summaries, key=lambda summary: summary[_SLICE])
@@ -134,5 +150,5 @@ def _ahead_of_first_value(summaries: list[Row]) -> Iterable[int]:
         n_before, tie_value = n_before + summary.n_rows, summary.last_value
 
 
-def _same_number(one: float, other: float | None) -> bool:
-    return other is not None and (one == other or (math.isnan(one) and math.isnan(other)))
+def _same_number(one: float | None, other: float | None) -> bool:
+    return None not in (one, other) and (one == other or (math.isnan(one) and math.isnan(other)))
