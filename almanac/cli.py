@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from types import UnionType
@@ -63,6 +64,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("almanac").setLevel(logging.INFO)
     with build_session(local_settings(arguments.local) if arguments.local else None) as spark:
         try:
             run(spark, arguments)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 Centres = list[list[float]]
 
+# Points closer than this differ only by floating-point noise, and count as one.
+_RESOLUTION = 2.0**-30
 _SAMPLE_SIZE = 2_000
 _STARTS = 100
 _MAX_ITERATIONS = 300
@@ -76,7 +78,8 @@ def _describe_groups(points: DataFrame, features: Sequence[str], group: Column,
 
 def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Centres:
     """The best of many k-means++ draws (Arthur and Vassilvitskii, 2007) from a sample of distinct points."""
-    drawn = points.groupBy(*features).count().orderBy(F.xxhash64(*features)).take(_SAMPLE_SIZE)
+    on_grid = [(F.rint(F.col(name) / _RESOLUTION) * _RESOLUTION).alias(name) for name in features]
+    drawn = points.groupBy(*on_grid).count().orderBy(F.xxhash64(*features)).take(_SAMPLE_SIZE)
     sample, copies = np.array([row[:-1] for row in drawn]), np.array([row[-1] for row in drawn])
     if len(sample) <= k:
         return sample.tolist()

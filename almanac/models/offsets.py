@@ -5,6 +5,7 @@ best rater offsets have a closed form, which leaves a linear system over the ite
 solve it with two passes over the scores per iteration.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from almanac.operators.bipartite import Network
 from almanac.operators.joins import skew_join
 from almanac.sources.scratch import LoopState
 
+_log = logging.getLogger(__name__)
+
 _MAX_ITERATIONS = 1_000
 
 
@@ -82,8 +85,9 @@ def _solve(network: Network, system: DataFrame, penalty: float, tolerance: float
 
     state, previous_norm = LoopState(), math.inf
     items = state.advance(system.withColumns({"offset": F.lit(0.0), "direction": F.lit(0.0)}))
-    for _ in range(_MAX_ITERATIONS):
+    for iteration in range(_MAX_ITERATIONS):
         norm, error_bound = items.agg(*progress).first()
+        _log.info("After %d iterations no offset is more than %s off", iteration, error_bound)
         if error_bound is None or error_bound <= tolerance:
             return items.select("item", "degree", "offset")
 

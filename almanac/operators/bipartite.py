@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.skew import find_hot_keys
 from almanac.settings import partitions_for
 from almanac.sources.scratch import LoopState
@@ -101,10 +101,10 @@ def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
 
     unsettled = {side, other}
     while unsettled:
-        weak = nodes[side].where(is_weak[side]).select(side)
+        weak = with_true_size(nodes[side].where(is_weak[side]).select(side))
         if not weak.isEmpty():
             lost = skew_join(links, weak, side, "left_semi").groupBy(other).agg(F.count("*").alias("lost"))
-            lowered = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
+            lowered = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
             nodes[other] = states[other].advance(nodes[other].join(lost, other, "left").select(other, lowered))
             nodes[side] = nodes[side].where(~is_weak[side])
             unsettled.add(other)

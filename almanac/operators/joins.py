@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from almanac.functions.nulls import all_present
 from almanac.operators.skew import HotKeys, find_hot_keys
 from almanac.settings import rows_per_task, shuffle_partitions
+from almanac.sources.scratch import materialize
 
 # Repeats on the right multiply the left rows that they meet, so that side is cut this many times finer.
 _FAN_OUT_FINENESS = 100
@@ -25,6 +26,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """``rows``, stored unless Spark already knows them to be small.
+
+    Spark assumes that a filter keeps everything, and would shuffle a whole table to join it to a few rows.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,

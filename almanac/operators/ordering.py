@@ -38,14 +38,17 @@ def first_rows(rows: DataFrame, k: int, order: Order | None = None) -> DataFrame
 def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows of every group, numbered from 1 in ``name``.
 
-    Spark applies the limit on both sides of the shuffle, so a group's task receives at most ``k`` rows from
-    each input partition however large the group is.
+    Each input partition picks its own first ``k``, so a group's task receives few rows however large the group
+    is. Spark arranges that by itself up to a threshold for ``k``; beyond it, a further shuffle does.
     """
-    limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > limit:
-        raise ValueError(f"k={k} needs spark.sql.optimizer.windowGroupLimitThreshold raised from {limit}.")
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
-    return numbered.where(F.col(name) <= k)
+
+    def first_of(groups: DataFrame, *keys: str) -> DataFrame:
+        numbered = groups.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return numbered.where(F.col(name) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_of(rows.withColumn("_origin", F.spark_partition_id()), *per, "_origin").drop("_origin")
+    return first_of(rows, *per)
 
 
 def with_position(rows: DataFrame, order: Order, name: str, *, partitions: int | None = None) -> DataFrame:

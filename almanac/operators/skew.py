@@ -3,6 +3,7 @@
 Which keys count as hot only changes how work is spread, never a result, so a sample is enough to find them.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from almanac.settings import partitions_for, rows_per_task, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows and
 # takes the ordinary route.
 MAX_HOT_KEYS = 10_000
@@ -102,7 +105,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, above: int | None = N
     found = hottest.toArrow()
     if not found.num_rows:
         return None
-    return HotKeys(tuple(keys), spark.createDataFrame(found, hottest.schema), sum(found["_n_rows"].to_pylist()))
+    hot = HotKeys(tuple(keys), spark.createDataFrame(found, hottest.schema), sum(found["_n_rows"].to_pylist()))
+    _log.info("Splitting %d hot values of %s with about %d rows", found.num_rows, ", ".join(keys), hot.n_rows)
+    return hot
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> Split:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
 from almanac.functions.numeric import is_positive
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import skew_join, with_true_size
 from almanac.plans.countries.panel import FIRST_YEAR, YEAR_STEP
 from almanac.sinks.folders import PublishedTable
 from almanac.sinks.upserts import UpsertTable
@@ -29,7 +29,7 @@ def with_verdict(panel: DataFrame) -> DataFrame:
         .when(~is_positive(F.col("life_exp")), "bad_life_exp")
         .otherwise("ok")
     )
-    return skew_join(panel, repeated, _KEY, "left").select(*panel.columns, verdict.alias("verdict"))
+    return skew_join(panel, with_true_size(repeated), _KEY, "left").select(*panel.columns, verdict.alias("verdict"))
 
 
 def country_stats_validation(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

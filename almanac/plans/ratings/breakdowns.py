@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almanac.functions.nulls import all_present
 from almanac.functions.numeric import band
 from almanac.functions.text import location_country
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.ordering import top_k
 from almanac.operators.profile import histogram
 from almanac.plans.ratings.views import AGE_BAND_WIDTH, pooled_stats, rating_totals
@@ -17,7 +17,7 @@ def rating_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Count each rating value as it occurs in ``ratings_enriched``: once per listing of its book."""
     counts = read_ratings(spark, source).groupBy("isbn", "book_rating").agg(F.count("*").alias("n_rows"))
     listings = read_books(spark, source).groupBy("isbn").agg(F.count("*").alias("times_listed"))
-    paired = counts.join(listings.where(F.col("times_listed") > 1), "isbn", "left")
+    paired = counts.join(with_true_size(listings.where(F.col("times_listed") > 1)), "isbn", "left")
     weight = F.col("n_rows") * F.coalesce("times_listed", F.lit(1))
     return histogram(paired, "book_rating", name="book_rating", count="n_ratings", weight=weight)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.baskets import both_directions, co_occurrences, frequent_sets
 from almanac.operators.bipartite import dense_core, page_rank
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.ordering import top_k
 from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, reader_scores, reading_links
 from almanac.sources.scratch import materialize
@@ -48,7 +48,7 @@ def similar_books(
     at least ``min_common`` readers in common.
     """
     scores = materialize(reader_scores(read_ratings(spark, source)))
-    lengths = (
+    lengths = with_true_size(
         scores.groupBy("isbn")
         .agg(F.count("*").alias("n_readers"), F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length"))
         .where(F.col("n_readers") > readers_above)

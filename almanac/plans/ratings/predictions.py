@@ -17,8 +17,8 @@ from almanac.plans.ratings.views import (
     YOUNGEST_AGE,
     is_score,
     plausible_age,
-    reader_scores,
     reading_links,
+    scored_links,
 )
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_feed, read_ratings, read_readers
@@ -34,12 +34,12 @@ def score_prediction(spark: SparkSession, source: str, *, penalty: float = 2.0,
     The prediction is the mean score plus the reader's and the book's offset, learned from the stored ratings
     alone; an unseen reader or book adds nothing. The true ``book_rating`` is kept for comparison.
     """
-    ratings = read_ratings(spark, source)
-    model = fit_offsets(materialize(reader_scores(ratings)), *PAIR, "score", penalty=penalty, tolerance=tolerance)
+    links = materialize(scored_links(read_ratings(spark, source)))
+    model = fit_offsets(links.where(all_present("score")), *PAIR, "score", penalty=penalty, tolerance=tolerance)
 
     scored = read_feed(spark, source).where((F.col("change_type") == RATE) & all_present(*PAIR) & is_score())
     events = scored.select("event_id", *PAIR, "book_rating").distinct()
-    fresh = skew_join(events, reading_links(ratings), PAIR, "left_anti", like=scored)
+    fresh = skew_join(events, links.select(*PAIR), PAIR, "left_anti", like=scored)
     for key, offsets in {"isbn": model.items, "user_id": model.raters}.items():
         fresh = skew_join(fresh, offsets.select(key, F.col("offset").alias(f"{key}_offset")), key, "left", like=scored)
 

@@ -80,6 +80,12 @@ def reading_links(ratings: DataFrame) -> DataFrame:
     return ratings.where(all_present(*PAIR)).select(*PAIR).distinct()
 
 
+def scored_links(ratings: DataFrame) -> DataFrame:
+    """``reading_links`` with the highest ``score`` that the reader gave the book, or null if they gave none."""
+    score = F.max(F.when(is_score(), F.col("book_rating")))
+    return ratings.where(all_present(*PAIR)).groupBy(*PAIR).agg(score.alias("score"))
+
+
 def reader_scores(ratings: DataFrame) -> DataFrame:
-    """One ``score`` per reader and book: the highest that the reader gave it."""
-    return ratings.where(all_present(*PAIR) & is_score()).groupBy(*PAIR).agg(F.max("book_rating").alias("score"))
+    """The ``scored_links`` that have a score."""
+    return scored_links(ratings.where(is_score()))

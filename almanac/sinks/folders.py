@@ -5,6 +5,7 @@ never written again. That makes every write safe to repeat. It assumes one write
 system that renames atomically, as HDFS and hierarchical object stores do.
 """
 
+import logging
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from almanac.sources import files
 from almanac.sources.catalog import database_for, register_table
 
+_log = logging.getLogger(__name__)
+
 _VERSION_PREFIX = "v"
 
 
@@ -38,6 +41,7 @@ def write_once(
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         rows.write.options(**options).partitionBy(*partition_by).parquet(staged.path)
         staged.move_to(path)
+    _log.info("Stored %s", path)
 
 
 def write_parts_once(rows: DataFrame, folder: str, part: str, place: Callable[[str], str]) -> None:
@@ -52,6 +56,7 @@ def write_parts_once(rows: DataFrame, folder: str, part: str, place: Callable[[s
             destination = f"{folder}/{place(child.removeprefix(f'{part}='))}"
             if not files.exists(spark, destination):
                 staged.move_to(destination, child=child)
+                _log.info("Stored %s", destination)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -93,6 +98,7 @@ class PublishedTable:
         versioned_name = f"{self.catalog_name}_{_VERSION_PREFIX}{version}"
         register_table(self._spark, versioned_name, self._path_of(version), rows.schema, partition_by)
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS SELECT * FROM {versioned_name}")
+        _log.info("Published version %d of %s", version, self.catalog_name)
         return read_folder(self._spark, self._path_of(version), rows.schema)
 
     def name_part(self, column: str, value: str) -> None:

@@ -7,6 +7,7 @@ use, as external tables, so nothing is copied.
 
 import hashlib
 import json
+import logging
 import re
 from collections.abc import Iterable, Sequence
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from almanac.sources import files
 from almanac.sources.schemas import UPSTREAM_COLUMN_NAMES
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A source lacks a table that a job needs."""
@@ -46,6 +49,7 @@ def register_table(
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         location = re.sub(r"(['\\])", r"\\\1", files.qualified(spark, path))
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {columns} USING parquet {partitioning} LOCATION '{location}'")
+        _log.info("Entered %s in the catalog as %s", path, table)
     # A partitioned table reads as empty until the catalog has been told of its partitions.
     if files.is_folder(spark, path) and _details(spark, table).get("partition_columns"):
         spark.catalog.recoverPartitions(table)

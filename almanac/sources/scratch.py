@@ -4,6 +4,7 @@ A written table cuts the lineage and outlives any executor. Unlike a checkpointe
 size, so Spark chooses later joins on facts and not on estimates multiplied over many steps.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.sources.files import OwnFolder
 
+_log = logging.getLogger(__name__)
+
 # Without dictionaries the files are quicker to write, and their size is a truer guide to what fits a broadcast.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -33,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """Where a job keeps its outputs: ``chosen``, or else a new shared folder that serves a single run."""
-    return chosen or OwnFolder(spark, shared_folder(spark), label).path
+    folder = str(chosen or OwnFolder(spark, shared_folder(spark), label).path)
+    _log.info("Outputs are kept in %s", folder)
+    return folder
 
 
 @contextmanager

@@ -104,3 +104,8 @@ def test_a_centre_that_attracts_no_point_is_moved(spark):
     points = frame(spark, zip([0.0, 1.0, 10.0, 11.0, 30.0]), "x double")
     group = refine_clusters(points, ["x"], [[900.0], [12.0], [0.0]])
     assert_rows(points.select("x", group), [(0.0, 0), (1.0, 0), (10.0, 1), (11.0, 1), (30.0, 2)])
+
+
+def test_floating_point_noise_does_not_make_groups(spark):
+    points = frame(spark, [(60.1 + step * math.ulp(60.1),) for step in range(6)] * 7, "x double")
+    assert_rows(points.select(fit_clusters(points, ["x"], 4)).distinct(), [(0,)])
