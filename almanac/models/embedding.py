@@ -16,13 +16,13 @@ from almanac.sources.scratch import LoopState, materialize
 
 # Added to every degree, so that the many nodes with one or two links do not drown the broad structure.
 _DEGREE_PADDING = 10
-# Left alone, all axes turn towards the strongest direction; they are set apart again this often.
-_SWEEPS_PER_CYCLE = 2
+# Left alone, all axes turn towards the strongest direction; they are set apart again after this many sweeps.
+_SWEEPS_PER_CYCLE = 3
 # Directions weaker than this share of the strongest are numerical noise.
 _NOISE_FLOOR = 1e-12
 
 
-def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensions: int, cycles: int = 3) -> DataFrame:
+def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensions: int, cycles: int = 2) -> DataFrame:
     """A stored table of the nodes of ``side``, each with its ``degree`` and a unit vector in ``axis_<n>``."""
     axes = [f"axis_{index}" for index in range(dimensions)]
     weight = F.col("degree") + _DEGREE_PADDING
@@ -36,11 +36,12 @@ def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensio
             return divided(network.send(divided(nodes, F.sqrt(weight)).drop("degree"), sender), F.sqrt(weight))
 
         draws = {axis: F.xxhash64(other_side, F.lit(axis)) / 2.0**63 for axis in axes}
-        others, state = network.degrees(other_side).withColumns(draws), LoopState()
+        state = LoopState()
+        others = state.advance(network.degrees(other_side).withColumns(draws))
         for _ in range(cycles):
             for _ in range(_SWEEPS_PER_CYCLE):
-                others = across(across(others, other_side), side)
-            others = _orthonormal(state.advance(others), axes)
+                others = state.advance(across(across(others, other_side), side))
+            others = _orthonormal(others, axes)
 
         length = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
         nodes = across(others, other_side).withColumn("length", F.coalesce(F.nullifzero(length), F.lit(1.0)))

@@ -13,9 +13,6 @@ from almanac.operators.skew import find_hot_keys
 from almanac.settings import partitions_for
 from almanac.sources.scratch import LoopState
 
-# How many passes run as one Spark job before their result is stored.
-_PASSES_PER_JOB = 5
-
 
 class Network:
     """Links laid out for many passes. Use it in a ``with`` block and store results before leaving it.
@@ -80,7 +77,8 @@ def page_rank(links: DataFrame, side: str, other_side: str, *, iterations: int,
         equal_share = 1 / max(1, n_nodes)
         ranks = network.degrees(sender).withColumn("rank", F.lit(equal_share))
         for done in range(iterations):
-            if done and done % _PASSES_PER_JOB == 0:
+            # Storing after each trip there and back gives every job the same plan, and so the same compiled code.
+            if done % 2 == 0:
                 ranks = state.advance(ranks)
             received = network.send(ranks.select(sender, (rank / F.col("degree")).alias("rank")), sender)
             ranks = received.withColumn("rank", (1 - damping) * equal_share + damping * rank)
