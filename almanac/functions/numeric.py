@@ -48,7 +48,7 @@ def pearson(x: Column, y: Column, *, nulls: Literal["zero", "skip"] = "zero") ->
         x, y = F.coalesce(x, F.lit(0)), F.coalesce(y, F.lit(0))
     else:
         x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    # Merging partial variances leaves floating-point noise, so constancy is judged by the extremes.
+    # Merging partial variances leaves floating-point noise, so the extremes tell whether a column is constant.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(both_vary, F.when(F.isnan(ratio), ratio).otherwise(clamp(ratio, -1, 1)))

@@ -16,6 +16,8 @@ from almanac.operators.skew import HotKeys, find_hot_keys
 from almanac.settings import rows_per_task, shuffle_partitions
 from almanac.sources.scratch import materialize
 
+How = Literal["inner", "left", "left_semi", "left_anti"]
+
 # Repeats on the right multiply the left rows that they meet, so that side is cut this many times finer.
 _FAN_OUT_FINENESS = 100
 
@@ -38,7 +40,7 @@ def skew_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: How = "inner",
     *,
     hot: Literal["left", "right", "both"] = "left",
     like: DataFrame | None = None,
@@ -46,7 +48,7 @@ def skew_join(
     """The result of ``left.join(right, on, how)``, with hot keys spread over many tasks.
 
     The rows of a hot key are dealt over slices, and the other side's rows of that key are copied to each
-    slice. A lookup in a table that Spark will broadcast needs none of this and stays a plain join.
+    slice. A lookup table within Spark's broadcast threshold needs none of this, and is broadcast.
 
     ``hot`` names the sides on which a key may repeat without bound. ``like`` is a cheaper table to sample in
     place of ``left``, one in which the keys are about as frequent. A retried task must see the same rows as
@@ -62,7 +64,8 @@ def skew_join(
     may_fan_out = hot == "both" or (hot == "right" and not is_small)
     hot_right = find_hot_keys(right, keys, above=fan_out) if may_fan_out else None
     if is_small and not hot_right:
-        return left.join(right, keys, how)
+        # Left to itself, adaptive execution may change its mind and shuffle after all, with no salt in place.
+        return left.join(F.broadcast(right), keys, how)
 
     if hot != "right" and (hot_left := find_hot_keys(left if like is None else like, keys)):
         left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
@@ -81,6 +84,15 @@ def _fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     return joined.where(F.col("_matched").isNotNull() | ~F.col("_copied")).drop("_right_salt", "_copied", "_matched")
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: How = "inner") -> DataFrame:
+    """A ``skew_join`` in which a null key matches a null key."""
+    # As fields of a struct, nulls are equal. Structs are slow to sort, so their hash goes first.
+    packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    joined = skew_join(*[side.withColumns(packed).drop(*keys) for side in (left, right)], list(packed), how)
+    unpacked = joined.select("*", "_key.*").drop(*packed)
+    return unpacked.select(*left.columns, *[name for name in unpacked.columns if name not in left.columns])
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A table that describes facts. ``unique`` promises that no value of ``key`` occurs twice in it."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from almanac.functions.numeric import band
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import null_safe_join, skew_join
 from almanac.operators.ordering import Order, with_position
 from almanac.operators.skew import slice_rows, split_hot
 from almanac.sources.scratch import materialize
@@ -161,7 +161,5 @@ def with_session_start(
 
 def _hand_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], columns: dict[str, Column]) -> DataFrame:
     """Compute ``columns`` on one row per group and give them to all of the group's rows."""
-    # As fields of a struct, null keys match each other.
-    group = F.struct(*keys).alias("_group")
-    computed = materialize(groups.select(group, *[column.alias(name) for name, column in columns.items()]))
-    return skew_join(rows.select("*", group), computed, "_group").drop("_group")
+    computed = materialize(groups.select(*keys, *[column.alias(name) for name, column in columns.items()]))
+    return null_safe_join(rows, computed, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import null_safe_join
 from almanac.sinks.folders import read_folder, write_once
 from almanac.sources import files
 
@@ -72,11 +72,7 @@ class UpsertTable:
         changed = latest.where(~F.col(DELETED)).select(*self._schema.names)
         if not files.exists(self._spark, base_path):
             return changed
-
-        # As fields of a struct, null keys match each other.
-        key = F.struct(*self._key).alias("_key")
-        untouched = skew_join(base.select("*", key), changes.select(key), "_key", "left_anti")
-        return changed.unionByName(untouched.drop("_key"))
+        return changed.unionByName(null_safe_join(base, changes.select(*self._key), self._key, "left_anti"))
 
     def superseded(self) -> list[str]:
         """The folders that the last snapshot has replaced. They may be expired once no reader is at work on them."""

@@ -6,7 +6,7 @@ WITH split AS (
         ] AS fields
     FROM rating_lines
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN fields IS NULL OR len(fields) <> 3 THEN 'bad_shape'
@@ -21,4 +21,4 @@ judged AS (
 SELECT file_name, outcome, if(outcome = 'ok', TRY_CAST(fields[1] AS BIGINT), NULL) AS user_id,
     if(outcome = 'ok', fields[2], NULL) AS isbn,
     if(outcome = 'ok', TRY_CAST(fields[3] AS INT), NULL) AS book_rating
-FROM judged
+FROM checked

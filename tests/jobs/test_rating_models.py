@@ -110,9 +110,9 @@ def test_recommendations_beat_the_chart_on_the_feed(spark, larger_sample):
 def test_estimated_ages_beat_the_mean_for_held_out_readers(spark, larger_sample):
     known = [row for row in reader_age_estimates(spark, larger_sample).collect() if row.age and 5 <= row.age <= 100]
     mean = fmean(row.age for row in known if not row.held_out)
-    judged = [row for row in known if row.held_out and row.n_books >= 5]
-    error = root_mean_square(row.estimated_age - row.age for row in judged)
-    assert len(judged) >= 100 and error <= 0.9 * root_mean_square(mean - row.age for row in judged)
+    tested = [row for row in known if row.held_out and row.n_books >= 5]
+    error = root_mean_square(row.estimated_age - row.age for row in tested)
+    assert len(tested) >= 100 and error <= 0.9 * root_mean_square(mean - row.age for row in tested)
 
 
 def test_every_account_gets_a_plausible_age(as_if_huge, awkward):

@@ -68,10 +68,10 @@ def test_publishing_again_replaces_all_bands(spark, tmp_path):
 def test_clean_table_and_quarantine_hold_every_row_once(spark, awkward, tmp_path):
     for _ in range(2):
         country_stats_validation(spark, awkward, output=str(tmp_path))
-    judged, database = sql_rows(awkward, result_sql(country_stats_validation)), database_for(spark, str(tmp_path))
-    assert len({row[-1] for row in judged}) == 7
-    assert_rows(spark.table(f"{database}.checked_panel_clean"), [row for row in judged if row[-1] == "ok"])
-    assert_rows(spark.table(f"{database}.checked_panel_quarantine"), [row for row in judged if row[-1] != "ok"])
+    checked, database = sql_rows(awkward, result_sql(country_stats_validation)), database_for(spark, str(tmp_path))
+    assert len({row[-1] for row in checked}) == 7
+    assert_rows(spark.table(f"{database}.checked_panel_clean"), [row for row in checked if row[-1] == "ok"])
+    assert_rows(spark.table(f"{database}.checked_panel_quarantine"), [row for row in checked if row[-1] != "ok"])
 
 
 def test_revisions_may_come_in_any_order_and_again(spark, awkward, tmp_path):

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.operators.joins import Dimension, enrich, enrich_keeping_key, skew_join
+from almanac.operators.joins import Dimension, enrich, enrich_keeping_key, null_safe_join, skew_join
 from almanac.operators.skew import find_hot_keys
-from tests.support import assert_rows, frame, largest_task_share, plan_of, rows_of
+from tests.support import assert_rows, frame, largest_task_share, plan_of, rows_of, session_with
 
 LEFT_KEYS = ["left-hot"] * 90 + ["both-hot"] * 40 + ["right-hot", "rare", "alone"] + ["hot-alone"] * 30 + [None] * 40
 RIGHT_KEYS = ["left-hot", "rare", "unused"] + ["both-hot"] * 20 + ["right-hot"] * 50 + [None] * 20
@@ -40,6 +40,27 @@ def test_a_small_right_side_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_lookup_thought_small_is_not_turned_into_an_unsalted_shuffle(spark):
+    session = session_with(
+        spark,
+        {
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    )
+    facts = session.range(4_000, numPartitions=40).selectExpr("id div 10000 AS key", "id % 1000 AS value")
+    larger_than_estimated = session.range(100).groupBy((F.col("id") % 10).alias("key")).count()
+    # A shuffle on the key would serve the distinct as well, which tempts adaptive execution to choose it.
+    assert largest_task_share(skew_join(facts, larger_than_estimated, "key", "left").distinct()) < 0.6
+
+
+def test_null_keys_can_be_made_to_match(either_route):
+    left = frame(either_route, [(1, None, "a")] * 40 + [(2, "a", None), (3, "b", "b")], "n int, x string, y string")
+    right = frame(either_route, [(None, "a", 7), ("b", "b", 8)], "x string, y string, found int")
+    assert_rows(null_safe_join(left, right, ["x", "y"]), [(1, None, "a", 7)] * 40 + [(3, "b", "b", 8)])
+    assert_rows(null_safe_join(left, right, ["x", "y"], "left_anti"), [(2, "a", None)])
+
+
 def test_the_right_side_of_a_filtering_join_cannot_be_split(spark):
     with pytest.raises(ValueError, match="distinct"):
         skew_join(spark.range(1), spark.range(1), "id", "left_anti", hot="both")
