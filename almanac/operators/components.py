@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.joins import skew_join
+from almanac.settings import rows_per_task
 from almanac.sources.scratch import LoopState, materialize
 
 # Bounds the edges that a task holds at once: a million, at Spark's default size of an Arrow batch.
@@ -28,13 +29,15 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     remaining = LoopState()
     edges = remaining.advance(edges.select(F.col(one_end).cast("long"), F.col(other_end).cast("long")).toDF("a", "b"))
     merges = []
-    while not merges or not edges.isEmpty():
-        offers = _offers(edges, seed=len(merges))
+    while edges.count() > rows_per_task(edges.sparkSession):
+        offers = _offers(edges, len(merges), _BATCHES_AT_ONCE)
         merges.append(materialize(offers.groupBy("node").agg(F.min_by("label", "draw").alias("label"))))
         edges = remaining.advance(_between_labels(edges, merges[-1]))
 
+    # What is left is one task's worth of edges, and that task follows their chains to the end.
+    unwound = LoopState()
+    labels = unwound.advance(_offers(edges.coalesce(1), len(merges), rows_per_task(edges.sparkSession)).drop("draw"))
     # Unwinding from the last step back keeps each join as small as the graph was at that step.
-    unwound, labels = LoopState(), merges.pop()
     for merged in reversed(merges):
         followed = skew_join(merged, labels.toDF("label", "later_label"), "label", "left")
         labels = unwound.advance(followed.select("node", F.coalesce("later_label", "label").alias("label")))
@@ -43,11 +46,11 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     return skew_join(labels, components, "label").drop("label")
 
 
-def _offers(edges: DataFrame, seed: int) -> DataFrame:
+def _offers(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
     """For each ``node`` in each chunk of edges, the ``label`` with the lowest ``draw`` that it reaches there."""
 
     def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_AT_ONCE):
+        for chunk in batched(batches, batches_at_once):
             a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             draws, first_seen, ends = np.unique(np.append(draw_a, draw_b), return_index=True, return_inverse=True)
             nodes, ends, root = np.append(a, b)[first_seen], ends.reshape(2, -1), np.arange(len(draws))

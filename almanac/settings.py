@@ -1,6 +1,8 @@
 """Sizing rules, read from the Spark session so that one build serves a laptop and a cluster."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,19 @@ def partitions_for(spark: SparkSession, n_rows: float) -> int:
     """
     wanted = max(math.ceil(n_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
     return min(wanted, shuffle_partitions(spark))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and leave the caller's session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,12 +12,15 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almanac.settings import overridden
 from almanac.sources.files import OwnFolder
 
 _log = logging.getLogger(__name__)
 
 # Without dictionaries the files are quicker to write, and their size is a truer guide to what fits a broadcast.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Once a result is stored, its shuffle files only take up disk until the JVM happens to collect its garbage.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -59,7 +62,8 @@ def _store(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    with overridden(spark, _DROP_SHUFFLE_FILES):
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     if made is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder
