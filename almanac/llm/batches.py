@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from almanac.llm.ragged import run_offsets
+from almanac.llm.ragged import Ragged, run_offsets
 
 # Arrays of eight bytes per character stay within the processor's caches at this size.
 CHUNK_BYTES = 1 << 18
@@ -41,11 +41,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def as_bytes(texts: pa.Array) -> np.ndarray:
-    """Each text's UTF-8 bytes; null is empty."""
-    return texts.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
+def text_bytes(texts: pa.Array) -> Ragged:
+    """Each text's UTF-8 bytes, without copying them. Null is empty."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return Ragged(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def as_strings(texts: pa.Array) -> list[str]:
     """Python strings; null is empty. Spark lets invalid UTF-8 through, which becomes U+FFFD here."""
-    return [raw.decode(errors="replace") for raw in as_bytes(texts)]
+    return [raw.decode(errors="replace") for raw in texts.fill_null("").cast(pa.binary()).to_pylist()]

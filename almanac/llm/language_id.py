@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.batches import as_strings, small_batches, text_chunks
+from almanac.llm.batches import small_batches, text_chunks
 from almanac.llm.columns import carry, restore
 from almanac.llm.ragged import Ragged, ranges, run_offsets
-from almanac.llm.shingles import code_points, shingles, string_hashes
+from almanac.llm.shingles import character_shingles, string_hashes
 from almanac.llm.words import WORD_CHUNK_BYTES, letter_words
 from almanac.sources.scratch import materialize
 
@@ -141,7 +141,7 @@ def _features(words: pa.Array, level: int) -> Ragged:
     if level == _WORD:
         return Ragged(string_hashes(words), np.arange(len(words) + 1))
     margin = " " if level > 1 else ""
-    return shingles(code_points([f"{margin}{word}{margin}" for word in as_strings(words)]), level)
+    return character_shingles(pc.binary_join_element_wise(margin, words, margin, ""), level)
 
 
 def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:

@@ -3,10 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from almanac.llm.batches import as_bytes, as_strings
-from almanac.llm.ragged import Ragged, ranges, scrambled
+from almanac.llm.batches import as_strings, text_bytes
+from almanac.llm.ragged import Ragged, offsets_of, ranges, scrambled
 
 # A character of a word, as a pattern for Spark: anything but ASCII white space.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -16,12 +15,28 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
+    raw = text_bytes(strings)
+    return _span_hashes(raw.values, raw.offsets[:-1], raw.offsets[1:])
 
 
-def code_points(strings: list[str]) -> Ragged:
-    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-    return Ragged.of_sizes(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), sizes)
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span: the sum over its pieces of eight bytes, each mixed with its distance from the end."""
+    counts = np.maximum((ends - starts + 7) >> 3, 1)
+    at = np.repeat(starts, counts) + (ranges(0, counts) << 3)
+    left = (np.repeat(ends, counts) - at).view(np.uint64)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    pieces = eight_from[at] << (8 - np.minimum(left, 8) << 3)
+    return np.diff(np.pad(np.cumsum(scrambled(pieces + left * _BASE)), (1, 0))[offsets_of(counts)])
+
+
+def code_points(texts: pa.Array) -> Ragged:
+    """Each text's code points. Null is empty."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array(as_strings(texts))
+    points = np.frombuffer(str(text_bytes(texts).values, "utf-8").encode("utf-32-le"), "<u4")
+    return Ragged.of_sizes(points, pc.utf8_length(texts).fill_null(0).to_numpy())
 
 
 def shingles(items: Ragged, width: int) -> Ragged:
@@ -29,27 +44,27 @@ def shingles(items: Ragged, width: int) -> Ragged:
     sizes = items.sizes
     missing = np.where(sizes > 0, np.maximum(width - sizes, 0), 0)
     # Items count from one, which leaves zero to fill up short rows.
-    filled = np.insert(items.values + np.uint64(1), np.repeat(items.offsets[1:], missing), 0)
-    starts = max(len(filled) - width + 1, 0)
-    hashes = filled[:starts].copy()
+    filled = items.values + np.uint64(1)
+    if missing.any():
+        filled = np.insert(filled, np.repeat(items.offsets[1:], missing), 0)
+    hashes = filled.copy()
     for step in range(1, width):
         hashes *= _BASE
-        hashes += filled[step : step + starts]
+        hashes[:-step] += filled[step:]
     counts = np.where(sizes > 0, sizes + missing - width + 1, 0)
-    first = items.offsets[:-1] + np.cumsum(missing) - missing
-    return Ragged.of_sizes(scrambled(hashes[ranges(first, counts)]), counts)
+    overhangs = sizes + missing - counts
+    is_within_row = np.tile([True, False], len(items)).repeat(np.column_stack([counts, overhangs]).ravel())
+    return Ragged.of_sizes(scrambled(hashes[is_within_row]), counts)
 
 
 def character_shingles(texts: pa.Array, width: int) -> Ragged:
     """Each text's shingles of code points, in order and with repeats."""
-    return shingles(code_points(as_strings(texts)), width)
+    return shingles(code_points(texts), width)
 
 
 def word_shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Each text's distinct word shingles, ascending. ASCII white space parts words, and A-Z count as a-z."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = split.flatten()
-    coded = words.dictionary_encode()
-    hashes = string_hashes(coded.dictionary)[coded.indices.to_numpy()]
-    rows = Ragged.of_sizes(hashes, split.value_lengths().to_numpy())
-    return shingles(rows.without(pc.binary_length(words).to_numpy() == 0), width).as_sets()
+    raw = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
+    is_space = (raw.values == 0x20) | (raw.values - 0x09 <= 0x0D - 0x09)
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    return shingles(Ragged(_span_hashes(raw.values, starts, ends), starts.searchsorted(raw.offsets)), width).as_sets()

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from almanac.llm.batches import as_strings
+from almanac.llm.batches import text_bytes
 from almanac.llm.ragged import Ragged, scrambled
-from almanac.llm.shingles import code_points, shingles, string_hashes
+from almanac.llm.shingles import code_points, string_hashes
 from almanac.llm.words import letter_words
 
 # Beginnings of these lengths stand for a word's stem, so that an inflection never seen before still counts.
@@ -23,7 +23,7 @@ class TextFeatures:
         vocabulary, self._words = letter_words(texts)
         self._of_word = np.column_stack([string_hashes(vocabulary), *_stems(vocabulary)]).astype(np.int32)
         self._distinct = self._words.as_sets()
-        self._shapes = self._shapes_of(texts.fill_null(""), vocabulary)
+        self._shapes = self._shapes_of(text_bytes(texts), vocabulary)
 
     def present(self) -> Ragged:
         """Each text's distinct features."""
@@ -34,7 +34,7 @@ class TextFeatures:
 
     def strengths(self, wanted: np.ndarray) -> np.ndarray:
         """A row of bytes for each text, with a column for each of the ascending ``wanted`` features."""
-        is_wanted = np.isin(self._of_word, wanted)
+        is_wanted = pc.is_in(self._of_word.ravel(), pa.array(wanted)).to_numpy(False).reshape(self._of_word.shape)
         columns = Ragged.of_sizes(wanted.searchsorted(self._of_word[is_wanted]), is_wanted.sum(axis=1))
         used = columns.take(self._words.values).joined(self._words.offsets)
         cells, uses = np.unique(used.owners() * len(wanted) + used.values, return_counts=True)
@@ -45,12 +45,12 @@ class TextFeatures:
         strengths[rows, wanted.searchsorted(self._shapes[rows, kinds])] = np.log1p(1000) / STRENGTH_STEP
         return strengths
 
-    def _shapes_of(self, texts: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    def _shapes_of(self, raw: Ragged, vocabulary: pa.Array) -> np.ndarray:
         """One feature each for a text's length and its shares of distinct words, of letters and of capitals."""
-        n_words, n_bytes = np.maximum(self._words.sizes, 1), np.maximum(pc.binary_length(texts).to_numpy(), 1)
+        n_words, n_bytes = np.maximum(self._words.sizes, 1), np.maximum(raw.sizes, 1)
         word_bytes = pc.binary_length(vocabulary).to_numpy()[self._words.values]
-        letters = np.bincount(self._words.owners(), word_bytes, len(texts))
-        capitals = pc.count_substring_regex(texts, "[A-Z]").to_numpy()
+        letters = np.bincount(self._words.owners(), word_bytes, len(raw))
+        capitals = np.diff(np.flatnonzero(raw.values - ord("A") <= ord("Z") - ord("A")).searchsorted(raw.offsets))
         shares = np.column_stack([self._distinct.sizes / n_words, letters / n_bytes, capitals / n_bytes])
         steps = np.column_stack([np.log2(n_words), shares * _SHAPE_STEPS]).astype(np.int64)
         return scrambled(1 + steps * steps.shape[1] + np.arange(steps.shape[1])).astype(np.int32)
@@ -58,5 +58,10 @@ class TextFeatures:
 
 def _stems(words: pa.Array) -> list[np.ndarray]:
     """For each length, the hash of every word's beginning."""
-    ended = code_points([f"{word} " for word in as_strings(words)])
-    return [shingles(ended.heads(length), length).values for length in _STEM_LENGTHS]
+    ended = code_points(pc.binary_join_element_wise(words, "", " "))
+    rolling, stems = np.zeros(len(words), np.uint64), []
+    for place in range(max(_STEM_LENGTHS)):
+        # A short word goes on with its closing space.
+        rolling = scrambled(rolling + ended.values[np.minimum(ended.offsets[:-1] + place, ended.offsets[1:] - 1)])
+        stems.append(rolling)
+    return [stems[length - 1] for length in _STEM_LENGTHS]

@@ -17,8 +17,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from almanac.llm.batches import as_bytes, as_strings, text_chunks
-from almanac.llm.ragged import Ragged, offsets_of
+from almanac.llm.batches import as_strings, text_bytes, text_chunks
+from almanac.llm.ragged import Ragged
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -67,8 +67,8 @@ class Encoder:
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, at least one for each, and the offsets of the texts among them."""
-        raw = as_bytes(texts)
-        data, borders = np.frombuffer(b"".join(raw), np.uint8), offsets_of([len(text) for text in raw])
+        raw = text_bytes(texts)
+        data, borders = raw.values, raw.offsets
         # A space that touches a visible ASCII character starts a token, whatever else surrounds it.
         is_visible = (data > 0x20) & (data < 0x7F)
         cuts = 1 + np.flatnonzero((data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:]) & self._cuts_at_spaces)

@@ -7,23 +7,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from almanac.llm.batches import as_strings
 from almanac.llm.ragged import Ragged
 from almanac.llm.shingles import code_points
 
 # Each distinct word of a chunk is handled once, so these chunks are larger than those for shingles.
 WORD_CHUNK_BYTES = 1 << 21
+_ASCII = 128
 
 
 def letter_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of some texts, and each text as positions among them. Null is empty."""
-    points = code_points(as_strings(texts))
-    folded = np.zeros(points.values.max(initial=0) + 1, "<u4")
-    folded[points.values] = ord(" ")
-    for point in np.flatnonzero(folded).tolist():
+    points = code_points(texts)
+    folded = np.full(max(_ASCII, points.values.max(initial=0) + 1), ord(" "), "<u4")
+    for point in [*range(_ASCII), *pc.unique(points.values[points.values >= _ASCII]).to_pylist()]:
         if unicodedata.category(chr(point))[0] in "LM":
             folded[point] = ord(chr(point).lower()[0])
-    plain = folded[points.values].tobytes().decode("utf-32-le")
+    plain = str(pc.take(folded, points.values).to_numpy(), "utf-32-le")
     parted = pa.array([plain[start:end] for start, end in pairwise(points.offsets.tolist())], pa.string())
     split = pc.ascii_split_whitespace(parted)
     words = split.flatten()
