@@ -1,7 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-Most words of a batch are repeats. A byte-level tokenizer never merges across the space before a word, so texts
-are cut there and each distinct segment is encoded once, which gives the same ids several times faster.
+Plain byte-level BPE takes a route that gives the same ids many times faster. It never merges across the space
+before a word, so texts are cut there, and each distinct segment of a batch is encoded once, by ``tiktoken`` with
+the file's own vocabulary.
 """
 
 import json
@@ -12,6 +13,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,13 @@ from almanac.llm.ragged import Ragged
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CHUNK_BYTES = 1 << 21
+# How the ByteLevel pre-tokenizer splits a text, and the bytes that it spells as themselves.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Ends each segment while many are encoded in one call. No segment holds it, as it would be cut at the space.
+_SEPARATOR = "< >"
+# The pattern matcher of tiktoken overflows on runs of a million characters, so such batches take the plain route.
+_MAX_SEGMENT_BYTES = 250_000
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
@@ -31,60 +41,76 @@ def share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcas
         raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}.")
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = path.read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast((definition, _splits_before_spaces(json.loads(definition))))
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    return (
-        definition["normalizer"] is None
-        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    )
+    return spark.sparkContext.broadcast((definition, _as_ranks(json.loads(definition))))
+
+
+def _as_ranks(definition: dict) -> dict | None:
+    """The arguments of the equal ``tiktoken.Encoding``, if the tokenizer is plain byte-level BPE."""
+    model, added = definition["model"], definition["added_tokens"]
+    splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if (
+        definition["normalizer"]
+        or not splitter.items() <= (definition["pre_tokenizer"] or {}).items()
+        or model["type"] != "BPE"
+        or any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    ):
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if merged != sorted(set(merged), key=model["vocab"].get):
+        return None
+    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(at): b for at, b in enumerate(unprintable, 256)}
+    ranks = {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
+    special = {token["content"]: token["id"] for token in added}
+    special[_SEPARATOR] = max([*ranks.values(), *special.values()]) + 1
+    return {"pat_str": _BYTE_LEVEL_SPLIT, "mergeable_ranks": ranks, "special_tokens": special}
 
 
 class Encoder:
     """Encodes texts inside a task. No special token is added, and null is empty."""
 
     def __init__(self, shared: Broadcast):
-        definition, self._cuts_at_spaces = shared.value
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition, ranks = shared.value
+        self._ranks, self._tokenizer = ranks and tiktoken.Encoding("byte-level", **ranks), None
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """Consecutive slices of ``texts``, each with the ids of its texts."""
         chunks = list(text_chunks(texts, _CHUNK_BYTES))
-        if not chunks:
-            return
-        segments, offsets = zip(*(self._segments(texts[chunk]) for chunk in chunks))
-        coded = pa.chunked_array(segments).dictionary_encode().chunks
-        ids = self._ids(coded[-1].dictionary)
-        for chunk, codes, text_offsets in zip(chunks, coded, offsets, strict=True):
-            yield chunk, ids.take(codes.indices.to_numpy()).joined(text_offsets)
-
-    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The segments of all texts, at least one for each, and the offsets of the texts among them."""
-        raw = text_bytes(texts)
-        data, borders = raw.values, raw.offsets
-        # A space that touches a visible ASCII character starts a token, whatever else surrounds it.
-        is_visible = (data > 0x20) & (data < 0x7F)
-        cuts = 1 + np.flatnonzero((data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:]) & self._cuts_at_spaces)
-        places = cuts.searchsorted(borders)
-        bounds = np.insert(cuts, places, borders).astype(np.int32)
-        segments = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        return segments, places + np.arange(len(borders))
-
-    def _ids(self, segments: pa.Array) -> Ragged:
-        values, sizes = [], np.empty(len(segments), np.int64)
-        for chunk in text_chunks(segments):
-            encodings = self._tokenizer.encode_batch_fast(as_strings(segments[chunk]), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            sizes[chunk] = list(map(len, ids))
-            values.append(np.fromiter(chain.from_iterable(ids), "<u4"))
-        return Ragged.of_sizes(np.concatenate(values), sizes)
+        if self._ranks and chunks:
+            segments, offsets = zip(*(_segments(texts[chunk]) for chunk in chunks))
+            coded = pa.chunked_array(segments).dictionary_encode().chunks
+            if pc.max(pc.binary_length(distinct := coded[-1].dictionary)).as_py() <= _MAX_SEGMENT_BYTES:
+                ids = self._distinct_segments(distinct)
+                return zip(chunks, (ids.take(codes.indices.to_numpy()).joined(at) for codes, at in zip(coded, offsets)))
+        return ((chunk, self._whole_texts(texts[chunk])) for chunk in chunks)
+
+    def _whole_texts(self, texts: pa.Array) -> Ragged:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in as_strings(texts)]
+        return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), "<u4"), list(map(len, ids)))
+
+    def _distinct_segments(self, segments: pa.Array) -> Ragged:
+        ended = pc.binary_join_element_wise(segments, "", _SEPARATOR)
+        joined = (str(text_bytes(ended[chunk]).values, "utf-8", "replace") for chunk in text_chunks(ended))
+        ids = np.concatenate([self._ranks.encode_to_numpy(text, allowed_special="all") for text in joined])
+        is_separator = ids == self._ranks.max_token_value
+        return Ragged(ids, np.append(0, np.flatnonzero(is_separator) + 1)).without(is_separator)
+
+
+def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The segments of all texts, at least one for each, and the offsets of the texts among them."""
+    raw = text_bytes(texts)
+    # A space that touches a visible ASCII character starts a token, whatever else surrounds it.
+    is_visible = (raw.values > 0x20) & (raw.values < 0x7F)
+    cuts = 1 + np.flatnonzero((raw.values[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:]))
+    places = cuts.searchsorted(raw.offsets)
+    bounds = np.insert(cuts, places, raw.offsets).astype(np.int32)
+    segments = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(raw.values))
+    return segments, places + np.arange(len(raw.offsets))
 
 
 def token_count(spark: SparkSession, text: str = "text", *, tokenizer_file: str | None = None) -> Column:

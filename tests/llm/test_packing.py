@@ -58,13 +58,19 @@ def planned_lengths(histogram):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text("< >") | st.text()).map("".join), max_size=5))
 def test_encoding_by_segments_gives_the_tokenizers_ids(encoders, texts):
     encoder, tokenizer = encoders
     found = [ids[row].tolist() for _, ids in encoder.encode(pa.array(texts, pa.string())) for row in range(len(ids))]
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_a_huge_run_of_spaces_is_encoded_too(encoders):
+    (encoder, tokenizer), text = encoders, " " * 1_100_000
+    [(_, ids)] = encoder.encode(pa.array([text]))
+    assert ids[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_combinations_fill_the_window():
     assert list(combinations_filling(5, 3)) == [(5,), (4, 1), (3, 2), (3, 1, 1), (2, 2, 1)]
 
