@@ -31,16 +31,13 @@ def partitions_for(spark: SparkSession, n_rows: float) -> int:
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, and leave the caller's session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those ``settings`` that the caller has not chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)

@@ -9,11 +9,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.settings import overridden
-from almanac.sources.files import OwnFolder
+from almanac.settings import shuffle_partitions, with_defaults
+from almanac.sources.files import OwnFolder, qualified
 
 _log = logging.getLogger(__name__)
 
@@ -21,6 +22,8 @@ _log = logging.getLogger(__name__)
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Once a result is stored, its shuffle files only take up disk until the JVM happens to collect its garbage.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The most buckets that Spark allows a table.
+_MAX_BUCKETS = 100_000
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -57,21 +60,39 @@ def temporary_tables() -> Iterator[None]:
             folder.remove()
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
+def _store(rows: DataFrame, bucket_by: str | None = None) -> tuple[DataFrame, OwnFolder]:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    with overridden(spark, _DROP_SHUFFLE_FILES):
-        rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    with with_defaults(spark, _DROP_SHUFFLE_FILES):
+        stored = _write_buckets(rows, folder.path, bucket_by) if bucket_by else _write(rows, folder.path)
     if made is None:
         folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
+    return stored, folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as read back from shared storage."""
-    return _store(rows)[0]
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_buckets(rows: DataFrame, path: str, key: str) -> DataFrame:
+    spark, name = rows.sparkSession, f"intermediate_{uuid4().hex}"
+    writer = rows.write.format("parquet").options(path=qualified(spark, path), **_WRITE_OPTIONS)
+    writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key).saveAsTable(name)
+    # Only a catalog table can declare buckets. Its plan remembers them, so the entry is not needed any longer.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def materialize(rows: DataFrame, *, bucket_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as read back from shared storage.
+
+    If the rows were grouped by the column ``bucket_by``, they keep that layout, and joins on it do not move them.
+    """
+    return _store(rows, bucket_by)[0]
 
 
 class LoopState:
