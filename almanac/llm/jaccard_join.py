@@ -107,7 +107,8 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each ``text`` once, stored with a unique ``node``, its ``digest`` and its first ``doc_id`` and ``key``."""
     texts = docs.select("doc_id", "text", text_digest().alias("digest"))
     distinct = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
-    return materialize(distinct.withColumns({"key": document_key(), "node": F.monotonically_increasing_id()}))
+    numbered = distinct.withColumns({"key": document_key(), "node": F.monotonically_increasing_id()})
+    return materialize(numbered, bucket_by="digest")
 
 
 def _leaders(texts: DataFrame, join: ParityJoin) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.columns import carry, document_key, document_order, restore
+from almanac.llm.columns import carry, document_key, document_order, restore, text_digest
 from almanac.llm.linking import similar_components
 from almanac.llm.minhash import MinHashBands
 from almanac.llm.parity import Jaccard
@@ -48,10 +48,10 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         .select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("position", "text"))
         .where(F.col("text").rlike(WORD_CHARACTER))
     )
-    first = F.min(document_order("key", "position"))
-    # Lines often begin alike, so they sort faster behind their hash.
-    distinct = occurrences.groupBy(F.xxhash64("text"), "text").agg(first.alias("first"))
-    return materialize(distinct.select(F.monotonically_increasing_id().alias("node"), "text", "first"))
+    distinct = occurrences.groupBy(text_digest().alias("digest")).agg(
+        F.first("text").alias("text"), F.min(document_order("key", "position")).alias("first")
+    )
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()), bucket_by="digest")
 
 
 def _rewritten(lines: Column, kept: Column) -> Column:

@@ -31,7 +31,10 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def similar_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node`` that is similar to another, from a stored table of nodes and texts."""
+    """The ``component`` of each ``node`` that is similar to another.
+
+    ``texts`` has a unique ``node`` and ``digest`` for each ``text``. Stored in buckets by digest, it is never shuffled.
+    """
     members = _members(texts, similarity)
     deals = F.when(F.col("slices") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     dealt = members.withColumn("deal", F.explode(deals))
@@ -62,8 +65,9 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Two slices make about as many pairs as a task should have rows.
     slice_texts = math.isqrt(rows_per_task(texts.sparkSession))
     load = F.greatest(F.lit(1 / slice_texts), F.octet_length("text") / _SLICE_BYTES)
-    loaded = texts.select("node", "text", F.least(load, F.lit(0.5)).alias("load"))
-    candidates = materialize(loaded.join(materialize(candidate_groups(texts, similarity)), "node"))
+    loaded = texts.select("digest", "text", F.least(load, F.lit(0.5)).alias("load"))
+    wanted = candidate_groups(texts, similarity).join(texts.select("node", "digest"), "node")
+    candidates = materialize(loaded.join(wanted, "digest"))
     members = candidates.select("node", "text", "load", F.explode("groups").alias("group"))
     large = materialize(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("slices")).where("slices > 1"))
     return skew_join(members, large, "group", "left").fillna({"slices": 1})
