@@ -25,3 +25,13 @@ def array_mean(numbers: Column) -> Column:
 def sorted_list(*fields: Column | str) -> Column:
     """Aggregate, for groups of bounded size: ``fields`` as an ascending array of structs, nulls first."""
     return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def count_below(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` elements of a sorted array are smaller than ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = F.lit([1 << power for power in reversed(range(max(1, size.bit_length())))])
+    return F.aggregate(steps, F.lit(0), advance)

@@ -11,7 +11,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from almanac.functions.arrays import count_below
+from almanac.operators.joins import fits_broadcast
+from almanac.settings import rows_per_task, shuffle_partitions
 from almanac.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,6 +23,7 @@ Order = Sequence[Column | str]
 _ROW_ID = "_row_id"
 _SLICE = "_slice"
 _INDEX = "_index"
+_ZONE = "_zone"
 
 # monotonically_increasing_id() has the row's index in its lower 33 bits, and the partition above them.
 _ROW_BITS = 33
@@ -78,24 +83,44 @@ def ranked(rows: DataFrame, by: str, *, descending: bool = True, name: str = "pl
 
     Ties share a place. Rows with a null come last and have no place. NaN is larger than every number.
     """
-    value, index = F.col(by), F.col(_INDEX)
+    value, stored = F.col(by), materialize(rows)
     direction = value.desc_nulls_last() if descending else value.asc_nulls_last()
-    sliced = _sorted_slices(rows, [direction])
-
-    first, last = (F.max, F.min) if descending else (F.min, F.max)
-    last_tie = last(F.struct(value, (index if descending else -index).alias("start")))
-    summaries = _summaries(
-        sliced,
-        first(value).alias("first_value"),
-        last(value).alias("last_value"),
-        F.abs(last_tie["start"]).alias("last_tie_start"),
-    )
-    local = F.rank().over(Window.partitionBy(_SLICE).orderBy(direction))
-    ahead = F.when(local == 1, _per_slice(summaries, _ahead_of_first_value(summaries)))
-    place = F.when(value.isNotNull(), ahead.otherwise(_total_before(summaries, "n_rows")) + local)
-    # One shuffle and one sort serve both the window and the order of delivery.
-    placed = _by_slice(sliced, summaries).withColumn(name, place)
-    return placed.orderBy(_SLICE, direction).drop(_SLICE, _INDEX)
+    if fits_broadcast(stored) and stored.coalesce(1).count() <= rows_per_task(rows.sparkSession):
+        sliced, ahead = stored.coalesce(1).withColumn(_SLICE, F.spark_partition_id()), [0]
+    else:
+        sliced, ahead = _slices_by_value(stored, by, descending)
+    place = _numbers(ahead)[F.col(_SLICE)] + F.rank().over(Window.partitionBy(_SLICE).orderBy(direction))
+    # The slices lie in order, so one sort serves both the window and the order of delivery.
+    placed = sliced.withColumn(name, F.when(value.isNotNull(), place))
+    return placed.sortWithinPartitions(_SLICE, direction).drop(_SLICE)
+
+
+def _slices_by_value(rows: DataFrame, by: str, descending: bool) -> tuple[DataFrame, list[int]]:
+    """Stored rows in consecutive slices, a partition each, and how many rows are strictly ahead of each slice.
+
+    Quantiles cut the values into zones. A value that is itself a quantile, as every long tie is, gets a zone of
+    its own, and so does null. All rows there have the same place, so they can be dealt over several slices.
+    """
+    value, width = F.col(by), shuffle_partitions(rows.sparkSession)
+    number = F.when(~F.isnan(value), value)
+    quantiles = rows.agg(F.percentile_approx(number, [cut / width for cut in range(width)], 100 * width)).first()[0]
+    borders = sorted(set(quantiles or []))
+    listed = F.split(F.lit(" ".join(map(str, borders))), " ").try_cast(ArrayType(rows.schema[by].dataType))
+    below = count_below(listed, len(borders), value)
+    own_zone = 2 * below + F.get(listed, below).eqNullSafe(value).cast("int")
+    nan_zone, null_zone = 2 * len(borders) + 1, 2 * len(borders) + 3
+    zoned = rows.withColumn(_ZONE, F.when(value.isNull(), null_zone).when(F.isnan(value), nan_zone).otherwise(own_zone))
+
+    sizes = dict(zoned.groupBy(_ZONE).count().collect())
+    first, spread, ahead, n_before, n_rows = [0] * (null_zone + 1), [1] * (null_zone + 1), [], 0, sum(sizes.values())
+    for zone in sorted(sizes, key=lambda zone: (zone == null_zone, -zone if descending else zone)):
+        first[zone], spread[zone] = len(ahead), math.ceil(sizes[zone] * width / n_rows) if zone % 2 else 1
+        ahead += [n_before] * spread[zone]
+        n_before += sizes[zone]
+    tagged, _ = _with_origin(zoned)
+    chosen = _numbers(first)[F.col(_ZONE)] + F.pmod(F.xxhash64(_ROW_ID), _numbers(spread)[F.col(_ZONE)])
+    sliced = tagged.withColumn(_SLICE, chosen.cast("int")).drop(_ZONE, _ROW_ID)
+    return sliced.repartitionById(max(1, len(ahead)), _SLICE), ahead or [0]
 
 
 def _with_origin(rows: DataFrame) -> tuple[DataFrame, Column]:
@@ -126,32 +151,16 @@ def _summaries(sliced: DataFrame, *measures: Column) -> list[Row]:
     return sorted(summaries, key=lambda summary: summary[_SLICE])
 
 
-def _per_slice(summaries: list[Row], numbers: Iterable[int]) -> Column:
-    """A column that gives each row the number that belongs to its slice."""
-    by_slice = {summary[_SLICE]: number for summary, number in zip(summaries, numbers)}
-    literals = ", ".join(f"{by_slice.get(number, 0):d}L" for number in range(max(by_slice, default=0) + 1))
-    return F.expr(f"array({literals})")[F.col(_SLICE)]
+def _numbers(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number:d}L' for number in numbers)})")
 
 
 def _total_before(summaries: list[Row], measure: str) -> Column:
-    return _per_slice(summaries, accumulate((summary[measure] for summary in summaries), initial=0))
+    """A column that gives each row the total of ``measure`` over the slices before its own."""
+    by_slice = {summary[_SLICE]: summary[measure] for summary in summaries}
+    amounts = (by_slice.get(number, 0) for number in range(max(by_slice, default=0)))
+    return _numbers(accumulate(amounts, initial=0))[F.col(_SLICE)]
 
 
 def _position(summaries: list[Row]) -> Column:
     return _total_before(summaries, "n_rows") + F.col(_INDEX) + 1
-
-
-def _ahead_of_first_value(summaries: list[Row]) -> Iterable[int]:
-    """Per slice, the rows strictly ahead of its first value, whose tie may have begun in an earlier slice."""
-    n_before, tie_start, tie_value = 0, 0, None
-    for summary in summaries:
-        if not _same_number(summary.first_value, tie_value):
-            tie_start = n_before
-        yield tie_start
-        if summary.last_tie_start:
-            tie_start = n_before + summary.last_tie_start
-        n_before, tie_value = n_before + summary.n_rows, summary.last_value
-
-
-def _same_number(one: float | None, other: float | None) -> bool:
-    return None not in (one, other) and (one == other or (math.isnan(one) and math.isnan(other)))

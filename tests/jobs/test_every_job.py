@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from almanac.jobs import all_jobs, result_sql
-from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
+from tests.support import assert_matches_sql, jobs_started_by, plan_of, rows_of, sql_rows
 
 JOBS = all_jobs()
 # Jobs without SQL meet ordinary and awkward tables in tests of their own.
@@ -102,3 +102,8 @@ def test_only_what_is_needed_is_read(spark, sample, name, expected):
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, sample, name):
     assert "Exchange" not in plan_of(JOBS[name](spark, sample))
+
+
+def test_the_ranking_of_books_takes_few_jobs(spark, sample):
+    JOBS["catalog_row_counts"](spark, sample)
+    assert jobs_started_by(spark, lambda: JOBS["best_rated_books"](spark, sample).collect()) <= 8

@@ -2,12 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +34,8 @@ AS_IF_HUGE = {
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at a scale such as "sf0.001"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -139,6 +142,17 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.to_pylist()) / sum(sizes.to_pylist())
 
 
+def jobs_started_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    group, context = uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 
