@@ -1,6 +1,6 @@
 """Loading prizes from JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.sources.schemas import LAUREATE
@@ -8,7 +8,7 @@ from almanac.sources.scratch import work_folder
 from almanac.streaming.loading import OK, LineLoad, stream_lines
 
 # The members of an exported prize, as the export spells them.
-EXPORTED_PRIZE = f"struct<category: string, overAllMotivation: string, year: int, laureates: array<{LAUREATE}>>"
+EXPORTED_PRIZE = f"category string, overAllMotivation string, year int, laureates array<{LAUREATE}>"
 
 _STRICT_JSON = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -20,11 +20,9 @@ def parse_prize_lines(lines: DataFrame) -> DataFrame:
     Unknown members are ignored, and a text member takes any value as its JSON text. Every other line is
     "rejected" and yields no values at all.
     """
-    # The reader stops after the first value, so the line goes in an envelope that exposes trailing text.
-    envelope = F.concat(F.lit('{"prize":'), "raw_line", F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"prize {EXPORTED_PRIZE}, complete boolean, fault string", _STRICT_JSON)
-    prize = F.when(F.col("parsed.complete") & F.col("parsed.fault").isNull(), F.col("parsed.prize"))
-    return lines.withColumn("parsed", parsed).select(
+    parsed = F.from_json("raw_line", f"{EXPORTED_PRIZE}, fault string", _STRICT_JSON)
+    prize = F.when(F.col("parsed.fault").isNull(), F.col("parsed"))
+    return lines.withColumn("parsed", F.when(_is_one_object(F.col("raw_line")), parsed)).select(
         *lines.columns,
         F.when(prize.isNotNull(), OK).otherwise("rejected").alias("outcome"),
         prize["category"].alias("category"),
@@ -34,6 +32,17 @@ def parse_prize_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_object(line: Column) -> Column:
+    """Whether a line is a JSON object and nothing more, which the reader does not check by itself.
+
+    The line goes into a list before its own digest. No line can hold that, so none can end the list early and
+    still have the digest come second.
+    """
+    seal = F.sha2(line, 256)
+    values = F.from_json(F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return line.rlike(r"\A\s*\{") & (F.get(values, 1) == seal)
+
+
 def prizes_json_load(
     spark: SparkSession, source: str, *, exports: str | None = None, output: str | None = None
 ) -> DataFrame:

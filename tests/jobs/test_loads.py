@@ -6,9 +6,9 @@ import pytest
 
 from almanac.sources.catalog import database_for
 from almanac.sources.files import OwnFolder
-from almanac.streaming.prize_exports import prizes_json_load
+from almanac.streaming.prize_exports import parse_prize_lines, prizes_json_load
 from almanac.streaming.rating_exports import ratings_text_load
-from tests.support import assert_rows, sql_rows, stopping
+from tests.support import assert_rows, frame, sql_rows, stopping
 
 HEADER_LINE = '"User-ID";"ISBN";"Book-Rating"'
 
@@ -47,6 +47,14 @@ def test_prize_lines_are_read_as_a_strict_parser_reads_them(request, spark, tabl
     assert_rows(prizes_json_load(spark, source), [expected_prize(line) for (line,) in lines])
 
 
+def test_a_line_with_anything_beside_one_object_is_rejected(spark):
+    prize = '{"year":1950}'
+    endings = [',"x":1', ',"complete":true} junk', ',"x"]', "] junk", f",{prize}", prize, ",", " "]
+    lines = [f'null,"prize":{prize}', f"[{prize}]", json.dumps(prize), "null", "{}", *[prize + end for end in endings]]
+    parsed = parse_prize_lines(frame(spark, zip(lines), "raw_line string"))
+    assert_rows(parsed, [(line, *expected_prize(line)) for line in lines])
+
+
 def test_prize_files_are_loaded_once_and_rejects_keep_their_text(spark, empty, tmp_path):
     exports, output = tmp_path / "exports", str(tmp_path / "output")
     exports.mkdir()
