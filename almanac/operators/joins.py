@@ -44,6 +44,7 @@ def skew_join(
     *,
     hot: Literal["left", "right", "both"] = "left",
     like: DataFrame | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """The result of ``left.join(right, on, how)``, with hot keys spread over many tasks.
 
@@ -52,7 +53,8 @@ def skew_join(
 
     ``hot`` names the sides on which a key may repeat without bound. ``like`` is a cheaper table to sample in
     place of ``left``, one in which the keys are about as frequent. A retried task must see the same rows as
-    its first attempt, so store a hot side that holds random numbers or floating-point sums.
+    its first attempt, so store a hot side that holds random numbers or floating-point sums. ``by_hash`` asks
+    for a hash table of each right partition in place of sorting both sides.
     """
     spark, keys = left.sparkSession, [on] if isinstance(on, str) else list(on)
     if hot != "left" and how in ("left_semi", "left_anti"):
@@ -70,6 +72,8 @@ def skew_join(
     if hot != "right" and (hot_left := find_hot_keys(left if like is None else like, keys)):
         left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
         keys.append("_left_salt")
+    if by_hash:
+        right = right.hint("shuffle_hash")
     joined = _fan_out_join(left, right, keys, how, hot_right) if hot_right else left.join(right, keys, how)
     return joined.drop("_left_salt")
 

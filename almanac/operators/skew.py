@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from almanac.settings import partitions_for, rows_per_task, shuffle_partitions
+from almanac.settings import ROWS_PER_TASK, partitions_for, rows_per_task, shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ def _stable_hash(rows: DataFrame) -> Column:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, above: int | None = None) -> HotKeys | None:
     """Sample the key columns for values with more than ``above`` rows, by default a task's worth.
 
-    Null counts as a value. This runs one light job over ``rows``, so store them first if they are costly.
+    Null counts as a value. This reads the key columns of all ``rows``, so store them first if they are costly.
     """
     spark = rows.sparkSession
     above = above or rows_per_task(spark)
@@ -107,6 +107,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, above: int | None = N
         return None
     hot = HotKeys(tuple(keys), spark.createDataFrame(found, hottest.schema), sum(found["_n_rows"].to_pylist()))
     _log.info("Splitting %d hot values of %s with about %d rows", found.num_rows, ", ".join(keys), hot.n_rows)
+    if found.num_rows == MAX_HOT_KEYS:
+        _log.warning("Further hot values of %s stay unsplit; consider raising %s", ", ".join(keys), ROWS_PER_TASK)
     return hot
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from almanac.sources import files
 from almanac.sources.scratch import LoopState, materialize, shared_folder, temporary_tables
-from tests.support import session_with
+from tests.support import assert_rows, plan_of, session_with
 
 
 def session_without_folder(master):
@@ -49,3 +49,11 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     first = state.advance(spark.range(2))
     second = state.advance(first.union(first))
     assert second.count() == 4 and not is_stored(first)
+
+
+def test_a_table_stored_in_buckets_is_not_shuffled_for_a_join(as_if_huge):
+    grouped = materialize(as_if_huge.range(100).groupBy("id").count(), bucket_by="id")
+    joined = grouped.join(as_if_huge.range(90, 110), "id")
+    assert plan_of(joined).count("Exchange") == 1
+    assert_rows(joined, [(number, 1) for number in range(90, 100)])
+    assert as_if_huge.catalog.listTables("default") == []
