@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -18,16 +18,16 @@ from almanac.sources.catalog import MissingTableError
 from almanac.sources.scratch import temporary_tables
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="a catalog database, or a folder with one <table>.parquet per table")
     common.add_argument("--save", metavar="FOLDER", help="store the whole result as Parquet in this new folder")
     common.add_argument("--show", metavar="N", type=int, default=20, help="rows to print if not saving (default: 20)")
     common.add_argument("--local", metavar="CORES", type=int, help="run on this machine, with settings to suit")
 
-    parser = argparse.ArgumentParser(prog="almanac", description="Country, prize and book-rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="almanac", description="Run a job on Spark, and print or save its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
         options = _options(job)
@@ -62,8 +62,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.show(arguments.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the country, prize and rating jobs."""
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("almanac").setLevel(logging.INFO)
     with build_session(local_settings(arguments.local) if arguments.local else None) as spark:

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,21 +15,25 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` and ``streaming`` from ``(spark, source)`` to a DataFrame."""
+    """The jobs of every module in ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            found |= {name: function for name, function in functions if _is_job(function)}
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function from ``(spark, source)`` to a DataFrame that ``module`` defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: found for name, found in functions if found.__module__ == module.__name__ and _is_job(found)}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     return (
-        function.__module__.startswith((plans.__name__, streaming.__name__))
-        and not function.__name__.startswith("_")
+        not function.__name__.startswith("_")
         and required == ["spark", "source"]
         and signature.return_annotation is DataFrame
     )
