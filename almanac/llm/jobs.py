@@ -12,13 +12,17 @@ from almanac.llm.language_id import fit_language_model, with_language
 from almanac.llm.line_dedup import drop_repeated_lines
 from almanac.llm.mixing import mix_sources
 from almanac.llm.neighbours import build_index, nearest_neighbours
-from almanac.llm.packing import cut_into_pieces, place_pieces
+from almanac.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from almanac.llm.secret_scan import BASE_RULES, BlobLedger
 from almanac.llm.tokens import token_count
 from almanac.llm.toxicity import fit_chain, with_categories
 from almanac.sources.catalog import read_table
 from almanac.sources.scratch import materialize, work_folder
 
+# The tokens in a packed sequence, and the id that ends every document.
+_WINDOW = 2048
+_END_ID = 1
+
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents")
@@ -96,8 +100,22 @@ def packed_documents(spark: SparkSession, source: str, *, tokenizer_file: str |
     return packing_manifest(read_documents(spark, source), tokenizer_file=tokenizer_file)
 
 
+def training_sequences(
+    spark: SparkSession,
+    source: str,
+    *,
+    window: int = _WINDOW,
+    end_id: int = _END_ID,
+    pad_id: int = 0,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """The packed and padded sequences themselves, as a trainer reads them."""
+    pieces = cut_into_pieces(read_documents(spark, source), window=window, end_id=end_id, tokenizer_file=tokenizer_file)
+    return assemble_sequences(place_pieces(pieces, window=window), window=window, pad_id=pad_id)
+
+
 def packing_manifest(
-    docs: DataFrame, *, window: int = 2048, end_id: int = 1, tokenizer_file: str | None = None
+    docs: DataFrame, *, window: int = _WINDOW, end_id: int = _END_ID, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     pieces = cut_into_pieces(docs, window=window, end_id=end_id, tokenizer_file=tokenizer_file)

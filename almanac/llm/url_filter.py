@@ -68,8 +68,8 @@ def judge_urls(
     listed = materialize(blocklist.select(canonical_url(url).alias("canonical")).distinct().dropna())
     rows = carry(pages, host=url_host(url), path=url_path(url), canonical=canonical_url(url))
     probed = BlockedBloomFilter.of(listed, "canonical", bits_per_url).probe(rows, "canonical", "possible")
-    exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = skew_join(probed.where("possible"), exact, "canonical", "left")
+    exact = listed.withColumn("listed", F.lit(True))
+    checked = skew_join(probed.where("possible"), exact, "canonical", "left", by_hash=True)
     judged = checked.unionByName(probed.where("NOT possible"), allowMissingColumns=True)
     judged = judged.withColumns({"listed": F.isnotnull("listed"), "fit": _longest_fit(rules)})
     verdict = F.coalesce("fit.verdict", F.when(F.col("listed"), "block").otherwise("allow"))
