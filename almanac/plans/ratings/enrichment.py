@@ -32,11 +32,13 @@ def ratings_reader_match(spark: SparkSession, source: str) -> DataFrame:
 def enriched_ratings_publish(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Publish the table ``enriched_ratings``, split by age band, and describe each band as read back.
 
-    Each run replaces the table as a whole. Every task writes its own share of each band, so the large band
-    of unknown ages needs no shuffle and is nobody's bottleneck.
+    Each run replaces the table as a whole, unless nothing has changed. Its current folder is
+    ``PublishedTable(spark, output, "enriched_ratings").path()``.
     """
     table = PublishedTable(spark, work_folder(spark, output, "enriched"), "enriched_ratings")
-    stored = table.publish(ratings_enriched(spark, source).select("*", age_band()), partition_by=["age_band"])
+    # Rebalancing gathers a small band into one file and still lets many tasks write that of the unknown ages.
+    banded = ratings_enriched(spark, source).select("*", age_band()).hint("rebalance", "age_band")
+    stored = table.publish(banded, partition_by=["age_band"])
     return stored.groupBy("age_band").agg(
         F.count("*").alias("n_rows"),
         F.count("book_title").alias("n_titled"),

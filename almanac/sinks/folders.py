@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almanac.sources import files
@@ -19,6 +20,7 @@ from almanac.sources.catalog import database_for, register_table
 _log = logging.getLogger(__name__)
 
 _VERSION_PREFIX = "v"
+_TO_MICROSECONDS = {"timestampFormat": "y-M-d H:m:s.SSSSSSXXX", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
 
 
 @contextmanager
@@ -68,8 +70,8 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 class PublishedTable:
     """A table that is replaced as a whole: ``<folder>/<name>/v1``, ``v2`` and so on, of which the last counts.
 
-    A catalog view under ``name`` always points at a complete version. Earlier versions stay for readers that
-    are still at work on them.
+    Read it through the catalog view under ``name``, which always points at a complete version, or from
+    ``path()``. Earlier versions stay for readers that are still at work on them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
@@ -92,9 +94,15 @@ class PublishedTable:
         return [self._path_of(version) for version in versions[:-1]]
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` as the next version, switch the view to it, and return it as read back."""
-        version = self.version() + 1
-        write_once(rows, self._path_of(version), partition_by)
+        """Make ``rows`` the current version, point the view at it, and return it as read back.
+
+        Rows equal to the current version add no further one, so repeated runs do not pile up copies.
+        """
+        with _staging(self._spark, self._root) as staged:
+            rows.write.partitionBy(*partition_by).parquet(staged.path)
+            if not self.path() or self._digest(staged.path, rows.schema) != self._digest(self.path(), rows.schema):
+                staged.move_to(self._path_of(self.version() + 1))
+        version = self.version()
         versioned_name = f"{self.catalog_name}_{_VERSION_PREFIX}{version}"
         register_table(self._spark, versioned_name, self._path_of(version), rows.schema, partition_by)
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS SELECT * FROM {versioned_name}")
@@ -108,5 +116,12 @@ class PublishedTable:
             f"SELECT * EXCEPT ({column}) FROM {self.catalog_name} WHERE {column} = '{value}'"
         )
 
+    def _digest(self, path: str, schema: StructType) -> tuple:
+        """The columns, count and checksum of a version's rows, whatever their order."""
+        is_empty = not files.children(self._spark, path)
+        stored = read_folder(self._spark, path, schema) if is_empty else self._spark.read.parquet(path)
+        hashed = F.xxhash64(F.to_json(F.struct("*"), _TO_MICROSECONDS)).cast("decimal(20, 0)")
+        return stored.dtypes, *stored.agg(F.count("*"), F.sum(hashed)).first()
+
     def _path_of(self, version: int) -> str:
         return f"{self._root}/{_VERSION_PREFIX}{version}"

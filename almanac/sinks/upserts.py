@@ -1,13 +1,16 @@
 """A stored table that is kept current by batches of upserts and deletions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almanac.operators.joins import null_safe_join
-from almanac.sinks.folders import read_folder, write_once
+from almanac.operators.skew import slice_rows
+from almanac.settings import shuffle_partitions
+from almanac.sinks.folders import write_once
 from almanac.sources import files
 
 # A batch may have this boolean column; its rows for which it is true delete their key.
@@ -16,32 +19,49 @@ DELETED = "_deleted"
 _INITIAL = "initial"
 _CHANGES = "changes_"
 _SNAPSHOT = "snapshot_"
+# A snapshot's parts are named ``bucket_of_<number of buckets>=<bucket>``. One more holds the changes it carries on.
+_BUCKET_OF = "bucket_of_"
+_CARRIED = -1
+# A bucket is rewritten once its pending changes reach this share of its rows, so rewriting costs a bounded
+# multiple of the changes.
+_REWRITE_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """The folders in use: each bucket's latest ``bases``, and the ``pending`` changes to lay over them."""
+
+    n_buckets: int
+    bases: dict[int, str]
+    pending: list[str]
 
 
 class UpsertTable:
-    """Each batch writes only the rows that it changes, and reading lays them over the last snapshot.
+    """Each batch writes only the rows that it changes, and reading lays them over the stored buckets.
 
-    A batch is one folder that appears whole, so it is never half applied, and repeating it does nothing.
-    After ``snapshot_every`` batches a new snapshot is written, which keeps reading cheap.
+    A batch is one folder that appears whole, so it is never half applied, and repeating it does nothing. Rows are
+    stored in buckets by the first column of the ``key``, sorted by key; their number is that of the shuffle
+    partitions when the first is written. Every ``snapshot_every`` batches a snapshot rewrites the buckets that
+    are small or much changed, and gathers the changes of all others in one folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], *, snapshot_every: int = 20):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
-        self._change_schema = f"{schema}, {DELETED} boolean, _batch bigint"
+        self._stored_schema = StructType.fromDDL(f"{schema}, {DELETED} boolean, _batch bigint")
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows to start from, once. Their keys may repeat; a change replaces all rows of its key."""
         if self.last_batch() is None:
-            write_once(rows.to(self._schema), f"{self._folder}/{_INITIAL}")
+            n_buckets, rows = shuffle_partitions(self._spark), rows.withColumn(DELETED, F.lit(False))
+            self._write_parts(rows.to(self._stored_schema), self._bucket(n_buckets), n_buckets, _INITIAL)
 
     def last_batch(self) -> int | None:
         """The highest batch id applied so far."""
-        snapshot, batches = self._contents()
-        return max(batches, default=snapshot)
+        return max(self._numbers(_CHANGES) + self._numbers(_SNAPSHOT), default=None)
 
     def has_batch(self, batch_id: int) -> bool:
         last = self.last_batch()
@@ -52,38 +72,107 @@ class UpsertTable:
         if self.has_batch(batch_id):
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        marked = changes.withColumns({DELETED: deleted, "_batch": F.lit(batch_id)})
-        write_once(marked.to(StructType.fromDDL(self._change_schema)), f"{self._folder}/{_CHANGES}{batch_id}")
-        if len(self._contents()[1]) >= self._snapshot_every:
-            write_once(self.read(), f"{self._folder}/{_SNAPSHOT}{batch_id}")
+        marked = changes.withColumns({DELETED: deleted, "_batch": F.lit(batch_id)}).to(self._stored_schema)
+        write_once(marked.sortWithinPartitions(*self._key), f"{self._folder}/{_CHANGES}{batch_id}")
+        if len(self._since_snapshot()) >= self._snapshot_every:
+            self._take_snapshot(batch_id)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Batches applied afterwards do not affect the returned DataFrame."""
-        snapshot, batches = self._contents()
-        base_path = f"{self._folder}/{_INITIAL if snapshot is None else _SNAPSHOT + str(snapshot)}"
-        base = read_folder(self._spark, base_path, self._schema)
-        if not batches:
-            return base
+        contents = self._contents()
+        return self._merged(list(contents.bases.values()), contents.pending, F.lit(True))
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """A part of ``read()`` with at least all rows that agree with one of ``keys`` in the key's first column.
+
+        Only their buckets are opened, and within them the range of the keys lets Parquet skip the rest.
+        """
+        contents, first = self._contents(), F.col(self._key[0])
+        if not contents.bases:
+            return self.read()
+        typed, bucket = keys.select(first.cast(self._schema[self._key[0]].dataType)), self._bucket(contents.n_buckets)
+        buckets, low, high = typed.agg(F.collect_set(bucket), F.min(first), F.max(first)).first()
+        is_wanted = bucket.isin(buckets) & (first.between(low, high) | first.isNull())
+        return self._merged(_bases_of(contents, buckets), contents.pending, is_wanted)
 
-        paths = [f"{self._folder}/{_CHANGES}{batch}" for batch in batches]
-        changes = self._spark.read.schema(self._change_schema).parquet(*paths)
-        values = [name for name in [*self._schema.names, DELETED] if name not in self._key]
-        latest = changes.groupBy(*self._key).agg(*[F.max_by(name, "_batch").alias(name) for name in values])
-        changed = latest.where(~F.col(DELETED)).select(*self._schema.names)
-        if not files.exists(self._spark, base_path):
+    def superseded(self) -> list[str]:
+        """The folders that snapshots have replaced. They may be expired once no reader is at work on them."""
+        contents, unused = self._contents(), []
+        in_use = {*contents.bases.values(), *contents.pending}
+        for folder in self._paths_in(self._folder):
+            if folder not in in_use:
+                parts = self._paths_in(folder)
+                unused += [folder] if in_use.isdisjoint(parts) else [part for part in parts if part not in in_use]
+        return unused
+
+    def _merged(self, bases: list[str], pending: list[str], is_wanted: Column) -> DataFrame:
+        base = self._stored(bases).where(is_wanted & ~F.col(DELETED)).select(*self._schema.names)
+        if not pending:
+            return base
+        changes = self._stored(pending).where(is_wanted)
+        changed = self._latest(changes).where(~F.col(DELETED)).select(*self._schema.names)
+        if not bases:
             return changed
         return changed.unionByName(null_safe_join(base, changes.select(*self._key), self._key, "left_anti"))
 
-    def superseded(self) -> list[str]:
-        """The folders that the last snapshot has replaced. They may be expired once no reader is at work on them."""
-        snapshot, batches = self._contents()
-        if snapshot is None:
-            return []
-        in_use = {f"{_SNAPSHOT}{snapshot}", *[f"{_CHANGES}{batch}" for batch in batches]}
-        return [f"{self._folder}/{name}" for name in files.children(self._spark, self._folder) if name not in in_use]
-
-    def _contents(self) -> tuple[int | None, list[int]]:
-        """The last snapshot, if any, and the batches since."""
-        snapshot = max(files.numbered_children(self._spark, self._folder, _SNAPSHOT), default=None)
-        batches = files.numbered_children(self._spark, self._folder, _CHANGES)
-        return snapshot, [batch for batch in batches if snapshot is None or batch > snapshot]
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self._stored_schema.names if name not in self._key]
+        return changes.groupBy(*self._key).agg(*[F.max_by(name, "_batch").alias(name) for name in values])
+
+    def _take_snapshot(self, batch_id: int) -> None:
+        contents = self._contents()
+        bucket = self._bucket(contents.n_buckets)
+        # The bucket of a stored row is in its path, so counting these reads no column.
+        in_path = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+$", 1).cast("long")
+        stored = dict(self._stored(list(contents.bases.values())).groupBy(in_path).count().collect())
+        changed = dict(self._stored(contents.pending).groupBy(bucket).count().collect())
+        due = [
+            number
+            for number in stored | changed
+            if stored.get(number, 0) <= max(slice_rows(self._spark), changed.get(number, 0) / _REWRITE_SHARE)
+        ]
+        rewritten = self._merged(_bases_of(contents, due), contents.pending, bucket.isin(due))
+        carried = self._latest(self._stored(contents.pending).where(~bucket.isin(due)))
+        # A deleted row without a key marks each rewritten bucket, so that one which has become empty is stored too.
+        marks = self._spark.range(1).select(F.explode(F.lit(due).cast("array<bigint>")).alias("_part"))
+        rows = (
+            rewritten.withColumns({DELETED: F.lit(False), "_part": bucket})
+            .unionByName(carried.withColumn("_part", F.lit(_CARRIED)), allowMissingColumns=True)
+            .unionByName(marks.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        )
+        self._write_parts(rows, F.col("_part"), contents.n_buckets, f"{_SNAPSHOT}{batch_id}")
+
+    def _write_parts(self, rows: DataFrame, part: Column, n_buckets: int, name: str) -> None:
+        column = f"{_BUCKET_OF}{n_buckets}"
+        parted = rows.select(*self._stored_schema.names, part.alias(column)).hint("rebalance", column)
+        write_once(parted.sortWithinPartitions(column, *self._key), f"{self._folder}/{name}", [column])
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key[0]), F.lit(n_buckets))
+
+    def _stored(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _contents(self) -> _Contents:
+        n_buckets, bases, carried = shuffle_partitions(self._spark), {}, []
+        for name in [_INITIAL, *[f"{_SNAPSHOT}{number}" for number in self._numbers(_SNAPSHOT)]]:
+            for path in self._paths_in(f"{self._folder}/{name}"):
+                n_buckets, bucket = map(int, path.rpartition(_BUCKET_OF)[2].split("="))
+                bases[bucket] = path
+            carried = [bases.pop(_CARRIED)] if _CARRIED in bases else []
+        return _Contents(n_buckets, bases, carried + self._since_snapshot())
+
+    def _since_snapshot(self) -> list[str]:
+        snapshots = self._numbers(_SNAPSHOT)
+        later = [batch for batch in self._numbers(_CHANGES) if not snapshots or batch > snapshots[-1]]
+        return [f"{self._folder}/{_CHANGES}{batch}" for batch in later]
+
+    def _numbers(self, prefix: str) -> list[int]:
+        return files.numbered_children(self._spark, self._folder, prefix)
+
+    def _paths_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.children(self._spark, folder)]
+
+
+def _bases_of(contents: _Contents, buckets: Collection[int]) -> list[str]:
+    return [contents.bases[bucket] for bucket in buckets if bucket in contents.bases]

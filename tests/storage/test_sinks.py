@@ -12,6 +12,10 @@ ENTRY = "key string, value int"
 CHANGE = f"{ENTRY}, {DELETED} boolean"
 
 
+def folders_read(rows, root):
+    return {os.path.dirname(path.partition(f"{root}/")[2]) for path in rows.inputFiles()}
+
+
 def failing_halfway(spark):
     number = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("broken"))
     return spark.range(8, numPartitions=4).withColumn("id", number)
@@ -71,4 +75,42 @@ def test_a_snapshot_supersedes_what_came_before_it(spark, tmp_path):
     for batch in range(3):
         table.apply(batch, frame(spark, [(f"key {batch}", batch)], ENTRY))
     assert [os.path.basename(path) for path in table.superseded()] == ["changes_0", "changes_1", "initial"]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_1", "changes_2"}
+    assert {folder.split("/")[0] for folder in folders_read(table.read(), tmp_path)} == {"snapshot_1", "changes_2"}
+
+
+def large_table(spark, folder):
+    table = UpsertTable(spark, str(folder), ENTRY, ["key"], snapshot_every=2)
+    table.seed(frame(spark, [(str(number), 0) for number in range(400)], ENTRY))
+    return table
+
+
+def test_one_key_reads_only_its_own_bucket(as_if_huge, tmp_path):
+    table = large_table(as_if_huge, tmp_path)
+    table.apply(0, frame(as_if_huge, [("7", 1), ("8", 1), (None, 1)], ENTRY))
+    for row in [("7", 1), ("9", 0), (None, 1)]:
+        found = table.read_for(frame(as_if_huge, [row], ENTRY))
+        assert len(folders_read(found, tmp_path) - {"changes_0"}) == 1
+        assert row in found.collect() and found.count() <= 2
+    assert len(folders_read(table.read(), tmp_path) - {"changes_0"}) == 4
+
+
+def test_only_much_changed_buckets_are_rewritten(as_if_huge, tmp_path):
+    table = large_table(as_if_huge, tmp_path)
+    rows = dict(table.read().collect())
+    emptied = [row.key for row in table.read().where("pmod(xxhash64(key), 4) = 0").collect()]
+    altered, deleted, *_ = sorted(rows.keys() - emptied)
+    batches = [[(altered, 1, False)], [(deleted, None, True)], [(key, None, True) for key in emptied], []]
+    for number, changes in enumerate(batches):
+        table.apply(number, frame(as_if_huge, changes, CHANGE))
+    assert_rows(table.read(), [(key, int(key == altered)) for key in rows.keys() - {deleted, *emptied}])
+    kept = {f"initial/bucket_of_4={bucket}" for bucket in (1, 2, 3)}
+    assert folders_read(table.read(), tmp_path) == {*kept, "snapshot_3/bucket_of_4=0", "snapshot_3/bucket_of_4=-1"}
+    assert {f"{tmp_path}/initial/bucket_of_4=0", f"{tmp_path}/snapshot_1"} < set(table.superseded())
+
+
+def test_publishing_the_same_rows_again_adds_no_version(spark, tmp_path):
+    table, rows = PublishedTable(spark, str(tmp_path), "entries"), [("a", 1), ("a", 1), (None, 2), ("b", None)]
+    for version, published in [(1, rows), (1, rows[::-1]), (2, rows[1:]), (3, []), (3, [])]:
+        assert_rows(table.publish(frame(spark, published, ENTRY), ["value"]), published)
+        assert table.version() == version
+    assert sorted(os.listdir(tmp_path / "entries")) == ["v1", "v2", "v3"]
