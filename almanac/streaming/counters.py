@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import days_around, utc_date
 from almanac.functions.nulls import all_present
 from almanac.operators.ordering import top_k
-from almanac.plans.ratings.views import RATE, WELL_KNOWN_ABOVE, rating_stats, with_title
-from almanac.sources.scratch import work_folder
+from almanac.plans.ratings.views import RATE, WELL_KNOWN_ABOVE, first_titles, rating_stats
+from almanac.sources.scratch import materialize, work_folder
 from almanac.sources.tables import read_books
 from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import UpsertJob
@@ -22,14 +22,14 @@ class WellKnownBooks(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, books: DataFrame, ratings_above: int = WELL_KNOWN_ABOVE):
         super().__init__(spark, folder)
-        self._books = books
+        self._titles = materialize(first_titles(books))
         self._ratings_above = ratings_above
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rating_stats(stream.where(all_present("isbn")), "isbn").where(F.col("num_ratings") > self._ratings_above)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return with_title(batch, self._books)
+        return batch.join(self._titles, "isbn", "left")
 
 
 class DailyHistogram(UpsertJob):

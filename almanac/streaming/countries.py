@@ -20,7 +20,7 @@ class LatestLifeExpectancy(UpsertJob):
         return stream.select("country", "year", "life_exp")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        touched = self.table.read().join(batch.select("country").distinct(), "country", "left_semi")
+        touched = self.table.read_for(batch).join(batch.select("country").distinct(), "country", "left_semi")
         remembered = touched.select("country", F.stack(F.lit(2), "year", "life_exp", "prev_year", "prev_life_exp"))
         latest_two = top_k(life_expectancies(batch.union(remembered)), ["country"], [F.desc("year")], 2)
         return latest_two.groupBy("country").agg(

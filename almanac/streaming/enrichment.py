@@ -25,7 +25,7 @@ class EnrichedFeed(StreamJob):
         super().__init__(spark, folder)
         self._events = f"{folder}/events"
         self._dimensions = (
-            Dimension(first_titles(books), "isbn", unique=True),
+            Dimension(materialize(first_titles(books)), "isbn", unique=True),
             Dimension(readers.select("user_id", "age"), "user_id", unique=True),
         )
 

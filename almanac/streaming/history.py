@@ -31,7 +31,7 @@ class RatingHistory(UpsertJob):
         ending = F.struct("valid_to", "ended_by")
         arrivals = batch.groupBy(*PAIR).agg(F.min("valid_from").alias("since"))
         may_change = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("since"))
-        touched = skew_join(self.table.read(), arrivals, PAIR).where(may_change)
+        touched = skew_join(self.table.read_for(batch), arrivals, PAIR).where(may_change)
         events = (
             touched.withColumn("stored_ending", ending)
             .unionByName(batch, allowMissingColumns=True)

@@ -7,32 +7,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from almanac.sinks.folders import write_once
+from almanac.sources import files
 from almanac.sources.catalog import open_database, parquet_folder
 from almanac.sources.schemas import SCHEMAS, UPSTREAM_COLUMN_NAMES
+from almanac.sources.scratch import materialize, temporary_tables
 
 # Bounds the work that a failed batch loses when a stream catches up with a long backlog.
 _MAX_FILES_PER_BATCH = 2_000
+# By default Spark passes over a file that is a week older than the newest, such as a backfill that kept its date.
+_ANY_AGE = {"maxFileAge": "36500d"}
+_DELIVERY = "delivery_"
+
+
+class SourceChangedError(ValueError):
+    """A table has lost or altered rows that a stream has already taken in."""
 
 
 def stream_table(spark: SparkSession, source: str, name: str, output: str, *, batches: int = 3) -> DataFrame:
     """Read a table as a stream, its present rows in about ``batches`` batches.
 
     A table that is a folder of Parquet files is followed in place, so files added later arrive too. A single
-    file or a view cannot be taken in parts; it is first copied, unchanged and once, to files under ``output``.
+    file or a view cannot be taken in parts. Each call first copies its new rows, unchanged, to files under
+    ``output``, and raises ``SourceChangedError`` if rows that were copied before are gone.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
     table = f"{open_database(spark, source, [name])}.{name}"
     rows, path = spark.table(table), parquet_folder(spark, table)
+    listing = {"recursiveFileLookup": path is None}
     if path is None:
         path = f"{output}/landed_{name}"
-        write_once(rows, path, rows_per_file=math.ceil(rows.count() / batches) if batches > 1 else None)
+        _land_new_rows(rows, path, batches)
 
     spelling = {UPSTREAM_COLUMN_NAMES.get(column, column): column for column in rows.columns}
     stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
-    n_files = len(spark.read.schema(stored).parquet(path).inputFiles())
+    n_files = len(spark.read.schema(stored).options(**listing).parquet(path).inputFiles())
     files_per_batch = min(max(1, math.ceil(n_files / batches)), _MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return stream.select(*stored.names).toDF(*declared.names)
+    reader = spark.readStream.schema(stored).options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE, **listing)
+    return reader.parquet(path).select(*stored.names).toDF(*declared.names)
+
+
+def _land_new_rows(rows: DataFrame, folder: str, n_files: int) -> None:
+    """Store as a further delivery in ``folder`` the rows that it lacks. A row counts as often as it occurs."""
+    spark = rows.sparkSession
+    deliveries = files.numbered_children(spark, folder, _DELIVERY)
+    with temporary_tables():
+        if deliveries:
+            landed = spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+            signed = rows.withColumn("_surplus", F.lit(1)).union(landed.withColumn("_surplus", F.lit(-1)))
+            balance = signed.groupBy(*rows.columns).agg(F.sum("_surplus").alias("_surplus"))
+            differing = materialize(balance.where("_surplus != 0"))
+            if not differing.where("_surplus < 0").isEmpty():
+                raise SourceChangedError(f"The source has lost rows that are in {folder}; start anew elsewhere.")
+            rows = differing.withColumn("_surplus", F.explode(F.sequence(F.lit(1), "_surplus"))).drop("_surplus")
+        if (n_rows := rows.count()) or not deliveries:
+            write_once(rows, f"{folder}/{_DELIVERY}{len(deliveries)}", rows_per_file=math.ceil(n_rows / n_files))
 
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +68,7 @@ def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Only a line feed ends a line; what a carriage return means is left to whoever parses the lines.
     """
-    reader = spark.readStream.schema("raw_line string").option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema("raw_line string").options(maxFilesPerTrigger=_MAX_FILES_PER_BATCH, **_ANY_AGE)
     # Spark reports the name as in a URI, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return reader.text(folder, lineSep="\n").select(file_name.alias("file_name"), "raw_line")

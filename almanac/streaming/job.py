@@ -6,9 +6,18 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from almanac.settings import with_defaults
 from almanac.sinks.upserts import UpsertTable
 from almanac.sources.scratch import temporary_tables
 
+# Streams remember every event id, which outgrows the default store's place on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job whose progress and result live in ``folder``. Started on the same folder, it resumes."""
@@ -38,14 +47,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as "1 minute", or without one until it has no more rows."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with with_defaults(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that the stream has now, and return the result."""

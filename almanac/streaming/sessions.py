@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
 from almanac.operators.joins import skew_join
+from almanac.operators.profile import scalar
 from almanac.operators.series import with_session_start
-from almanac.sinks.folders import read_folder, write_once
-from almanac.sinks.upserts import DELETED
+from almanac.sinks.upserts import DELETED, UpsertTable
 from almanac.sources.scratch import materialize, work_folder
 from almanac.streaming.inputs import stream_table
 from almanac.streaming.job import UpsertJob
 
+_LOGGED_EVENT = "event_id bigint, user_id bigint, isbn string, rated_at timestamp"
+
 
 class ReaderSessions(UpsertJob):
     """Each reader's sessions, redone from the earliest one that a new event can reach.
@@ -28,23 +30,25 @@ class ReaderSessions(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
-        self._log = f"{folder}/events"
+        self._log = UpsertTable(spark, f"{folder}/events", _LOGGED_EVENT, ("user_id", "rated_at", "event_id"))
         self._max_pause = max_pause
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(all_present("user_id")).select("event_id", "user_id", "isbn", "rated_at")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        write_once(batch, f"{self._log}/batch={batch_id}")
+        self._log.apply(batch_id, batch.distinct())
         rated_at, since = F.col("rated_at"), F.col("since")
         arrivals = batch.groupBy("user_id").agg(F.min("rated_at").alias("since"))
         within_reach = F.col("last_at") + self._max_pause >= since
-        reopened = materialize(skew_join(self.table.read(), arrivals, "user_id").where(within_reach).select(*self.key))
+        touched = skew_join(self.table.read_for(batch), arrivals, "user_id")
+        reopened = materialize(touched.where(within_reach).select(*self.key))
 
         redo = arrivals.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
+        earliest = scalar(redo.agg(F.unix_micros(F.min("since"))))
         # The overall bound reaches the scan, which can then skip the older files of the log.
-        log = read_folder(self.spark, self._log, batch.schema).where(rated_at >= redo.agg(F.min("since")).scalar())
-        events = materialize(skew_join(log, redo, "user_id").where(rated_at >= since).drop("since").distinct())
+        log = self._log.read_for(batch).where(rated_at >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        events = materialize(skew_join(log, redo, "user_id").where(rated_at >= since).drop("since"))
         sessions = (
             with_session_start(events, ["user_id"], "rated_at", max_pause=self._max_pause, name="first_at")
             .groupBy(*self.key)

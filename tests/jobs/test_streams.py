@@ -1,20 +1,33 @@
 """Streams give the same result however they are stopped and whatever arrives late."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
+from almanac.jobs import result_sql
+from almanac.sources.catalog import database_for
 from almanac.sources.files import OwnFolder
-from almanac.streaming.counters import stream_best_rated_books, stream_daily_rating_histogram, stream_trending_books
+from almanac.sources.tables import read_books, read_readers
+from almanac.streaming.counters import (
+    WellKnownBooks,
+    stream_best_rated_books,
+    stream_daily_rating_histogram,
+    stream_trending_books,
+)
 from almanac.streaming.countries import stream_latest_life_expectancy
 from almanac.streaming.enrichment import EnrichedFeed, stream_feed_enriched
 from almanac.streaming.history import RatingHistory, stream_rating_history
-from almanac.streaming.inputs import stream_table
+from almanac.streaming.inputs import SourceChangedError, stream_table
 from almanac.streaming.job import UpsertJob
+from almanac.streaming.prize_exports import prizes_json_load
+from almanac.streaming.rating_exports import ratings_text_load
 from almanac.streaming.sessions import stream_reader_sessions
 from tests.awkward import START, awkward_tables
-from tests.support import append_file, assert_matches_sql, assert_rows, stopping, write_tables
+from tests.support import append_file, assert_matches_sql, assert_rows, run_sql, stopping, write_tables
 
 
 def event(event_id, minutes, change="rate", isbn="a"):
@@ -50,6 +63,85 @@ def test_stops_on_either_side_of_a_write_lose_and_double_nothing(spark, tmp_path
     assert_matches_sql(job(spark, source, output=output), job, source)
 
 
+FOLLOWED_TABLES = {
+    stream_best_rated_books: "book_ratings",
+    stream_daily_rating_histogram: "rating_feed",
+    stream_trending_books: "rating_feed",
+    stream_rating_history: "rating_feed",
+    stream_reader_sessions: "rating_feed",
+    stream_latest_life_expectancy: "country_stats",
+    stream_feed_enriched: "rating_feed",
+    ratings_text_load: "rating_lines",
+    prizes_json_load: "prize_lines",
+}
+
+
+def adds_an_old_file(folder, table, rows):
+    yield append_file(folder, table, rows[::2])
+    append_file(folder, table, rows[1::2])
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(folder / f"{table}.parquet" / "part-1.parquet", (a_month_ago, a_month_ago))
+    yield str(folder)
+
+
+def grows_a_single_file(folder, table, rows):
+    yield write_tables(folder, **{table: rows[:1]})
+    yield write_tables(folder, **{table: rows[:1] + rows})
+
+
+@pytest.fixture(scope="module")
+def resumed_runs(spark, tmp_path_factory):
+    """All cases, started side by side because small streams spend most of their time waiting."""
+
+    def check(job, growth, folder):
+        tables, name = awkward_tables(), FOLLOWED_TABLES[job]
+        write_tables(folder, books=tables["books"], book_users=tables["book_users"])
+        for source in growth(folder, name, tables[name]):
+            resumed = job(spark, source, output=str(folder / "output"))
+        assert_rows(resumed, run_sql(source, result_sql(job)) if result_sql(job) else job(spark, source))
+
+    with ThreadPoolExecutor(6) as pool:
+        cases = product(FOLLOWED_TABLES, [adds_an_old_file, grows_a_single_file])
+        return {case: pool.submit(check, *case, tmp_path_factory.mktemp("resumed")) for case in cases}
+
+
+@pytest.mark.parametrize("growth", [adds_an_old_file, grows_a_single_file])
+@pytest.mark.parametrize("job", FOLLOWED_TABLES)
+def test_a_resumed_run_equals_a_fresh_one(resumed_runs, job, growth):
+    resumed_runs[job, growth].result()
+
+
+def test_a_view_that_loses_rows_is_refused(spark, tmp_path):
+    database, output = database_for(spark, str(tmp_path)), str(tmp_path / "output")
+
+    def load(n_lines):
+        lines = f"SELECT 1L AS line_id, 'file' AS file_name, '1;a;5' AS raw_line FROM range({n_lines})"
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.rating_lines AS {lines}")
+        return ratings_text_load(spark, database, output=output).count()
+
+    assert [load(1), load(3)] == [1, 3]
+    with pytest.raises(SourceChangedError):
+        load(2)
+
+
+def test_state_goes_to_rocksdb_on_a_session_that_chose_no_store(spark, tmp_path):
+    source = append_file(tmp_path, "rating_feed", [event(1, 0)])
+    stream_daily_rating_histogram(spark, source, output=str(tmp_path / "output"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(("kind", "table"), [(WellKnownBooks, "book_ratings"), (EnrichedFeed, "rating_feed")])
+def test_batches_do_not_read_the_catalogue_again(spark, tmp_path, kind, table):
+    output, tables = str(tmp_path / "output"), {"book_ratings": [(1, "a", 5)] * 21, "rating_feed": [event(1, 0)]}
+    source = write_tables(tmp_path, books=[("a", "Title", None, None, None)], book_users=[])
+    readers = [read_readers(spark, source)] if kind is EnrichedFeed else []
+    job = kind(spark, output, read_books(spark, source), *readers)
+    (tmp_path / "books.parquet").write_bytes(b"unreadable from here on")
+    result = job.catch_up(stream_table(spark, append_file(tmp_path, table, tables[table]), table, output))
+    assert_rows(result.select("book_title"), [("Title",)])
+
+
 def test_a_single_file_is_streamed_in_several_batches(spark, sample, tmp_path):
     stream_daily_rating_histogram(spark, sample, output=str(tmp_path))
     assert len(os.listdir(tmp_path / "result")) == 3
