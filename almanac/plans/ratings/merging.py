@@ -7,7 +7,7 @@ from almanac.operators.ordering import top_k
 from almanac.plans.ratings.views import PAIR, RATE, is_usable_event
 from almanac.sinks.upserts import UpsertTable
 from almanac.sources.schemas import SCHEMAS
-from almanac.sources.scratch import work_folder
+from almanac.sources.scratch import materialize, work_folder
 from almanac.sources.tables import read_feed, read_ratings
 
 _STORED_RATING = f"{SCHEMAS['book_ratings']}, rated_at timestamp, event_id bigint, change_type string"
@@ -23,24 +23,29 @@ class CurrentRatings:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = UpsertTable(spark, f"{folder}/ratings", _STORED_RATING, PAIR)
         self.quarantine = UpsertTable(spark, f"{folder}/unusable_events", SCHEMAS["rating_feed"], ["event_id"])
+        self._merged = UpsertTable(spark, f"{folder}/merged_events", "event_id bigint", ["event_id"])
 
     def seed(self, ratings: DataFrame) -> None:
         """Store the ratings from before the feed began, unless that is done already."""
         self._table.seed(ratings.withColumn("change_type", F.lit(RATE)))
 
-    def last_batch(self) -> int | None:
-        return self._table.last_batch()
+    def unmerged(self, feed: DataFrame) -> DataFrame:
+        """The deliveries of the events that no completed batch has held, whenever they were received."""
+        return feed.join(self._merged.read(), "event_id", "left_anti")
 
-    def merge(self, batch_id: int, events: DataFrame) -> None:
+    def merge(self, events: DataFrame) -> None:
         """Merge a batch of events, setting the unusable ones aside. Events seen before change nothing."""
-        # The ratings are written last, so a batch that counts as merged has its quarantine too.
+        # A stopped batch may come back with other events in it, so its number is never used again.
+        batch_id = 1 + max(table.last_batch() or 0 for table in (self.quarantine, self._table, self._merged))
         self.quarantine.apply(batch_id, events.where(~is_usable_event()).distinct())
 
         latest = top_k(events.where(is_usable_event()), PAIR, [F.desc("rated_at"), F.desc("event_id")], 1)
         recency = F.struct("rated_at", "event_id")
-        decided = self._table.read().where(F.col("event_id").isNotNull()).select(*PAIR, recency.alias("decided_by"))
+        decided = self._table.read_for(events).where(F.isnotnull("event_id")).select(*PAIR, recency.alias("decided_by"))
         newer = F.col("decided_by").isNull() | (recency > F.col("decided_by"))
         self._table.apply(batch_id, latest.join(decided, PAIR, "left").where(newer))
+        # The ids are written last, so an event that counts as merged is in the ratings or the quarantine.
+        self._merged.apply(batch_id, events.select("event_id").distinct())
 
     def read(self) -> DataFrame:
         """The ratings in force. Those that the feed has not touched have a null ``rated_at``."""
@@ -50,19 +55,17 @@ class CurrentRatings:
 def ratings_feed_merge(spark: SparkSession, source: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the feed into the stored ratings in order of receipt, and return the table as it then stands.
 
-    A batch's id is the last instant of receipt that it covers. A run with the same ``output`` goes on from
-    there, whether the earlier one was stopped or the feed has grown since.
+    A run with the same ``output`` merges the events that are not merged yet, whether the earlier run was stopped
+    or the feed has grown since, and even if they were received before others that are.
     """
     ratings = CurrentRatings(spark, work_folder(spark, output, "current-ratings"))
     ratings.seed(read_ratings(spark, source))
-    feed, received = read_feed(spark, source), F.col("received_at")
-
-    def pending() -> DataFrame:
-        merged_until = ratings.last_batch()
-        return feed if merged_until is None else feed.where(received > F.timestamp_micros(F.lit(merged_until)))
+    pending, received = materialize(ratings.unmerged(read_feed(spark, source))), F.col("received_at")
 
     micros, shares = F.unix_micros(received), [number / batches for number in range(1, batches + 1)]
-    cuts, last = pending().agg(F.percentile_approx(micros, shares), F.max(micros)).first()
+    cuts, last = pending.agg(F.percentile_approx(micros, shares), F.max(micros)).first()
     for end in [] if last is None else sorted({*cuts[:-1], last}):
-        ratings.merge(end, pending().where(received <= F.timestamp_micros(F.lit(end))))
+        is_due = received <= F.timestamp_micros(F.lit(end))
+        ratings.merge(pending.where(is_due))
+        pending = pending.where(~is_due)
     return ratings.read()

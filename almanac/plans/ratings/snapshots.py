@@ -1,94 +1,137 @@
 """Daily snapshots of each book's standing in the rating feed."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from almanac.functions.dates import utc_date
 from almanac.functions.nulls import all_present
 from almanac.operators.joins import skew_join
-from almanac.operators.profile import scalar
 from almanac.plans.ratings.views import PAIR, RATE, is_usable_event
-from almanac.sinks.folders import read_folder, write_parts_once
-from almanac.sources import files
+from almanac.sinks.revisions import DailyTable, Revision
 from almanac.sources.scratch import work_folder
 from almanac.sources.tables import read_feed
 
 _SNAPSHOT = "load_day date, isbn string, num_ratings bigint, rating_sum bigint, average_book_rating double"
+_LATEST_EVENT = (
+    "load_day date, user_id bigint, isbn string, event struct<rated_at: timestamp, event_id: bigint, rating: bigint>"
+)
 _TOTALS = ("num_ratings", "rating_sum")
-_DAY_FOLDER = "load_day="
+
+
+class BookStats:
+    """The daily ``snapshots`` in ``folder``, and each reader's latest event for a book on each day.
+
+    New days start from these two tables, so the feed's older rows are not needed again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.snapshots = DailyTable(spark, f"{folder}/book_stats", _SNAPSHOT, "load_day")
+        self._latest_events = DailyTable(spark, f"{folder}/latest_events", _LATEST_EVENT, "load_day")
+
+    def refresh(self, events: DataFrame) -> None:
+        """Store every day from the first one whose usable ``events`` are not those that it was made from."""
+        stored, fingerprints = self.snapshots.current(), _fingerprints(events)
+        if (start := _first_stale_day(stored, fingerprints)) is None:
+            return
+        if unseen := [str(day) for day in stored if day >= start and day not in fingerprints]:
+            raise ValueError(f"The days from {start} on must be redone, but no event of {', '.join(unseen)} was read.")
+
+        # The snapshots are written last, so they decide what is done, and the other table has the highest number.
+        number = 1 + max((revision.number for revision in self._latest_events.current().values()), default=0)
+        revisions = {day: Revision(number, fingerprint) for day, fingerprint in fingerprints.items()}
+        self._latest_events.write(_latest_per_day(received_between(events, start, None)), revisions)
+        self.snapshots.write(_accumulate(self._changes_since(start)).where(F.col("load_day") >= start), revisions)
+
+    def _changes_since(self, start: date) -> DataFrame:
+        """The changes from ``start`` on, opened by each book's last stored snapshot before it."""
+        histories, is_recent = self._latest_events.read(), F.col("load_day") >= start
+        if min(self._latest_events.current()) < start:
+            histories = skew_join(histories, histories.where(is_recent).select(*PAIR).distinct(), PAIR, "left_semi")
+        last_snapshot = [F.max_by(name, "load_day").alias(name) for name in ("load_day", *_TOTALS)]
+        opening = self.snapshots.read(before=start).groupBy("isbn").agg(*last_snapshot)
+        return _daily_changes(histories).where(is_recent).unionByName(opening)
 
 
 def book_stats_daily_refresh(
-    spark: SparkSession, source: str, *, output: str | None = None, through: str | date | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    since: str | date | None = None,
+    through: str | date | None = None,
 ) -> DataFrame:
     """Store each book's rating count and mean as of every day on which the feed mentions it.
 
-    A day reflects only the events received by its end, so a stored day is final. A run with the same
-    ``output`` adds the days that are missing, starting from the snapshots before them; a day that a stopped
-    run had begun is written anew. While the feed is live, pass its last complete day as ``through``.
+    A day reflects the events received by its end. A run with the same ``output`` compares each day's event ids
+    with those that it was stored for, and redoes the days from the first that is missing or differs. So a day
+    that was unfinished, backfilled or half written is put right, and the days before it keep their files.
+    ``since`` and ``through`` limit the days that are read from the feed at all.
     """
-    folder = f"{work_folder(spark, output, 'book-stats')}/book_stats"
-    events = read_feed(spark, source).where(is_usable_event()).withColumn("load_day", utc_date(F.col("received_at")))
-    if through is not None:
-        events = events.where(F.col("load_day") <= F.lit(through).cast("date"))
-    _store_missing_days(events, folder)
-    return _stored_snapshots(spark, folder).drop("rating_sum")
-
-
-def _stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_folder(spark, folder, StructType.fromDDL(_SNAPSHOT))
-
-
-def _store_missing_days(events: DataFrame, folder: str) -> None:
-    spark = events.sparkSession
-    stored_days = [date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in files.children(spark, folder)]
-    is_missing = ~F.col("load_day").isin(stored_days)
-    if not stored_days:
-        changes = _daily_changes(events)
-    elif first_missing := scalar(events.where(is_missing).agg(F.min("load_day"))):
-        changes = _changes_since(events, _stored_snapshots(spark, folder), first_missing)
-    else:
-        return
-    # Rebalancing gathers a small day into one file and still lets many tasks write a large one.
-    snapshots = _accumulate(changes).where(is_missing).hint("rebalance", "load_day")
-    write_parts_once(snapshots, folder, "load_day", lambda day: f"{_DAY_FOLDER}{day}")
-
-
-def _daily_changes(events: DataFrame) -> DataFrame:
-    """By how much each reader moves a book's ``num_ratings`` and ``rating_sum`` on each day."""
+    stats = BookStats(spark, work_folder(spark, output, "book-stats"))
+    stats.refresh(received_between(read_feed(spark, source).where(is_usable_event()), since, through))
+    return stats.snapshots.read().drop("rating_sum")
+
+
+def received_between(events: DataFrame, first: str | date | None, last: str | date | None) -> DataFrame:
+    """The events of these UTC days, both included, by bounds that reach the scan."""
+
+    def start_of(day: str | date) -> datetime:
+        return datetime.combine(date.fromisoformat(str(day)), time(), UTC)
+
+    if first is not None:
+        events = events.where(F.col("received_at") >= start_of(first))
+    if last is not None:
+        events = events.where(F.col("received_at") < start_of(last) + timedelta(days=1))
+    return events
+
+
+def _load_day() -> Column:
+    return utc_date(F.col("received_at")).alias("load_day")
+
+
+def _fingerprints(events: DataFrame) -> dict[date, str]:
+    """A digest of each day's distinct event ids."""
+    days = events.select(_load_day(), "event_id").distinct().groupBy("load_day")
+    return dict(days.agg(F.hex(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("event_id"))))).collect())
+
+
+def _first_stale_day(stored: dict[date, Revision], fingerprints: dict[date, str]) -> date | None:
+    """The first day that is missing, was made from other events, or is older than a day before it."""
+    newest = 0
+    for day in sorted(stored.keys() | fingerprints.keys()):
+        if day not in stored:
+            return day
+        number, fingerprint = stored[day]
+        if number < newest or fingerprint != fingerprints.get(day, fingerprint):
+            return day
+        newest = number
+    return None
+
+
+def _latest_per_day(events: DataFrame) -> DataFrame:
     rating = F.when(F.col("change_type") == RATE, F.col("book_rating").cast("long"))
     latest_event = F.max(F.struct("rated_at", "event_id", rating.alias("rating")))
-    # One row per day is left of each pair, so the calendar bounds the window.
+    return events.groupBy(*PAIR, _load_day()).agg(latest_event.alias("event"))
+
+
+def _daily_changes(latest_events: DataFrame) -> DataFrame:
+    """By how much each reader moves a book's ``num_ratings`` and ``rating_sum`` on each day."""
+    # There is one row per day of each pair, so the calendar bounds the window.
     days = Window.partitionBy(*PAIR).orderBy("load_day")
 
     def change(value: Column) -> Column:
         return value - F.lag(value, default=0).over(days)
 
-    return (
-        events.groupBy(*PAIR, "load_day")
-        .agg(latest_event.alias("event"))
-        .withColumn("standing", F.max("event").over(days)["rating"])
-        .select(
-            "load_day",
-            "isbn",
-            change(all_present("standing").cast("long")).alias("num_ratings"),
-            change(F.zeroifnull("standing")).alias("rating_sum"),
-        )
+    return latest_events.withColumn("standing", F.max("event").over(days)["rating"]).select(
+        "load_day",
+        "isbn",
+        change(all_present("standing").cast("long")).alias("num_ratings"),
+        change(F.zeroifnull("standing")).alias("rating_sum"),
     )
 
 
-def _changes_since(events: DataFrame, stored: DataFrame, start: date) -> DataFrame:
-    """The changes from ``start`` on, opened by each book's last stored snapshot before it."""
-    is_recent = F.col("load_day") >= start
-    histories = skew_join(events, events.where(is_recent).select(*PAIR).distinct(), PAIR, "left_semi")
-    last_snapshot = [F.max_by(name, "load_day").alias(name) for name in ("load_day", *_TOTALS)]
-    opening = stored.where(~is_recent).groupBy("isbn").agg(*last_snapshot)
-    return _daily_changes(histories).where(is_recent).unionByName(opening)
-
-
 def _accumulate(changes: DataFrame) -> DataFrame:
     daily = changes.groupBy("load_day", "isbn").agg(*[F.sum(name).alias(name) for name in _TOTALS])
     days = Window.partitionBy("isbn").orderBy("load_day")

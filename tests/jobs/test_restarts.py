@@ -2,12 +2,15 @@
 
 import os
 from datetime import date, timedelta
+from random import Random
+
+import pytest
 
 from almanac.jobs import result_sql
 from almanac.plans.countries.upkeep import country_revisions_upsert, country_stats_validation, rejected_revisions
 from almanac.plans.ratings.enrichment import enriched_ratings_publish
 from almanac.plans.ratings.merging import CurrentRatings, ratings_feed_merge
-from almanac.plans.ratings.snapshots import book_stats_daily_refresh
+from almanac.plans.ratings.snapshots import BookStats, book_stats_daily_refresh, received_between
 from almanac.plans.suite import CORE_ANALYSES, all_analyses_run
 from almanac.sinks.folders import PublishedTable
 from almanac.sinks.upserts import UpsertTable
@@ -15,13 +18,14 @@ from almanac.sources import files
 from almanac.sources.catalog import database_for
 from almanac.sources.files import OwnFolder
 from almanac.sources.schemas import SCHEMAS
-
+from almanac.sources.tables import read_feed
 from tests.awkward import START, awkward_tables
 from tests.support import (
     append_file,
     assert_matches_sql,
     assert_rows,
     frame,
+    plan_of,
     rows_of,
     run_sql,
     sql_rows,
@@ -100,8 +104,8 @@ def test_a_late_older_event_does_not_undo_a_withdrawal(spark, tmp_path):
     later = START + timedelta(hours=1)
     ratings = CurrentRatings(spark, str(tmp_path))
     ratings.seed(frame(spark, [(1, "a", 2), (1, "a", 2), (2, "a", 3)], SCHEMAS["book_ratings"]))
-    ratings.merge(1, frame(spark, [(1, 1, "a", None, "withdraw", later, later)], SCHEMAS["rating_feed"]))
-    ratings.merge(2, frame(spark, [(2, 1, "a", 9, "rate", START, later)], SCHEMAS["rating_feed"]))
+    ratings.merge(frame(spark, [(1, 1, "a", None, "withdraw", later, later)], SCHEMAS["rating_feed"]))
+    ratings.merge(frame(spark, [(2, 1, "a", 9, "rate", START, later)], SCHEMAS["rating_feed"]))
     assert_rows(ratings.read(), [(2, "a", 3, None)])
 
 
@@ -127,3 +131,68 @@ def test_a_snapshot_day_is_not_altered_by_events_received_later(spark, tmp_path)
         book_stats_daily_refresh(spark, source, output=output),
         [(START.date(), "a", 2, 6.0), (next_day.date(), "a", 1, 8.0)],
     )
+
+
+def test_a_day_that_was_stored_unfinished_is_redone(spark, tmp_path):
+    output, (before, day, after) = tmp_path / "output", (START + timedelta(days=number) for number in (-1, 0, 1))
+    early = [(1, 1, "b", 2, "rate", before, before), (2, 1, "a", 4, "rate", day, day)]
+    source = append_file(tmp_path, "rating_feed", early)
+    book_stats_daily_refresh(spark, source, output=str(output))
+    untouched = stored_files(output / "book_stats" / str(before.date()))
+
+    rest_of_day = [(3, 2, "a", 8, "rate", day, day), (4, 3, "a", 9, "rate", day, day)]
+    withdrawals = [(3 + reader, reader, "a", None, "withdraw", after, after) for reader in (2, 3)]
+    append_file(tmp_path, "rating_feed", [*early, *rest_of_day, *withdrawals])
+    assert_rows(
+        book_stats_daily_refresh(spark, source, output=str(output)),
+        [(before.date(), "b", 1, 2.0), (day.date(), "a", 3, 7.0), (after.date(), "a", 1, 4.0)],
+    )
+    assert stored_files(output / "book_stats" / str(before.date())) == untouched != {}
+    assert len(BookStats(spark, str(output)).snapshots.superseded()) == 1
+
+
+def test_days_after_a_backfilled_one_are_redone_even_after_a_stop(spark, tmp_path):
+    output, after = str(tmp_path / "output"), START + timedelta(days=1)
+    source = append_file(tmp_path, "rating_feed", [(2, 2, "a", 8, "rate", after, after)])
+    book_stats_daily_refresh(spark, source, output=output)
+    append_file(tmp_path, "rating_feed", [(1, 1, "a", 4, "rate", START, START)])
+    with pytest.raises(ValueError, match="must be redone"):
+        book_stats_daily_refresh(spark, source, output=output, through=START.date())
+    with stopping(OwnFolder, "move_to", at_call=4):
+        book_stats_daily_refresh(spark, source, output=output)
+    assert_matches_sql(book_stats_daily_refresh(spark, source, output=output), book_stats_daily_refresh, source)
+
+
+def test_a_new_day_needs_none_of_the_feeds_older_rows(spark, tmp_path):
+    output, after = str(tmp_path / "output"), START + timedelta(days=1)
+    old = write_tables(tmp_path / "old", rating_feed=[(1, 1, "a", 4, "rate", START, START)])
+    new = write_tables(tmp_path / "new", rating_feed=[(2, 1, "a", 6, "rate", after, after)])
+    book_stats_daily_refresh(spark, old, output=output)
+    result = book_stats_daily_refresh(spark, new, output=output, since=after.date())
+    assert_rows(result, [(START.date(), "a", 1, 4.0), (after.date(), "a", 1, 6.0)])
+    assert "GreaterThanOrEqual(received_at" in plan_of(received_between(read_feed(spark, new), after.date(), None))
+
+
+def test_events_received_no_later_than_merged_ones_are_merged_too(spark, tmp_path):
+    output, later = str(tmp_path / "output"), START + timedelta(hours=1)
+    source = write_tables(tmp_path, book_ratings=[(2, "a", 3)])
+    append_file(tmp_path, "rating_feed", [(1, 1, "a", 5, "rate", later, later)])
+    ratings_feed_merge(spark, source, output=output)
+    unusable = (4, None, "a", 1, "rate", START, START)
+    late = [(2, 2, "a", None, "withdraw", later, later), (3, 3, "a", 7, "rate", START, START), unusable]
+    append_file(tmp_path, "rating_feed", late)
+    assert_rows(ratings_feed_merge(spark, source, output=output), [(1, "a", 5, later), (3, "a", 7, START)])
+    assert_rows(CurrentRatings(spark, output).quarantine.read(), [unusable])
+
+
+def test_a_feed_that_lands_in_random_parts_merges_like_the_whole(spark, tmp_path):
+    tables, output = awkward_tables(), str(tmp_path / "output")
+    events = Random(1).sample(tables["rating_feed"], len(tables["rating_feed"]))
+    source = write_tables(tmp_path, book_ratings=tables["book_ratings"])
+    append_file(tmp_path, "rating_feed", events[::3])
+    with stopping(UpsertTable, "apply", at_call=2, after=True):
+        ratings_feed_merge(spark, source, output=output, batches=1)
+    for part in (1, 2):
+        append_file(tmp_path, "rating_feed", events[part::3])
+        result = ratings_feed_merge(spark, source, output=output, batches=1)
+    assert_matches_sql(result, ratings_feed_merge, source)
