@@ -1,20 +1,25 @@
 """k-means clustering that gives the same groups however the rows are partitioned.
 
-The method is sensitive to its starting centres, and restarting it on all rows multiplies its cost. So many
-starts are compared on a sample of fixed size, and only the best one is refined, by passes over all rows.
+The method is sensitive to its starting centres, and restarting it on all rows multiplies its cost. So all rows
+are first summarised by a few hundred weighted candidates, drawn the more readily the further they lie from those
+before (k-means||; Bahmani and others, 2012). Many starts are compared on these, and the best one is refined.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from almanac.sources.scratch import materialize
+
 Centres = list[list[float]]
 
 # Points closer than this differ only by floating-point noise, and count as one.
 _RESOLUTION = 2.0**-30
-_SAMPLE_SIZE = 2_000
+_DRAWING_PASSES = 4
+_DRAWS_PER_GROUP = 12
 _STARTS = 100
 _MAX_ITERATIONS = 300
 # Refining stops once no more than this share of the rows is nearer to another group's mean than to its own.
@@ -77,10 +82,8 @@ def _describe_groups(points: DataFrame, features: Sequence[str], group: Column,
 
 
 def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Centres:
-    """The best of many k-means++ draws (Arthur and Vassilvitskii, 2007) from a sample of distinct points."""
-    on_grid = [(F.rint(F.col(name) / _RESOLUTION) * _RESOLUTION).alias(name) for name in features]
-    drawn = points.groupBy(*on_grid).count().orderBy(F.xxhash64(*features)).take(_SAMPLE_SIZE)
-    sample, copies = np.array([row[:-1] for row in drawn]), np.array([row[-1] for row in drawn])
+    """The best of many k-means++ draws (Arthur and Vassilvitskii, 2007) from the weighted candidates."""
+    sample, copies = _candidates(points, features, k * _DRAWS_PER_GROUP)
     if len(sample) <= k:
         return sample.tolist()
 
@@ -93,3 +96,36 @@ def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Cen
             chances = copies * distances
         starts.append((chances.sum(), chosen))
     return min(starts)[1]
+
+
+def _candidates(points: DataFrame, features: Sequence[str], per_pass: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points drawn from all rows, and how many rows are nearest to each."""
+    on_grid = F.array(*[F.rint(F.col(name) / _RESOLUTION) * _RESOLUTION for name in features])
+    distinct, drawn = materialize(points.groupBy(on_grid.alias("point")).count()), []
+    for draw in range(_DRAWING_PASSES):
+        weight = F.col("count") * (_nearest_candidate(drawn)["distance"] if drawn else 1)
+        # The first to arrive in a race of exponential times are a draw in proportion to the weights.
+        arrival = -F.log((F.shiftrightunsigned(F.xxhash64(F.lit(draw), "point"), 11) + 1) / 2.0**53) / F.col("weight")
+        racing = distinct.withColumn("weight", weight).withColumn("arrival", F.when(F.col("weight") > 0, arrival))
+        first = racing.orderBy(F.asc_nulls_last("arrival"), "point").take(per_pass)
+        drawn += [row.point for row in first if row.arrival is not None]
+    counts = distinct.groupBy(_nearest_candidate(drawn)["number"]).agg(F.sum("count"))
+    return np.array(drawn), np.array([count for _, count in sorted(counts.collect())])
+
+
+def _nearest_candidate(candidates: Centres) -> Column:
+    """Like ``_nearest`` for the column ``point`` and more centres than generated code can hold."""
+    centres = np.array(candidates)
+
+    @F.arrow_udf("distance double, number bigint")
+    def nearest(points: pa.Array) -> pa.Array:
+        rows = points.flatten().to_numpy().reshape(len(points), -1)
+        distances, numbers = np.full(len(rows), np.inf), np.zeros(len(rows), np.int64)
+        for number, centre in enumerate(centres):
+            offsets = rows - centre
+            own = np.einsum("ij,ij->i", offsets, offsets)
+            numbers[own < distances] = number
+            np.minimum(distances, own, out=distances)
+        return pa.StructArray.from_arrays([distances, numbers], ["distance", "number"])
+
+    return nearest("point")

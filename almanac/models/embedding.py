@@ -5,6 +5,7 @@ passed to and fro across the links, which fades all but the network's strongest
 so no node's links are ever gathered in one place.
 """
 
+import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -14,16 +15,25 @@ from pyspark.sql import functions as F
 from almanac.operators.bipartite import Network
 from almanac.sources.scratch import LoopState, materialize
 
+_log = logging.getLogger(__name__)
+
 # Added to every degree, so that the many nodes with one or two links do not drown the broad structure.
 _DEGREE_PADDING = 10
 # Left alone, all axes turn towards the strongest direction; they are set apart again after this many sweeps.
 _SWEEPS_PER_CYCLE = 3
 # Directions weaker than this share of the strongest are numerical noise.
 _NOISE_FLOOR = 1e-12
+_MAX_CYCLES = 100
+
 
+def spectral_embedding(
+    links: DataFrame, side: str, other_side: str, *, dimensions: int, tolerance: float = 0.03
+) -> DataFrame:
+    """A stored table of the nodes of ``side``, each with its ``degree`` and a unit vector in ``axis_<n>``.
 
-def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensions: int, cycles: int = 2) -> DataFrame:
-    """A stored table of the nodes of ``side``, each with its ``degree`` and a unit vector in ``axis_<n>``."""
+    The sum of the axes' eigenvalues rises towards that of the strongest directions. The sweeps end when a cycle
+    raises it by no more than the share ``tolerance``.
+    """
     axes = [f"axis_{index}" for index in range(dimensions)]
     weight = F.col("degree") + _DEGREE_PADDING
 
@@ -36,20 +46,26 @@ def spectral_embedding(links: DataFrame, side: str, other_side: str, *, dimensio
             return divided(network.send(divided(nodes, F.sqrt(weight)).drop("degree"), sender), F.sqrt(weight))
 
         draws = {axis: F.xxhash64(other_side, F.lit(axis)) / 2.0**63 for axis in axes}
-        state = LoopState()
-        others = state.advance(network.degrees(other_side).withColumns(draws))
-        for _ in range(cycles):
+        state, strength = LoopState(), 0.0
+        others, _ = _orthonormal(state.advance(network.degrees(other_side).withColumns(draws)), axes)
+        for cycle in range(_MAX_CYCLES):
             for _ in range(_SWEEPS_PER_CYCLE):
                 others = state.advance(across(across(others, other_side), side))
-            others = _orthonormal(others, axes)
+            others, lengths = _orthonormal(others, axes)
+            earlier, strength = strength, (lengths ** (1 / _SWEEPS_PER_CYCLE)).sum()
+            _log.info("After %d cycles the eigenvalues add up to %.4f", cycle + 1, strength)
+            if strength <= earlier * (1 + tolerance):
+                break
+        else:
+            raise RuntimeError(f"The embedding has not settled after {_MAX_CYCLES} cycles.")
 
         length = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
         nodes = across(others, other_side).withColumn("length", F.coalesce(F.nullifzero(length), F.lit(1.0)))
         return materialize(divided(nodes, F.col("length")).select(side, "degree", *axes))
 
 
-def _orthonormal(nodes: DataFrame, axes: list[str]) -> DataFrame:
-    """Recombine the axes to be at right angles to each other and equally long."""
+def _orthonormal(nodes: DataFrame, axes: list[str]) -> tuple[DataFrame, np.ndarray]:
+    """Recombine the axes to be at right angles to each other and of length 1, and give their lengths before."""
     sums = [f"coalesce(sum({one} * {other}), 0)" for one, other in combinations_with_replacement(axes, 2)]
     products = np.zeros((len(axes), len(axes)))
     products[np.triu_indices(len(axes))] = nodes.selectExpr(*sums).first()
@@ -57,4 +73,4 @@ def _orthonormal(nodes: DataFrame, axes: list[str]) -> DataFrame:
     strengths, directions = np.linalg.eigh(products, UPLO="U")
     mixtures = directions / np.sqrt(np.where(strengths > _NOISE_FLOOR * strengths.max(), strengths, np.inf))
     recombined = [" + ".join(f"{axis} * {share}D" for axis, share in zip(axes, mixture)) for mixture in mixtures.T]
-    return nodes.withColumns(dict(zip(axes, map(F.expr, recombined))))
+    return nodes.withColumns(dict(zip(axes, map(F.expr, recombined)))), np.sqrt(strengths.clip(0))

@@ -7,6 +7,8 @@ from almanac.functions.nulls import all_present
 from almanac.functions.numeric import finite_or_null, flag_above, is_finite, is_positive
 from almanac.models.clusters import fit_clusters
 from almanac.models.regression import fit_probability, least_squares
+from almanac.operators.joins import null_safe_join
+from almanac.operators.profile import scalar
 from almanac.plans.countries.panel import FIRST_YEAR, LAST_YEAR, LIFE_THRESHOLD, YEAR_STEP, populations
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_panel
@@ -14,8 +16,8 @@ from almanac.sources.tables import read_panel
 # The first and last year of the three eras that describe a country's course.
 _ERAS = {"life_early": (1952, 1971), "life_middle": (1972, 1991), "life_late": (1992, 2011)}
 
-# The most common spellings of a continent get an effect of their own; all others share the baseline.
-_CONTINENT_EFFECTS = 16
+# A continent is treated as if it had this many more rows of average outcome, to temper thin evidence.
+_CONTINENT_PRIOR = 5
 
 
 def _with_known_economy(panel: DataFrame) -> DataFrame:
@@ -43,15 +45,23 @@ def life_expectancy_flag_classifier(spark: SparkSession, source: str, *, from_ye
     rows = _with_known_economy(read_panel(spark, source)).withColumn("adv_col", flag)
     training = rows.where((F.col("year") < from_year) & all_present("adv_col"))
 
-    common = training.groupBy("continent").count().orderBy(F.desc("count"), "continent").take(_CONTINENT_EFFECTS)
-    features = [
-        F.col("year").cast("double") - from_year,
-        F.log("pop"),
-        F.log("gdp_percap"),
-        *[F.col("continent").eqNullSafe(row.continent) for row in common],
-    ]
-    probability = fit_probability(training, F.col("adv_col"), features)
-    return rows.where(F.col("year") >= from_year).select("country", "year", "adv_col", probability.alias("probability"))
+    effects = _continent_effects(training)
+
+    def with_effect(panel: DataFrame) -> DataFrame:
+        return null_safe_join(panel, effects, ["continent"], "left")
+
+    features = [F.col("year").cast("double") - from_year, F.log("pop"), F.log("gdp_percap"), F.zeroifnull("effect")]
+    probability = fit_probability(with_effect(training), F.col("adv_col"), features)
+    later = with_effect(rows.where(F.col("year") >= from_year))
+    return later.select("country", "year", "adv_col", probability.alias("probability"))
+
+
+def _continent_effects(training: DataFrame) -> DataFrame:
+    """Every spelling of a continent, null included, with the ``effect`` that it has on the log-odds of the flag."""
+    n_rows, n_ones = F.count("*"), F.count_if(F.col("adv_col") == 1)
+    overall = scalar(training.agg((n_ones + 1) / (n_rows + 2)))
+    odds = (n_ones + _CONTINENT_PRIOR * overall) / (n_rows - n_ones + _CONTINENT_PRIOR * (1 - overall))
+    return materialize(training.groupBy("continent").agg(F.log(odds * (1 - overall) / overall).alias("effect")))
 
 
 def population_forecast(spark: SparkSession, source: str, *, year: int = LAST_YEAR + YEAR_STEP) -> DataFrame:

@@ -28,11 +28,12 @@ _BOOK_PRIOR = 5
 _READER_PRIOR = 2
 
 
-def score_prediction(spark: SparkSession, source: str, *, penalty: float = 2.0, tolerance: float = 0.25) -> DataFrame:
+def score_prediction(spark: SparkSession, source: str, *, penalty: float = 2.0, tolerance: float = 5e-4) -> DataFrame:
     """Predict the scores that readers give in the feed to books that they had not rated before.
 
     The prediction is the mean score plus the reader's and the book's offset, learned from the stored ratings
-    alone; an unseen reader or book adds nothing. The true ``book_rating`` is kept for comparison.
+    alone until none is over ``tolerance`` from its optimum; an unseen reader or book adds nothing. The true
+    ``book_rating`` is kept for comparison.
     """
     links = materialize(scored_links(read_ratings(spark, source)))
     model = fit_offsets(links.where(all_present("score")), *PAIR, "score", penalty=penalty, tolerance=tolerance)

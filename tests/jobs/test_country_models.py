@@ -109,3 +109,22 @@ def test_a_centre_that_attracts_no_point_is_moved(spark):
 def test_floating_point_noise_does_not_make_groups(spark):
     points = frame(spark, [(60.1 + step * math.ulp(60.1),) for step in range(6)] * 7, "x double")
     assert_rows(points.select(fit_clusters(points, ["x"], 4)).distinct(), [(0,)])
+
+
+def test_five_distant_points_among_thirty_thousand_get_their_own_group(spark):
+    points = np.random.default_rng(0).normal(0, 0.1, (30_000, 2)) + np.arange(30_000)[:, None] % 3
+    points[:5] += 200
+    stored = materialize(frame(spark, points.tolist(), "x double, y double"))
+    sizes = dict(rows_of(stored.groupBy(fit_clusters(stored, ["x", "y"], 4)).count()))
+    assert sizes == {0: 9_998, 1: 9_998, 2: 9_999, 3: 5}
+
+
+def test_each_of_twenty_continents_has_its_own_effect(spark, tmp_path):
+    continents = [None, *[f"continent {number}" for number in range(1, 20)]]
+    panel = [
+        (str(number), continent, year, 1_000, 70.0 if number % 2 else 30.0, 500.0)
+        for number, continent in enumerate(continents)
+        for year in range(1970, 2000)
+    ]
+    predicted = rows_of(life_expectancy_flag_classifier(spark, write_tables(tmp_path, country_stats=panel)))
+    assert len(predicted) == 60 and all(abs(flag - probability) < 0.05 for *_, flag, probability in predicted)
