@@ -5,7 +5,7 @@ The input is a stored table of links: one row per basket and item, without nulls
 Combinations grow with the square of a basket, so large baskets get care, and none is capped or sampled. A
 set that ``min_support`` baskets hold must also occur outside any ``min_support - 1`` of them. That many giant
 baskets therefore produce no combinations at all, and are only looked up for those that the others produce.
-Any further large basket is split into tiles.
+Any further large basket is split into tiles, and an ordinary one is paired in the task that gathers it.
 """
 
 from functools import reduce
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import with_position
-from almanac.operators.pairs import tile_side, tiled_pairs
+from almanac.operators.pairs import gathered_pairs, tile_side, tiled_pairs
 from almanac.sources.scratch import LoopState, materialize
 
 _WEIGHT = "weight"
@@ -55,10 +55,12 @@ def frequent_sets(links: DataFrame, basket: str, item: str, *, min_support: int,
     numbers = with_position(counts, ["count", item], "number").select(item, "number")
     singles = skew_join(links, numbers, item).select(basket, "number", F.lit(1.0)).toDF("basket", *_slots(1), _WEIGHT)
 
-    n_links, state, levels = links.count(), LoopState(), []
+    n_links, state, candidates, levels = links.count(), LoopState(), LoopState(), []
     holdings = _set_giants_aside(state.advance(singles), min_support - 1, n_links)
     for size in range(2, max_size + 1):
         grown, slots = _extend(holdings, size, n_links), _slots(size)
+        if size < max_size:
+            grown = candidates.advance(grown)
         frequent = materialize(_frequent(grown, size, min_support).drop("dot"))
         levels.append(frequent.select(F.array(*slots).alias("numbers"), "n_baskets"))
         if size < max_size:
@@ -101,8 +103,13 @@ def _extend(holdings: DataFrame, size: int, n_links: int) -> DataFrame:
     weights = [name for name in holdings.columns if name.startswith(_WEIGHT)]
 
     large = materialize(holdings.groupBy(*group).count().where(F.col("count") > side))
-    sized = skew_join(holdings, large, group, "left")
-    pairs = tiled_pairs(sized, group, [last, *weights], member=last, size=F.zeroifnull("count"), n_pairs=n_links * side)
+    carried, has_large = [last, *weights], not large.isEmpty()
+    ordinary = skew_join(holdings, large, group, "left_anti") if has_large else holdings
+    pairs = gathered_pairs(ordinary, group, carried, n_pairs=n_links * side)
+    if has_large:
+        sized = skew_join(holdings, large, group)
+        tiled = tiled_pairs(sized, group, carried, member=last, size=F.col("count"), n_pairs=n_links * side)
+        pairs = pairs.unionByName(tiled)
     one, other = F.col(f"a_{last}"), F.col(f"b_{last}")
     products = [(F.col(f"a_{name}") * F.col(f"b_{name}")).alias(name) for name in weights]
     return pairs.where(one < other).select(*group, one.alias(last), other.alias(added), *products)

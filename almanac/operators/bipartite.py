@@ -8,7 +8,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.skew import find_hot_keys
 from almanac.settings import partitions_for
 from almanac.sources.scratch import LoopState
@@ -84,32 +83,3 @@ def page_rank(links: DataFrame, side: str, other_side: str, *, iterations: int,
             ranks = received.withColumn("rank", (1 - damping) * equal_share + damping * rank)
             sender, receiver = receiver, sender
         return state.advance(ranks)
-
-
-def dense_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
-    """The largest subset of links in which every node has the ``min_links`` given for its side.
-
-    The sides take turns to drop their weak nodes, which lowers their neighbours' degrees. Only degrees are
-    rewritten on the way; the links are filtered once, at the end.
-    """
-    side, other = min_links
-    states = {name: LoopState() for name in min_links}
-    nodes = {name: states[name].advance(degrees(links, name)) for name in min_links}
-    is_weak = {name: F.col("degree") < least for name, least in min_links.items()}
-
-    unsettled = {side, other}
-    while unsettled:
-        weak = with_true_size(nodes[side].where(is_weak[side]).select(side))
-        if not weak.isEmpty():
-            lost = skew_join(links, weak, side, "left_semi").groupBy(other).agg(F.count("*").alias("lost"))
-            lowered = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
-            nodes[other] = states[other].advance(nodes[other].join(lost, other, "left").select(other, lowered))
-            nodes[side] = nodes[side].where(~is_weak[side])
-            unsettled.add(other)
-        unsettled.discard(side)
-        side, other = other, side
-
-    core = links
-    for name, kept in nodes.items():
-        core = skew_join(core, kept.select(name), name, "left_semi", like=links)
-    return core.select(*links.columns)

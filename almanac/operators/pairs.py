@@ -44,6 +44,18 @@ def tiled_pairs(
     return paired.drop("_tile_row", "_tile_column")
 
 
+def gathered_pairs(members: DataFrame, group: Sequence[str], carried: Sequence[str], *, n_pairs: float) -> DataFrame:
+    """Like ``tiled_pairs`` for groups that fit one tile, with one shuffle and each pair once, ``a_*`` first."""
+    gathered = (
+        members.repartition(partitions_for(members.sparkSession, n_pairs), *group)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("_members"))
+        .select("*", F.posexplode("_members").alias("_position", "a"))
+        .withColumn("b", F.explode(F.slice("_members", F.col("_position") + 2, F.size("_members"))))
+    )
+    return gathered.select(*group, *[F.col(end)[name].alias(f"{end}_{name}") for end in "ab" for name in carried])
+
+
 def ordered_pairs(rows: DataFrame) -> DataFrame:
     """Each row beside each row, itself included, as columns ``a_*`` and ``b_*``: n rows give n squared."""
     numbered = with_row_id(rows, "_row")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.baskets import both_directions, co_occurrences, frequent_sets
-from almanac.operators.bipartite import dense_core, page_rank
+from almanac.operators.bipartite import page_rank
+from almanac.operators.cores import dense_core
 from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.ordering import top_k
 from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, reader_scores, reading_links
