@@ -24,31 +24,33 @@ def _key_usage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 def ratings_integrity_report(spark: SparkSession, source: str) -> DataFrame:
     """Count the missing, unmatched and repeated keys that distort ``ratings_enriched``, one row per check."""
-    ratings = read_ratings(spark, source)
-    pairs = ratings.where(all_present(*PAIR)).groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
-    n_rows, n_listings = F.col("n_rows"), F.col("n_listings")
-    unmatched_rows, unused_keys = F.sum(F.when(n_listings == 0, n_rows)), F.count_if(n_rows == 0)
-
-    of_values = named_counts(
-        ratings,
-        null_user=F.count_if(F.isnull("user_id")),
-        null_isbn=F.count_if(F.isnull("isbn")),
-        null_rating=F.count_if(F.isnull("book_rating")),
-        rating_out_of_range=F.count_if(~F.col("book_rating").between(UNSCORED, HIGHEST_SCORE)),
-    )
-    of_pairs = named_counts(pairs, repeated_pair=F.count_if(n_rows > 1))
-    of_readers = named_counts(
-        _key_usage(ratings, read_readers(spark, source), "user_id"),
-        unknown_user=unmatched_rows,
-        idle_user=unused_keys,
-    )
-    of_books = named_counts(
-        _key_usage(ratings, read_books(spark, source), "isbn"),
-        unknown_isbn=unmatched_rows,
-        unrated_book=unused_keys,
-        repeated_isbn=F.count_if(n_listings > 1),
+    rows = read_ratings(spark, source).select(*PAIR, "book_rating", F.lit(True).alias("is_rating"))
+    for listed in (read_readers(spark, source).select("user_id"), read_books(spark, source).select("isbn")):
+        rows = rows.unionByName(listed.withColumn("is_rating", F.lit(False)), allowMissingColumns=True)
+    # One scan and one shuffle give the tallies of every pair, every reader and every book.
+    tallies = rows.groupingSets([PAIR, ["user_id"], ["isbn"]], *PAIR).agg(
+        (F.grouping("isbn") == 1).alias("of_reader"),
+        (F.grouping("user_id") == 1).alias("of_book"),
+        F.count_if("is_rating").alias("n_rows"),
+        F.count_if(~F.col("is_rating")).alias("n_listings"),
+        F.count_if(F.col("is_rating") & F.isnull("book_rating")).alias("n_null"),
+        F.count_if(~F.col("book_rating").between(UNSCORED, HIGHEST_SCORE)).alias("n_out_of_range"),
     )
-    return of_values.union(of_pairs).union(of_readers).union(of_books).toDF("check_name", "n_found")
+    of_reader, of_book, n_rows, n_listings = map(F.col, ["of_reader", "of_book", "n_rows", "n_listings"])
+    is_reader, is_book = of_reader & all_present("user_id"), of_book & all_present("isbn")
+    return named_counts(
+        tallies,
+        null_user=F.sum(F.when(of_reader & ~is_reader, n_rows)),
+        null_isbn=F.sum(F.when(of_book & ~is_book, n_rows)),
+        null_rating=F.sum(F.when(of_book, F.col("n_null"))),
+        rating_out_of_range=F.sum(F.when(of_book, F.col("n_out_of_range"))),
+        repeated_pair=F.count_if(all_present(*PAIR) & (n_rows > 1)),
+        unknown_user=F.sum(F.when(is_reader & (n_listings == 0), n_rows)),
+        idle_user=F.count_if(is_reader & (n_rows == 0)),
+        unknown_isbn=F.sum(F.when(is_book & (n_listings == 0), n_rows)),
+        unrated_book=F.count_if(is_book & (n_rows == 0)),
+        repeated_isbn=F.count_if(is_book & (n_listings > 1)),
+    ).toDF("check_name", "n_found")
 
 
 def isbn_repair(spark: SparkSession, source: str) -> DataFrame:
