@@ -15,9 +15,10 @@ def carry(table: DataFrame, /, **working: Column) -> DataFrame:
 
 def restore(carried: DataFrame, table: DataFrame, /, **added: Column | str) -> DataFrame:
     """The columns of ``table`` under their own names, then the ``added`` ones, which replace their namesakes."""
-    rest = {name: F.col(value) if isinstance(value, str) else value for name, value in added.items()}
+    columns = {name: F.col(value) if isinstance(value, str) else value for name, value in added.items()}
+    rest = {name.lower(): column.alias(name) for name, column in columns.items()}
     own = [rest.pop(name.lower(), F.col(old)).alias(name) for old, name in zip(_stand_ins(table), table.columns)]
-    return carried.select(*own, *[value.alias(name) for name, value in rest.items()])
+    return carried.select(*own, *rest.values())
 
 
 def text_or_empty() -> Column:

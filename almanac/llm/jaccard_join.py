@@ -103,10 +103,25 @@ def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, threshold: float =
     return named.select(first["doc_id"].alias("doc_id"), second["doc_id"].alias("other_doc_id"))
 
 
+def with_link_counts(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_links``, the number of other rows that each row is linked with. It costs as much as ``similar_pairs``."""
+    texts = _distinct_texts(docs)
+    links = materialize(similar_nodes(texts, ParityJoin(shingle_words, Jaccard.at_least(threshold))))
+    worded = texts.where(F.col("text").rlike(WORD_CHARACTER))
+    ends = links.union(links.select("other", "one")).union(worded.select("node", "node"))
+    reached = skew_join(ends, texts.select("node", "copies").toDF("other", "copies"), "other")
+    counts = reached.groupBy(F.col("one").alias("node")).agg((F.sum("copies") - 1).alias("n_links"))
+    by_digest = materialize(counts.join(texts, "node").select("digest", "n_links"))
+    rows = skew_join(carry(docs, digest=text_digest()), by_digest, "digest", "left")
+    return restore(rows, docs, n_links=F.zeroifnull("n_links"))
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """Each ``text`` once, stored with a unique ``node``, its ``digest`` and its first ``doc_id`` and ``key``."""
+    """Each ``text`` once, stored with a unique ``node``, its ``digest``, ``copies``, first ``doc_id`` and ``key``."""
     texts = docs.select("doc_id", "text", text_digest().alias("digest"))
-    distinct = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+    distinct = texts.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("copies")
+    )
     numbered = distinct.withColumns({"key": document_key(), "node": F.monotonically_increasing_id()})
     return materialize(numbered, bucket_by="digest")
 

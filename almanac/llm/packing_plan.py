@@ -1,7 +1,8 @@
 """Planning sequences from a histogram of lengths by non-negative least squares (Krell and others, 2021).
 
 The plan speaks of ranges of alike sequences and never of single pieces, so its size and cost depend on the
-window alone, not on the corpus.
+window alone, not on the corpus. Each length splits a few ranges at most, and each greedy slot either finishes a
+length or halves a range's room, which makes the plan of the order of ``window * log(window)`` slots.
 """
 
 import heapq

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from almanac.llm.jaccard_join import ParityJoin, drop_near_duplicates, similar_pairs, with_components
+from almanac.llm.jaccard_join import ParityJoin, drop_near_duplicates, similar_pairs, with_components, with_link_counts
 from almanac.llm.parity import Jaccard
 from tests.llm.corpus import (
     TEXTS,
@@ -53,6 +53,13 @@ def test_pairs_are_all_links_between_different_texts(as_if_huge):
     assert_rows(similar_pairs(numbered(as_if_huge, texts + texts[:9]), shingle_words=3, threshold=0.9), expected)
 
 
+def test_links_are_counted_with_copies(spark):
+    texts = hard_texts() + hard_texts()[-12:]
+    sets = [word_shingles(text, 5) for text in texts]
+    counts = [sum(reaches(one, other, 80) for other in sets) - bool(one) for one in sets]
+    assert_rows(with_link_counts(numbered(spark, texts)).drop("text"), enumerate(counts))
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.integers(0, 140), st.integers(0, 12), st.integers(0, 12), st.sampled_from([30, 80, 90, 100]), st.integers())
 def test_linked_sets_always_share_a_key_and_only_they_pass(shared, left, right, percent, seed):
