@@ -15,7 +15,9 @@ from almanac.llm.line_dedup import drop_repeated_lines
 from almanac.llm.mixing import mix_sources
 from almanac.llm.shingles import WORD_CHARACTER
 from almanac.llm.tokens import token_count
-from almanac.sources.scratch import LoopState
+from almanac.sinks.folders import write_once
+from almanac.sources import files
+from almanac.sources.scratch import temporary_tables, work_folder
 
 # A document stays if one language is more likely than all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -67,9 +69,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back from there."""
-    docs, stored = read_documents(spark, sf_dir), LoopState()
-    for _, stage in STAGES:
-        docs = stored.advance(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored in ``<output>/<stage>`` and read back from there.
+
+    A result appears only when it is complete, so a run with the same ``output`` does only the missing stages.
+    """
+    docs, output = read_documents(spark, sf_dir), work_folder(spark, output, "corpus")
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if not files.exists(spark, path):
+            with temporary_tables():
+                write_once(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
