@@ -1,8 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, assert_clashing_columns_survive, edited, prose, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stopping
 
 # The letters of two made-up languages.
 LETTERS = {"aa": "abcdefghijklm", "zz": "nopqrstuvwxyz"}
@@ -52,7 +54,11 @@ def test_the_large_source_is_thinned_and_nothing_is_repeated(spark):
 
 
 @pytest.mark.parametrize(("copies", "expected"), [(0, []), (3, [(0, 0, 3, 3, 0, 0)])])
-def test_all_stages_run_on_copies_and_on_an_empty_table(spark, tmp_path, copies, expected):
+def test_a_stopped_run_on_copies_or_on_an_empty_table_resumes(spark, tmp_path, copies, expected):
     rows = [document(doc, "hello world") for doc in range(copies)] * 2
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).drop("ids_crc32"), expected)
+    source, output = str(tmp_path), str(tmp_path / "output")
+    with stopping(corpus_pipeline, "mix_sources", at_call=1):
+        corpus_pipeline.run(spark, source, output=output)
+    with patch.object(corpus_pipeline, "fit_language_model", side_effect=AssertionError("done already")):
+        assert_rows(corpus_pipeline.run(spark, source, output=output).drop("ids_crc32"), expected)
