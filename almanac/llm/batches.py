@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from almanac.llm.ragged import Ragged, run_offsets
 
 # Arrays of eight bytes per character stay within the processor's caches at this size.
 CHUNK_BYTES = 1 << 18
+BATCH_BYTES = 1 << 23
 _BYTES_PER_ROW = 32
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on have the session send Python at most ``BATCH_BYTES`` at once, unless its owner has chosen a size.
+
+    Spark's default is eight times that, and a task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -19,6 +31,13 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
     for start, end in pairwise(run_offsets(ends // limit)):
         yield slice(start, end)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """A Python worker outlives its tasks, and Arrow's and NumPy's allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.batches import small_batches, whole_groups
+from almanac.llm.batches import prefer_small_batches, small_batches, whole_groups
 from almanac.llm.ragged import Ragged, run_offsets
 
 # Bounds the broadcast list of common keys to 5 MB. A key that misses the list has at most this share of all
@@ -37,6 +37,7 @@ class Similarity(Protocol):
 
 def candidate_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``groups`` of each ``node`` of a stored table of nodes and texts. Nodes that share no key have no row."""
+    prefer_small_batches(texts.sparkSession)
     common = texts.sparkSession.sparkContext.broadcast(_common_keys(texts, similarity))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.batches import small_batches, text_chunks
+from almanac.llm.batches import prefer_small_batches, small_batches, text_chunks
 from almanac.llm.columns import carry, restore
 from almanac.llm.ragged import Ragged, ranges, run_offsets
 from almanac.llm.shingles import character_shingles, string_hashes
@@ -30,6 +30,7 @@ _LEVELS = (_WORD, 5, 4, 3, 2, 1)
 # The frequency that a language is taken to give a feature that it does not know.
 _UNSEEN_FREQUENCY = 1e-8
 _SCORES_AT_ONCE = 1 << 24
+_WORD_BATCHES_AT_ONCE = 5
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,7 @@ def fit_language_model(labelled: DataFrame, *, max_entries: int = 1_200_000) ->
     features, an equal share of ``max_entries`` for each language and level, which bounds what is fetched and
     broadcast to 22 bytes an entry. Features that tie at the edge of a share are all left out.
     """
+    prefer_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
     words = texts.mapInArrow(_count_words, "lang string, word string, n bigint")
     words = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
@@ -111,6 +113,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned
     nothing. Languages that tie, as for an unknown script, go to the first in the alphabet. Every row comes back.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     chunk_bytes = min(WORD_CHUNK_BYTES, _SCORES_AT_ONCE // max(1, len(model.languages)))
 
@@ -160,7 +163,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for several in batched(batches, 10):
+    for several in batched(batches, _WORD_BATCHES_AT_ONCE):
         for lang, rows in _by_language(pa.concat_batches(several)):
             for level in _LEVELS:
                 features = _features(rows["word"], level)

@@ -1,8 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
 Plain byte-level BPE takes a route that gives the same ids many times faster. It never merges across the space
-before a word, so texts are cut there, and each distinct segment of a batch is encoded once, by ``tiktoken`` with
-the file's own vocabulary.
+before a word, so texts are cut there, and each distinct segment is encoded once, by ``tiktoken`` with the
+file's own vocabulary.
 """
 
 import json
@@ -20,12 +20,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from almanac.llm.batches import as_strings, text_bytes, text_chunks
+from almanac.llm.batches import BATCH_BYTES, as_strings, prefer_small_batches, text_bytes, text_chunks
 from almanac.llm.ragged import Ragged
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 1 << 21
+# How much text shares one table of distinct segments: a batch of the preferred size, with room to spare.
+_STRETCH_BYTES = BATCH_BYTES * 5 // 4
 # How the ByteLevel pre-tokenizer splits a text, and the bytes that it spells as themselves.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,6 +42,7 @@ def share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcas
         raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}.")
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = path.read_text(encoding="utf-8")
+    prefer_small_batches(spark)
     return spark.sparkContext.broadcast((definition, _as_ranks(json.loads(definition))))
 
 
@@ -76,8 +78,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """Consecutive slices of ``texts``, each with the ids of its texts."""
-        chunks = list(text_chunks(texts, _CHUNK_BYTES))
-        if self._ranks and chunks:
+        for stretch in text_chunks(texts, _STRETCH_BYTES):
+            for chunk, ids in self._encode_stretch(texts[stretch]):
+                yield slice(stretch.start + chunk.start, stretch.start + chunk.stop), ids
+
+    def _encode_stretch(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        chunks = list(text_chunks(texts))
+        if self._ranks:
             segments, offsets = zip(*(_segments(texts[chunk]) for chunk in chunks))
             coded = pa.chunked_array(segments).dictionary_encode().chunks
             if pc.max(pc.binary_length(distinct := coded[-1].dictionary)).as_py() <= _MAX_SEGMENT_BYTES:
