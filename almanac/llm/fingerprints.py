@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.batches import text_chunks
 from almanac.llm.shingles import word_shingle_sets
+from almanac.operators.ordering import top_k
 
 _LARGEST_HASH = 2**63 - 1
 
@@ -53,8 +54,7 @@ class BottomK:
         """
         names = [f"key_{position}" for position in range(len(keys))]
         hashes = parts.select(*keys, F.explode_outer(fingerprint)).toDF(*names, "hash").distinct()
-        rank = F.row_number().over(Window.partitionBy(*names).orderBy(F.asc_nulls_last("hash")))
-        smallest = hashes.withColumn("rank", rank).where(F.col("rank") <= self.size)
+        smallest = top_k(hashes, names, [F.asc_nulls_last("hash")], self.size)
         return smallest.groupBy(*names).agg(F.sort_array(F.collect_list("hash"))).toDF(*keys, fingerprint)
 
     def resemblance(self, one: Column, other: Column) -> Column:

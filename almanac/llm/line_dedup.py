@@ -8,6 +8,7 @@ from almanac.llm.linking import similar_components
 from almanac.llm.minhash import MinHashBands
 from almanac.llm.parity import Jaccard
 from almanac.llm.shingles import WORD_CHARACTER
+from almanac.operators.joins import skew_join
 from almanac.sources.scratch import materialize
 
 
@@ -34,7 +35,7 @@ def drop_repeated_lines(
         .agg(F.min("first").alias("first"))
     )
     kept = firsts.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.position").alias("kept"))
-    rows = carry(docs, key=document_key(), text=F.col("text")).join(materialize(kept), "key", "left")
+    rows = skew_join(carry(docs, key=document_key(), text=F.col("text")), materialize(kept), "key", "left")
     # As the argument of a lambda the lines are split once, not once for every position that is looked up.
     rewritten = F.transform(F.array(F.split("text", "\n")), lambda lines: _rewritten(lines, F.col("kept")))[0]
     rows = rows.withColumn("rewritten", rewritten)

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.binary_codes import Shard, encode, learn_rotation
+from almanac.operators.ordering import top_k
 from almanac.sources.scratch import materialize
 
 # A shard or a block holds at most this many vectors, and this many components: 16 MB.
@@ -87,8 +88,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, *, neighbours: in
     tasks, cell = _TASKS_PER_CELL * shards * blocks, ("shard", "block")
     sharded, blocked = (side.repartition(tasks, *cell).groupBy(*cell) for side in (sharded, blocked))
     found = sharded.cogroup(blocked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], neighbours, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

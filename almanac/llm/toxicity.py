@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.batches import text_chunks
 from almanac.llm.columns import carry, restore
 from almanac.llm.text_features import STRENGTH_STEP, TextFeatures
 from almanac.llm.words import WORD_CHUNK_BYTES
+from almanac.operators.ordering import top_k
 from almanac.sources.scratch import materialize
 
 # A feature is a candidate if chance would link it this strongly to a category once in about 10,000 tries.
@@ -136,17 +137,14 @@ def _telling_features(sample: DataFrame, models: list[tuple[int, int]], size: in
     ]
     totals = sample.agg(*tallies).first()
     evidence = [_g_statistic({name: totals[name] for name in (f"n_{at}_0", f"n_{at}_1")}) for at in range(len(models))]
-    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("evidence"), "feature"))
-    best = (
+    telling = (
         sample.select("fold", "labels", F.explode_outer(present("text")).alias("feature"))
         .groupBy("feature")
         .agg(*tallies)
         .select("feature", F.posexplode(F.array(*evidence)).alias("model", "evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= size)
-        .toArrow()
     )
+    best = top_k(telling, ["model"], [F.desc("evidence"), "feature"], size).toArrow()
     features, numbers = best["feature"].to_numpy(), best["model"].to_numpy()
     return {model: np.sort(features[numbers == number]) for number, model in enumerate(models)}
 
