@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.settings import shuffle_partitions, with_defaults
+from almanac.sources.catalog import database_for
 from almanac.sources.files import OwnFolder, qualified
 
 _log = logging.getLogger(__name__)
@@ -78,7 +79,8 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _write_buckets(rows: DataFrame, path: str, key: str) -> DataFrame:
-    spark, name = rows.sparkSession, f"intermediate_{uuid4().hex}"
+    spark = rows.sparkSession
+    name = f"{database_for(spark, shared_folder(spark))}.intermediate_{uuid4().hex}"
     writer = rows.write.format("parquet").options(path=qualified(spark, path), **_WRITE_OPTIONS)
     writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key).saveAsTable(name)
     # Only a catalog table can declare buckets. Its plan remembers them, so the entry is not needed any longer.

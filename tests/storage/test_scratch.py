@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from almanac.sources import files
+from almanac.sources.catalog import database_for
 from almanac.sources.scratch import LoopState, materialize, shared_folder, temporary_tables
 from tests.support import assert_rows, plan_of, session_with
 
@@ -56,4 +57,4 @@ def test_a_table_stored_in_buckets_is_not_shuffled_for_a_join(as_if_huge):
     joined = grouped.join(as_if_huge.range(90, 110), "id")
     assert plan_of(joined).count("Exchange") == 1
     assert_rows(joined, [(number, 1) for number in range(90, 100)])
-    assert as_if_huge.catalog.listTables("default") == []
+    assert as_if_huge.catalog.listTables(database_for(as_if_huge, shared_folder(as_if_huge))) == []
