@@ -6,9 +6,10 @@ size, so Spark chooses later joins on facts and not on estimates multiplied over
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,18 @@ def materialize(rows: DataFrame, *, bucket_by: str | None = None) -> DataFrame:
     return _store(rows, bucket_by)[0]
 
 
+def stored_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store what the decorated function returns, and at once remove the tables that it needed on the way."""
+
+    @wraps(compute)
+    def stored(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with temporary_tables():
+            return callers_scope.run(materialize, compute(*arguments, **options))
+
+    return stored
+
+
 class LoopState:
     """Stores the successive states of an iterative job, keeping only the newest on disk."""
 

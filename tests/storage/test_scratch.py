@@ -4,7 +4,7 @@ import pytest
 
 from almanac.sources import files
 from almanac.sources.catalog import database_for
-from almanac.sources.scratch import LoopState, materialize, shared_folder, temporary_tables
+from almanac.sources.scratch import LoopState, materialize, shared_folder, stored_result, temporary_tables
 from tests.support import assert_rows, plan_of, session_with
 
 
@@ -58,3 +58,18 @@ def test_a_table_stored_in_buckets_is_not_shuffled_for_a_join(as_if_huge):
     assert plan_of(joined).count("Exchange") == 1
     assert_rows(joined, [(number, 1) for number in range(90, 100)])
     assert as_if_huge.catalog.listTables(database_for(as_if_huge, shared_folder(as_if_huge))) == []
+
+
+def test_a_stored_result_outlives_the_tables_behind_it(spark):
+    steps = []
+
+    @stored_result
+    def doubled():
+        steps.append(materialize(spark.range(2)))
+        return steps[0].selectExpr("2 * id AS id")
+
+    with temporary_tables():
+        result = doubled()
+        assert not files.exists(spark, steps[0].inputFiles()[0])
+        assert_rows(result, [(0,), (2,)])
+    assert not files.exists(spark, result.inputFiles()[0])
