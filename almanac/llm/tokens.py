@@ -1,7 +1,7 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-Plain byte-level BPE takes a route that gives the same ids many times faster. It never merges across the space
-before a word, so texts are cut there, and each distinct segment is encoded once, by ``tiktoken`` with the
+Plain byte-level BPE takes a route that gives the same ids many times faster. It never merges a word with the space
+after it, so texts are cut there, and each distinct segment is encoded once, by ``tiktoken`` with the
 file's own vocabulary.
 """
 
@@ -111,9 +111,9 @@ class Encoder:
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, at least one for each, and the offsets of the texts among them."""
     raw = text_bytes(texts)
-    # A space that touches a visible ASCII character starts a token, whatever else surrounds it.
-    is_visible = (raw.values > 0x20) & (raw.values < 0x7F)
-    cuts = 1 + np.flatnonzero((raw.values[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:]))
+    # A space after a visible ASCII character starts a token, whatever follows it.
+    before = raw.values[:-1]
+    cuts = 1 + np.flatnonzero((raw.values[1:] == 0x20) & (before > 0x20) & (before < 0x7F))
     places = cuts.searchsorted(raw.offsets)
     bounds = np.insert(cuts, places, raw.offsets).astype(np.int32)
     segments = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(raw.values))
