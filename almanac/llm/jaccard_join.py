@@ -20,7 +20,7 @@ from almanac.llm.parity import Jaccard, JaccardTest, xor_blocks
 from almanac.llm.ragged import Ragged, ranges, scrambled
 from almanac.llm.shingles import WORD_CHARACTER, word_shingle_sets
 from almanac.operators.joins import skew_join
-from almanac.sources.scratch import materialize
+from almanac.sources.scratch import materialize, stored_result
 
 _MIN_BLOCKS = 16
 
@@ -79,10 +79,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     A digest of the text decides between equal ids, and of rows equal in id and text any one stays. Rows without
     words belong to no component and all stay.
     """
-    texts = _distinct_texts(docs)
-    leaders = _leaders(texts, ParityJoin(shingle_words, Jaccard.at_least(threshold)))
-    followers = leaders.where(F.col("node") != F.col("leader.node"))
-    kept = materialize(texts.join(followers, "node", "left_anti").select("key"))
+    kept = _first_of_components(docs, ParityJoin(shingle_words, Jaccard.at_least(threshold)))
     has_words = F.col("text").rlike(WORD_CHARACTER).eqNullSafe(True)
     rows = carry(docs.where(has_words), key=document_key()).dropDuplicates(["key"]).join(kept, "key")
     return restore(rows, docs).union(docs.where(~has_words))
@@ -116,6 +113,14 @@ def with_link_counts(docs: DataFrame, *, shingle_words: int = 5, threshold: floa
     return restore(rows, docs, n_links=F.zeroifnull("n_links"))
 
 
+@stored_result
+def _first_of_components(docs: DataFrame, join: ParityJoin) -> DataFrame:
+    """The ``key`` of each component's first document."""
+    texts = _distinct_texts(docs)
+    followers = _leaders(texts, join).where(F.col("node") != F.col("leader.node"))
+    return texts.join(followers, "node", "left_anti").select("key")
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Each ``text`` once, stored with a unique ``node``, its ``digest``, ``copies``, first ``doc_id`` and ``key``."""
     texts = docs.select("doc_id", "text", text_digest().alias("digest"))

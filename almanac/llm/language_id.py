@@ -19,7 +19,7 @@ from almanac.llm.columns import carry, restore
 from almanac.llm.ragged import Ragged, ranges, run_offsets
 from almanac.llm.shingles import character_shingles, string_hashes
 from almanac.llm.words import WORD_CHUNK_BYTES, letter_words
-from almanac.sources.scratch import materialize
+from almanac.sources.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -75,6 +75,7 @@ class LanguageModel:
         return scores
 
 
+@temporary_tables()
 def fit_language_model(labelled: DataFrame, *, max_entries: int = 1_200_000) -> LanguageModel:
     """Count the words and n-grams of every whole ``text`` under its ``lang``.
 

@@ -9,7 +9,7 @@ from almanac.llm.minhash import MinHashBands
 from almanac.llm.parity import Jaccard
 from almanac.llm.shingles import WORD_CHARACTER
 from almanac.operators.joins import skew_join
-from almanac.sources.scratch import materialize
+from almanac.sources.scratch import materialize, stored_result
 
 
 def drop_repeated_lines(
@@ -27,19 +27,24 @@ def drop_repeated_lines(
     texts are unchanged. Rows equal in id and text are one document and get the same result. An empty table
     gives an empty table.
     """
+    kept = _kept_positions(docs, MinHashBands(shingle_characters, Jaccard.at_least(threshold), bands, band_rows))
+    rows = skew_join(carry(docs, key=document_key(), text=F.col("text")), kept, "key", "left")
+    # As the argument of a lambda the lines are split once, not once for every position that is looked up.
+    rewritten = F.transform(F.array(F.split("text", "\n")), lambda lines: _rewritten(lines, F.col("kept")))[0]
+    rows = rows.withColumn("rewritten", rewritten)
+    return restore(rows, docs, text="rewritten.text", n_lines_removed="rewritten.n_lines_removed")
+
+
+@stored_result
+def _kept_positions(docs: DataFrame, similarity: MinHashBands) -> DataFrame:
+    """For each document's ``key``, the positions of the lines that are ``kept`` as the first of their components."""
     lines = _distinct_lines(docs)
-    similarity = MinHashBands(shingle_characters, Jaccard.at_least(threshold), bands, band_rows)
     firsts = (
         lines.join(similar_components(lines, similarity), "node", "left")
         .groupBy(F.coalesce("component", "node"))
         .agg(F.min("first").alias("first"))
     )
-    kept = firsts.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.position").alias("kept"))
-    rows = skew_join(carry(docs, key=document_key(), text=F.col("text")), materialize(kept), "key", "left")
-    # As the argument of a lambda the lines are split once, not once for every position that is looked up.
-    rewritten = F.transform(F.array(F.split("text", "\n")), lambda lines: _rewritten(lines, F.col("kept")))[0]
-    rows = rows.withColumn("rewritten", rewritten)
-    return restore(rows, docs, text="rewritten.text", n_lines_removed="rewritten.n_lines_removed")
+    return firsts.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.position").alias("kept"))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:

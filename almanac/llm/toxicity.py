@@ -18,7 +18,7 @@ from almanac.llm.columns import carry, restore
 from almanac.llm.text_features import STRENGTH_STEP, TextFeatures
 from almanac.llm.words import WORD_CHUNK_BYTES
 from almanac.operators.ordering import top_k
-from almanac.sources.scratch import materialize
+from almanac.sources.scratch import materialize, temporary_tables
 
 # A feature is a candidate if chance would link it this strongly to a category once in about 10,000 tries.
 _MIN_EVIDENCE = 15.0
@@ -53,6 +53,7 @@ class Chain:
         return predicted
 
 
+@temporary_tables()
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
