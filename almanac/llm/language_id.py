@@ -125,7 +125,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             languages[chunk], scores[chunk] = LanguageModel(**shared.value).predict(texts[chunk])
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return restore(carry(docs, best=predicted("text")), docs, lang_pred="best.lang", score="best.score")
+    # Unless it is marked like this, a filter on the result is pushed below it and runs the model a second time.
+    best = predicted.asNondeterministic()("text")
+    return restore(carry(docs, best=best), docs, lang_pred="best.lang", score="best.score")
 
 
 def _least_counts(counts: DataFrame, share: int) -> DataFrame:

@@ -111,7 +111,8 @@ def with_categories(docs: DataFrame, chain: Chain, *, threshold: float = 0.5) ->
     added = {}
     for at, category in enumerate(chain.links):
         added |= {category: F.col("scores")[at] > threshold, f"{category}_score": F.col("scores")[at]}
-    return restore(carry(docs, scores=probabilities("text")), docs, **added)
+    # Unless it is marked like this, a filter on the result is pushed below it and runs the model a second time.
+    return restore(carry(docs, scores=probabilities.asNondeterministic()("text")), docs, **added)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int, folds: int) -> DataFrame:

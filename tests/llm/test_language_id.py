@@ -49,6 +49,7 @@ def test_odd_texts(spark, model):
     assert_rows(found.select("doc_id", "lang_pred", F.round("score", 2)), expected)
     assert_clashing_columns_survive(found)
     assert "Exchange" not in plan_of(found)
+    assert plan_of(found.where("score > 0.5")).count("ArrowEvalPython") == 1
 
 
 def test_empty_tables(spark, model):

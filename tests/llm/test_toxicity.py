@@ -34,6 +34,7 @@ def test_a_later_category_leans_on_an_earlier_one(spark, chain):
     judged = with_categories(numbered(spark, [prose("new", 40), f"{prose('new', 40)} GRUMBLING!"]), chain)
     assert_rows(judged.select("doc_id", "rude", "toxic"), [(0, False, False), (1, True, True)])
     assert "Exchange" not in plan_of(judged)
+    assert plan_of(judged.where("NOT toxic")).count("ArrowEvalPython") == 1
 
 
 def test_earlier_probabilities_are_learned_out_of_fold(spark, monkeypatch):
