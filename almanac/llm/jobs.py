@@ -25,6 +25,7 @@ _END_ID = 1
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents as they are stored. Any column may be null, and rows may repeat."""
     return read_table(spark, source, "documents")
 
 
