@@ -4,6 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+DAYS_PER_WEEK = 7
+# 1 January 1970 was a Thursday.
+_EPOCH_WEEKDAY = 3
 
 
 def utc_date(instant: Column) -> Column:
@@ -11,6 +14,16 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_week(instant: Column) -> Column:
+    """The running number of a timestamp's week. Weeks start on Monday at 00:00 UTC."""
+    return F.floor((F.unix_date(utc_date(instant)) + _EPOCH_WEEKDAY) / DAYS_PER_WEEK).cast("int")
+
+
+def monday_of(week: Column) -> Column:
+    """The first date of a week that ``utc_week`` has numbered."""
+    return F.date_from_unix_date(week * DAYS_PER_WEEK - _EPOCH_WEEKDAY)
+
+
 def days_around(day: Column, *, before: int = 0, after: int = 0) -> Column:
     """The array of dates from ``before`` days earlier to ``after`` days later, both included."""
     return F.array(*[F.date_add(day, offset) for offset in range(-before, after + 1)])

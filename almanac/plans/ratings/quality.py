@@ -12,7 +12,7 @@ from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
 
-def _key_usage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def key_usage(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Every non-null key of either table, with its rows among the facts and its listings in the dimension."""
     tagged = facts.select(key, F.lit(True).alias("is_fact")).union(dimension.select(key, F.lit(False)))
     return (
@@ -55,7 +55,7 @@ def ratings_integrity_report(spark: SparkSession, source: str) -> DataFrame:
 
 def isbn_repair(spark: SparkSession, source: str) -> DataFrame:
     """Clean each rated isbn that the catalogue lacks, and say whether it then is valid and catalogued."""
-    usage = materialize(_key_usage(read_ratings(spark, source), read_books(spark, source), "isbn"))
+    usage = materialize(key_usage(read_ratings(spark, source), read_books(spark, source), "isbn"))
     listed = F.col("n_listings") > 0
     unmatched = usage.where(~listed).select("isbn", "n_rows", clean_isbn(F.col("isbn")).alias("clean_isbn"))
     catalogued = usage.where(listed).select(F.col("isbn").alias("clean_isbn"), F.lit(True).alias("found"))
