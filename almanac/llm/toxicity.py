@@ -69,7 +69,7 @@ def fit_chain(
     ``max_features`` most telling for each model, and only their strengths are fetched, a byte each.
 
     A null label leaves its row out of that category's model alone. Repeated labels count once, as positive if any
-    is, and of documents with the same id the smallest text counts. Null and unmatched ids teach nothing. A
+    is, and of documents with the same id the smallest text counts. Null and unmatched ids are not drawn. A
     category without any label gets the probability 0.5 everywhere.
     """
     sample = materialize(_labelled_sample(docs, labels, categories, max_rows, folds))
@@ -118,7 +118,7 @@ def with_categories(docs: DataFrame, chain: Chain, *, threshold: float = 0.5) ->
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size: int, folds: int) -> DataFrame:
     flags = F.array(*[F.max(F.col(category).cast("boolean").cast("int")) for category in categories])
     drawn = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(flags.alias("labels"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(size)
+    drawn = drawn.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(size)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "labels")
     return texts.agg(F.min("text").alias("text")).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(folds)))
 

@@ -52,6 +52,13 @@ def test_earlier_probabilities_are_learned_out_of_fold(spark, monkeypatch):
     assert np.mean((inputs[:, -2] > 0.5) == truth) < 0.65
 
 
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    docs = numbered(spark, [text_of(doc, doc % 2) for doc in range(60)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    judged = with_categories(docs, fit_chain(docs, labels, ["toxic"], max_rows=60))
+    assert_rows(judged.select("doc_id", "toxic"), [(doc, doc % 2 == 1) for doc in range(60)])
+
+
 def test_odd_texts(spark, chain):
     rude_at_the_end = f"{prose(0, 40)} " * 5000 + "grumbla " * 10_000
     judged = with_categories(with_clashing_columns(numbered(spark, [None, "", "", "123", rude_at_the_end])), chain)
