@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.skew import find_hot_keys
+from almanac.operators.skew import find_hot_keys_of_each
 from almanac.settings import partitions_for
 from almanac.sources.scratch import LoopState
 
@@ -25,7 +25,7 @@ class Network:
         links = links.select(one_side, other_side)
         partitions = partitions_for(links.sparkSession, links.count())
         self._opposite = {one_side: other_side, other_side: one_side}
-        self._hot = {side: find_hot_keys(links, [side]) for side in self._opposite}
+        self._hot = find_hot_keys_of_each(links, list(self._opposite))
         self._links = {}
         for side, hot in self._hot.items():
             dealt = hot.scatter(links, "_salt") if hot else links

@@ -4,15 +4,16 @@ Adaptive execution splits a skewed join only when both sides come straight from
 reuses the partitioning. Joins against an aggregate, or below one, miss out, so these operators salt keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
-from almanac.operators.skew import HotKeys, find_hot_keys
+from almanac.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each
 from almanac.settings import rows_per_task, shuffle_partitions
 from almanac.sources.scratch import materialize
 
@@ -56,10 +57,24 @@ def skew_join(
     its first attempt, so store a hot side that holds random numbers or floating-point sums. ``by_hash`` asks
     for a hash table of each right partition in place of sorting both sides.
     """
-    spark, keys = left.sparkSession, [on] if isinstance(on, str) else list(on)
+    keys = [on] if isinstance(on, str) else list(on)
     if hot != "left" and how in ("left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot split its right side; make that side distinct instead.")
-    right = right.where(all_present(*keys))
+    find_hot_left = partial(find_hot_keys, left if like is None else like, keys)
+    return _salted_join(left, right, keys, how, hot, find_hot_left, by_hash=by_hash)
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: How,
+    hot: str,
+    find_hot_left: Callable[[], HotKeys | None],
+    *,
+    by_hash: bool = False,
+) -> DataFrame:
+    spark, right = left.sparkSession, right.where(all_present(*keys))
     is_small = fits_broadcast(right)
 
     fan_out = max(1, rows_per_task(spark) // _FAN_OUT_FINENESS)
@@ -69,9 +84,9 @@ def skew_join(
         # Left to itself, adaptive execution may change its mind and shuffle after all, with no salt in place.
         return left.join(F.broadcast(right), keys, how)
 
-    if hot != "right" and (hot_left := find_hot_keys(left if like is None else like, keys)):
+    if hot != "right" and (hot_left := find_hot_left()):
         left, right = hot_left.scatter(left, "_left_salt"), hot_left.replicate(right, "_left_salt")
-        keys.append("_left_salt")
+        keys = [*keys, "_left_salt"]
     if by_hash:
         right = right.hint("shuffle_hash")
     joined = _fan_out_join(left, right, keys, how, hot_right) if hot_right else left.join(right, keys, how)
@@ -112,11 +127,13 @@ def enrich(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     No fact is lost: one without a match gets nulls, and one with several matches appears once for each.
     Each key stays a single column. Spark cannot drop an unused left join, so pass only what is needed.
     """
-    enriched = facts
+    shuffled_keys = [dimension.key for dimension in dimensions if not fits_broadcast(dimension.rows)]
+    enriched, hot_facts = facts, find_hot_keys_of_each(facts, shuffled_keys)
     for dimension in dimensions:
         columns = enriched.columns + [name for name in dimension.rows.columns if name != dimension.key]
         hot = "left" if dimension.unique else "both"
-        enriched = skew_join(enriched, dimension.rows, dimension.key, "left", hot=hot, like=facts).select(*columns)
+        find_hot_left = partial(hot_facts.get, dimension.key)
+        enriched = _salted_join(enriched, dimension.rows, [dimension.key], "left", hot, find_hot_left).select(*columns)
     return enriched
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
@@ -24,6 +26,7 @@ MAX_HOT_KEYS = 10_000
 _SLICES_PER_TASK = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SLICES = "_slices"
+_N_ROWS = "_n_rows"
 
 
 class Split(NamedTuple):
@@ -87,25 +90,52 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, above: int | None = N
 
     Null counts as a value. This reads the key columns of all ``rows``, so store them first if they are costly.
     """
-    spark = rows.sparkSession
-    above = above or rows_per_task(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / above)
-    n_rows = F.col("_n_rows")
-    tasks = F.least(n_rows / above, F.lit(shuffle_partitions(spark)))
-    hottest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_n_rows"))
-        .where(n_rows > above)
-        .orderBy(n_rows.desc())
-        .limit(MAX_HOT_KEYS)
-        .withColumn(_SLICES, F.ceil(tasks * _SLICES_PER_TASK).cast("int"))
-    )
+    above = above or rows_per_task(rows.sparkSession)
+    counts = _sample(rows, keys, above).groupBy(*keys).agg(_estimated_rows(above))
+    hottest = _hottest(counts, above, MAX_HOT_KEYS)
+    return _listed(keys, hottest.toArrow(), hottest)
+
+
+def find_hot_keys_of_each(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys | None]:
+    """``find_hot_keys`` for each of the columns by itself, from a single pass over ``rows``."""
+    columns, above = list(dict.fromkeys(columns)), rows_per_task(rows.sparkSession)
+    if not columns:
+        return {}
+    which = F.coalesce(*[F.when(F.grouping(name) == 0, at) for at, name in enumerate(columns)]).alias("_column")
+    groups = _sample(rows, columns, above).groupingSets([[name] for name in columns], *columns)
+    hottest = _hottest(groups.agg(_estimated_rows(above), which), above, MAX_HOT_KEYS * len(columns))
     found = hottest.toArrow()
+    return {
+        name: _listed([name], found.filter(pc.field("_column") == at)[:MAX_HOT_KEYS], hottest)
+        for at, name in enumerate(columns)
+    }
+
+
+def _sampled_share(above: int) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / above)
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
+    return rows.select(*keys).sample(fraction=_sampled_share(above), seed=0)
+
+
+def _estimated_rows(above: int) -> Column:
+    return (F.count("*") / _sampled_share(above)).alias(_N_ROWS)
+
+
+def _hottest(counts: DataFrame, above: int, at_most: int) -> DataFrame:
+    n_rows = F.col(_N_ROWS)
+    tasks = F.least(n_rows / above, F.lit(shuffle_partitions(counts.sparkSession)))
+    hottest = counts.where(n_rows > above).orderBy(n_rows.desc()).limit(at_most)
+    return hottest.withColumn(_SLICES, F.ceil(tasks * _SLICES_PER_TASK).cast("int"))
+
+
+def _listed(keys: Sequence[str], found: pa.Table, origin: DataFrame) -> HotKeys | None:
+    """The hot keys that have been fetched from ``origin``, if there are any."""
     if not found.num_rows:
         return None
-    hot = HotKeys(tuple(keys), spark.createDataFrame(found, hottest.schema), sum(found["_n_rows"].to_pylist()))
+    table = origin.sparkSession.createDataFrame(found, origin.schema)
+    hot = HotKeys(tuple(keys), table, sum(found[_N_ROWS].to_pylist()))
     _log.info("Splitting %d hot values of %s with about %d rows", found.num_rows, ", ".join(keys), hot.n_rows)
     if found.num_rows == MAX_HOT_KEYS:
         _log.warning("Further hot values of %s stay unsplit; consider raising %s", ", ".join(keys), ROWS_PER_TASK)

@@ -1,8 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from almanac.operators.joins import Dimension, enrich, enrich_keeping_key, null_safe_join, skew_join
-from almanac.operators.skew import find_hot_keys
+from almanac.operators.skew import find_hot_keys, find_hot_keys_of_each
 from tests.support import assert_rows, frame, largest_task_share, plan_of, rows_of, session_with
 
 LEFT_KEYS = ["left-hot"] * 90 + ["both-hot"] * 40 + ["right-hot", "rare", "alone"] + ["hot-alone"] * 30 + [None] * 40
@@ -73,6 +75,24 @@ def test_hot_keys_are_found_from_a_sample(spark):
     assert find_hot_keys(spark.range(1_500_000), ["id"]) is None
 
 
+def test_each_column_has_its_own_hot_keys(spark):
+    rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS a", "if(id % 3 = 1, null, id) AS b")
+    found = find_hot_keys_of_each(rows, ["id", "a", "b"])
+    assert found["id"] is None
+    assert_rows(found["a"].table.select("a"), [(-1,)])
+    assert_rows(found["b"].table.select("b"), [(None,)])
+
+
+def test_enrich_samples_the_facts_once_for_all_dimensions(as_if_huge):
+    facts = as_if_huge.range(200).selectExpr("id % 2 AS a", "id % 3 AS b")
+    negated = as_if_huge.range(3).selectExpr("id", "-id")
+    dimensions = [Dimension(negated.toDF(key, f"minus_{key}"), key, unique=True) for key in "ab"]
+    with patch.object(type(facts), "sample", autospec=True, side_effect=type(facts).sample) as sample:
+        enriched = enrich(facts, *dimensions)
+    assert sample.call_count == 1 and "_salt" in plan_of(enriched)
+    assert_rows(enriched, facts.selectExpr("a", "b", "-a", "-b"))
+
+
 def test_a_recomputed_task_deals_its_rows_the_same_way(as_if_huge):
     rows = as_if_huge.range(200, numPartitions=2).withColumn("key", F.lit("hot"))
     hot = find_hot_keys(rows, ["key"])
