@@ -1,6 +1,7 @@
 """Every job on ordinary, awkward and empty tables: its result against its SQL, and the shape of its plans."""
 
 import re
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from almanac.jobs import all_jobs, result_sql
+from almanac.sources import catalog
 from tests.support import assert_matches_sql, jobs_started_by, plan_of, rows_of, sql_rows
 
 JOBS = all_jobs()
@@ -35,15 +37,21 @@ def assert_scalable(rows):
 def checks(request, spark, as_if_huge, sample, awkward, empty):
     """The selected cases, started side by side because small Spark jobs spend most of their time waiting."""
     setups = {"sample": (spark, sample), "awkward": (as_if_huge, awkward), "empty": (spark, empty)}
-    write = DataFrameWriter.parquet
+    write, register, running = DataFrameWriter.parquet, catalog.register_table, threading.local()
 
     def checked_write(writer, path):
         assert_scalable(writer._df)
         write(writer, path)
 
+    def noted_register(session, table, *details):
+        getattr(running, "opened", []).append(table)
+        register(session, table, *details)
+
     def check(name, tables):
         session, source = setups[tables]
+        running.opened = []
         result = JOBS[name](session, source)
+        assert len(running.opened) == len(set(running.opened)), "opening a table lists it, so a job does that once"
         assert_scalable(result)
         if result_sql(JOBS[name]):
             assert_matches_sql(result, JOBS[name], source)
@@ -51,7 +59,11 @@ def checks(request, spark, as_if_huge, sample, awkward, empty):
             result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_result_and_plans]
-    with patch.object(DataFrameWriter, "parquet", checked_write), ThreadPoolExecutor(6) as pool:
+    with (
+        patch.object(DataFrameWriter, "parquet", checked_write),
+        patch.object(catalog, "register_table", noted_register),
+        ThreadPoolExecutor(6) as pool,
+    ):
         yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
