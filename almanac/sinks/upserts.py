@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanac.operators.joins import null_safe_join
+from almanac.operators.joins import fits_broadcast, null_safe_join
 from almanac.operators.skew import slice_rows
 from almanac.settings import shuffle_partitions
 from almanac.sinks.folders import write_once
@@ -42,7 +42,8 @@ class UpsertTable:
     A batch is one folder that appears whole, so it is never half applied, and repeating it does nothing. Rows are
     stored in buckets by the first column of the ``key``, sorted by key; their number is that of the shuffle
     partitions when the first is written. Every ``snapshot_every`` batches a snapshot rewrites the buckets that
-    are small or much changed, and gathers the changes of all others in one folder.
+    are small or much changed, and gathers the changes of all others in one folder. A table that starts empty gets
+    its first snapshot as soon as it is no longer small, so the batches after a backfill do not read all of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], *, snapshot_every: int = 20):
@@ -74,7 +75,7 @@ class UpsertTable:
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         marked = changes.withColumns({DELETED: deleted, "_batch": F.lit(batch_id)}).to(self._stored_schema)
         write_once(marked.sortWithinPartitions(*self._key), f"{self._folder}/{_CHANGES}{batch_id}")
-        if len(self._since_snapshot()) >= self._snapshot_every:
+        if self._is_snapshot_due():
             self._take_snapshot(batch_id)
 
     def read(self) -> DataFrame:
@@ -119,6 +120,11 @@ class UpsertTable:
         values = [name for name in self._stored_schema.names if name not in self._key]
         return changes.groupBy(*self._key).agg(*[F.max_by(name, "_batch").alias(name) for name in values])
 
+    def _is_snapshot_due(self) -> bool:
+        pending = self._since_snapshot()
+        has_buckets = self._numbers(_SNAPSHOT) or self._paths_in(f"{self._folder}/{_INITIAL}")
+        return len(pending) >= self._snapshot_every or not (has_buckets or fits_broadcast(self._stored(pending)))
+
     def _take_snapshot(self, batch_id: int) -> None:
         contents = self._contents()
         bucket = self._bucket(contents.n_buckets)

@@ -94,6 +94,17 @@ def test_one_key_reads_only_its_own_bucket(as_if_huge, tmp_path):
     assert len(folders_read(table.read(), tmp_path) - {"changes_0"}) == 4
 
 
+def test_a_large_first_batch_is_laid_out_in_buckets_at_once(as_if_huge, tmp_path):
+    table, rows = UpsertTable(as_if_huge, str(tmp_path), ENTRY, ["key"]), [(str(number), 0) for number in range(400)]
+    table.apply(0, frame(as_if_huge, rows, ENTRY))
+    found = table.read_for(frame(as_if_huge, [("7", 1)], ENTRY))
+    assert_rows(found, [("7", 0)])
+    assert len(folders_read(found, tmp_path)) == 1
+    table.apply(1, frame(as_if_huge, [("new", 1)], ENTRY))
+    assert sorted(os.listdir(tmp_path)) == ["changes_0", "changes_1", "snapshot_0"]
+    assert_rows(table.read(), [*rows, ("new", 1)])
+
+
 def test_only_much_changed_buckets_are_rewritten(as_if_huge, tmp_path):
     table = large_table(as_if_huge, tmp_path)
     rows = dict(table.read().collect())
