@@ -1,8 +1,8 @@
 """Placing the nodes of a two-sided network so that those with similar links lie close together.
 
 This is regularised spectral embedding (Qin and Rohe, 2013) by subspace iteration: pseudo-random vectors are
-passed to and fro across the links, which fades all but the network's strongest directions. Only sums travel,
-so no node's links are ever gathered in one place.
+passed to and fro across the links, which fades all but the network's strongest directions. The links stay in
+place, and only the vectors of one side travel.
 """
 
 import logging
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.bipartite import Network
+from almanac.operators.relay import Relay
 from almanac.sources.scratch import LoopState, materialize
 
 _log = logging.getLogger(__name__)
@@ -40,28 +40,26 @@ def spectral_embedding(
     def divided(nodes: DataFrame, divisor: Column) -> DataFrame:
         return nodes.withColumns({axis: F.col(axis) / divisor for axis in axes})
 
-    with Network(links, side, other_side) as network:
-
-        def across(nodes: DataFrame, sender: str) -> DataFrame:
-            return divided(network.send(divided(nodes, F.sqrt(weight)).drop("degree"), sender), F.sqrt(weight))
-
-        draws = {axis: F.xxhash64(other_side, F.lit(axis)) / 2.0**63 for axis in axes}
-        state, strength = LoopState(), 0.0
-        others, _ = _orthonormal(state.advance(network.degrees(other_side).withColumns(draws)), axes)
-        for cycle in range(_MAX_CYCLES):
-            for _ in range(_SWEEPS_PER_CYCLE):
-                others = state.advance(across(across(others, other_side), side))
-            others, lengths = _orthonormal(others, axes)
-            earlier, strength = strength, (lengths ** (1 / _SWEEPS_PER_CYCLE)).sum()
-            _log.info("After %d cycles the eigenvalues add up to %.4f", cycle + 1, strength)
-            if strength <= earlier * (1 + tolerance):
-                break
-        else:
-            raise RuntimeError(f"The embedding has not settled after {_MAX_CYCLES} cycles.")
-
-        length = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
-        nodes = across(others, other_side).withColumn("length", F.coalesce(F.nullifzero(length), F.lit(1.0)))
-        return materialize(divided(nodes, F.col("length")).select(side, "degree", *axes))
+    def weighted(nodes: DataFrame) -> DataFrame:
+        return divided(nodes, F.sqrt(weight))
+
+    draws = {axis: F.xxhash64(other_side, F.lit(axis)) / 2.0**63 for axis in axes}
+    relay, state, strength = Relay(links, other_side, side), LoopState(), 0.0
+    others, _ = _orthonormal(state.advance(relay.nodes.withColumns(draws)), axes)
+    for cycle in range(_MAX_CYCLES):
+        for _ in range(_SWEEPS_PER_CYCLE):
+            others = weighted(relay.round_trip(weighted(others), axes, padding=_DEGREE_PADDING))
+        others, lengths = _orthonormal(state.advance(others), axes)
+        earlier, strength = strength, (lengths ** (1 / _SWEEPS_PER_CYCLE)).sum()
+        _log.info("After %d cycles the eigenvalues add up to %.4f", cycle + 1, strength)
+        if strength <= earlier * (1 + tolerance):
+            break
+    else:
+        raise RuntimeError(f"The embedding has not settled after {_MAX_CYCLES} cycles.")
+
+    length = F.sqrt(sum(F.pow(axis, 2) for axis in axes))
+    nodes = relay.send(weighted(others), axes).withColumn("length", F.coalesce(F.nullifzero(length), F.lit(1.0)))
+    return materialize(divided(nodes, F.col("length")).select(side, "degree", *axes))
 
 
 def _orthonormal(nodes: DataFrame, axes: list[str]) -> tuple[DataFrame, np.ndarray]:

@@ -7,7 +7,7 @@ from almanac.functions.arrays import sorted_list
 from almanac.models.tastes import Tastes, fit_tastes
 from almanac.operators.bipartite import degrees
 from almanac.operators.joins import skew_join, with_true_size
-from almanac.plans.ratings.views import WELL_KNOWN_ABOVE, plausible_age, reading_links, with_title
+from almanac.plans.ratings.views import WELL_KNOWN_ABOVE, book_by_book, plausible_age, reading_links, with_title
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
@@ -15,7 +15,7 @@ _GROUPS = 9
 
 
 def _reader_tastes(spark: SparkSession, source: str, n_groups: int, readers_above: int) -> Tastes:
-    links = materialize(reading_links(read_ratings(spark, source)))
+    links = materialize(book_by_book(read_ratings(spark, source), reading_links))
     well_known = with_true_size(degrees(links, "isbn").where(F.col("degree") > readers_above).select("isbn"))
     return fit_tastes(materialize(skew_join(links, well_known, "isbn", "left_semi")), "user_id", "isbn", n_groups)
 
