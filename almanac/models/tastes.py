@@ -6,17 +6,16 @@ whole catalogue.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.models.clusters import fit_clusters
 from almanac.models.embedding import spectral_embedding
-from almanac.operators.joins import skew_join
+from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.ordering import top_k
 from almanac.operators.profile import scalar
 from almanac.operators.series import with_row_number
 from almanac.operators.skew import slice_rows
-from almanac.settings import partitions_for
 from almanac.sources.scratch import materialize
 
 # A group is treated as if it had this many more members of average taste, so every item has some affinity.
@@ -56,9 +55,37 @@ class Tastes:
         scored = self._with_group_sizes().select("group_id", self.item, affinity.alias("affinity"))
         charts = with_row_number(materialize(scored), ["group_id"], [F.desc("affinity"), self.item], "number")
 
-        offered = skew_join(_count_up_to(self.members, F.col("degree") + k, "number"), charts, ["group_id", "number"])
-        lacking = offered.join(self.links, [self.user, self.item], "left_anti")
-        return top_k(lacking, [self.user], ["number"], k).select(self.user, "place", self.item, "affinity")
+        most_items = scalar(self.members.agg(F.max("degree"))) or 0
+        charts = materialize(charts.where(F.col("number") <= most_items + k))
+        gaps = materialize(self._first_gaps(charts, k))
+        furthest = scalar(gaps.agg(F.max(F.array_max("numbers")))) or 0
+        offered = gaps.select(self.user, "group_id", F.posexplode("numbers").alias("index", "number"))
+        named = skew_join(offered, with_true_size(charts.where(F.col("number") <= furthest)), ["group_id", "number"])
+        return named.select(self.user, (F.col("index") + 1).alias("place"), self.item, "affinity")
+
+    def _first_gaps(self, charts: DataFrame, k: int) -> DataFrame:
+        """Each user with the first ``k`` ``numbers`` in their group's chart that none of their own items has.
+
+        The places are searched in stretches, so that a user with very many items is shared by several tasks.
+        """
+        stride, last = slice_rows(charts.sparkSession), F.col("degree") + k
+        by_group = F.map_from_entries(F.collect_list(F.struct("group_id", F.col("number").cast("bigint"))))
+        places = materialize(charts.groupBy(self.item).agg(by_group.alias("by_group")))
+        number, start = F.try_element_at("by_group", "group_id"), F.col("start")
+        taken = (
+            skew_join(skew_join(self.links, self.members, self.user), places, self.item, like=self.links)
+            .where(number <= last)
+            .groupBy(self.user, (number - (number - 1) % stride).alias("start"))
+            .agg(F.collect_list(number).alias("taken"))
+        )
+        free = F.array_except(F.sequence(start, F.least(start + stride - 1, last)), F.coalesce("taken", F.array()))
+        first_free = F.slice(F.sort_array(F.flatten(F.collect_list(F.slice(free, 1, k)))), 1, k)
+        return (
+            self.members.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
+            .join(taken, [self.user, "start"], "left")
+            .groupBy(self.user, "group_id")
+            .agg(first_free.alias("numbers"))
+        )
 
     def _with_group_sizes(self) -> DataFrame:
         sizes = self.members.groupBy("group_id").agg(F.count("*").alias("n_members"), F.sum("degree").alias("n_links"))
@@ -76,15 +103,3 @@ def fit_tastes(links: DataFrame, user: str, item: str, n_groups: int) -> Tastes:
     items = skew_join(links, members, user).groupBy(item).agg(F.count("*").alias("all_users"), by_group.alias("counts"))
     counts = materialize(items.select(item, "all_users", F.posexplode("counts").alias("group_id", "n_users")))
     return Tastes(links, user, item, members, counts)
-
-
-def _count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Each row once for every number from 1 to ``last``. A long count is shared out in strides."""
-    spark, start = rows.sparkSession, F.col("_start")
-    stride = slice_rows(spark)
-    return (
-        rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
-        .repartition(partitions_for(spark, scalar(rows.agg(F.sum(last))) or 0), *rows.columns, start)
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + stride - 1, last))))
-        .drop("_start")
-    )
