@@ -3,61 +3,13 @@
 The input is a stored table with one column for each kind and one row per link, without nulls or repeats.
 """
 
-from typing import Self
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.skew import find_hot_keys_of_each
-from almanac.settings import partitions_for
+from almanac.operators.relay import Relay
 from almanac.sources.scratch import LoopState
 
 
-class Network:
-    """Links laid out for many passes. Use it in a ``with`` block and store results before leaving it.
-
-    The links are partitioned once by either end and cached, with those of hot nodes dealt over several
-    partitions. A pass then shuffles only node values and partial sums. A lost executor's share of the cache
-    is rebuilt from the stored links.
-    """
-
-    def __init__(self, links: DataFrame, one_side: str, other_side: str):
-        links = links.select(one_side, other_side)
-        partitions = partitions_for(links.sparkSession, links.count())
-        self._opposite = {one_side: other_side, other_side: one_side}
-        self._hot = find_hot_keys_of_each(links, list(self._opposite))
-        self._links = {}
-        for side, hot in self._hot.items():
-            dealt = hot.scatter(links, "_salt") if hot else links
-            keys = self._keys(side)
-            self._links[side] = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        for links in self._links.values():
-            links.unpersist()
-
-    def send(self, values: DataFrame, sender: str) -> DataFrame:
-        """Pass values across the links, from nodes of the side ``sender``, one row each.
-
-        Gives each receiving node with the sum of every value column and, as ``degree``, the number of its
-        neighbours that sent.
-        """
-        sums = [F.sum(name).alias(name) for name in values.columns if name != sender]
-        if hot := self._hot[sender]:
-            values = hot.replicate(values, "_salt")
-        delivered = self._links[sender].join(values.hint("merge"), self._keys(sender))
-        return delivered.groupBy(self._opposite[sender]).agg(F.count("*").alias("degree"), *sums)
-
-    def degrees(self, side: str) -> DataFrame:
-        return degrees(self._links[side], side)
-
-    def _keys(self, side: str) -> list[str]:
-        return [side, "_salt"] if self._hot[side] else [side]
-
-
 def degrees(links: DataFrame, side: str) -> DataFrame:
     """Each node of one side with its number of links."""
     return links.groupBy(side).agg(F.count("*").alias("degree"))
@@ -69,17 +21,18 @@ def page_rank(links: DataFrame, side: str, other_side: str, *, iterations: int,
     All nodes of both sides start equal and their ranks add up to 1. A side's ranks depend only on the other
     side's previous ones, so only one side is computed per update, which halves the work.
     """
-    sender, receiver = (side, other_side) if iterations % 2 == 0 else (other_side, side)
-    rank, state = F.col("rank"), LoopState()
-    with Network(links, side, other_side) as network:
-        n_nodes = network.degrees(side).drop(side).union(network.degrees(other_side).drop(other_side)).count()
-        equal_share = 1 / max(1, n_nodes)
-        ranks = network.degrees(sender).withColumn("rank", F.lit(equal_share))
-        for done in range(iterations):
-            # Storing after each trip there and back gives every job the same plan, and so the same compiled code.
-            if done % 2 == 0:
-                ranks = state.advance(ranks)
-            received = network.send(ranks.select(sender, (rank / F.col("degree")).alias("rank")), sender)
-            ranks = received.withColumn("rank", (1 - damping) * equal_share + damping * rank)
-            sender, receiver = receiver, sender
-        return state.advance(ranks)
+    relay, rank, state = Relay(links, side, other_side), F.col("rank"), LoopState()
+    equal_share = 1 / max(1, relay.nodes.count() + relay.count_relaying())
+    base = (1 - damping) * equal_share
+
+    def updated(sent: DataFrame, others_base: float) -> DataFrame:
+        returned = relay.round_trip(sent, ["rank"], bias=others_base)
+        return state.advance(returned.withColumn("rank", base + damping * rank))
+
+    ranks = relay.nodes.withColumn("rank", F.lit(equal_share))
+    if iterations % 2:
+        # A single update is a round trip in which the other side keeps its starting rank.
+        ranks = updated(ranks.withColumn("rank", F.lit(0.0)), equal_share)
+    for _ in range(iterations // 2):
+        ranks = updated(ranks.withColumn("rank", damping * rank / F.col("degree")), base)
+    return relay.named(ranks)

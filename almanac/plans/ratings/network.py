@@ -8,7 +8,7 @@ from almanac.operators.bipartite import page_rank
 from almanac.operators.cores import dense_core
 from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.ordering import top_k
-from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, reader_scores, reading_links
+from almanac.plans.ratings.views import PAIR, WELL_KNOWN_ABOVE, book_by_book, reader_scores, reading_links
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_ratings
 
@@ -17,7 +17,7 @@ _COSINE_DECIMALS = 9
 
 
 def _stored_links(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(reading_links(read_ratings(spark, source)))
+    return materialize(book_by_book(read_ratings(spark, source), reading_links))
 
 
 def book_influence(spark: SparkSession, source: str, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
