@@ -5,21 +5,34 @@ The input is a stored table of links: one row per basket and item, without nulls
 Combinations grow with the square of a basket, so large baskets get care, and none is capped or sampled. A
 set that ``min_support`` baskets hold must also occur outside any ``min_support - 1`` of them. That many giant
 baskets therefore produce no combinations at all, and are only looked up for those that the others produce.
-Any further large basket is split into tiles, and an ordinary one is paired in the task that gathers it.
+The combinations of any further large basket are shared by many tasks.
 """
 
-from functools import reduce
+import sys
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.operators.joins import skew_join
 from almanac.operators.ordering import with_position
 from almanac.operators.pairs import gathered_pairs, tile_side, tiled_pairs
-from almanac.sources.scratch import LoopState, materialize
+from almanac.settings import partitions_to_hold, rows_per_task
+from almanac.sources.scratch import materialize
+
+# Lets executors run the helpers below without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WEIGHT = "weight"
 _GIANT_WEIGHT = "weight_in_giant_"
+# Listing this many items of a basket is no slower than looking some up in it.
+_SHORT_TAIL = 256
+_SETS_PER_BATCH = 10_000
 
 
 def co_occurrences(links: DataFrame, basket: str, item: str, *, weight: str, min_support: int) -> DataFrame:
@@ -48,29 +61,84 @@ def frequent_sets(links: DataFrame, basket: str, item: str, *, min_support: int,
 
     Sets grow one item at a time, and only from sets that are frequent themselves (Agrawal and Srikant, 1994).
     Items are added from the rarest up, so an item that is in nearly every basket is only ever a last step.
+
+    The items are dealt into parts, and one task finds all sets that begin with an item of its part. It receives
+    each basket once, from the first such item on (Li and others, 2008), so no candidate is shuffled or stored.
     """
     if max_size < 2:
         raise ValueError("A set has at least two items.")
     counts = links.groupBy(item).count().where(F.col("count") >= min_support)
-    numbers = with_position(counts, ["count", item], "number").select(item, "number")
-    singles = skew_join(links, numbers, item).select(basket, "number", F.lit(1.0)).toDF("basket", *_slots(1), _WEIGHT)
-
-    n_links, state, candidates, levels = links.count(), LoopState(), LoopState(), []
-    holdings = _set_giants_aside(state.advance(singles), min_support - 1, n_links)
-    for size in range(2, max_size + 1):
-        grown, slots = _extend(holdings, size, n_links), _slots(size)
-        if size < max_size:
-            grown = candidates.advance(grown)
-        frequent = materialize(_frequent(grown, size, min_support).drop("dot"))
-        levels.append(frequent.select(F.array(*slots).alias("numbers"), "n_baskets"))
-        if size < max_size:
-            holdings = state.advance(skew_join(grown, frequent.select(*slots), slots, "left_semi"))
-
-    members = reduce(DataFrame.union, levels).withColumn("number", F.explode("numbers"))
+    counts, spark = with_position(counts, ["count", item], "number"), links.sparkSession
+    numbers = counts.select(item, F.col("number").cast("int").alias("number"))
+    n_links, n_ordinary = counts.agg(F.sum("count"), F.count_if(F.col("count") <= rows_per_task(spark))).first()
+    n_parts = partitions_to_hold(spark, n_links or 0)
+
+    parts = F.transform(F.slice("numbers", 1, F.array_size("numbers") - 1), lambda number: number % n_parts)
+    tail = F.slice("numbers", F.array_position("parts", F.col("part")).cast("int"), F.array_size("numbers"))
+    tails = (
+        skew_join(links, numbers, item)
+        .repartition(n_parts, basket)
+        .groupBy(basket)
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .select("numbers", parts.alias("parts"))
+        .withColumn("part", F.explode(F.array_distinct("parts")))
+        .select("part", tail.alias("tail"))
+    )
+    # A hot item is followed only by hotter ones, so most of its tails are equal and can travel as one.
+    is_hot = F.col("tail")[0] > n_ordinary
+    merged = tails.where(is_hot).groupBy("part", "tail").count()
+    tails = tails.where(~is_hot).withColumn("count", F.lit(1)).unionByName(merged)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            grown = _grow(pa.Table.from_batches(received), n_parts, min_support, max_size)
+            for sets in batched(grown, _SETS_PER_BATCH):
+                found, supports = zip(*sets)
+                yield pa.record_batch({"numbers": pa.array(found, pa.list_(pa.int32())), "n_baskets": supports})
+
+    frequent = tails.repartitionById(n_parts, "part").mapInArrow(search, "numbers array<int>, n_baskets bigint")
+    members = materialize(frequent).withColumn("number", F.explode("numbers"))
     named = skew_join(members, numbers, "number").groupBy("numbers", "n_baskets")
     return named.agg(F.sort_array(F.collect_list(item)).alias("items")).select("items", "n_baskets")
 
 
+def _grow(tails: pa.Table, n_parts: int, min_support: int, max_size: int) -> Iterator[tuple[list[int], int]]:
+    """The frequent sets that begin with an item of the tails' ``part``, each with its number of baskets."""
+    items, lengths = pc.list_flatten(tails["tail"]).to_numpy(), pc.list_value_length(tails["tail"]).to_numpy()
+    ends, copies = lengths.cumsum().repeat(lengths), tails["count"].to_numpy().repeat(lengths)
+
+    def after(places: np.ndarray) -> np.ndarray:
+        """The places of the items that could extend a set whose last item stands at ``places``."""
+        places = places[np.argsort(places - ends[places])]
+        n_left, is_spare = ends[places] - places - 1, copies[places].cumsum() < min_support
+        n_needed = n_left[~is_spare].sum()
+        if not n_needed:
+            return places[:0]
+        is_giant = is_spare & (n_left > max(_SHORT_TAIL, n_needed))
+        n_left[is_giant] = 0
+        found = [(ends[places] - n_left.cumsum()).repeat(n_left) + np.arange(n_left.sum())]
+        if is_giant.any():
+            candidates = np.unique(items[found[0]])
+            for place in places[is_giant]:
+                nearest = place + 1 + np.searchsorted(items[place + 1 : ends[place] - 1], candidates)
+                found.append(nearest[items[nearest] == candidates])
+        return np.concatenate(found)
+
+    def extend(prefix: list[int], places: np.ndarray) -> Iterator[tuple[list[int], int]]:
+        places = places[np.argsort(items[places])]
+        borders = np.flatnonzero(np.diff(items[places], prepend=0, append=0))
+        supports = np.add.reduceat(copies[places], borders[:-1])
+        for at in np.flatnonzero(supports >= min_support):
+            own = places[borders[at] : borders[at + 1]]
+            grown = [*prefix, int(items[own[0]])]
+            if prefix:
+                yield grown, int(supports[at])
+            if len(grown) < max_size and len(following := after(own)):
+                yield from extend(grown, following)
+
+    return extend([], np.flatnonzero(items % n_parts == tails["part"].to_numpy().repeat(lengths)))
+
+
 def _slots(size: int) -> list[str]:
     """The columns that hold the ascending items of a set."""
     return [f"item_{index}" for index in range(size)]
