@@ -1,6 +1,9 @@
 """Ratings and readers counted by value, age, place and publisher."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.nulls import all_present
@@ -9,7 +12,9 @@ from almanac.functions.text import location_country
 from almanac.operators.joins import skew_join, with_true_size
 from almanac.operators.ordering import top_k
 from almanac.operators.profile import histogram
+from almanac.operators.skew import split_hot
 from almanac.plans.ratings.views import AGE_BAND_WIDTH, pooled_stats, rating_totals
+from almanac.settings import partitions_to_hold
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
 
@@ -60,15 +65,29 @@ def publisher_author_totals(spark: SparkSession, source: str) -> DataFrame:
     levels = ["publisher", "book_author"]
     listings = read_books(spark, source).select("isbn", *levels)
     owners = top_k(listings, ["isbn"], [F.asc_nulls_last(name) for name in levels], 1).drop("place")
-    grain = F.lit(["author", "publisher", "all"])[F.grouping("publisher") + F.grouping("book_author")]
-    return (
-        skew_join(read_ratings(spark, source).where(all_present("book_rating")), owners, "isbn")
-        .rollup(*levels)
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("num_ratings"),
-            F.count_distinct("user_id").alias("n_readers"),
-            F.avg("book_rating").alias("average_book_rating"),
+    ratings = read_ratings(spark, source).where(all_present("book_rating"))
+    ordinary, hot, _ = split_hot(skew_join(ratings, owners, "isbn", by_hash=True), ["user_id"], like=ratings)
+    n_rolled_up = F.grouping("publisher") + F.grouping("book_author")
+
+    def totals(rated: DataFrame, n_readers: Column) -> DataFrame:
+        return rated.rollup(*levels).agg(
+            F.lit(["author", "publisher", "all"])[n_rolled_up].alias("grain"),
+            F.count("*").alias("n_ratings"),
+            F.sum("book_rating").alias("rating_sum"),
+            n_readers.alias("n_readers"),
         )
+
+    # Within a reader's sorted ratings, the first of each group stands for the reader, so no task has to remember
+    # who it has counted. Only the few readers who are too large for one task are counted as distinct values.
+    before = F.lag(F.struct(*levels)).over(Window.partitionBy("user_id").orderBy(*levels))
+    by_reader = ordinary.repartition(partitions_to_hold(spark, ratings.count()), "user_id").withColumn("before", before)
+    changes = [F.isnull("before"), *[~F.col("before")[name].eqNullSafe(F.col(name)) for name in levels]]
+    firsts = [F.count_if(all_present("user_id") & is_first) for is_first in accumulate(changes, or_)]
+    parts = totals(by_reader, F.array(*reversed(firsts))[n_rolled_up])
+    if hot is not None:
+        parts = parts.unionByName(totals(hot, F.count_distinct("user_id")))
+    return (
+        parts.groupBy("grain", *levels)
+        .agg(F.sum("n_readers").alias("n_readers"), *pooled_stats())
         .select("grain", *levels, "num_ratings", "n_readers", "average_book_rating")
     )
