@@ -14,6 +14,11 @@ def clean_isbn(raw: Column) -> Column:
     return F.when(F.length(kept).between(1, ISBN_LENGTH), F.lpad(kept, ISBN_LENGTH, "0"))
 
 
+def is_clean_isbn(raw: Column) -> Column:
+    """Whether ``clean_isbn`` would leave the text as it is."""
+    return matches_fully(raw, f"[0-9X]{{{ISBN_LENGTH}}}")
+
+
 def has_valid_check_digit(isbn: Column) -> Column:
     """Whether the ten values, weighted 10 down to 1, add up to a multiple of 11. Never null."""
     values = [F.instr(F.lit("0123456789X"), isbn.substr(index + 1, 1)) - 1 for index in range(ISBN_LENGTH)]

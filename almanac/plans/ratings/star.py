@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.isbn import clean_isbn
+from almanac.functions.isbn import clean_isbn, is_clean_isbn
 from almanac.functions.nulls import all_present
 from almanac.operators.joins import Dimension, enrich, skew_join
 from almanac.operators.ordering import top_k
 from almanac.plans.ratings.quality import key_usage
-from almanac.plans.ratings.views import HIGHEST_SCORE, PAIR, UNSCORED
+from almanac.plans.ratings.views import HIGHEST_SCORE, PAIR, UNSCORED, book_by_book
 from almanac.sinks.folders import PublishedTable
 from almanac.sources.scratch import materialize, temporary_tables, work_folder
 from almanac.sources.tables import read_books, read_ratings, read_readers
@@ -43,14 +43,18 @@ def rating_facts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     An isbn that ``catalogue`` lacks is replaced by its cleaned form, if the catalogue has that one.
     """
     usable, listed = ratings.where(rating_fault().isNull()).select(*PAIR, "book_rating"), catalogue.select("isbn")
-    unlisted = usable.select("isbn").distinct().join(listed, "isbn", "left_anti")
+    # Only an isbn that cleaning changes can be repaired, so the other ratings need not pass through the join.
+    is_clean = is_clean_isbn(F.col("isbn"))
+    untidy = usable.where(~is_clean)
+    unlisted = untidy.select("isbn").distinct().join(listed, "isbn", "left_anti")
     cleaned = materialize(unlisted.withColumn("repaired", clean_isbn(F.col("isbn"))))
     repairs = materialize(skew_join(cleaned, listed.toDF("repaired"), "repaired", "left_semi"))
-    return (
-        skew_join(usable, repairs, "isbn", "left")
-        .groupBy("user_id", F.coalesce("repaired", "isbn").alias("isbn"))
-        .agg(F.max("book_rating").alias("book_rating"), F.count("*").alias("n_source_rows"))
-    )
+    mended = skew_join(untidy, repairs, "isbn", "left").withColumn("isbn", F.coalesce("repaired", "isbn"))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR).agg(F.max("book_rating").alias("book_rating"), F.count("*").alias("n_source_rows"))
+
+    return book_by_book(usable.where(is_clean).unionByName(mended.drop("repaired")), merged, like=usable)
 
 
 def with_placeholders(dimension: DataFrame, facts: DataFrame, key: str, known: str) -> DataFrame:
@@ -91,9 +95,10 @@ def ratings_star_build(spark: SparkSession, source: str, *, output: str | None =
         publish("rating_quarantine", ratings.withColumn("reason", rating_fault()).where(all_present("reason")))
         facts = publish("rating_facts", facts)
 
+    # Books come last, so that titles and authors are not shuffled along with every fact.
     joined = enrich(
         facts,
-        Dimension(books.select("isbn", "book_title", "book_author", "known_book"), "isbn", unique=True),
         Dimension(readers.select("user_id", "age", "known_reader"), "user_id", unique=True),
+        Dimension(books.select("isbn", "book_title", "book_author", "known_book"), "isbn", unique=True),
     )
     return joined.select(*facts.columns, "book_title", "book_author", "age", "known_book", "known_reader")
