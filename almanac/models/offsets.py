@@ -2,7 +2,7 @@
 
 The offsets minimise the squared errors plus a penalty times the squared offsets. For given item offsets the
 best rater offsets have a closed form, which leaves a linear system over the items alone. Conjugate gradients
-solve it with two passes over the scores per iteration.
+solve it with one round trip from the items through their raters per iteration.
 """
 
 import logging
@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.operators.bipartite import Network
 from almanac.operators.joins import skew_join
-from almanac.sources.scratch import LoopState
+from almanac.operators.relay import Relay
+from almanac.sources.scratch import LoopState, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -36,11 +36,12 @@ def fit_offsets(scores: DataFrame, rater: str, item: str, score: str, *, penalty
         raise ValueError("The penalty must be positive for the best offsets to be unique.")
     mean = scores.agg(F.avg(score)).first()[0]
     centred = scores.select(rater, item, F.col(score) - F.lit(mean)).toDF("rater", "item", "surplus")
-    with Network(centred, "rater", "item") as network:
-        items = _solve(network, _item_system(network, centred, penalty), penalty, tolerance)
+    relay, totals = Relay(centred, "item", "rater"), materialize(_totals(centred, "rater"))
+    solved = _solve(relay, _item_system(relay, centred, totals, penalty), penalty, tolerance)
 
-    unexplained = skew_join(centred, items, "item").withColumn("surplus", F.col("surplus") - F.col("offset"))
-    raters = _totals(unexplained, "rater").select("rater", "degree", F.col("surplus") / _stiffness(penalty))
+    items = relay.named(solved).select("item", "degree", "offset")
+    raters = totals.drop("degree").join(relay.send(solved, ["offset"]), "rater")
+    raters = raters.select("rater", "degree", (F.col("surplus") - F.col("offset")) / _stiffness(penalty))
     return Offsets(mean, raters.toDF(rater, "n_scores", "offset"), items.toDF(item, "n_scores", "offset"))
 
 
@@ -53,28 +54,21 @@ def _totals(centred: DataFrame, side: str) -> DataFrame:
     return centred.groupBy(side).agg(F.count("*").alias("degree"), F.sum("surplus").alias("surplus"))
 
 
-def _item_system(network: Network, centred: DataFrame, penalty: float) -> DataFrame:
+def _item_system(relay: Relay, centred: DataFrame, rater_totals: DataFrame, penalty: float) -> DataFrame:
     """Each item's ``residual`` while all item offsets are 0, and the ``margin`` by which its own coefficient
     outweighs all others in its equation."""
-    from_raters = _totals(centred, "rater").select(
+    from_raters = rater_totals.select(
         "rater",
         (F.col("surplus") / _stiffness(penalty)).alias("explained"),
         (penalty / _stiffness(penalty)).alias("slack"),
     )
-    return (
-        _totals(centred, "item")
-        .join(network.send(from_raters, "rater").drop("degree"), "item")
-        .select(
-            "item",
-            "degree",
-            (penalty + F.col("slack")).alias("margin"),
-            (F.col("surplus") - F.col("explained")).alias("residual"),
-        )
-    )
+    margin, residual = penalty + F.sum("slack"), F.sum("surplus") - F.sum("explained")
+    by_item = skew_join(centred, from_raters, "rater").groupBy("item")
+    return relay.nodes.join(by_item.agg(margin.alias("margin"), residual.alias("residual")), "item").drop("item")
 
 
-def _solve(network: Network, system: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Each item's ``degree`` and ``offset``.
+def _solve(relay: Relay, system: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """The relay's table of values with each item's ``degree`` and ``offset``.
 
     The system is diagonally dominant, so no offset is further from its optimum than the largest ratio of a
     residual to its margin. The iteration stops on that bound, not after a fixed count.
@@ -89,12 +83,11 @@ def _solve(network: Network, system: DataFrame, penalty: float, tolerance: float
         norm, error_bound = items.agg(*progress).first()
         _log.info("After %d iterations no offset is more than %s off", iteration, error_bound)
         if error_bound is None or error_bound <= tolerance:
-            return items.select("item", "degree", "offset")
+            return items.select("node", "blocks", "degree", "offset")
 
         items = items.withColumn("direction", residual / stiffness + norm / previous_norm * direction)
-        at_raters = network.send(items.select("item", direction), "item")
-        echoes = network.send(at_raters.select("rater", (direction / stiffness).alias("echo")), "rater")
-        items = state.advance(items.join(echoes.drop("degree").hint("merge"), "item"))
+        echoes = relay.round_trip(items.withColumn("echo", direction), ["echo"], padding=penalty)
+        items = state.advance(items.drop("blocks", "degree").join(echoes.hint("merge"), "node"), bucket_by="node")
 
         step = norm / items.agg(F.sum(direction * response)).first()[0]
         moved = {"offset": F.col("offset") + step * direction, "residual": residual - step * response}

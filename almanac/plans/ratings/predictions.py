@@ -15,6 +15,7 @@ from almanac.plans.ratings.views import (
     PAIR,
     RATE,
     YOUNGEST_AGE,
+    book_by_book,
     is_score,
     plausible_age,
     reading_links,
@@ -35,7 +36,7 @@ def score_prediction(spark: SparkSession, source: str, *, penalty: float = 2.0,
     alone until none is over ``tolerance`` from its optimum; an unseen reader or book adds nothing. The true
     ``book_rating`` is kept for comparison.
     """
-    links = materialize(scored_links(read_ratings(spark, source)))
+    links = materialize(book_by_book(read_ratings(spark, source), scored_links))
     model = fit_offsets(links.where(all_present("score")), *PAIR, "score", penalty=penalty, tolerance=tolerance)
 
     scored = read_feed(spark, source).where((F.col("change_type") == RATE) & all_present(*PAIR) & is_score())
