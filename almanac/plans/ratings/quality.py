@@ -7,7 +7,9 @@ from almanac.functions.isbn import clean_isbn, has_valid_check_digit
 from almanac.functions.nulls import all_present
 from almanac.operators.joins import skew_join
 from almanac.operators.profile import named_counts
+from almanac.operators.skew import split_hot
 from almanac.plans.ratings.views import HIGHEST_SCORE, PAIR, UNSCORED
+from almanac.settings import partitions_to_hold
 from almanac.sources.scratch import materialize
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
@@ -27,14 +29,30 @@ def ratings_integrity_report(spark: SparkSession, source: str) -> DataFrame:
     rows = read_ratings(spark, source).select(*PAIR, "book_rating", F.lit(True).alias("is_rating"))
     for listed in (read_readers(spark, source).select("user_id"), read_books(spark, source).select("isbn")):
         rows = rows.unionByName(listed.withColumn("is_rating", F.lit(False)), allowMissingColumns=True)
-    # One scan and one shuffle give the tallies of every pair, every reader and every book.
-    tallies = rows.groupingSets([PAIR, ["user_id"], ["isbn"]], *PAIR).agg(
-        (F.grouping("isbn") == 1).alias("of_reader"),
-        (F.grouping("user_id") == 1).alias("of_book"),
-        F.count_if("is_rating").alias("n_rows"),
-        F.count_if(~F.col("is_rating")).alias("n_listings"),
-        F.count_if(F.col("is_rating") & F.isnull("book_rating")).alias("n_null"),
-        F.count_if(~F.col("book_rating").between(UNSCORED, HIGHEST_SCORE)).alias("n_out_of_range"),
+    counts = {
+        "n_rows": F.count_if("is_rating"),
+        "n_listings": F.count_if(~F.col("is_rating")),
+        "n_null": F.count_if(F.col("is_rating") & F.isnull("book_rating")),
+        "n_out_of_range": F.count_if(~F.col("book_rating").between(UNSCORED, HIGHEST_SCORE)),
+    }
+
+    def by_pair(some_rows: DataFrame) -> DataFrame:
+        return some_rows.groupBy(*PAIR).agg(*[count.alias(name) for name, count in counts.items()])
+
+    # Nearly every pair occurs once, so tallying them before the shuffle would only keep a task's input in memory.
+    ordinary, hot, _ = split_hot(rows, PAIR)
+    pairs = by_pair(ordinary.repartition(partitions_to_hold(spark, rows.count()), *PAIR))
+    if hot is not None:
+        pairs = pairs.unionByName(by_pair(hot))
+    tallies = (
+        pairs.withColumn("is_repeated", all_present(*PAIR) & (F.col("n_rows") > 1))
+        .groupingSets([["user_id"], ["isbn"]], *PAIR)
+        .agg(
+            (F.grouping("isbn") == 1).alias("of_reader"),
+            (F.grouping("user_id") == 1).alias("of_book"),
+            F.count_if("is_repeated").alias("n_repeated"),
+            *[F.sum(name).alias(name) for name in counts],
+        )
     )
     of_reader, of_book, n_rows, n_listings = map(F.col, ["of_reader", "of_book", "n_rows", "n_listings"])
     is_reader, is_book = of_reader & all_present("user_id"), of_book & all_present("isbn")
@@ -44,7 +62,7 @@ def ratings_integrity_report(spark: SparkSession, source: str) -> DataFrame:
         null_isbn=F.sum(F.when(of_book & ~is_book, n_rows)),
         null_rating=F.sum(F.when(of_book, F.col("n_null"))),
         rating_out_of_range=F.sum(F.when(of_book, F.col("n_out_of_range"))),
-        repeated_pair=F.count_if(all_present(*PAIR) & (n_rows > 1)),
+        repeated_pair=F.sum(F.when(of_book, F.col("n_repeated"))),
         unknown_user=F.sum(F.when(is_reader & (n_listings == 0), n_rows)),
         idle_user=F.count_if(is_reader & (n_rows == 0)),
         unknown_isbn=F.sum(F.when(is_book & (n_listings == 0), n_rows)),
