Read ratings and facts fewer times in ratings_star_build

Symptom: ratings_star_build read 88.4 million rows to build a star from 5.5 million ratings, and wrote the facts twice.
Evidence: The event log shows 8 scans of the ratings and 7 of the facts. Isbn repair, quarantine, placeholders, validation and publishing each went back to a full table.
Fix: Later steps reuse what earlier ones stored. Repair and quarantine share one table of irregular ratings, placeholders and validation share one row per rated key, and the facts are validated in the folder that is then published.
Effect: at 1 GB of input CPU 1390 -> 1176 s, shuffle 4.26 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6376 -> 5093 s, shuffle 26.44 -> 25.37 GB, spill 0.14 -> 0.19 GB, read 39.55 -> 26.86 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1371 -> 1218 s, shuffle 3.64 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 4.44 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,8 +9,8 @@ from almanac.operators.joins import Dimension, enrich, skew_join
 from almanac.operators.ordering import top_k
 from almanac.plans.ratings.quality import key_usage
 from almanac.plans.ratings.views import HIGHEST_SCORE, PAIR, UNSCORED, book_by_book
-from almanac.sinks.folders import PublishedTable
-from almanac.sources.scratch import materialize, temporary_tables, work_folder
+from almanac.sinks.folders import PublishedTable, read_folder
+from almanac.sources.scratch import dropping_shuffle_files, materialize, temporary_tables, work_folder
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
 # In this order they decide which of an isbn's catalogue entries stands.
@@ -31,21 +31,32 @@ def rating_fault() -> Column:
     )
 
 
+def irregular_ratings(ratings: DataFrame) -> DataFrame:
+    """The unusable ratings with their ``reason``, and with a null one those whose isbn cleaning would change."""
+    judged = ratings.withColumn("reason", rating_fault())
+    return judged.where(all_present("reason") | ~is_clean_isbn(F.col("isbn")))
+
+
 def one_entry_per_book(books: DataFrame) -> DataFrame:
     """The first catalogue entry of each non-null isbn, by title, author, year and publisher, with nulls last."""
     entries = books.where(all_present("isbn")).select("isbn", *_BOOK_DETAILS)
     return top_k(entries, ["isbn"], [F.asc_nulls_last(name) for name in _BOOK_DETAILS], 1).drop("place")
 
 
-def rating_facts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+def rating_facts(ratings: DataFrame, catalogue: DataFrame, *, irregular: DataFrame | None = None) -> DataFrame:
     """One row per reader and book, with the highest usable ``book_rating`` and the count ``n_source_rows``.
 
-    An isbn that ``catalogue`` lacks is replaced by its cleaned form, if the catalogue has that one.
+    An isbn that ``catalogue`` lacks is replaced by its cleaned form, if the catalogue has that one. The repair
+    takes several passes; given the stored ``irregular_ratings`` as ``irregular``, they read only those.
     """
-    usable, listed = ratings.where(rating_fault().isNull()).select(*PAIR, "book_rating"), catalogue.select("isbn")
+
+    def usable_of(rows: DataFrame) -> DataFrame:
+        return rows.where(rating_fault().isNull()).select(*PAIR, "book_rating")
+
+    usable, listed = usable_of(ratings), catalogue.select("isbn")
     # Only an isbn that cleaning changes can be repaired, so the other ratings need not pass through the join.
     is_clean = is_clean_isbn(F.col("isbn"))
-    untidy = usable.where(~is_clean)
+    untidy = usable_of(ratings if irregular is None else irregular).where(~is_clean)
     unlisted = untidy.select("isbn").distinct().join(listed, "isbn", "left_anti")
     cleaned = materialize(unlisted.withColumn("repaired", clean_isbn(F.col("isbn"))))
     repairs = materialize(skew_join(cleaned, listed.toDF("repaired"), "repaired", "left_semi"))
@@ -57,16 +68,19 @@ def rating_facts(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     return book_by_book(usable.where(is_clean).unionByName(mended.drop("repaired")), merged, like=usable)
 
 
-def with_placeholders(dimension: DataFrame, facts: DataFrame, key: str, known: str) -> DataFrame:
-    """Add a row of nulls for each ``key`` that only the facts have. The flag ``known`` is false in those rows."""
-    missing = facts.select(key).distinct().join(dimension.select(key), key, "left_anti")
+def with_placeholders(dimension: DataFrame, usage: DataFrame, key: str, known: str) -> DataFrame:
+    """Add a row of nulls for each ``key`` that only the facts have. The flag ``known`` is false in those rows.
+
+    ``usage`` is the ``key_usage`` of the facts and this dimension.
+    """
+    missing = usage.where("n_listings = 0").select(key)
     placeholders = missing.withColumn(known, F.lit(False))
     return dimension.withColumn(known, F.lit(True)).unionByName(placeholders, allowMissingColumns=True)
 
 
 def require_single_matches(facts: DataFrame, dimension: DataFrame, key: str) -> None:
     """Raise ``BrokenDimensionError`` unless every fact matches exactly one row of ``dimension``."""
-    if broken := key_usage(facts, dimension, key).where("n_rows > 0 AND n_listings != 1").first():
+    if broken := key_usage(facts, dimension, key).where("n_rows > 0 AND n_listings != 1").orderBy(key).first():
         raise BrokenDimensionError(f"The facts with {key} {broken[key]!r} match {broken.n_listings} rows, not one.")
 
 
@@ -85,15 +99,24 @@ def ratings_star_build(spark: SparkSession, source: str, *, output: str | None =
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return PublishedTable(spark, output, name).publish(rows)
 
-    with temporary_tables():
+    def publish_dimension(name: str, rows: DataFrame, facts: DataFrame, key: str, known: str) -> DataFrame:
+        # Facts with the same key match the same rows, so one row per key serves the placeholders and the validation.
+        usage = materialize(key_usage(facts.select(key).distinct(), rows, key).where("n_rows > 0"))
+        stored = publish(name, with_placeholders(rows, usage, key, known))
+        require_single_matches(usage, stored, key)
+        return stored
+
+    fact_table = PublishedTable(spark, output, "rating_facts")
+    with temporary_tables(), dropping_shuffle_files(spark):
         catalogue, accounts = materialize(one_entry_per_book(read_books(spark, source))), read_readers(spark, source)
-        facts = materialize(rating_facts(ratings, catalogue))
-        books = publish("book_dimension", with_placeholders(catalogue, facts, "isbn", "known_book"))
-        readers = publish("reader_dimension", with_placeholders(accounts, facts, "user_id", "known_reader"))
-        require_single_matches(facts, books, "isbn")
-        require_single_matches(facts, readers, "user_id")
-        publish("rating_quarantine", ratings.withColumn("reason", rating_fault()).where(all_present("reason")))
-        facts = publish("rating_facts", facts)
+        irregular = materialize(irregular_ratings(ratings))
+        facts = rating_facts(ratings, catalogue, irregular=irregular)
+        with fact_table.publishing(facts) as folder:
+            draft = read_folder(spark, folder, facts.schema)
+            books = publish_dimension("book_dimension", catalogue, draft, "isbn", "known_book")
+            readers = publish_dimension("reader_dimension", accounts, draft, "user_id", "known_reader")
+            publish("rating_quarantine", irregular.where(all_present("reason")))
+    facts = read_folder(spark, fact_table.path(), facts.schema)
 
     # Books come last, so that titles and authors are not shuffled along with every fact.
     joined = enrich(

@@ -98,8 +98,16 @@ class PublishedTable:
 
         Rows equal to the current version add no further one, so repeated runs do not pile up copies.
         """
+        with self.publishing(rows, partition_by):
+            pass
+        return read_folder(self._spark, self.path(), rows.schema)
+
+    @contextmanager
+    def publishing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[str]:
+        """Store ``rows`` in a hidden folder for the block to read, and publish that folder unless the block fails."""
         with _staging(self._spark, self._root) as staged:
             rows.write.partitionBy(*partition_by).parquet(staged.path)
+            yield staged.path
             if not self.path() or self._digest(staged.path, rows.schema) != self._digest(self.path(), rows.schema):
                 staged.move_to(self._path_of(self.version() + 1))
         version = self.version()
@@ -107,7 +115,6 @@ class PublishedTable:
         register_table(self._spark, versioned_name, self._path_of(version), rows.schema, partition_by)
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS SELECT * FROM {versioned_name}")
         _log.info("Published version %d of %s", version, self.catalog_name)
-        return read_folder(self._spark, self._path_of(version), rows.schema)
 
     def name_part(self, column: str, value: str) -> None:
         """Make one partition readable as a table of its own, ``<name>_<value>``, that follows the versions."""

@@ -7,7 +7,7 @@ size, so Spark chooses later joins on facts and not on estimates multiplied over
 import logging
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 from uuid import uuid4
@@ -62,6 +62,11 @@ def temporary_tables() -> Iterator[None]:
             folder.remove()
 
 
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, any write frees its shuffle files when it ends, as that of an intermediate table does."""
+    return with_defaults(spark, _DROP_SHUFFLE_FILES)
+
+
 def _store(rows: DataFrame, bucket_by: str | None = None) -> tuple[DataFrame, OwnFolder]:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "intermediate")

@@ -14,6 +14,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @dataclass
 class Footprint:
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_rows: int = 0
@@ -40,6 +41,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Footprint]:
         log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    footprint.read_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     footprint.shuffled_rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     footprint.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     footprint.written_rows = sum(task["Output Metrics"]["Records Written"] for task in tasks)

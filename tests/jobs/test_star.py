@@ -53,6 +53,19 @@ def test_a_stopped_build_is_completed_and_accounts_for_every_row(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("copies", [0, 20])
+def test_repeats_and_null_keys_are_stored_in_full(as_if_huge, tmp_path, copies):
+    unusable, readers = [*UNUSABLE, (None, "1-1", 5, "no_reader")] * copies, [*READERS, READERS[1], (None, "lost", 1)]
+    ratings, output = USABLE * copies + [row[:3] for row in unusable], str(tmp_path / "out")
+    source = write_tables(tmp_path / "in", book_ratings=ratings, books=BOOKS, book_users=readers)
+    joined = [(*row[:3], row[3] * copies, *row[4:]) for row in JOINED if copies]
+    assert_rows(ratings_star_build(as_if_huge, source, output=output), joined)
+
+    database, placeholders = database_for(as_if_huge, output), [(9, None, None, False)] if copies else []
+    assert_rows(as_if_huge.table(f"{database}.rating_quarantine"), unusable)
+    assert_rows(as_if_huge.table(f"{database}.reader_dimension"), [(*row, True) for row in readers] + placeholders)
+
+
 def test_facts_that_a_join_would_multiply_are_not_published(spark, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(BrokenDimensionError, match="user_id 1 match 2 rows"):

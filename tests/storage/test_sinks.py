@@ -53,6 +53,15 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/numbers/v1"]
 
 
+def test_rows_that_are_refused_after_a_look_are_not_published(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), "numbers")
+    table.publish(spark.range(3))
+    with pytest.raises(ValueError, match="refused"), table.publishing(spark.range(5)) as folder:
+        assert (spark.read.parquet(folder).count(), spark.table(table.catalog_name).count()) == (5, 3)
+        raise ValueError("refused")
+    assert os.listdir(tmp_path / "numbers") == ["v1"]
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 20])
 def test_upserts_deletions_and_replays(as_if_huge, tmp_path, snapshot_every):
     def table():
