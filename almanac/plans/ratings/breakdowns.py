@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from almanac.functions.nulls import all_present
 from almanac.functions.numeric import band
 from almanac.functions.text import location_country
-from almanac.operators.joins import skew_join, with_true_size
+from almanac.operators.joins import fits_broadcast, skew_join, with_true_size
 from almanac.operators.ordering import top_k
 from almanac.operators.profile import histogram
 from almanac.operators.skew import split_hot
@@ -20,9 +20,15 @@ from almanac.sources.tables import read_books, read_ratings, read_readers
 
 def rating_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Count each rating value as it occurs in ``ratings_enriched``: once per listing of its book."""
-    counts = read_ratings(spark, source).groupBy("isbn", "book_rating").agg(F.count("*").alias("n_rows"))
+    ratings = read_ratings(spark, source)
     listings = read_books(spark, source).groupBy("isbn").agg(F.count("*").alias("times_listed"))
-    paired = counts.join(with_true_size(listings.where(F.col("times_listed") > 1)), "isbn", "left")
+    repeated = with_true_size(listings.where(F.col("times_listed") > 1))
+    if fits_broadcast(repeated):
+        paired = ratings.withColumn("n_rows", F.lit(1)).join(F.broadcast(repeated), "isbn", "left")
+    else:
+        # Counting by book takes a shuffle of its own, which pays only if it shrinks the one for the join.
+        counts = ratings.groupBy("isbn", "book_rating").agg(F.count("*").alias("n_rows"))
+        paired = counts.join(repeated, "isbn", "left")
     weight = F.col("n_rows") * F.coalesce("times_listed", F.lit(1))
     return histogram(paired, "book_rating", name="book_rating", count="n_ratings", weight=weight)
 

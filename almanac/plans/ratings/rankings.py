@@ -19,6 +19,7 @@ from almanac.plans.ratings.views import (
     rating_totals,
     with_title,
 )
+from almanac.sources.sharing import shared_result
 from almanac.sources.tables import read_books, read_ratings, read_readers
 
 _MEAN = "average_book_rating"
@@ -39,6 +40,7 @@ def worst_rated_books(spark: SparkSession, source: str, *, ratings_above: int =
     return ranked(_titled_stats(spark, source, ratings_above), _MEAN, descending=False)
 
 
+@shared_result
 def _titled_stats(spark: SparkSession, source: str, ratings_above: int) -> DataFrame:
     listings = read_books(spark, source).groupBy("isbn", "book_title").agg(F.count("*").alias("times_listed"))
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from almanac.sources import files
 from almanac.sources.catalog import open_database
 from almanac.sources.schemas import CORE_TABLES
 from almanac.sources.scratch import temporary_tables, work_folder
+from almanac.sources.sharing import sharing_results
 
 CORE_ANALYSES: Mapping[str, Job] = {
     "country_summary": profile.country_summary,
@@ -69,7 +71,7 @@ def all_analyses_run(
 
     A result appears only when it is complete, and a run with the same ``output`` does only the missing ones.
     Up to ``at_once`` analyses run side by side, so small ones fill the gaps that large ones leave. If one
-    fails, the others still finish before the failure is raised.
+    fails, the others still finish before the failure is raised. A ``shared_result`` is computed once for all.
     """
     output = work_folder(spark, output, "analyses")
     database = open_database(spark, source, CORE_TABLES)
@@ -82,6 +84,6 @@ def all_analyses_run(
         stored = spark.read.schema(StructType()).parquet(path)
         return stored.agg(F.lit(name).alias("analysis"), F.count("*").alias("n_rows"))
 
-    with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(complete), name) for name in analyses]
+    with sharing_results(), ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(complete), name) for name in analyses]
     return reduce(DataFrame.union, [run.result() for run in runs])
