Read only what a batch needs in ratings_feed_merge

Symptom: ratings_feed_merge read 40.3 million rows to merge 0.7 million deliveries into 5.5 million ratings, and every further batch added a pass over the whole table.
Evidence: The event log shows each batch after the first sampling all seeded ratings for a join that none of them reached. Each batch also scanned all pending deliveries four times, because its timestamp filter could skip nothing in Parquet.
Fix: A batch leaves out the rows that cannot affect it. Its lookup of earlier decisions keeps the seeded buckets closed, and the pending deliveries hold their time of receipt as a number, by which Parquet skips the other batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 884 s, shuffle 4.03 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.25 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3884 -> 3363 s, shuffle 23.31 -> 22.28 GB, spill 0.00 -> 0.00 GB, read 39.57 -> 19.20 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1003 -> 887 s, shuffle 3.40 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -41,7 +41,9 @@ class CurrentRatings:
 
         latest = top_k(events.where(is_usable_event()), PAIR, [F.desc("rated_at"), F.desc("event_id")], 1)
         recency = F.struct("rated_at", "event_id")
-        decided = self._table.read_for(events).where(F.isnotnull("event_id")).select(*PAIR, recency.alias("decided_by"))
+        # No event has decided a seeded rating, so none can stand in the way of this batch.
+        stored = self._table.read_for(events, with_seed=False)
+        decided = stored.where(F.isnotnull("event_id")).select(*PAIR, recency.alias("decided_by"))
         newer = F.col("decided_by").isNull() | (recency > F.col("decided_by"))
         self._table.apply(batch_id, latest.join(decided, PAIR, "left").where(newer))
         # The ids are written last, so an event that counts as merged is in the ratings or the quarantine.
@@ -60,12 +62,14 @@ def ratings_feed_merge(spark: SparkSession, source: str, *, output: str | None =
     """
     ratings = CurrentRatings(spark, work_folder(spark, output, "current-ratings"))
     ratings.seed(read_ratings(spark, source))
-    pending, received = materialize(ratings.unmerged(read_feed(spark, source))), F.col("received_at")
+    unmerged, received = ratings.unmerged(read_feed(spark, source)), F.col("received_at")
+    # Parquet can skip the rows of other batches by a number, but not by a timestamp in Spark's default encoding.
+    pending = materialize(unmerged.withColumn("received_at", F.unix_micros(received)))
 
-    micros, shares = F.unix_micros(received), [number / batches for number in range(1, batches + 1)]
-    cuts, last = pending.agg(F.percentile_approx(micros, shares), F.max(micros)).first()
+    shares = [number / batches for number in range(1, batches + 1)]
+    cuts, last = pending.agg(F.percentile_approx(received, shares), F.max(received)).first()
     for end in [] if last is None else sorted({*cuts[:-1], last}):
-        is_due = received <= F.timestamp_micros(F.lit(end))
-        ratings.merge(pending.where(is_due))
+        is_due = received <= end
+        ratings.merge(pending.where(is_due).withColumn("received_at", F.timestamp_micros(received)))
         pending = pending.where(~is_due)
     return ratings.read()

@@ -83,10 +83,11 @@ class UpsertTable:
         contents = self._contents()
         return self._merged(list(contents.bases.values()), contents.pending, F.lit(True))
 
-    def read_for(self, keys: DataFrame) -> DataFrame:
+    def read_for(self, keys: DataFrame, *, with_seed: bool = True) -> DataFrame:
         """A part of ``read()`` with at least all rows that agree with one of ``keys`` in the key's first column.
 
         Only their buckets are opened, and within them the range of the keys lets Parquet skip the rest.
+        Unless ``with_seed``, only rows that a batch wrote are promised, and buckets still as seeded stay closed.
         """
         contents, first = self._contents(), F.col(self._key[0])
         if not contents.bases:
@@ -94,7 +95,9 @@ class UpsertTable:
         typed, bucket = keys.select(first.cast(self._schema[self._key[0]].dataType)), self._bucket(contents.n_buckets)
         buckets, low, high = typed.agg(F.collect_set(bucket), F.min(first), F.max(first)).first()
         is_wanted = bucket.isin(buckets) & (first.between(low, high) | first.isNull())
-        return self._merged(_bases_of(contents, buckets), contents.pending, is_wanted)
+        seed = f"{self._folder}/{_INITIAL}/"
+        bases = [path for path in _bases_of(contents, buckets) if with_seed or not path.startswith(seed)]
+        return self._merged(bases, contents.pending, is_wanted)
 
     def superseded(self) -> list[str]:
         """The folders that snapshots have replaced. They may be expired once no reader is at work on them."""

@@ -109,6 +109,25 @@ def test_a_late_older_event_does_not_undo_a_withdrawal(spark, tmp_path):
     assert_rows(ratings.read(), [(2, "a", 3, None)])
 
 
+@pytest.mark.parametrize("copies", [0, 20])
+def test_earlier_batches_keep_their_say_among_repeats_and_null_keys(as_if_huge, tmp_path, copies):
+    first, second, third = (START + timedelta(microseconds=number) for number in (1, 2, 3))
+    untouched, unusable = [(None, None, 1), (None, "a", 2), (3, "a", None)], (5, None, "a", 1, "rate", first, third)
+    feed = [
+        (1, 1, "a", None, "withdraw", first, first),
+        (2, 2, "a", 7, "rate", first, first),
+        (3, 1, "a", 9, "rate", START, second),
+        (4, 2, "a", None, "rate", first, second),
+        unusable,
+        (6, 2, "a", None, "withdraw", START, third),
+    ]
+    seed, output = [(1, "a", 4), (2, "a", 4), *untouched] * copies, str(tmp_path / "output")
+    source = write_tables(tmp_path / "in", book_ratings=seed, rating_feed=feed * 2)
+    expected = [(2, "a", None, first)] + [(*row, None) for row in untouched] * copies
+    assert_rows(ratings_feed_merge(as_if_huge, source, output=output), expected)
+    assert_rows(CurrentRatings(as_if_huge, output).quarantine.read(), [unusable])
+
+
 def test_later_refreshes_add_only_the_missing_days(as_if_huge, awkward, tmp_path):
     first = book_stats_daily_refresh(as_if_huge, awkward, output=str(tmp_path), through="2023-12-29")
     assert max(row[0] for row in rows_of(first)) == date(2023, 12, 29)
